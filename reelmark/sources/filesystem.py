@@ -1,0 +1,30 @@
+"""Folder operations on any file system that Spark can read."""
+
+from pyspark.sql import SparkSession
+
+
+def hadoop_path(spark: SparkSession, path: str):
+    """Return Hadoop's file system for ``path`` together with the parsed path."""
+    parsed = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return parsed.getFileSystem(spark._jsc.hadoopConfiguration()), parsed
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Tell whether ``path`` exists. An unreachable or forbidden store raises."""
+    filesystem, parsed = hadoop_path(spark, path)
+    return filesystem.exists(parsed)
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """Return the sorted names directly inside ``folder``; none if it is absent."""
+    filesystem, parsed = hadoop_path(spark, folder)
+    if not filesystem.exists(parsed):
+        return []
+    return sorted(status.getPath().getName() for status in filesystem.listStatus(parsed))
+
+
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create ``folder`` and its parents unless they exist."""
+    filesystem, parsed = hadoop_path(spark, folder)
+    if not filesystem.mkdirs(parsed):
+        raise OSError(f"cannot create {folder}")

@@ -1,0 +1,64 @@
+"""Intermediate results on shared storage, where they outlive any executor."""
+
+import tempfile
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession
+
+from reelmark.sources import filesystem
+from reelmark.sources.files import read_or_empty
+
+
+class Scratch:
+    """A new private folder under ``spark.checkpoint.dir``.
+
+    As a context manager it removes that folder when the block ends. Otherwise the folder lasts
+    as long as the application, for results that are returned lazily.
+    """
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._folder = f"{_shared_folder(spark)}/reelmark-{uuid.uuid4().hex}"
+        filesystem.make_folder(spark, self._folder)
+        self._filesystem, self._path = filesystem.hadoop_path(spark, self._folder)
+        self._filesystem.deleteOnExit(self._path)
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *exception) -> None:
+        self._filesystem.delete(self._path, True)
+        self._filesystem.cancelDeleteOnExit(self._path)
+
+    def new_path(self) -> str:
+        """Return an unused path inside the folder."""
+        return f"{self._folder}/{uuid.uuid4().hex}"
+
+    def stage(self, rows: DataFrame) -> DataFrame:
+        """Compute ``rows`` once and read them back.
+
+        This cuts lineage, fixes the rows while their inputs change, and gives Spark their real
+        size, so that it broadcasts them only if they are small.
+        """
+        path = self.new_path()
+        rows.write.parquet(path)
+        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+    def split(self, rows: DataFrame, condition: Column) -> tuple[DataFrame, DataFrame]:
+        """Stage ``rows`` in one pass as two tables: those that meet a condition, and the rest."""
+        path = self.new_path()
+        rows.withColumn("part", condition.eqNullSafe(True)).write.partitionBy("part").parquet(path)
+        spark, schema = rows.sparkSession, rows.schema
+        return (
+            read_or_empty(spark, f"{path}/part=true", schema),
+            read_or_empty(spark, f"{path}/part=false", schema),
+        )
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if folder:
+        return folder.rstrip("/")
+    if spark.sparkContext.master.startswith("local"):
+        return tempfile.gettempdir()
+    raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
