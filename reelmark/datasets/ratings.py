@@ -8,9 +8,11 @@ from reelmark.datasets.spec import Dataset
 from reelmark.functions.logic import any_null, any_of, first_label
 from reelmark.functions.numbers import is_finite, is_number
 from reelmark.functions.times import from_epoch, is_epoch
+from reelmark.operators.cleaning import fit_columns
 from reelmark.operators.keys import latest_per_key
 from reelmark.operators.quality import TableRules
 from reelmark.schedule import Span
+from reelmark.schemas import TIME, columns
 
 RATINGS = Dataset(
     name="ratings",
@@ -63,7 +65,7 @@ def distinct_ratings(source: DataFrame, span: Span | None = None) -> DataFrame:
 
 def corrected_ratings(source: DataFrame, span: Span | None = None) -> DataFrame:
     """Return the source's last word on each key: the latest received, then the highest rating."""
-    rows = valid_ratings(source, span).select(*RATING_COLUMNS, "received_at")
+    rows = fit_columns(valid_ratings(source, span), columns(schemas.RATINGS, received_at=TIME))
     return latest_per_key(rows, RATINGS.keys, ["received_at", "rating"])
 
 

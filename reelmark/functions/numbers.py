@@ -6,17 +6,17 @@ from pyspark.sql import functions as F
 
 def parse_bigint(text: Column) -> Column:
     """Read one to eighteen digits, also when written as a float such as ``12.0``."""
-    return _whole_digits(text, 18).try_cast("bigint")
+    return F.when(text.rlike(r"\A\d{1,18}(?:\.0)?\z"), cut_zero_fraction(text).try_cast("bigint"))
 
 
 def parse_int(text: Column) -> Column:
     """Read one to nine digits, also when written as a float such as ``34.0``."""
-    return _whole_digits(text, 9).try_cast("int")
+    return parse_plain_int(cut_zero_fraction(text))
 
 
 def parse_plain_int(text: Column) -> Column:
     """Read one to nine digits and nothing else."""
-    return F.regexp_extract(text, r"\A\d{1,9}\z", 0).try_cast("int")
+    return F.when(text.rlike(r"\A\d{1,9}\z"), text.try_cast("int"))
 
 
 def parse_double(text: Column) -> Column:
@@ -37,7 +37,3 @@ def is_number(value: Column) -> Column:
 def is_finite(value: Column) -> Column:
     """Test that a floating-point value is a number and not infinite."""
     return value.isNotNull() & (F.abs(value) < float("inf"))
-
-
-def _whole_digits(text: Column, max_digits: int) -> Column:
-    return F.regexp_extract(text, rf"\A(\d{{1,{max_digits}}})(?:\.0)?\z", 1)

@@ -29,8 +29,11 @@ MISSING_TOKENS = (
 
 UNKNOWN = "Unknown"
 
-# The look-behind tries each run of white space once, which keeps long texts linear.
-_OUTER_SPACE = r"(?U)\A\s++|(?<!\s)\s++\z"
+# The characters with Unicode's White_Space property.
+WHITE_SPACE = (
+    "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def is_missing_text(text: Column) -> Column:
@@ -60,16 +63,18 @@ def or_unknown(text: Column) -> Column:
 
 def strip(text: Column) -> Column:
     """Remove Unicode white space at both ends; ``trim`` would remove plain spaces only."""
-    return F.regexp_replace(text, _OUTER_SPACE, "")
+    return F.btrim(text, F.lit(WHITE_SPACE))
 
 
 def title_case(text: Column) -> Column:
     """Capitalise each run of letters: ``neo-noir`` gives ``Neo-Noir`` and ``3d`` gives ``3D``.
 
-    ``initcap`` starts a word only after a space, so each run borrows one.
+    ``initcap`` starts a word only after a space. Unless the text is plain words, each run
+    therefore borrows one.
     """
     spaced = F.regexp_replace(text, r"\p{L}+", " $0")
-    return F.regexp_replace(F.initcap(spaced), r" (?=\p{L})", "")
+    by_runs = F.regexp_replace(F.initcap(spaced), r" (?=\p{L})", "")
+    return F.when(text.rlike(r"\A[A-Za-z ]*+\z"), F.initcap(text)).otherwise(by_runs)
 
 
 def column_name(text: Column) -> Column:

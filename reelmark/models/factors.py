@@ -38,11 +38,9 @@ class FactorModel:
     def estimate(self, pairs: DataFrame) -> DataFrame:
         """Add ``estimate`` and ``is_cold``. An unseen user or movie contributes nothing."""
         user, movie = F.col("user_weights"), F.col("movie_weights")
-        known = pairs.join(
-            self.users.select("user_id", F.col("weights").alias("user_weights")), "user_id", "left"
-        ).join(
-            self.movies.select("item_id", F.col("weights").alias("movie_weights")), "item_id", "left"
-        )
+        users = self.users.select("user_id", F.col("weights").alias("user_weights"))
+        movies = self.movies.select("item_id", F.col("weights").alias("movie_weights"))
+        known = pairs.join(users, "user_id", "left").join(movies, "item_id", "left")
         terms = [user[0], movie[0], *(user[n] * movie[n] for n in range(1, self.rank + 1))]
         estimate = sum((F.coalesce(term, F.lit(0.0)) for term in terms), F.lit(self.mean))
         is_cold = user.isNull() | movie.isNull()

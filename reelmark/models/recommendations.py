@@ -6,9 +6,10 @@ do across the genres they have never rated. The exact best are therefore at the
 shared shelves, one per genre and one for all movies, and no user is paired with the catalogue.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelmark.functions.logic import or_zero
 from reelmark.functions.text import or_unknown
 from reelmark.operators.keys import lookup
 from reelmark.operators.ranking import top_k, with_position
@@ -20,48 +21,64 @@ _POSITIONS_PER_ROW = 4096
 
 
 class Recommender:
-    """Learns from a rating history which listed movies to offer to each of its users."""
+    """Learns from a rating history which ``top`` listed movies to offer to each of its users."""
 
-    def __init__(self, history: DataFrame, movies: DataFrame, scratch: Scratch) -> None:
+    def __init__(
+        self, history: DataFrame, movies: DataFrame, scratch: Scratch, top: int = 10
+    ) -> None:
+        self._top = top
         genres = movies.select("item_id", or_unknown(F.col("primary_genre")).alias("genre"))
         pairs = history.select("user_id", "item_id").distinct()
         self._seen = scratch.stage(pairs.join(genres, "item_id", "left"))
 
-        on_shelves = F.explode(F.array_compact(F.array("genre", F.lit(_ALL_MOVIES)))).alias("shelf")
-        audiences = self._seen.dropna().groupBy("item_id", "genre").count()
-        stock = audiences.select("item_id", F.col("count").alias("audience"), on_shelves)
-        self._shelves = with_position(stock, ["shelf"], [F.desc("audience"), "item_id"], scratch)
-        self._shelves = scratch.stage(self._shelves)
+        # Going as deep into a shelf as the user has seen movies on it, plus the number wanted,
+        # always finds enough unseen ones.
+        on_shelves = F.explode(F.array("genre", F.lit(_ALL_MOVIES))).alias("shelf")
+        visits = self._seen.select("user_id", "genre", on_shelves).dropna(subset="shelf")
+        tastes = visits.groupBy("user_id", "shelf").agg(F.count("genre").alias("seen"))
+        self._tastes = scratch.stage(tastes).withColumn("last_position", F.col("seen") + top - 1)
+        deepest = self._tastes.agg(F.max("last_position")).first()[0]
 
-        per_shelf = self._seen.select("user_id", "genre", on_shelves).groupBy("user_id", "shelf")
-        self._tastes = per_shelf.agg(F.count("genre").alias("seen"))
+        audiences = self._seen.dropna().groupBy("item_id", "genre").count()
+        stock = scratch.stage(audiences.select("item_id", F.col("count").alias("fans"), on_shelves))
+        shelves = with_position(stock, ["shelf"], [F.desc("fans"), "item_id"], scratch)
+        self._shelves = scratch.stage(shelves.where(F.col("position") <= deepest))
+        self._shelf_sizes = stock.groupBy("shelf").agg(F.sum("fans").alias("shelf_fans"))
 
-    def personal(self, top: int = 10, smoothing: float = 5.0) -> DataFrame:
+    def personal(self, smoothing: float = 5.0) -> DataFrame:
         """Return each user's best unseen movies.
 
         ``smoothing`` adds to each history that many movies chosen by overall popularity.
         """
-        audiences = self._shelves.groupBy("shelf").agg(F.sum("audience").alias("shelf_audience"))
-        overall = audiences.agg(F.max("shelf_audience")).first()[0] or 1
+        all_fans = self._shelf_sizes.agg(F.max("shelf_fans")).first()[0] or 1
+        user = Window.partitionBy("user_id")
         is_genre = F.col("shelf") != _ALL_MOVIES
-        totals = self._tastes.where(~is_genre).select("user_id", F.col("seen").alias("total"))
-        affinity = F.when(is_genre, F.col("seen") / F.col("shelf_audience")).otherwise(0.0)
-        weight = (affinity + smoothing / overall) / (F.col("total") + smoothing)
-        tastes = lookup(self._tastes.join(totals, "user_id"), audiences, "shelf", "inner")
-        return self._best_unseen(tastes.withColumn("weight", weight), top)
-
-    def popular(self, top: int = 10) -> DataFrame:
+        affinity = F.when(is_genre, F.col("seen") / F.col("shelf_fans")).otherwise(0.0)
+        weight = (affinity + smoothing / all_fans) / (F.max("seen").over(user) + smoothing)
+        # Any one shelf already yields enough movies that score as much as its last position.
+        last = self._shelves.select("shelf", F.col("position").alias("last_position"), "fans")
+        tastes = (
+            lookup(self._tastes, self._shelf_sizes, "shelf", "inner")
+            .join(last, ["shelf", "last_position"], "left")
+            .withColumn("weight", weight)
+            .withColumn("floor", F.max(F.col("weight") * or_zero("fans")).over(user))
+        )
+        offers = self._offers(tastes.drop("fans")).where(F.col("score") >= F.col("floor"))
+        offers = offers.groupBy("user_id", "item_id").agg(F.max("score").alias("score"))
+        return self._best_unseen(offers)
+
+    def popular(self) -> DataFrame:
         """Return each user's unseen movies with the largest audiences, as a baseline."""
         tastes = self._tastes.where(F.col("shelf") == _ALL_MOVIES)
-        return self._best_unseen(tastes.withColumn("weight", F.lit(1.0)), top)
+        return self._best_unseen(self._offers(tastes.withColumn("weight", F.lit(1.0))))
+
+    def _offers(self, tastes: DataFrame) -> DataFrame:
+        offers = _with_positions(tastes).join(self._shelves, ["shelf", "position"])
+        return offers.withColumn("score", F.col("weight") * F.col("fans"))
 
-    def _best_unseen(self, tastes: DataFrame, top: int) -> DataFrame:
-        # Going as deep as the user has seen movies, plus the number wanted, always finds enough.
-        wanted = _with_positions(tastes.withColumn("depth", F.col("seen") + top))
-        offers = wanted.join(self._shelves, ["shelf", "position"]).groupBy("user_id", "item_id")
-        offers = offers.agg(F.max(F.col("weight") * F.col("audience")).alias("score"))
+    def _best_unseen(self, offers: DataFrame) -> DataFrame:
         unseen = offers.join(self._seen, ["user_id", "item_id"], "left_anti")
-        best = top_k(unseen, ["user_id"], [F.desc("score"), "item_id"], top)
+        best = top_k(unseen, ["user_id"], [F.desc("score"), "item_id"], self._top)
         return best.select("user_id", "rank_no", "item_id", "score")
 
 
@@ -72,8 +89,8 @@ def count_hits(recommendations: DataFrame, later_ratings: DataFrame) -> int:
 
 
 def _with_positions(rows: DataFrame) -> DataFrame:
-    """Repeat each row for every ``position`` below its ``depth``, spreading deep ones out."""
-    last = F.col("depth") - 1
-    starts = F.explode(F.sequence(F.lit(0), last, F.lit(_POSITIONS_PER_ROW)))
-    block = F.sequence("start", F.least(F.col("start") + _POSITIONS_PER_ROW - 1, last))
-    return rows.withColumn("start", starts).hint("rebalance").withColumn("position", F.explode(block))
+    """Repeat each row for every ``position`` up to its last, spreading deep ones over tasks."""
+    starts = F.explode(F.sequence(F.lit(0), "last_position", F.lit(_POSITIONS_PER_ROW)))
+    block = F.sequence("start", F.least(F.col("start") + _POSITIONS_PER_ROW - 1, "last_position"))
+    blocks = rows.withColumn("start", starts).hint("rebalance")
+    return blocks.withColumn("position", F.explode(block))

@@ -43,8 +43,11 @@ def segment_distances(members: DataFrame, description: DataFrame) -> DataFrame:
     shares = members.select("user_id", "row_count", "segment", F.inline("profile"))
     # Start from the distance of an empty profile and correct it for the genres that were rated.
     norms = description.groupBy("segment").agg(F.sum(mean * mean).alias("norm"))
-    users = shares.join(description, ["segment", "genre"]).groupBy("user_id", "row_count", "segment")
-    corrections = users.agg(F.sum(share * (share - 2 * mean)).alias("correction"))
+    corrections = (
+        shares.join(description, ["segment", "genre"])
+        .groupBy("user_id", "row_count", "segment")
+        .agg(F.sum(share * (share - 2 * mean)).alias("correction"))
+    )
     distance = F.sqrt(F.greatest(F.col("norm") + F.col("correction"), F.lit(0.0)))
     return lookup(corrections, norms, "segment", "inner").select(
         "user_id", "row_count", "segment", distance.alias("distance")

@@ -64,7 +64,7 @@ def _count_candidates(prefixes: DataFrame, likes_per_tile: int) -> DataFrame:
         F.col("a.item_id") < F.col("b.item_id"),
     ]
     a_is_less_busy = F.col("a.busiest") < F.col("b.busiest")
-    witness = F.when(a_is_less_busy, F.col("a.busiest.user_id")).otherwise(F.col("b.busiest.user_id"))
+    witness = F.least("a.busiest", "b.busiest")["user_id"]
     unproven = F.when(a_is_less_busy, F.col("b.item_id")).otherwise(F.col("a.item_id"))
     return (
         tiled.alias("a")

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmark.functions.logic import or_false
-from reelmark.functions.times import month_key, parse_timestamp, timestamp
+from reelmark.functions.times import month_key, month_start, parse_timestamp, timestamp
 
 
 @dataclass(frozen=True)
@@ -61,8 +61,9 @@ def split_late(batch: DataFrame, column: str, mark: datetime | None) -> tuple[Da
 
 def month_counts(rows: DataFrame, column: str) -> DataFrame:
     """Return each calendar month's ``row_count``, ``first_at`` and ``last_at``."""
-    return rows.groupBy(month_key(F.col(column)).alias("month_key")).agg(
+    months = rows.groupBy(month_start(F.col(column)).alias("month_key")).agg(
         F.count("*").alias("row_count"),
         F.min(column).alias("first_at"),
         F.max(column).alias("last_at"),
     )
+    return months.withColumn("month_key", month_key(F.col("month_key")))

@@ -6,40 +6,37 @@ single task. These operators therefore use aggregates and joins where a window w
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmark.functions.logic import any_of
-
 CONFLICT = "is_conflict"
 
 
-def lookup(
-    rows: DataFrame, table: DataFrame, on: str | Sequence[str] | Column, how: str = "left"
-) -> DataFrame:
+def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "left") -> DataFrame:
     """Join skewed ``rows`` with a ``table`` that was aggregated by the join key.
 
     Spark splits a hot key only if both sides of a join come straight from a shuffle, and an
     aggregate by that key needs none. Rebalancing the table gives it one.
     """
-    return rows.join(table.hint("rebalance"), list(on) if isinstance(on, tuple) else on, how)
+    return rows.join(table.hint("rebalance"), on, how)
 
 
 def collapse_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Return one row per key, with ``is_conflict`` set where its rows differ, nulls being equal.
 
-    Repeats are removed and conflicts found in one shuffle. The values of a conflicting key may
-    come from different rows and must not be used.
+    Repeats are removed and conflicts found in one shuffle. A conflicting key shows the values of
+    an arbitrary one of its rows.
     """
     values = [name for name in rows.columns if name not in keys]
-
-    def varies(name: str) -> Column:
-        partly_null = F.count(name).between(1, F.count("*") - 1)
-        return partly_null | ~F.min(name).eqNullSafe(F.max(name))
-
-    return rows.groupBy(*keys).agg(
-        *(F.min(name).alias(name) for name in values), any_of(map(varies, values)).alias(CONFLICT)
-    )
+    if len(values) == 1:
+        # A bare number keeps the aggregate hash-based, where a struct would make it sort.
+        (value,) = values
+        partly_null = F.count(value).between(1, F.count("*") - 1)
+        differs = partly_null | ~F.min(value).eqNullSafe(F.max(value))
+        return rows.groupBy(*keys).agg(F.min(value).alias(value), differs.alias(CONFLICT))
+    least, greatest = F.min(F.struct(*values)), F.max(F.struct(*values))
+    groups = rows.groupBy(*keys).agg(least.alias("least"), (least != greatest).alias(CONFLICT))
+    return groups.select(*keys, "least.*", CONFLICT)
 
 
 def drop_conflicts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -1,10 +1,12 @@
 """Operators on each key's rows in time order that never sort a whole key in one task."""
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmark.functions.logic import or_false
-from reelmark.functions.times import EPOCH, seconds_between, timestamp
+from reelmark.functions.times import seconds_between, timestamp
 from reelmark.operators.keys import lookup
 
 VERSIONS_PER_SLICE = 16
@@ -78,7 +80,7 @@ def with_session_number(events: DataFrame, key: str, time: str, gap_seconds: int
     Events in one slot as wide as the gap always share a session. Numbering the slots instead of
     the events bounds each key's window by the calendar, however many events it has.
     """
-    slot = F.floor(seconds_between(timestamp(EPOCH), F.col(time)) / gap_seconds)
+    slot = F.floor((F.col(time) - timestamp(datetime.min)).cast("bigint") / gap_seconds)
     slotted = events.withColumn("slot", slot)
     slots = slotted.groupBy(key, "slot").agg(F.min(time).alias("first"), F.max(time).alias("last"))
 

@@ -13,7 +13,7 @@ from reelmark.functions.times import naive_utc
 from reelmark.operators.quality import check_columns, null_profile
 from reelmark.plans.outcome import Load, run_isolated
 from reelmark.sources.deliveries import LANDED, UNREADABLE, read_file
-from reelmark.sources.files import last_modified, read_sources
+from reelmark.sources.files import format_of, last_modified, read_sources
 from reelmark.sources.lake import BRONZE, Lake
 
 MAX_AGE = timedelta(days=7)
@@ -61,11 +61,7 @@ def land_paths(
     """Land CSV or Parquet files by dataset name. One that cannot be opened stops no other."""
     frames, failures = read_sources(lake.spark, paths, **csv_options)
     sources = {
-        name: Source(
-            rows,
-            DATASETS[name].file_columns if name in DATASETS else (),
-            last_modified(lake.spark, paths[name]),
-        )
+        name: Source(rows, _expected(name, paths[name]), last_modified(lake.spark, paths[name]))
         for name, rows in frames.items()
     }
     unreadable = [Load(BRONZE, name, UNREADABLE, error=error) for name, error in failures.items()]
@@ -104,6 +100,13 @@ def is_fresh(
     return datetime.strptime(label, _LABEL_FORMAT) >= naive_utc(run_time) - max_age
 
 
+def _expected(name: str, path: str) -> Sequence[str]:
+    if name not in DATASETS:
+        return ()
+    dataset = DATASETS[name]
+    return dataset.file_columns if format_of(path) == "csv" else dataset.raw_schema.names
+
+
 def _store(lake: Lake, name: str, rows: DataFrame, modified_at: datetime | None) -> Load:
     # The copy is labelled with its source's age, so landing an old file does not freshen it.
     label = modified_at and naive_utc(modified_at).strftime(_LABEL_FORMAT)

@@ -39,7 +39,7 @@ def load_rating_files(lake: Lake, files: DataFrame, lines: DataFrame, run_time:
         winners = latest_per_key(usable, RATINGS.keys, ARRIVAL_ORDER)
         changes, quarantined, per_file = concurrently(
             lake.spark,
-            lambda: upsert_newer_ratings(lake, scratch.stage(winners), scratch),
+            lambda: upsert_newer_ratings(lake, scratch.stage(winners), scratch).counts,
             lambda: lake.quarantine("rating_records").add(refused, run_id(run_time)).count(),
             lambda: batch_stats(usable, RATINGS.mark_column, F.col("received_at"), "file_id"),
         )

@@ -15,7 +15,6 @@ from reelmark.datasets import MOVIES, RATINGS, USERS, Dataset
 from reelmark.datasets.users import TRACKED_ATTRIBUTES
 from reelmark.functions.numbers import is_number
 from reelmark.functions.times import timestamp
-from reelmark.operators.cleaning import fit_columns
 from reelmark.operators.incremental import batch_stats
 from reelmark.operators.merge import (
     EXPORTED_AT,
@@ -23,8 +22,8 @@ from reelmark.operators.merge import (
     count_changes,
     merge_type1,
     merge_type2,
-    upsert_changes,
 )
+from reelmark.plans.increments import Upserted, upsert_rows
 from reelmark.plans.outcome import FAILED, SKIPPED, Load, log_load, run_id, run_isolated
 from reelmark.schedule import RunWindow
 from reelmark.session import concurrently
@@ -106,29 +105,20 @@ def merge_ratings(lake: Lake, ratings: DataFrame, period_end: Column, run_time:
     """Upsert the keys that have a single rating, logging each period."""
 
     def write(batch: DataFrame, scratch: Scratch) -> ChangeCounts:
-        return lake.gold_ratings.apply_changes(rating_changes(lake, batch, scratch), RATINGS.keys)
+        return upsert_ratings(lake, batch, scratch).counts
 
     return _merge(lake, RATINGS, ratings, period_end, write, run_time)
 
 
-def upsert_newer_ratings(lake: Lake, batch: DataFrame, scratch: Scratch) -> ChangeCounts:
-    """Upsert a staged batch with one row per key, unless the stored row arrived later."""
-    changes = rating_changes(lake, batch, scratch, only_newer=True)
-    return lake.gold_ratings.apply_changes(changes, RATINGS.keys)
+def upsert_ratings(lake: Lake, batch: DataFrame, scratch: Scratch) -> Upserted:
+    """Give each key of a staged batch its rating in the fact table."""
+    return upsert_rows(lake.gold_ratings, batch, RATINGS.keys, ["rating"], scratch)
 
 
-def rating_changes(
-    lake: Lake, batch: DataFrame, scratch: Scratch, only_newer: bool = False
-) -> DataFrame:
-    """Return what a staged batch would change in the fact table; valid also after writing it."""
+def upsert_newer_ratings(lake: Lake, batch: DataFrame, scratch: Scratch) -> Upserted:
+    """Like :func:`upsert_ratings`, but keep the stored rows that arrived later."""
     facts = lake.gold_ratings
-    batch = fit_columns(batch, facts.schema)
-    compared = ARRIVAL_ORDER if only_newer else ("rating",)
-    stored = facts.read_around(batch)
-    if stored.isEmpty():
-        # The usual weekly load: the join with an empty relation is optimised away.
-        return upsert_changes(stored.limit(0), batch, RATINGS.keys, compared)
-    return scratch.stage(upsert_changes(stored, batch, RATINGS.keys, compared, only_newer))
+    return upsert_rows(facts, batch, RATINGS.keys, ARRIVAL_ORDER, scratch, only_if_greater=True)
 
 
 def _merge(
@@ -145,11 +135,11 @@ def _merge(
     per_export = [EXPORTED_AT] if EXPORTED_AT in rows.columns else []
     with Scratch(lake.spark) as scratch:
         batch, refused = dataset.rules.admit(rows, scratch, per_export)
-        quarantined, periods = concurrently(
+        periods = batch_stats(batch, dataset.mark_column, period_end)
+        changes, quarantined = concurrently(
             lake.spark,
+            lambda: write(batch, scratch) if periods else ChangeCounts(),
             lambda: lake.quarantine(f"{GOLD}_{dataset.name}").add(refused, load_id).count(),
-            lambda: batch_stats(batch, dataset.mark_column, period_end),
         )
-        changes = write(batch, scratch) if periods else ChangeCounts()
     load = log_load(lake, GOLD, dataset.name, periods, run_time, load_id)
     return replace(load, changes=changes, rows_quarantined=quarantined)

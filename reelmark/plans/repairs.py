@@ -10,7 +10,7 @@ from reelmark.datasets.ratings import corrected_ratings, valid_ratings
 from reelmark.functions.times import seconds_between, timestamp
 from reelmark.operators.incremental import split_late
 from reelmark.operators.merge import CHANGE
-from reelmark.plans.gold import rating_changes
+from reelmark.plans.gold import upsert_ratings
 from reelmark.plans.outcome import run_id
 from reelmark.schedule import Span
 from reelmark.session import concurrently
@@ -20,13 +20,11 @@ from reelmark.sources.scratch import Scratch
 
 def restate_month(lake: Lake, source: DataFrame, month: str) -> None:
     """Replace one ``yyyy-MM`` month of the fact table with what the source now says about it."""
-    ratings = corrected_ratings(source, Span.of_month(month))
-    with Scratch(lake.spark) as scratch:
-        ratings = scratch.stage(ratings)
-        if ratings.isEmpty():
-            lake.gold_ratings.empty_month(month)
-        else:
-            lake.gold_ratings.replace_months(ratings)
+    span = Span.of_month(month)
+    if valid_ratings(source, span).isEmpty():
+        lake.gold_ratings.empty_month(month)
+    else:
+        lake.gold_ratings.replace_months(corrected_ratings(source, span))
 
 
 def apply_corrections(lake: Lake, source: DataFrame) -> DataFrame:
@@ -35,12 +33,9 @@ def apply_corrections(lake: Lake, source: DataFrame) -> DataFrame:
     The changes are also published as the ``rating_corrections`` mart.
     """
     mark = lake.ledger.mark(GOLD, RATINGS.name)
-    behind = source.limit(0) if mark is None else source
     with Scratch(lake.spark) as scratch:
-        winners = scratch.stage(corrected_ratings(behind, mark and Span(None, mark)))
-        changes = rating_changes(lake, winners, scratch)
-        lake.gold_ratings.apply_changes(changes, RATINGS.keys)
-        report = changes.select(
+        winners = scratch.stage(corrected_ratings(source, Span(None, mark or datetime.min)))
+        report = upsert_ratings(lake, winners, scratch).changes.select(
             *RATINGS.keys,
             CHANGE,
             F.col("previous.rating").alias("old_rating"),

@@ -14,6 +14,7 @@ from reelmark.datasets.users import identified_users
 from reelmark.functions.times import timestamp
 from reelmark.operators.incremental import batch_stats
 from reelmark.plans.bronze import is_fresh
+from reelmark.plans.increments import unseen_rows
 from reelmark.plans.outcome import STALE, Load, log_load, run_isolated
 from reelmark.schedule import RunWindow
 from reelmark.sources.lake import SILVER, Lake
@@ -58,14 +59,20 @@ def load_users(lake: Lake, source: DataFrame, run_time: datetime) -> Load:
 def load_ratings(lake: Lake, source: DataFrame, window: RunWindow, run_time: datetime) -> Load:
     """Add the window's ratings past the high-water mark to their months, without repeats.
 
-    A window of several weeks is loaded in one pass and logged week by week.
+    A window of several weeks is loaded in one pass and logged week by week. An empty batch writes
+    neither files nor a ledger row.
     """
     span = window.span(after=lake.ledger.mark(SILVER, RATINGS.name))
+    table, batch = lake.silver_ratings, distinct_ratings(source, span)
     with Scratch(lake.spark) as scratch:
-        batch = scratch.stage(distinct_ratings(source, span))
+        if table.read_span(span).isEmpty():
+            # The usual case: nothing to compare with, so the batch is written only once.
+            table.append(batch)
+            batch = table.read_span(span)
+        else:
+            batch = scratch.stage(batch)
+            table.append(unseen_rows(table, batch))
         periods = batch_stats(batch, RATINGS.mark_column, window.period_end(F.col("rated_at")))
-        if periods:
-            lake.silver_ratings.append_new(batch)
     return log_load(lake, SILVER, RATINGS.name, periods, run_time)
 
 

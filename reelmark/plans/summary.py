@@ -7,11 +7,10 @@ so an overwritten rating counts once and a repeated batch changes nothing.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmark.datasets import RATINGS
 from reelmark.functions.numbers import is_finite
 from reelmark.functions.times import month_start
 from reelmark.operators.incremental import month_counts
-from reelmark.plans.gold import rating_changes
+from reelmark.plans.gold import upsert_ratings
 from reelmark.schemas import BIGINT, DATE, DOUBLE, columns
 from reelmark.sources.lake import Lake
 from reelmark.sources.scratch import Scratch
@@ -28,7 +27,7 @@ def build_summary(lake: Lake) -> None:
 def upsert_and_refresh(lake: Lake, batch: DataFrame) -> None:
     """Upsert a stored batch with one rating per key, then refresh the summary of its months."""
     with Scratch(lake.spark) as scratch:
-        lake.gold_ratings.apply_changes(rating_changes(lake, batch, scratch), RATINGS.keys)
+        upsert_ratings(lake, batch, scratch)
     months = [row.month_key for row in month_counts(batch, "rated_at").collect()]
     _store_months(lake, lake.gold_ratings.read_months(months))
 

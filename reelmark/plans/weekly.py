@@ -24,10 +24,14 @@ def run_weekly(
 
 
 def run_from_bronze(
-    lake: Lake, window: RunWindow, run_time: datetime, attempts: int = 1
+    lake: Lake,
+    window: RunWindow,
+    run_time: datetime,
+    attempts: int = 1,
+    advance_cutoff: bool = False,
 ) -> list[Load]:
     """Load silver, and gold only if all three datasets were fresh and reached silver."""
-    silver = run_silver(lake, window, run_time, attempts)
+    silver = run_silver(lake, window, run_time, attempts, advance_cutoff)
     if all(load.status in (LOADED, EMPTY) for load in silver):
         return silver + run_gold(lake, window, run_time, attempts)
     return silver + [Load(GOLD, name, SKIPPED) for name in DATASETS]

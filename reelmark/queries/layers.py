@@ -25,6 +25,7 @@ from reelmark.reports.lake import table_sizes
 from reelmark.schedule import GO_LIVE, RunWindow
 from reelmark.session import concurrently
 from reelmark.sources.lake import GOLD, SILVER
+from reelmark.sources.scratch import Scratch
 
 
 def movies_to_silver(spark: SparkSession, folder: str) -> DataFrame:
@@ -119,16 +120,12 @@ def gold_layer_run(spark: SparkSession, folder: str) -> DataFrame:
         lambda: silver.load_movies(lake, movies, DUE_WEEK.release_cutoff(), RUN_TIME),
         lambda: silver.load_users(lake, users, RUN_TIME),
     )
+    before = Scratch(spark).stage(table_sizes(lake, [GOLD], "rows_before"))
     loads = raise_failures(gold.run_gold(lake, DUE_WEEK, RUN_TIME))
-    report = load_report(spark, {RUN_TIME: loads}).join(table_sizes(lake, [GOLD]), "dataset_name")
-    return report.select(
-        "dataset_name",
-        (F.col("table_rows") - F.col("rows_inserted")).alias("rows_before"),
-        "rows_inserted",
-        "rows_updated",
-        "rows_quarantined",
-        F.col("table_rows").alias("rows_after"),
-    )
+    sizes = before.join(table_sizes(lake, [GOLD], "rows_after"), "dataset_name")
+    counts = ["rows_before", "rows_inserted", "rows_updated", "rows_quarantined", "rows_after"]
+    report = load_report(spark, {RUN_TIME: loads}).join(sizes, "dataset_name")
+    return report.select("dataset_name", *counts)
 
 
 def weekly_run(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import date
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -44,24 +45,38 @@ def ratings_in_context(facts: DataFrame, users: DataFrame, movies: DataFrame) ->
 
 def demographic_cube(facts: DataFrame, users: DataFrame, movies: DataFrame) -> DataFrame:
     """Cube ratings by genre and by the gender, age band and occupation at rating time."""
-    dimensions = {
-        "genre": F.col("genre"),
+    profile = {
         "gender": or_unknown(F.col("gender")),
         "age_band": _age_band(F.col("age")),
         "occupation": or_unknown(F.col("occupation")),
     }
-    ratings = join_as_of(with_genre(scored(facts), movies), users, "user_id", "rated_at")
-    # The cube copies each row sixteen times, so each user's ratings are summed up first.
-    per_user = ratings.withColumns(dimensions).groupBy("user_id", *dimensions)
-    per_user = per_user.agg(F.count("*").alias("ratings"), F.sum("rating").alias("total"))
-    cube = per_user.cube(*dimensions).agg(
-        F.grouping_id().cast("int").alias("rollup_level"),
+    versions = users.withColumns(profile).select("user_id", "valid_from", *profile)
+    ratings = join_as_of(with_genre(scored(facts), movies), versions, "user_id", "rated_at")
+    # From here on a null genre stands for all genres.
+    ratings = ratings.fillna(UNKNOWN).withColumn("genre", F.explode(F.array("genre", F.lit(None))))
+    per_user = ratings.groupBy("user_id", "genre", *profile).agg(
+        F.count("*").alias("ratings"), F.sum("rating").alias("total")
+    )
+
+    # The cube copies each row eight times. Most users keep one profile, fall into one cell per
+    # level and can simply be added up first; only the others need their id to be counted once.
+    has_changed = F.count("*").over(Window.partitionBy("user_id", "genre")) > 1
+    cells = per_user.withColumn("user_id", F.when(has_changed, F.col("user_id")))
+    cells = cells.groupBy("user_id", "genre", *profile).agg(
+        F.sum("ratings").alias("ratings"),
+        F.sum("total").alias("total"),
+        F.count_if(F.col("user_id").isNull()).alias("steady_users"),
+    )
+    levels = [["genre", *kept] for n in range(4) for kept in combinations(profile, n)]
+    level = F.grouping_id() + F.when(F.col("genre").isNull(), 2 ** len(profile)).otherwise(0)
+    cube = cells.groupingSets(levels, "genre", *profile).agg(
+        level.cast("int").alias("rollup_level"),
         F.sum("ratings").alias("rating_count"),
-        F.count_distinct("user_id").alias("user_count"),
+        (F.sum("steady_users") + F.count_distinct("user_id")).alias("user_count"),
         (F.sum("total") / F.sum("ratings")).alias("mean_rating"),
     )
-    return cube.fillna("ALL", list(dimensions)).select(
-        "rollup_level", *dimensions, "rating_count", "user_count", "mean_rating"
+    return cube.fillna("ALL").select(
+        "rollup_level", "genre", *profile, "rating_count", "user_count", "mean_rating"
     )
 
 

@@ -9,8 +9,8 @@ from reelmark.operators.cleaning import union_all
 from reelmark.sources.lake import GOLD, SILVER, Lake
 
 
-def table_sizes(lake: Lake, layers: Sequence[str]) -> DataFrame:
-    """Count the ``table_rows`` of each dataset in the given layers."""
+def table_sizes(lake: Lake, layers: Sequence[str], column: str = "table_rows") -> DataFrame:
+    """Count the rows of each dataset in the given layers."""
     tables = {
         (SILVER, "movies"): lake.silver_movies,
         (SILVER, "users"): lake.silver_users,
@@ -23,7 +23,7 @@ def table_sizes(lake: Lake, layers: Sequence[str]) -> DataFrame:
         table.read().select(
             F.lit(layer).alias("layer"),
             F.lit(name).alias("dataset_name"),
-            F.count("*").alias("table_rows"),
+            F.count("*").alias(column),
         )
         for (layer, name), table in tables.items()
         if layer in layers

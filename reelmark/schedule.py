@@ -1,7 +1,7 @@
 """The load calendar: an initial load up to go-live, then weeks that start on Sunday."""
 
 from dataclasses import dataclass
-from datetime import datetime, time, timedelta
+from datetime import datetime, time, timedelta, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,6 +15,11 @@ TICK = timedelta(microseconds=1)
 _SECOND = timedelta(seconds=1)
 
 
+def now() -> datetime:
+    """Return the UTC clock time, for the callers that are not given a run time."""
+    return naive_utc(datetime.now(timezone.utc))
+
+
 def last_sunday(moment: datetime) -> datetime:
     """Return the start of the load week that holds ``moment``."""
     return datetime.combine(moment.date() - timedelta(days=moment.isoweekday() % 7), time())

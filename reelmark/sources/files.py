@@ -7,15 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelmark.functions.logic import named
+from reelmark.functions.logic import named, or_false
+from reelmark.functions.records import split_record
 from reelmark.functions.times import as_naive
 from reelmark.operators.cleaning import normalize_nulls
+from reelmark.schemas import TEXT, columns
 from reelmark.session import local_frame
 from reelmark.sources import filesystem
 
 _RFC_4180 = {
     "header": "true",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
@@ -23,6 +26,9 @@ _RFC_4180 = {
 # With the terminator named, the CSV parser leaves carriage returns inside values alone.
 EXACT_LINE_ENDS = {"lineSep": "\n"}
 
+# Whether a finished write leaves a _SUCCESS file.
+MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 
 def format_of(path: str) -> str:
     """Names ending in ``.parquet`` are Parquet; all others are CSV with a header."""
@@ -38,14 +44,13 @@ def read_table(
 ) -> DataFrame:
     """Read a file or folder, matching ``schema`` by column name. No type is ever inferred.
 
-    CSV values are text, with missing-value tokens as null, until ``schema`` casts them. Quoted
-    line breaks are honoured, which makes each file one task; pass ``multiLine="false"`` to split
-    large files that have none.
+    CSV values are text, with missing-value tokens and absent trailing fields as null, until
+    ``schema`` casts them. A record with surplus fields raises. Quoted line breaks are honoured,
+    which makes each file one task; pass ``multiLine="false"`` to split large files without any.
     """
     if (file_format or format_of(path)) == "parquet":
         return (spark.read if schema is None else spark.read.schema(schema)).parquet(path)
-    options = {**_RFC_4180, "multiLine": "true", "enforceSchema": "false", **csv_options}
-    text = normalize_nulls(spark.read.options(**options).csv(path))
+    text = normalize_nulls(_read_csv(spark, path, csv_options))
     if schema is None:
         return text
     return text.select(*(named(f.name).cast(f.dataType).alias(f.name) for f in schema))
@@ -53,7 +58,7 @@ def read_table(
 
 def write_table(rows: DataFrame, path: str, file_format: str | None = None) -> None:
     """Write a new folder that ends with a ``_SUCCESS`` file. An existing path raises."""
-    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    writer = rows.write.option(MARK_SUCCESS, True)
     if (file_format or format_of(path)) == "parquet":
         writer.parquet(path)
     else:
@@ -84,3 +89,14 @@ def last_modified(spark: SparkSession, path: str) -> datetime | None:
     """Return when the newest file at ``path`` last changed, without reading any content."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
     return files.agg(as_naive(F.max("modificationTime"))).first()[0]
+
+
+def _read_csv(spark: SparkSession, path: str, csv_options: Mapping[str, str]) -> DataFrame:
+    options = {**_RFC_4180, "multiLine": "true", "enforceSchema": "false", **csv_options}
+    header = spark.read.options(**options).csv(path).schema
+    # Spark treats short and long records alike and would cut the long ones silently.
+    reader = spark.read.options(**options, columnNameOfCorruptRecord="_misfit")
+    rows = reader.schema(columns(header, _misfit=TEXT)).csv(path)
+    too_wide = or_false(F.array_size(split_record(F.col("_misfit"))) > len(header))
+    complaint = F.concat_ws(",", F.lit("surplus fields follow"), *map(named, header.names))
+    return rows.where(F.assert_true(~too_wide, complaint).isNull()).drop("_misfit")

@@ -5,9 +5,13 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from reelmark.functions.logic import or_false
 from reelmark.sources import filesystem
 from reelmark.sources.files import read_or_empty
 
+# Staged rows are read a few times and dropped, so dictionaries would not pay for themselves.
+_QUICK_WRITE = {"parquet.enable.dictionary": "false"}
+
 
 class Scratch:
     """A new private folder under ``spark.checkpoint.dir``.
@@ -41,13 +45,14 @@ class Scratch:
         size, so that it broadcasts them only if they are small.
         """
         path = self.new_path()
-        rows.write.parquet(path)
+        rows.write.options(**_QUICK_WRITE).parquet(path)
         return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
     def split(self, rows: DataFrame, condition: Column) -> tuple[DataFrame, DataFrame]:
         """Stage ``rows`` in one pass as two tables: those that meet a condition, and the rest."""
         path = self.new_path()
-        rows.withColumn("part", condition.eqNullSafe(True)).write.partitionBy("part").parquet(path)
+        parted = rows.withColumn("part", or_false(condition))
+        parted.write.options(**_QUICK_WRITE).partitionBy("part").parquet(path)
         spark, schema = rows.sparkSession, rows.schema
         return (
             read_or_empty(spark, f"{path}/part=true", schema),

@@ -10,13 +10,12 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from reelmark.functions.times import month_key
 from reelmark.operators.cleaning import fit_columns
-from reelmark.operators.incremental import month_counts
-from reelmark.operators.merge import CHANGE, INSERT, UPDATE, ChangeCounts, upsert
 from reelmark.schedule import Span
 from reelmark.session import local_frame
 from reelmark.sources import filesystem
 from reelmark.sources.files import (
     EXACT_LINE_ENDS,
+    MARK_SUCCESS,
     format_of,
     read_or_empty,
     read_table,
@@ -122,47 +121,10 @@ class MonthlyTable:
         rows = self.read().where(span.overlaps_month(F.col(MONTH)))
         return rows.where(span.holds(F.col(self.time_column)))
 
-    def read_around(self, batch: DataFrame) -> DataFrame:
-        """Read the rows that can share a time with ``batch``: its months, within its extremes."""
-        stored = set(self.months())
-        touched = month_counts(batch, self.time_column).collect() if stored else []
-        shared = [month for month in touched if month[MONTH] in stored]
-        if not shared:
-            return self.read().limit(0)
-        span = Span(min(m.first_at for m in shared), max(m.last_at for m in shared))
-        rows = self.read_months(month[MONTH] for month in shared)
-        return rows.where(span.holds(F.col(self.time_column)))
-
-    def unseen(self, batch: DataFrame) -> DataFrame:
-        """Return the rows of ``batch`` that equal no stored row, nulls being equal."""
-        stored = self.read_around(batch)
-        same = [batch[name].eqNullSafe(stored[name]) for name in self.schema.names]
-        return batch.join(stored, same, "left_anti")
-
     def append(self, rows: DataFrame) -> None:
-        """Add ``rows`` as new files of their months."""
+        """Add ``rows`` as new files of their months. Without rows, no file is written."""
         self._writer(rows).mode("append").parquet(self.path)
 
-    def append_new(self, batch: DataFrame) -> None:
-        """Add the rows of a distinct batch that are not stored yet, so a replay adds nothing."""
-        self.append(self.unseen(batch))
-
-    def apply_changes(self, changes: DataFrame, keys: Sequence[str]) -> ChangeCounts:
-        """Write staged upsert changes, whose keys must include the time column.
-
-        Only months with an update are rewritten. Those that merely gain rows get new files.
-        """
-        changes = changes.withColumn(MONTH, month_key(F.col(self.time_column)))
-        tally = changes.groupBy(MONTH, CHANGE).count().collect()
-        inserts = {month: count for month, change, count in tally if change == INSERT}
-        updates = {month: count for month, change, count in tally if change == UPDATE}
-        rewritten = F.col(MONTH).isin(*updates)
-        if updates:
-            self.replace_months(upsert(self.read_months(updates), changes.where(rewritten), keys))
-        if inserts.keys() - updates.keys():
-            self.append(changes.where(~rewritten))
-        return ChangeCounts(sum(inserts.values()), sum(updates.values()))
-
     def replace_months(self, rows: DataFrame) -> None:
         """Replace each month in which ``rows`` has any. They may be read from this table."""
         writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
@@ -179,7 +141,7 @@ class MonthlyTable:
         # where repartitioning would send each month through a single task.
         month = month_key(F.col(self.time_column))
         routed = fit_columns(rows, self.schema).withColumn(MONTH, month)
-        return routed.hint("rebalance", MONTH).write.partitionBy(MONTH)
+        return routed.hint("rebalance", MONTH).write.partitionBy(MONTH).option(MARK_SUCCESS, False)
 
 
 @dataclass(frozen=True)

@@ -10,18 +10,20 @@ from reelmark.datasets.ratings import corrected_ratings, distinct_ratings, inval
 from reelmark.functions.times import timestamp
 from reelmark.operators.incremental import batch_stats
 from reelmark.plans.gold import upsert_newer_ratings
+from reelmark.plans.increments import unseen_rows
 from reelmark.plans.outcome import log_load
+from reelmark.schedule import now
 from reelmark.session import concurrently
 from reelmark.sources.lake import GOLD, SILVER, Lake
 from reelmark.sources.scratch import Scratch
-from reelmark.streaming.runner import Feed, now
+from reelmark.streaming.runner import Feed
 
 
 def stream_to_silver(lake: Lake, feed: Feed) -> StreamingQuery:
     """Append each distinct valid rating to silver once, however late or often it arrives."""
 
     def write(batch: DataFrame, _scratch: Scratch) -> None:
-        lake.silver_ratings.append_new(batch)
+        lake.silver_ratings.append(unseen_rows(lake.silver_ratings, batch))
 
     return _start(lake, feed, SILVER, distinct_ratings, write)
 
@@ -54,9 +56,11 @@ def _start(
                 lambda: scratch.stage(select(arrived)),
                 lambda: quarantine.add(invalid_ratings(arrived), load_id),
             )
-            periods = batch_stats(batch, RATINGS.mark_column, timestamp(None))
-            if periods:
-                write(batch, scratch)
+            periods, _ = concurrently(
+                lake.spark,
+                lambda: batch_stats(batch, RATINGS.mark_column, timestamp(None)),
+                lambda: write(batch, scratch),
+            )
         log_load(lake, layer, RATINGS.name, periods, now(), load_id)
 
     return feed.start(load)

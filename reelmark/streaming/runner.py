@@ -2,14 +2,11 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from reelmark.functions.times import naive_utc
-
 
 @dataclass(frozen=True)
 class Feed:
@@ -53,8 +50,3 @@ def read_inbox(
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(folder)
-
-
-def now() -> datetime:
-    """Return the processing time to log for a micro-batch."""
-    return naive_utc(datetime.now(timezone.utc))

@@ -10,6 +10,7 @@ from reelmark import schemas
 from reelmark.datasets.movies import with_genre
 from reelmark.datasets.ratings import distinct_ratings, scored, valid_ratings
 from reelmark.functions.times import week_start
+from reelmark.plans.increments import unseen_rows
 from reelmark.schemas import BIGINT, DATE, DOUBLE, TEXT, TIME, columns
 from reelmark.session import session_settings
 from reelmark.sources.lake import Lake
@@ -47,7 +48,8 @@ def stream_genre_totals(lake: Lake, movies: DataFrame, feed: Feed) -> StreamingQ
 
     def load(arrived: DataFrame, load_id: str) -> None:
         with Scratch(lake.spark) as scratch:
-            new = scratch.stage(counted.unseen(scored(distinct_ratings(arrived))))
+            batch = scratch.stage(scored(distinct_ratings(arrived)))
+            new = scratch.stage(unseen_rows(counted, batch))
             # The totals go first and carry the load's id. A replay that finds it there has only
             # to finish remembering the rows.
             if totals.label() != load_id:
