@@ -13,6 +13,8 @@ from reelmark.datasets import RATINGS
 from reelmark.plans import backlog, bronze, gold, repairs, silver, weekly
 from reelmark.plans.outcome import Load
 from reelmark.queries.catalog import all_queries
+from reelmark.reports.lake import quarantine_counts, table_sizes
+from reelmark.reports.ledger import current_marks
 from reelmark.schedule import GO_LIVE, RunWindow, now
 from reelmark.session import build_session
 from reelmark.sources.files import write_table
@@ -112,6 +114,15 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
     job(Lake(spark, options.lake), feed).awaitTermination()
 
 
+def _status(spark: SparkSession, options: Namespace) -> None:
+    """Print the marks and sizes of the lake's tables and what lies in quarantine."""
+    lake = Lake(spark, options.lake)
+    table = ["layer", "dataset_name"]
+    sizes = table_sizes(lake, [SILVER, GOLD])
+    current_marks(lake.ledger.read()).join(sizes, table).orderBy(table).show()
+    quarantine_counts(lake).show()
+
+
 def _query(spark: SparkSession, options: Namespace) -> None:
     """Run a ready-made query over a folder of Parquet tables."""
     result = all_queries()[options.name](spark, options.tables)
@@ -143,6 +154,7 @@ def _parser() -> argparse.ArgumentParser:
         "restate": (_restate, ("--lake", "--month")),
         "correct": (_correct, ("--lake",)),
         "stream": (_stream, ("--lake", "--layer", "--inbox", "--checkpoint", "--interval")),
+        "status": (_status, ("--lake",)),
         "query": (_query, ("--name", "--tables", "--output")),
     }
     parser = argparse.ArgumentParser(prog="reelmark", description=__doc__)

@@ -11,6 +11,7 @@ from itertools import combinations_with_replacement
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelmark.operators.edges import PartitionedEdges
 from reelmark.sources.scratch import Scratch
 
 _START_SPREAD = 0.5
@@ -52,11 +53,18 @@ def fit_factors(
 ) -> FactorModel:
     """Fit the movies to the users and then the users to the movies, once per iteration."""
     regression = _Regression(mean, settings)
+    count = ratings.count()
     with_users = ratings.withColumn("weights", _starting_weights(settings.rank))
-    for _ in range(settings.iterations):
-        movies = scratch.stage(regression.fit(with_users, "item_id"))
-        users = scratch.stage(regression.fit(ratings.join(movies, "item_id"), "user_id"))
-        with_users = ratings.join(users, "user_id")
+    with (
+        PartitionedEdges(ratings, "item_id", ["user_id", "rating"], count) as by_movie,
+        PartitionedEdges(ratings, "user_id", ["item_id", "rating"], count) as by_user,
+    ):
+        for iteration in range(1, settings.iterations + 1):
+            movies = regression.fit(with_users, "item_id")
+            if iteration == settings.iterations:
+                movies = scratch.stage(movies)
+            users = scratch.stage(regression.fit(by_movie.join(movies, "rating_count"), "user_id"))
+            with_users = by_user.join(users, "rating_count")
     return FactorModel(mean, settings.rank, movies, users)
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from reelmark.datasets.ratings import likes
 from reelmark.functions.logic import or_false
+from reelmark.operators.edges import PartitionedEdges
 from reelmark.sources.scratch import Scratch
 
 
@@ -24,21 +25,24 @@ def fan_scores(
     edges = likes(facts).join(of_genre.select("item_id", "primary_genre"), "item_id", "left")
     is_start = or_false(F.col("primary_genre") == genre).alias("is_start")
     edges = scratch.stage(edges.select("user_id", "item_id", is_start))
-    starts = edges.where("is_start").select("item_id").distinct().count()
-
     per_movie = [F.count("*").alias("like_count"), F.max("is_start").alias("is_start")]
-    starting_score = F.when(F.col("is_start"), 1 / max(starts, 1)).otherwise(0.0)
-    scores = edges.groupBy("item_id").agg(*per_movie).withColumn("score", starting_score)
+    liked = edges.groupBy("item_id").agg(*per_movie)
+    count, starts = liked.agg(F.sum("like_count"), F.count_if("is_start")).first()
     if not starts:
-        return scores.limit(0)
+        return liked.withColumn("score", F.lit(0.0)).limit(0)
 
-    for _ in range(iterations):
-        per_fan = (F.col("score") / F.col("like_count")).alias("share")
-        to_users = edges.join(scratch.stage(scores.select("item_id", per_fan)), "item_id")
-        per_like = to_users.groupBy("user_id").agg(F.avg("share").alias("share"))
-        to_movies = edges.join(scratch.stage(per_like), "user_id")
-        received = to_movies.groupBy("item_id").agg(*per_movie, F.sum("share").alias("score"))
-        scores = received.withColumn(
-            "score", (1 - restart) * F.col("score") + restart * starting_score
-        )
+    starting_score = F.when(F.col("is_start"), 1 / starts).otherwise(0.0)
+    next_score = (1 - restart) * F.col("score") + restart * starting_score
+    per_fan = (F.col("score") / F.col("like_count")).alias("share")
+    per_user = [F.count("*").alias("like_count"), F.avg("share").alias("share")]
+    scores = liked.withColumn("score", starting_score)
+    with (
+        PartitionedEdges(edges, "item_id", ["user_id"], count) as by_movie,
+        PartitionedEdges(edges, "user_id", ["item_id", "is_start"], count) as by_user,
+    ):
+        for _ in range(iterations):
+            to_users = by_movie.join(scores.select("item_id", "like_count", per_fan), "like_count")
+            to_movies = by_user.join(to_users.groupBy("user_id").agg(*per_user), "like_count")
+            received = to_movies.groupBy("item_id").agg(*per_movie, F.sum("share").alias("score"))
+            scores = scratch.stage(received.withColumn("score", next_score))
     return scores

@@ -4,6 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelmark.plans.reach import extend_sketches
 from reelmark.queries.inputs import new_lake, read_input, read_inputs
 from reelmark.reports import audience, movies
 
@@ -43,8 +44,8 @@ def rating_sessions(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_weekly_reach(spark: SparkSession, folder: str) -> DataFrame:
     """Store a sketch of each week's users and estimate active users over longer spans from it."""
-    sketches = audience.weekly_sketches(read_input(spark, folder, "stored_ratings"))
-    return audience.reach(new_lake(spark).mart("weekly_user_sketches").replace(sketches))
+    facts = read_input(spark, folder, "stored_ratings")
+    return audience.reach(extend_sketches(new_lake(spark), facts))
 
 
 def latest_user_ratings(spark: SparkSession, folder: str) -> DataFrame:

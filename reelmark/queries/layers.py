@@ -14,6 +14,7 @@ from reelmark.plans.adoption import adopt_warehouse
 from reelmark.plans.outcome import load_report, raise_failures, run_id
 from reelmark.plans.weekly import run_weekly
 from reelmark.queries.inputs import (
+    BACKLOG_END,
     DUE_WEEK,
     RUN_TIME,
     new_lake,
@@ -21,10 +22,10 @@ from reelmark.queries.inputs import (
     read_input,
     read_inputs,
 )
-from reelmark.reports.lake import table_sizes
+from reelmark.reports.lake import quarantine_counts, table_sizes
 from reelmark.schedule import GO_LIVE, RunWindow
 from reelmark.session import concurrently
-from reelmark.sources.lake import GOLD, SILVER
+from reelmark.sources.lake import GOLD, SILVER, Lake
 from reelmark.sources.scratch import Scratch
 
 
@@ -111,15 +112,7 @@ def silver_layer_run(spark: SparkSession, folder: str) -> DataFrame:
 
 def gold_layer_run(spark: SparkSession, folder: str) -> DataFrame:
     """Run silver to gold on the stored warehouse; report how each table changed."""
-    movies, users, ratings = read_inputs(spark, folder, "raw_movies", "raw_users", "raw_ratings")
-    lake = new_lake(spark)
-    concurrently(
-        spark,
-        lambda: adopt_warehouse(lake, **_stored_warehouse(spark, folder)),
-        lambda: lake.silver_ratings.append(distinct_ratings(ratings)),
-        lambda: silver.load_movies(lake, movies, DUE_WEEK.release_cutoff(), RUN_TIME),
-        lambda: silver.load_users(lake, users, RUN_TIME),
-    )
+    lake = _ready_for_gold(spark, folder, **_stored_warehouse(spark, folder))
     before = Scratch(spark).stage(table_sizes(lake, [GOLD], "rows_before"))
     loads = raise_failures(gold.run_gold(lake, DUE_WEEK, RUN_TIME))
     sizes = before.join(table_sizes(lake, [GOLD], "rows_after"), "dataset_name")
@@ -128,6 +121,13 @@ def gold_layer_run(spark: SparkSession, folder: str) -> DataFrame:
     return report.select("dataset_name", *counts)
 
 
+def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the whole source into an empty warehouse; count what it refused, and why."""
+    lake = _ready_for_gold(spark, folder)
+    raise_failures(gold.run_gold(lake, RunWindow(None, BACKLOG_END), RUN_TIME))
+    return quarantine_counts(lake)
+
+
 def weekly_run(spark: SparkSession, folder: str) -> DataFrame:
     """Run the due week from the raw tables to gold; return the new ledger rows and table sizes."""
     warehouse = _stored_warehouse(spark, folder)
@@ -138,6 +138,19 @@ def weekly_run(spark: SparkSession, folder: str) -> DataFrame:
     return logged.select(schemas.LOAD_LOG.names).join(sizes, ["layer", "dataset_name"])
 
 
+def _ready_for_gold(spark: SparkSession, folder: str, **warehouse: DataFrame) -> Lake:
+    """Make a lake whose silver layer holds all of the raw tables."""
+    movies, users, ratings = read_inputs(spark, folder, "raw_movies", "raw_users", "raw_ratings")
+    lake = new_lake(spark)
+    concurrently(
+        spark,
+        lambda: adopt_warehouse(lake, **warehouse, silver_ratings=distinct_ratings(ratings)),
+        lambda: silver.load_movies(lake, movies, DUE_WEEK.release_cutoff(), RUN_TIME),
+        lambda: silver.load_users(lake, users, RUN_TIME),
+    )
+    return lake
+
+
 def _stored_warehouse(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     tables = {name: read_input(spark, folder, f"stored_{name}") for name in DATASETS}
     return {**tables, "ledger": read_input(spark, folder, "load_ledger")}

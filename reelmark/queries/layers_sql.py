@@ -1,6 +1,7 @@
 """The expected results of :mod:`reelmark.queries.layers` in DuckDB's SQL."""
 
 from reelmark.queries.shared_sql import (
+    AGE,
     DISTINCT_RATINGS,
     IN_DUE_WEEK,
     MONTH_KEY,
@@ -101,6 +102,25 @@ GOLD_LAYER_RUN = f"""
     UNION ALL {_gold_outcome("users", _SILVER_USERS, _USER_BATCH, _GOLD_USERS)}
     UNION ALL {_gold_outcome("ratings", _GOLD_WEEK, _RATING_BATCH, _GOLD_RATINGS)}"""
 
+
+def _refusals(dataset: str, rows: str, key: str, other_reason: str = "NULL") -> str:
+    return f"""
+        SELECT '{dataset}' AS dataset_name, reason, count(*) AS row_count,
+               count(DISTINCT ({key})) AS key_count
+        FROM (SELECT *, CASE WHEN count(*) OVER (PARTITION BY {key}) > 1 THEN 'key_conflict'
+                             ELSE {other_reason} END AS reason FROM {rows})
+        WHERE reason IS NOT NULL GROUP BY reason"""
+
+
+_BACKLOG = f"(FROM {DISTINCT_RATINGS} WHERE rated_at < TIMESTAMP '1998-05-31')"
+_USER_FAULT = f"""CASE WHEN length(gender) > 1 THEN 'bad_gender'
+    WHEN age IS NOT NULL AND {AGE} IS NULL THEN 'bad_age' END"""
+
+QUARANTINE_SUMMARY = f"""
+    {_refusals("movies", _SILVER_MOVIES, "item_id")}
+    UNION ALL {_refusals("users", _SILVER_USERS, "user_id", _USER_FAULT)}
+    UNION ALL {_refusals("ratings", _BACKLOG, RATING_KEY)}"""
+
 _RUN_BATCH = rating_batch(_SILVER_RATINGS, _DUE_IN_GOLD)
 _RUN_FACTS = upserted("stored_ratings", _RUN_BATCH, RATING_KEY)
 

@@ -87,6 +87,11 @@ def late_arrival_loss(spark: SparkSession, folder: str) -> DataFrame:
     return loads.late_losses(read_input(spark, folder, "raw_ratings"))
 
 
+def lookback_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Show what share of the final ratings a load would get by looking back so many weeks."""
+    return loads.lookback_coverage(read_input(spark, folder, "raw_ratings"))
+
+
 def approx_arrival_delays(spark: SparkSession, folder: str) -> DataFrame:
     """Estimate how late ratings arrive, to choose how long a load should wait."""
     return loads.arrival_delays(read_input(spark, folder, "raw_ratings"))

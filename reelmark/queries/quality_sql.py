@@ -137,6 +137,15 @@ LATE_ARRIVAL_LOSS = f"""
            late_keys / key_count AS late_share
     FROM keyed GROUP BY week_start"""
 
+LOOKBACK_COVERAGE = f"""
+    WITH keyed AS (
+        SELECT greatest(0, ceil(epoch(min(received_at) - ({sunday("rated_at")} + 7)) / 604800))
+            AS weeks
+        FROM {VALID_RATINGS} SEMI JOIN {CORRECTED_RATINGS} USING ({RATING}) GROUP BY {RATING_KEY})
+    SELECT weeks::INTEGER AS lookback_weeks, count(*) AS key_count,
+           sum(key_count) OVER (ORDER BY weeks) / sum(key_count) OVER () AS covered_share
+    FROM keyed GROUP BY weeks"""
+
 SOURCE_GOLD_RECONCILIATION = f"""
     SELECT {sunday("rated_at")} AS week_start,
         count(*) FILTER (sent.rating = stored.rating) AS equal_count,

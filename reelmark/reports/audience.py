@@ -142,7 +142,10 @@ def weekly_sketches(facts: DataFrame) -> DataFrame:
 
 
 def reach(sketches: DataFrame) -> DataFrame:
-    """Estimate distinct users per week, over four weeks and to date from weekly sketches alone."""
+    """Estimate distinct users per week, over four weeks and to date from weekly sketches alone.
+
+    The windows need no partition, since there is one row per calendar week.
+    """
     by_day = Window.orderBy(F.unix_date("week_start"))
     spans = {
         "four_week_users": by_day.rangeBetween(-21, 0),

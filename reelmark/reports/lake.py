@@ -4,8 +4,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from reelmark.datasets import DATASETS, Dataset
 from reelmark.operators.cleaning import union_all
+from reelmark.schemas import TEXT, columns
 from reelmark.sources.lake import GOLD, SILVER, Lake
 
 
@@ -28,3 +31,17 @@ def table_sizes(lake: Lake, layers: Sequence[str], column: str = "table_rows") -
         for (layer, name), table in tables.items()
         if layer in layers
     )
+
+
+def quarantine_counts(lake: Lake) -> DataFrame:
+    """Count the rows that gold loads refused, and their distinct keys, by dataset and reason."""
+
+    def counts(dataset: Dataset) -> DataFrame:
+        keys = StructType([dataset.rules.schema[key] for key in dataset.keys])
+        refused = lake.quarantine(f"{GOLD}_{dataset.name}").read(columns(keys, reason=TEXT))
+        return refused.groupBy(F.lit(dataset.name).alias("dataset_name"), "reason").agg(
+            F.count("*").alias("row_count"),
+            F.count_distinct(F.struct(*dataset.keys)).alias("key_count"),
+        )
+
+    return union_all(map(counts, DATASETS.values()))

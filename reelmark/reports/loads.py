@@ -1,4 +1,7 @@
-"""How the source's ratings fare in the weekly loads."""
+"""How the source's ratings fare in the weekly loads.
+
+Windows without a partition here run over aggregates with one row per calendar week.
+"""
 
 from datetime import datetime
 
@@ -15,6 +18,7 @@ from reelmark.datasets.ratings import (
 from reelmark.functions.logic import first_label, or_false
 from reelmark.functions.times import month_key, month_start, seconds_between, week_end, week_start
 from reelmark.operators.incremental import month_counts
+from reelmark.operators.keys import latest_per_key
 from reelmark.schedule import TICK, WEEK, RunWindow, Span
 from reelmark.session import local_frame
 
@@ -82,6 +86,24 @@ def late_losses(source: DataFrame) -> DataFrame:
     return weeks.withColumn("late_share", F.col("late_keys") / F.col("key_count"))
 
 
+def lookback_coverage(source: DataFrame) -> DataFrame:
+    """Show how many weeks a load must look back to end up with each key's final rating.
+
+    A key is settled by the first weekly load after its final rating first arrived. There is one
+    row per number of weeks that some key needs, with the share of keys covered by then.
+    """
+    ratings = valid_ratings(source).groupBy(*RATING_COLUMNS)
+    ratings = ratings.agg(F.min("received_at").alias("first"), F.max("received_at").alias("last"))
+    finals = latest_per_key(ratings, RATINGS.keys, ["last", "rating"])
+    settled_at = week_end(F.col("first") - F.lit(TICK))
+    weeks_late = F.datediff(settled_at, week_end(F.col("rated_at"))) / WEEK.days
+    lookback = F.greatest(weeks_late.cast("int"), F.lit(0)).alias("lookback_weeks")
+    counts = finals.groupBy(lookback).agg(F.count("*").alias("key_count"))
+    covered = F.sum("key_count").over(Window.orderBy("lookback_weeks"))
+    all_keys = F.sum("key_count").over(Window.partitionBy())
+    return counts.withColumn("covered_share", covered / all_keys)
+
+
 def arrival_delays(source: DataFrame) -> DataFrame:
     """Estimate per month of arrival the percentiles of how many seconds ratings took."""
     percents = (50, 95, 99)

@@ -58,6 +58,8 @@ def test_the_initial_run_and_a_later_one_layer_by_layer(lake, run, sources, caps
     assert run("gold", "--end", "1998-01-04") == 0
     assert rows_of(lake.gold_movies.read(), "item_id") == [(1,), (3,)]
     assert stored_ratings(lake) == [4.5, 2.0]
+    assert run("status") == 0
+    assert "ratings|1997-10-01 00:00:00" in capsys.readouterr().out
 
 
 def test_backlog_and_repair_commands(lake, run, sources):

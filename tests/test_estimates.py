@@ -2,10 +2,13 @@
 
 import pytest
 
+from reelmark import schemas
+from reelmark.plans.reach import extend_sketches
 from reelmark.queries import analytics, quality
 from reelmark.queries.shared_sql import VALID_RATINGS, sunday
+from reelmark.reports.audience import reach
 from reelmark.reports.sources import key_profile
-from tests.support import rows_of, run_sql
+from tests.support import at, rows_of, run_sql
 
 
 @pytest.fixture(params=["sf0.1", "made-up-1"])
@@ -28,6 +31,16 @@ def test_weekly_reach(spark, folder):
     assert rows_of(analytics.approx_weekly_reach(spark, folder)) == expected
 
 
+def test_a_later_load_extends_the_stored_sketches(lake, frame):
+    def week(day, users):
+        return frame([(user, 1, 3.0, at(day)) for user in users], schemas.RATINGS)
+
+    extend_sketches(lake, week("1998-03-01", [1, 2]))
+    extend_sketches(lake, week("1998-03-29", [9]))
+    sketches = extend_sketches(lake, week("1998-03-29", [2, 3, 4]))
+    assert [row[1:] for row in rows_of(reach(sketches))] == [(2, 2, 2, 2), (3, 3, 3, 4)]
+
+
 def test_arrival_delays(spark, folder):
     exact = f"""
         SELECT strftime(received_at, '%Y-%m'), list(floor(epoch(received_at - rated_at)))
