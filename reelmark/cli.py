@@ -4,14 +4,17 @@ import argparse
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from dataclasses import asdict
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmark import schemas
 from reelmark.datasets import RATINGS
+from reelmark.datasets.users import USER_ATTRIBUTES
 from reelmark.plans import backlog, bronze, gold, repairs, silver, weekly
 from reelmark.plans.outcome import Load
+from reelmark.plans.policy import DEFAULT_POLICY, RunPolicy
 from reelmark.queries.catalog import all_queries
 from reelmark.reports.lake import quarantine_counts, table_sizes
 from reelmark.reports.ledger import current_marks
@@ -38,7 +41,17 @@ _OPTIONS = {
     "--end": {**_TIME, "required": True, "help": "end of the window, excluded"},
     "--go-live": {**_TIME, "default": GO_LIVE, "help": "end of the initial load"},
     "--run-time": {**_TIME, "help": "time to judge freshness by and to log; by default now"},
-    "--attempts": {"type": int, "default": 2, "help": "tries per dataset and layer"},
+    "--attempts": {"type": int, "help": "tries per dataset and layer"},
+    "--max-age": {
+        "type": lambda days: timedelta(days=float(days)),
+        "metavar": "DAYS",
+        "help": "how old a source may be and still count as fresh",
+    },
+    "--tracked": {
+        "nargs": "+",
+        "choices": USER_ATTRIBUTES,
+        "help": "the attributes whose change opens a new version of a user",
+    },
     "--advance-cutoff": {"action": "store_true", "help": "admit films released after go-live"},
     "--month": {"required": True, "help": "the month, as yyyy-MM"},
     "--layer": {"required": True, "choices": (SILVER, GOLD)},
@@ -64,12 +77,12 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _bronze(spark: SparkSession, options: Namespace) -> list[Load]:
     """Check source files and land them in bronze."""
-    return bronze.land_paths(Lake(spark, options.lake), dict(options.source), options.attempts)
+    return bronze.land_paths(Lake(spark, options.lake), dict(options.source), _policy(options))
 
 
 def _silver(spark: SparkSession, options: Namespace) -> list[Load]:
     """Clean each fresh bronze dataset into silver."""
-    return silver.run_silver(*_run(spark, options), options.advance_cutoff)
+    return silver.run_silver(*_run(spark, options))
 
 
 def _gold(spark: SparkSession, options: Namespace) -> list[Load]:
@@ -80,7 +93,7 @@ def _gold(spark: SparkSession, options: Namespace) -> list[Load]:
 def _weekly(spark: SparkSession, options: Namespace) -> list[Load]:
     """Run bronze, silver and, if all datasets are fresh, gold."""
     landed = _bronze(spark, options)
-    return landed + weekly.run_from_bronze(*_run(spark, options), options.advance_cutoff)
+    return landed + weekly.run_from_bronze(*_run(spark, options))
 
 
 def _backfill(spark: SparkSession, options: Namespace) -> list[Load]:
@@ -132,9 +145,14 @@ def _query(spark: SparkSession, options: Namespace) -> None:
         result.show()
 
 
-def _run(spark: SparkSession, options: Namespace) -> tuple[Lake, RunWindow, datetime, int]:
+def _run(spark: SparkSession, options: Namespace) -> tuple[Lake, RunWindow, datetime, RunPolicy]:
     window = RunWindow(options.start, options.end, options.go_live)
-    return Lake(spark, options.lake), window, options.run_time, options.attempts
+    return Lake(spark, options.lake), window, options.run_time, _policy(options)
+
+
+def _policy(options: Namespace) -> RunPolicy:
+    tracked = tuple(options.tracked)
+    return RunPolicy(options.attempts, options.max_age, options.advance_cutoff, tracked)
 
 
 def _lake_and_ratings(spark: SparkSession, options: Namespace) -> tuple[Lake, DataFrame]:
@@ -146,9 +164,9 @@ def _parser() -> argparse.ArgumentParser:
     run = ("--lake", "--start", "--end", "--go-live", "--run-time", "--attempts")
     commands: dict[str, tuple[Command, tuple[str, ...]]] = {
         "bronze": (_bronze, ("--lake", "--source", "--attempts")),
-        "silver": (_silver, (*run, "--advance-cutoff")),
-        "gold": (_gold, run),
-        "weekly": (_weekly, (*run, "--source", "--advance-cutoff")),
+        "silver": (_silver, (*run, "--max-age", "--advance-cutoff")),
+        "gold": (_gold, (*run, "--tracked")),
+        "weekly": (_weekly, (*run, "--source", "--max-age", "--advance-cutoff", "--tracked")),
         "backfill": (_backfill, ("--lake", "--end", "--go-live", "--run-time")),
         "catch-up": (_catch_up, ("--lake", "--end", "--run-time")),
         "restate": (_restate, ("--lake", "--month")),
@@ -163,5 +181,5 @@ def _parser() -> argparse.ArgumentParser:
         subparser = subparsers.add_parser(name, help=command.__doc__, description=command.__doc__)
         for flag in flags:
             subparser.add_argument(flag, **_OPTIONS[flag])
-        subparser.set_defaults(command=command, run_time=now())
+        subparser.set_defaults(command=command, run_time=now(), **asdict(DEFAULT_POLICY))
     return parser

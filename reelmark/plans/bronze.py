@@ -12,12 +12,11 @@ from reelmark.datasets import DATASETS
 from reelmark.functions.times import naive_utc
 from reelmark.operators.quality import check_columns, null_profile
 from reelmark.plans.outcome import Load, run_isolated
+from reelmark.plans.policy import DEFAULT_POLICY, RunPolicy
 from reelmark.sources.deliveries import LANDED, UNREADABLE, read_file
 from reelmark.sources.files import format_of, last_modified, read_sources
 from reelmark.sources.lake import BRONZE, Lake
 
-MAX_AGE = timedelta(days=7)
-
 _LABEL_FORMAT = "%Y%m%dT%H%M%S.%f"
 
 log = logging.getLogger(__name__)
@@ -36,7 +35,9 @@ class Source:
     modified_at: datetime | None
 
 
-def land(lake: Lake, sources: Mapping[str, Source], attempts: int = 1) -> list[Load]:
+def land(
+    lake: Lake, sources: Mapping[str, Source], policy: RunPolicy = DEFAULT_POLICY
+) -> list[Load]:
     """Replace the bronze copy of each source, once all of them have their expected columns."""
     for name, source in sources.items():
         check = check_columns(source.rows.columns, source.expected_columns)
@@ -52,11 +53,11 @@ def land(lake: Lake, sources: Mapping[str, Source], attempts: int = 1) -> list[L
         return _store(lake, name, source.rows, source.modified_at)
 
     steps = {name: partial(profile_and_store, name) for name in sources}
-    return run_isolated(lake, BRONZE, steps, attempts)
+    return run_isolated(lake, BRONZE, steps, policy.attempts)
 
 
 def land_paths(
-    lake: Lake, paths: Mapping[str, str], attempts: int = 1, **csv_options: str
+    lake: Lake, paths: Mapping[str, str], policy: RunPolicy = DEFAULT_POLICY, **csv_options: str
 ) -> list[Load]:
     """Land CSV or Parquet files by dataset name. One that cannot be opened stops no other."""
     frames, failures = read_sources(lake.spark, paths, **csv_options)
@@ -65,11 +66,11 @@ def land_paths(
         for name, rows in frames.items()
     }
     unreadable = [Load(BRONZE, name, UNREADABLE, error=error) for name, error in failures.items()]
-    return land(lake, sources, attempts) + unreadable
+    return land(lake, sources, policy) + unreadable
 
 
 def land_inspected(
-    lake: Lake, inspected: Iterable[Row], lines: DataFrame, attempts: int = 1
+    lake: Lake, inspected: Iterable[Row], lines: DataFrame, policy: RunPolicy = DEFAULT_POLICY
 ) -> list[Load]:
     """Land delivered files, given their rows of ``inspect_files``.
 
@@ -87,12 +88,10 @@ def land_inspected(
         return _store(lake, file.dataset_name, rows, file.modified_at)
 
     steps = {name: partial(store, file) for name, file in latest.items()}
-    return run_isolated(lake, BRONZE, steps, attempts)
+    return run_isolated(lake, BRONZE, steps, policy.attempts)
 
 
-def is_fresh(
-    lake: Lake, dataset_name: str, run_time: datetime, max_age: timedelta = MAX_AGE
-) -> bool:
+def is_fresh(lake: Lake, dataset_name: str, run_time: datetime, max_age: timedelta) -> bool:
     """Tell whether the source of a bronze copy changed at most ``max_age`` before the run."""
     label = lake.bronze(dataset_name).label()
     if label is None:

@@ -15,6 +15,7 @@ from reelmark.operators.keys import latest_per_key
 from reelmark.plans.bronze import land_inspected
 from reelmark.plans.gold import ARRIVAL_ORDER, upsert_newer_ratings
 from reelmark.plans.outcome import SKIPPED, Load, log_load, run_id
+from reelmark.plans.policy import DEFAULT_POLICY, RunPolicy
 from reelmark.plans.weekly import run_from_bronze
 from reelmark.schedule import RunWindow, last_sunday
 from reelmark.session import concurrently
@@ -48,7 +49,7 @@ def load_rating_files(lake: Lake, files: DataFrame, lines: DataFrame, run_time:
 
 
 def replay_deliveries(
-    lake: Lake, files: DataFrame, lines: DataFrame, attempts: int = 2
+    lake: Lake, files: DataFrame, lines: DataFrame, policy: RunPolicy = DEFAULT_POLICY
 ) -> dict[datetime, list[Load]]:
     """Run the weekly pipeline for each delivery in turn, at its time; return the loads by run.
 
@@ -59,17 +60,17 @@ def replay_deliveries(
     by_time = attrgetter("delivered_at")
     manifest = sorted(inspect_files(files, lines).collect(), key=by_time)
     return {
-        delivered_at: _run_delivery(lake, list(delivery), lines, delivered_at, attempts)
+        delivered_at: _run_delivery(lake, list(delivery), lines, delivered_at, policy)
         for delivered_at, delivery in groupby(manifest, by_time)
     }
 
 
 def _run_delivery(
-    lake: Lake, delivery: list[Row], lines: DataFrame, run_time: datetime, attempts: int
+    lake: Lake, delivery: list[Row], lines: DataFrame, run_time: datetime, policy: RunPolicy
 ) -> list[Load]:
-    loads = land_inspected(lake, delivery, lines, attempts)
+    loads = land_inspected(lake, delivery, lines, policy)
     loads += [Load(BRONZE, f.dataset_name, f.status) for f in delivery if f.status != LANDED]
     if any(file.status == REJECTED for file in delivery):
         return loads + [Load(layer, name, SKIPPED) for layer in (SILVER, GOLD) for name in DATASETS]
     window = RunWindow(None, last_sunday(run_time))
-    return loads + run_from_bronze(lake, window, run_time, attempts)
+    return loads + run_from_bronze(lake, window, run_time, policy)

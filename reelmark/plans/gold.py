@@ -25,6 +25,7 @@ from reelmark.operators.merge import (
 )
 from reelmark.plans.increments import Upserted, upsert_rows
 from reelmark.plans.outcome import FAILED, SKIPPED, Load, log_load, run_id, run_isolated
+from reelmark.plans.policy import DEFAULT_POLICY, RunPolicy
 from reelmark.schedule import RunWindow
 from reelmark.session import concurrently
 from reelmark.sources.lake import GOLD, Lake
@@ -34,18 +35,20 @@ from reelmark.sources.scratch import Scratch
 ARRIVAL_ORDER = ("received_at", "line_id", "rating")
 
 
-def run_gold(lake: Lake, window: RunWindow, run_time: datetime, attempts: int = 1) -> list[Load]:
+def run_gold(
+    lake: Lake, window: RunWindow, run_time: datetime, policy: RunPolicy = DEFAULT_POLICY
+) -> list[Load]:
     """Merge both dimensions and, unless one of them failed, the fact table."""
     ensure_tables(lake)
     dimensions = {
         MOVIES.name: partial(load_movies, lake, run_time),
-        USERS.name: partial(load_users, lake, run_time),
+        USERS.name: partial(load_users, lake, run_time, policy.tracked),
     }
-    loads = run_isolated(lake, GOLD, dimensions, attempts)
+    loads = run_isolated(lake, GOLD, dimensions, policy.attempts)
     if any(load.status == FAILED for load in loads):
         return [*loads, Load(GOLD, RATINGS.name, SKIPPED)]
     facts = {RATINGS.name: partial(load_ratings, lake, window, run_time)}
-    return loads + run_isolated(lake, GOLD, facts, attempts)
+    return loads + run_isolated(lake, GOLD, facts, policy.attempts)
 
 
 def ensure_tables(lake: Lake) -> None:
@@ -60,10 +63,10 @@ def load_movies(lake: Lake, run_time: datetime) -> Load:
     return merge_movies(lake, snapshot, run_time)
 
 
-def load_users(lake: Lake, run_time: datetime) -> Load:
+def load_users(lake: Lake, run_time: datetime, tracked: Sequence[str] = TRACKED_ATTRIBUTES) -> Load:
     """Merge the silver user snapshot as the export of ``run_time``."""
     snapshot = lake.silver_users.read().withColumn(EXPORTED_AT, timestamp(run_time))
-    return merge_users(lake, snapshot, run_time)
+    return merge_users(lake, snapshot, run_time, tracked)
 
 
 def load_ratings(lake: Lake, window: RunWindow, run_time: datetime) -> Load:
@@ -86,11 +89,7 @@ def merge_movies(
 
 
 def merge_users(
-    lake: Lake,
-    exports: DataFrame,
-    run_time: datetime,
-    load_id: str | None = None,
-    tracked: Sequence[str] = TRACKED_ATTRIBUTES,
+    lake: Lake, exports: DataFrame, run_time: datetime, tracked: Sequence[str] = TRACKED_ATTRIBUTES
 ) -> Load:
     """Version the user dimension with cleaned exports, logging each export."""
 
@@ -98,7 +97,7 @@ def merge_users(
         merged = merge_type2(lake.gold_users.read(), batch, USERS.keys, tracked)
         return count_changes(lake.gold_users.replace(merged))
 
-    return _merge(lake, USERS, exports, F.col(EXPORTED_AT), write, run_time, load_id)
+    return _merge(lake, USERS, exports, F.col(EXPORTED_AT), write, run_time)
 
 
 def merge_ratings(lake: Lake, ratings: DataFrame, period_end: Column, run_time: datetime) -> Load:

@@ -45,7 +45,7 @@ def upsert_rows(
     batch = fit_columns(batch, table.schema)
     stored = _stored_matches(table, batch, keys)
     if stored is None:
-        inserts = upsert_changes(table.read().limit(0), batch, keys, compared)
+        inserts = upsert_changes(table.read_months([]), batch, keys, compared)
         return Upserted(ChangeCounts(inserted=_insert(table, inserts)), inserts)
 
     changes = upsert_changes(stored, batch, keys, compared, only_if_greater)
@@ -64,8 +64,11 @@ def _stored_matches(table: MonthlyTable, batch: DataFrame, keys: Sequence[str])
     span = Span(min(month.first_at for month in shared), max(month.last_at for month in shared))
     nearby = table.read_months(month.month_key for month in shared)
     nearby = nearby.where(span.holds(F.col(table.time_column)))
+    if nearby.isEmpty():
+        return None
     # Only in this direction can Spark broadcast a small batch and leave the months unshuffled.
-    return None if nearby.isEmpty() else nearby.join(batch, list(keys), "left_semi")
+    # It cannot know how many rows match, so it is told not to broadcast those in turn.
+    return nearby.join(batch, list(keys), "left_semi").hint("merge")
 
 
 def _update(table: MonthlyTable, updates: DataFrame, keys: Sequence[str]) -> int:

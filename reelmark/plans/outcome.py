@@ -71,7 +71,7 @@ def log_load(
 
 
 def run_isolated(
-    lake: Lake, layer: str, steps: Mapping[str, Callable[[], Load]], attempts: int = 1
+    lake: Lake, layer: str, steps: Mapping[str, Callable[[], Load]], attempts: int
 ) -> list[Load]:
     """Run one step per dataset side by side. A failing one is reported and stops no other."""
 

@@ -16,6 +16,7 @@ from reelmark.operators.incremental import batch_stats
 from reelmark.plans.bronze import is_fresh
 from reelmark.plans.increments import unseen_rows
 from reelmark.plans.outcome import STALE, Load, log_load, run_isolated
+from reelmark.plans.policy import DEFAULT_POLICY, RunPolicy
 from reelmark.schedule import RunWindow
 from reelmark.sources.lake import SILVER, Lake
 from reelmark.sources.scratch import Scratch
@@ -23,26 +24,22 @@ from reelmark.sources.tables import SnapshotTable
 
 
 def run_silver(
-    lake: Lake,
-    window: RunWindow,
-    run_time: datetime,
-    attempts: int = 1,
-    advance_cutoff: bool = False,
+    lake: Lake, window: RunWindow, run_time: datetime, policy: RunPolicy = DEFAULT_POLICY
 ) -> list[Load]:
     """Load each dataset whose bronze copy is fresh and leave the stale ones untouched."""
     loaders = {
-        MOVIES.name: partial(load_movies, cutoff=window.release_cutoff(advance_cutoff)),
+        MOVIES.name: partial(load_movies, cutoff=window.release_cutoff(policy.advance_cutoff)),
         USERS.name: load_users,
         RATINGS.name: partial(load_ratings, window=window),
     }
 
     def load_if_fresh(name: str, loader: Callable[..., Load]) -> Load:
-        if not is_fresh(lake, name, run_time):
+        if not is_fresh(lake, name, run_time, policy.max_age):
             return Load(SILVER, name, STALE)
         return loader(lake, lake.bronze(name).read(), run_time=run_time)
 
     steps = {name: partial(load_if_fresh, name, loader) for name, loader in loaders.items()}
-    return run_isolated(lake, SILVER, steps, attempts)
+    return run_isolated(lake, SILVER, steps, policy.attempts)
 
 
 def load_movies(lake: Lake, source: DataFrame, cutoff: datetime, run_time: datetime) -> Load:

@@ -7,6 +7,7 @@ from reelmark.datasets import DATASETS
 from reelmark.plans.bronze import Source, land
 from reelmark.plans.gold import run_gold
 from reelmark.plans.outcome import EMPTY, LOADED, SKIPPED, Load
+from reelmark.plans.policy import DEFAULT_POLICY, RunPolicy
 from reelmark.plans.silver import run_silver
 from reelmark.schedule import RunWindow
 from reelmark.sources.lake import GOLD, Lake
@@ -17,21 +18,17 @@ def run_weekly(
     sources: Mapping[str, Source],
     window: RunWindow,
     run_time: datetime,
-    attempts: int = 1,
+    policy: RunPolicy = DEFAULT_POLICY,
 ) -> list[Load]:
     """Land the sources in bronze and take them through silver to gold."""
-    return land(lake, sources, attempts) + run_from_bronze(lake, window, run_time, attempts)
+    return land(lake, sources, policy) + run_from_bronze(lake, window, run_time, policy)
 
 
 def run_from_bronze(
-    lake: Lake,
-    window: RunWindow,
-    run_time: datetime,
-    attempts: int = 1,
-    advance_cutoff: bool = False,
+    lake: Lake, window: RunWindow, run_time: datetime, policy: RunPolicy = DEFAULT_POLICY
 ) -> list[Load]:
     """Load silver, and gold only if all three datasets were fresh and reached silver."""
-    silver = run_silver(lake, window, run_time, attempts, advance_cutoff)
+    silver = run_silver(lake, window, run_time, policy)
     if all(load.status in (LOADED, EMPTY) for load in silver):
-        return silver + run_gold(lake, window, run_time, attempts)
+        return silver + run_gold(lake, window, run_time, policy)
     return silver + [Load(GOLD, name, SKIPPED) for name in DATASETS]

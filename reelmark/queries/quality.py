@@ -7,8 +7,8 @@ from reelmark.datasets import DATASETS, RATINGS, USERS
 from reelmark.datasets.users import clean_users
 from reelmark.operators.cleaning import union_all
 from reelmark.operators.incremental import high_water_mark
-from reelmark.plans.bronze import MAX_AGE
 from reelmark.plans.outcome import run_id
+from reelmark.plans.policy import DEFAULT_POLICY
 from reelmark.queries.inputs import (
     BACKLOG_END,
     DUE_WEEK,
@@ -30,7 +30,7 @@ def column_contract_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_freshness(spark: SparkSession, folder: str) -> DataFrame:
     """Show for each delivery which datasets were fresh and whether gold could be loaded."""
-    return sources.freshness(read_input(spark, folder, "source_files"), MAX_AGE)
+    return sources.freshness(read_input(spark, folder, "source_files"), DEFAULT_POLICY.max_age)
 
 
 def null_profile(spark: SparkSession, folder: str) -> DataFrame:

@@ -53,10 +53,9 @@ class Span:
             return inside
         return inside & (seconds > (self.first - TICK - EPOCH) // _SECOND)
 
-    def overlaps_month(self, month_key: Column) -> Column:
-        """Test a ``yyyy-MM`` column."""
-        inside = month_key <= month_label(self.last)
-        return inside if self.first is None else inside & (month_key >= month_label(self.first))
+    def overlaps_month(self, month_key: str) -> bool:
+        """Tell whether any of these times lies in a ``yyyy-MM`` month."""
+        return month_label(self.first or datetime.min) <= month_key <= month_label(self.last)
 
 
 @dataclass(frozen=True)

@@ -6,11 +6,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from reelmark.functions.times import month_key
 from reelmark.operators.cleaning import fit_columns
 from reelmark.schedule import Span
+from reelmark.schemas import TEXT, columns
 from reelmark.session import local_frame
 from reelmark.sources import filesystem
 from reelmark.sources.files import (
@@ -109,16 +110,20 @@ class MonthlyTable:
 
     def read(self) -> DataFrame:
         """Read all rows with their ``month_key``. An absent table is empty."""
-        schema = StructType([*self.schema, StructField(MONTH, StringType())])
-        return read_or_empty(self.spark, self.path, schema)
+        return read_or_empty(self.spark, self.path, columns(self.schema, month_key=TEXT))
 
     def read_months(self, months: Iterable[str]) -> DataFrame:
-        """Read some months, skipping absent ones."""
-        return self.read().where(F.col(MONTH).isin(*months))
+        """Read some months, skipping absent ones. The files of other months are not even listed."""
+        schema = columns(self.schema, month_key=TEXT)
+        present = sorted(set(months).intersection(self.months()))
+        if not present:
+            return local_frame(self.spark, [], schema)
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*map(self._folder, present))
 
     def read_span(self, span: Span) -> DataFrame:
         """Read the rows of a span from the months that overlap it."""
-        rows = self.read().where(span.overlaps_month(F.col(MONTH)))
+        rows = self.read_months(filter(span.overlaps_month, self.months()))
         return rows.where(span.holds(F.col(self.time_column)))
 
     def append(self, rows: DataFrame) -> None:
@@ -134,7 +139,10 @@ class MonthlyTable:
         """Leave a month without rows, which :meth:`replace_months` cannot express."""
         if month in self.months():
             nothing = local_frame(self.spark, [], self.schema)
-            nothing.write.mode("overwrite").parquet(f"{self.path}/{MONTH}={month}")
+            nothing.write.mode("overwrite").parquet(self._folder(month))
+
+    def _folder(self, month: str) -> str:
+        return f"{self.path}/{MONTH}={month}"
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         # Rebalancing splits a large month over many tasks and packs small ones together,

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -28,10 +29,9 @@ def stream_movies(lake: Lake, feed: Feed, cutoff: datetime = GO_LIVE) -> Streami
     """Keep the movie dimension at each film's latest export, in any order of arrival."""
 
     def load(exports: DataFrame, load_id: str) -> None:
-        if not lake.ledger.has_load(GOLD, MOVIES.name, load_id):
-            merge_movies(lake, released_movies(exports, timestamp(cutoff)), now(), load_id)
+        merge_movies(lake, released_movies(exports, timestamp(cutoff)), now(), load_id)
 
-    return feed.start(load)
+    return feed.start(load, is_done=partial(lake.ledger.has_load, GOLD, MOVIES.name))
 
 
 def stream_users(

@@ -4,6 +4,8 @@ A load is one week of ``received_at``. Its mark is the latest ``rated_at`` among
 earlier loads. Weeks must arrive in order, but a micro-batch may hold several or part of one.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -32,8 +34,6 @@ def stream_split(lake: Lake, feed: Feed) -> StreamingQuery:
     """Store fresh ratings by month and set aside late ones and those dated after their arrival."""
 
     def load(arrived: DataFrame, load_id: str) -> None:
-        if lake.ledger.has_load(LAYER, RATINGS.name, load_id):
-            return
         with Scratch(lake.spark) as scratch:
             rows = _with_timing(lake, valid_ratings(arrived), scratch)
             is_fresh = F.col("timing") == FRESH
@@ -46,7 +46,7 @@ def stream_split(lake: Lake, feed: Feed) -> StreamingQuery:
         periods = batch_stats(fresh, RATINGS.mark_column, F.col("period_end"))
         log_load(lake, LAYER, RATINGS.name, periods, now(), load_id)
 
-    return feed.start(load)
+    return feed.start(load, is_done=partial(lake.ledger.has_load, LAYER, RATINGS.name))
 
 
 def split_report(lake: Lake) -> DataFrame:

@@ -1,6 +1,7 @@
 """Streams of source ratings into silver and gold."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -48,8 +49,6 @@ def _start(
     quarantine = lake.quarantine(f"{layer}_invalid_ratings")
 
     def load(arrived: DataFrame, load_id: str) -> None:
-        if lake.ledger.has_load(layer, RATINGS.name, load_id):
-            return
         with Scratch(lake.spark) as scratch:
             batch, _ = concurrently(
                 lake.spark,
@@ -63,4 +62,4 @@ def _start(
             )
         log_load(lake, layer, RATINGS.name, periods, now(), load_id)
 
-    return feed.start(load)
+    return feed.start(load, is_done=partial(lake.ledger.has_load, layer, RATINGS.name))

@@ -24,14 +24,26 @@ class Feed:
     interval: str | None = None
 
     def start(
-        self, load: Callable[[DataFrame, str], None], output_mode: str = "append"
+        self,
+        load: Callable[[DataFrame, str], object],
+        is_done: Callable[[str], bool] | None = None,
+        output_mode: str = "append",
     ) -> StreamingQuery:
-        """Call ``load(batch, load_id)`` for each micro-batch. A replayed batch keeps its id."""
+        """Call ``load(batch, load_id)`` for each micro-batch.
+
+        After a failure Spark replays one batch, with the same id, as the first of the next run.
+        It is skipped if ``is_done`` says that it had already been loaded.
+        """
+        may_be_replay = is_done is not None
 
         def handle(batch: DataFrame, batch_id: int) -> None:
+            nonlocal may_be_replay
             # Batch numbers restart with a new checkpoint; the query id tells those runs apart.
             query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-            load(batch, f"stream-{query_id}-{batch_id}")
+            load_id = f"stream-{query_id}-{batch_id}"
+            if not (may_be_replay and is_done(load_id)):
+                load(batch, load_id)
+            may_be_replay = False
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = self.rows.writeStream.outputMode(output_mode).foreachBatch(handle)

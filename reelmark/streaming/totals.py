@@ -33,7 +33,7 @@ def stream_weekly_totals(lake: Lake, feed: Feed) -> StreamingQuery:
     totals = totals.withColumn("week_end", F.date_add("week_start", 7))
     state_layout = {"spark.sql.shuffle.partitions": str(_WEEKLY_STATE_PARTITIONS)}
     with session_settings(feed.rows.sparkSession, state_layout):
-        return replace(feed, rows=totals).start(weekly_totals(lake).replace, "complete")
+        return replace(feed, rows=totals).start(weekly_totals(lake).replace, output_mode="complete")
 
 
 def weekly_totals(lake: Lake) -> SnapshotTable:
