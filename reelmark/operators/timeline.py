@@ -15,21 +15,21 @@ VERSIONS_PER_SLICE = 16
 def with_next_start(versions: DataFrame, key: str) -> DataFrame:
     """Add ``next_start``: the key's following ``valid_from``, null for its last version.
 
-    Versions are ordered within each day first. Only the last of each day then looks across days,
-    so the window over a whole key is bounded by the calendar.
+    Range partitioning cuts a long history into pieces, which are ordered separately. Only the last
+    version of each piece then looks across pieces. The result is the same wherever the cuts fall.
     """
-    day = F.col("valid_from").cast("date")
-    within_day = Window.partitionBy(key, day).orderBy("valid_from")
-    daily = versions.withColumns(
+    ranged = versions.repartitionByRange(key, "valid_from")
+    within_piece = Window.partitionBy(key, "piece").orderBy("valid_from")
+    pieces = ranged.withColumn("piece", F.spark_partition_id()).withColumns(
         {
-            "next_start": F.lead("valid_from").over(within_day),
-            "day_start": F.first("valid_from").over(within_day),
+            "next_start": F.lead("valid_from").over(within_piece),
+            "piece_start": F.first("valid_from").over(within_piece),
         }
     )
-    settled_day = F.when(F.col("next_start").isNotNull(), day)
-    across_days = Window.partitionBy(key, settled_day).orderBy("valid_from")
-    next_start = F.coalesce("next_start", F.lead("day_start").over(across_days))
-    return daily.withColumn("next_start", next_start).drop("day_start")
+    settled_piece = F.when(F.col("next_start").isNotNull(), F.col("piece"))
+    across_pieces = Window.partitionBy(key, settled_piece).orderBy("valid_from")
+    next_start = F.coalesce("next_start", F.lead("piece_start").over(across_pieces))
+    return pieces.select(*versions.columns, next_start.alias("next_start"))
 
 
 def join_as_of(

@@ -52,7 +52,8 @@ def genre_fan_walk_scores(spark: SparkSession, folder: str) -> DataFrame:
 def predict_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """Predict the held-out ratings from the earlier ones."""
     training, later = _split_by_time(on_scale(read_input(spark, folder, "stored_ratings")))
-    predictions = ratings.predict(training, later, Scratch(spark))
+    scratch = Scratch(spark)
+    predictions = scratch.stage(ratings.predict(training, later, scratch))
     error = ratings.prediction_error(predictions, training)
     log.info("prediction RMSE %s; with movie means %s", error.model, error.baseline)
     return predictions.select("user_id", "item_id", "rated_at", "rating", "predicted", "is_cold")

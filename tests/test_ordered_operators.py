@@ -17,6 +17,13 @@ from tests.support import in_order, rows_of
 VERSIONS, EVENTS = "k int, valid_from timestamp_ntz", "k int, t timestamp_ntz"
 
 
+@pytest.fixture(autouse=True)
+def many_partitions(spark):
+    """Keep small inputs spread over partitions, as large ones would be."""
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield
+
+
 def random_times(seed, keys, count):
     """Distinct keyed times around 1970, from microseconds to years apart."""
     chance = random.Random(seed)
@@ -28,7 +35,7 @@ def random_times(seed, keys, count):
     return sorted({(chance.choice(keys), moment()) for _ in range(count)})
 
 
-def test_next_start_within_and_across_days(frame):
+def test_next_start_within_and_across_partitions(frame):
     versions = random_times(1, [1, 1, 1, 2], 200)
     following = [start if k == key else None for (key, _), (k, start) in pairwise(versions)]
     expected = [(*version, start) for version, start in zip(versions, [*following, None])]
@@ -60,8 +67,7 @@ def test_sessions_end_after_more_than_the_gap(frame):
 
 def test_positions_run_on_across_range_partitions(spark, frame):
     rows = frame([(g, n) for g, size in enumerate((500, 3)) for n in range(size)], "g int, n int")
-    uncoalesced = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    with session_settings(spark, uncoalesced), Scratch(spark) as scratch:
+    with Scratch(spark) as scratch:
         positions = rows_of(with_position(rows, ["g"], [F.desc("n")], scratch))
     assert positions == [(g, n, (499, 2)[g] - n) for g, n in rows_of(rows)]
 
