@@ -18,8 +18,8 @@ from reelmark.plans.policy import DEFAULT_POLICY, RunPolicy
 from reelmark.queries.catalog import all_queries
 from reelmark.reports.lake import quarantine_counts, table_sizes
 from reelmark.reports.ledger import current_marks
+from reelmark.runtime.session import build_session
 from reelmark.schedule import GO_LIVE, RunWindow, now
-from reelmark.session import build_session
 from reelmark.sources.files import write_table
 from reelmark.sources.lake import GOLD, SILVER, Lake
 from reelmark.streaming.ratings import stream_to_gold, stream_to_silver

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from reelmark.functions.logic import or_zero
 from reelmark.operators.graph import connected_components, link_equal
 from reelmark.operators.keys import lookup
-from reelmark.sources.scratch import Scratch
+from reelmark.runtime.scratch import Scratch
 
 
 def duplicate_groups(movies: DataFrame, facts: DataFrame, scratch: Scratch) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmark.operators.edges import PartitionedEdges
-from reelmark.sources.scratch import Scratch
+from reelmark.runtime.scratch import Scratch
 
 _START_SPREAD = 0.5
 

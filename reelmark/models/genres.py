@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reelmark.functions.logic import or_zero
 from reelmark.operators.keys import latest_per_key
-from reelmark.sources.scratch import Scratch
+from reelmark.runtime.scratch import Scratch
 
 
 def infer_genres(

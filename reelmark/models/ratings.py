@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reelmark.datasets.ratings import HIGHEST_RATING, LOWEST_RATING
 from reelmark.models.factors import FactorSettings, fit_factors
 from reelmark.operators.keys import lookup
-from reelmark.sources.scratch import Scratch
+from reelmark.runtime.scratch import Scratch
 
 BIASES_ONLY = FactorSettings(rank=0, iterations=10, bias_penalty=10.0)
 TASTES = FactorSettings()

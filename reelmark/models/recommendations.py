@@ -13,7 +13,7 @@ from reelmark.functions.logic import or_zero
 from reelmark.functions.text import or_unknown
 from reelmark.operators.keys import lookup
 from reelmark.operators.ranking import top_k, with_position
-from reelmark.sources.scratch import Scratch
+from reelmark.runtime.scratch import Scratch
 
 # No genre has this name, since empty genres are labelled as unknown.
 _ALL_MOVIES = ""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelmark.operators.keys import lookup
 from reelmark.operators.ranking import top_k
-from reelmark.sources.scratch import Scratch
+from reelmark.runtime.scratch import Scratch
 
 # The clustering looks at this many leading genres. Means and distances cover all of them.
 _MAX_AXES = 256

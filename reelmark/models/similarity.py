@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from reelmark.datasets.ratings import likes
 from reelmark.operators.keys import lookup
 from reelmark.operators.ranking import top_k
-from reelmark.sources.scratch import Scratch
+from reelmark.runtime.scratch import Scratch
 
 MIN_COMMON_USERS = 2
 LIKES_PER_TILE = 256

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from reelmark.datasets.ratings import likes
 from reelmark.functions.logic import or_false
 from reelmark.operators.edges import PartitionedEdges
-from reelmark.sources.scratch import Scratch
+from reelmark.runtime.scratch import Scratch
 
 
 def fan_scores(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmark.operators.keys import lookup
-from reelmark.sources.scratch import Scratch
+from reelmark.runtime.scratch import Scratch
 
 
 def link_equal(rows: DataFrame, node: str, shared: Sequence[str]) -> DataFrame:

@@ -6,21 +6,20 @@ single task. These operators therefore use aggregates and joins where a window w
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 CONFLICT = "is_conflict"
 
 
-def lookup(
-    rows: DataFrame, table: DataFrame, on: str | list[str] | Column, how: str = "left"
-) -> DataFrame:
+def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "left") -> DataFrame:
     """Join skewed ``rows`` with a ``table`` that was aggregated by the join key.
 
     Spark splits a hot key only if both sides of a join come straight from a shuffle, and an
-    aggregate by that key needs none. Rebalancing the table gives it one.
+    aggregate by that key needs none. Scattering the table first makes it need one.
     """
-    return rows.join(table.hint("rebalance"), on, how)
+    keys = [on] if isinstance(on, str) else on
+    return rows.join(table.repartition(F.xxhash64(*keys)), keys, how)
 
 
 def collapse_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

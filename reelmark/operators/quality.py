@@ -12,8 +12,8 @@ from reelmark.functions.numbers import is_number, parse_plain_int
 from reelmark.functions.text import is_missing_text
 from reelmark.operators.cleaning import convert
 from reelmark.operators.keys import CONFLICT, collapse_keys
+from reelmark.runtime.scratch import Scratch
 from reelmark.schemas import INT, TEXT
-from reelmark.sources.scratch import Scratch
 
 
 @dataclass(frozen=True)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelmark.sources.scratch import Scratch
+from reelmark.runtime.scratch import Scratch
 
 
 def top_k(

@@ -4,7 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from reelmark.session import concurrently
+from reelmark.runtime.session import concurrently
 from reelmark.sources.lake import Lake
 
 
@@ -21,8 +21,8 @@ def adopt_warehouse(
     copies = [
         (lake.gold_movies.replace, movies),
         (lake.gold_users.replace, users),
-        (lake.gold_ratings.append, ratings),
-        (lake.silver_ratings.append, silver_ratings),
+        (lake.gold_ratings.replace_months, ratings),
+        (lake.silver_ratings.replace_months, silver_ratings),
         (lake.ledger.adopt, ledger),
     ]
     concurrently(lake.spark, *(partial(write, rows) for write, rows in copies if rows is not None))

@@ -20,8 +20,8 @@ from reelmark.operators.keys import drop_conflicts
 from reelmark.operators.merge import EXPORTED_AT, merge_type2
 from reelmark.plans import gold, silver
 from reelmark.plans.outcome import Load
+from reelmark.runtime.session import local_frame
 from reelmark.schedule import RunWindow
-from reelmark.session import local_frame
 from reelmark.sources.lake import GOLD, Lake
 
 

@@ -109,8 +109,8 @@ def _expected(name: str, path: str) -> Sequence[str]:
 def _store(lake: Lake, name: str, rows: DataFrame, modified_at: datetime | None) -> Load:
     # The copy is labelled with its source's age, so landing an old file does not freshen it.
     label = modified_at and naive_utc(modified_at).strftime(_LABEL_FORMAT)
-    lake.bronze(name).replace(rows, label)
-    return Load(BRONZE, name, LANDED)
+    written = lake.bronze(name).replace(rows, label)
+    return Load(BRONZE, name, LANDED, written.count())
 
 
 def _report_file(file: Row) -> None:

@@ -17,11 +17,11 @@ from reelmark.plans.gold import ARRIVAL_ORDER, upsert_newer_ratings
 from reelmark.plans.outcome import SKIPPED, Load, log_load, run_id
 from reelmark.plans.policy import DEFAULT_POLICY, RunPolicy
 from reelmark.plans.weekly import run_from_bronze
+from reelmark.runtime.scratch import Scratch
+from reelmark.runtime.session import concurrently
 from reelmark.schedule import RunWindow, last_sunday
-from reelmark.session import concurrently
 from reelmark.sources.deliveries import LANDED, REJECTED, inspect_files, parse_complete
 from reelmark.sources.lake import BRONZE, GOLD, SILVER, Lake
-from reelmark.sources.scratch import Scratch
 
 
 def load_rating_files(lake: Lake, files: DataFrame, lines: DataFrame, run_time: datetime) -> Load:
@@ -56,6 +56,8 @@ def replay_deliveries(
     A rejected delivery ends its run. An unreadable, absent or old file leaves its dataset stale,
     which holds back gold. Each run takes all ratings between a layer's mark and the last Sunday,
     so gold catches up with silver as soon as it may run again. Failed steps are retried.
+
+    Ratings in files that never landed stay out; :func:`load_rating_files` recovers them.
     """
     by_time = attrgetter("delivered_at")
     manifest = sorted(inspect_files(files, lines).collect(), key=by_time)

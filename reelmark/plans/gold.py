@@ -26,10 +26,10 @@ from reelmark.operators.merge import (
 from reelmark.plans.increments import Upserted, upsert_rows
 from reelmark.plans.outcome import FAILED, SKIPPED, Load, log_load, run_id, run_isolated
 from reelmark.plans.policy import DEFAULT_POLICY, RunPolicy
+from reelmark.runtime.scratch import Scratch
+from reelmark.runtime.session import concurrently
 from reelmark.schedule import RunWindow
-from reelmark.session import concurrently
 from reelmark.sources.lake import GOLD, Lake
-from reelmark.sources.scratch import Scratch
 
 # Which of two copies of a rating is the newer one.
 ARRIVAL_ORDER = ("received_at", "line_id", "rating")

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from reelmark.operators.cleaning import fit_columns
 from reelmark.operators.incremental import month_counts
 from reelmark.operators.merge import CHANGE, UPDATE, ChangeCounts, upsert, upsert_changes
+from reelmark.runtime.scratch import Scratch
 from reelmark.schedule import Span
-from reelmark.sources.scratch import Scratch
 from reelmark.sources.tables import MonthlyTable
 
 

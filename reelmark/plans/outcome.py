@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from reelmark.functions.times import naive_utc
 from reelmark.operators.incremental import BatchStats, mark_text
 from reelmark.operators.merge import ChangeCounts
+from reelmark.runtime.session import concurrently, local_frame
 from reelmark.schemas import BIGINT, TEXT, TIME, columns
-from reelmark.session import concurrently, local_frame
 from reelmark.sources.lake import Lake
 
 LOADED, EMPTY, STALE, SKIPPED, FAILED = "loaded", "empty", "stale", "skipped", "failed"
@@ -34,15 +34,19 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Load:
-    """The outcome for one dataset in one layer. Size and mark are set only if it was loaded."""
+    """The outcome for one dataset in one layer.
+
+    Size and mark are set only if there was something to load. Changes and quarantined rows are
+    counted by gold loads alone.
+    """
 
     layer: str
     dataset_name: str
     status: str
     records_loaded: int | None = None
     max_value: str | None = None
-    changes: ChangeCounts = ChangeCounts()
-    rows_quarantined: int = 0
+    changes: ChangeCounts | None = None
+    rows_quarantined: int | None = None
     error: Exception | None = None
 
 
@@ -107,8 +111,8 @@ def load_report(spark: SparkSession, runs: Mapping[datetime, Iterable[Load]]) ->
             load.status,
             load.records_loaded,
             load.max_value,
-            load.changes.inserted,
-            load.changes.updated,
+            load.changes and load.changes.inserted,
+            load.changes and load.changes.updated,
             load.rows_quarantined,
         )
         for run_time, loads in runs.items()

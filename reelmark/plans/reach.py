@@ -5,9 +5,9 @@ from pyspark.sql.types import BinaryType
 
 from reelmark.operators.merge import upsert
 from reelmark.reports.audience import weekly_sketches
+from reelmark.runtime.scratch import Scratch
 from reelmark.schemas import BIGINT, DATE, columns
 from reelmark.sources.lake import Lake
-from reelmark.sources.scratch import Scratch
 
 _SKETCHES = columns(week_start=DATE, row_count=BIGINT, users=BinaryType())
 

@@ -12,10 +12,10 @@ from reelmark.operators.incremental import split_late
 from reelmark.operators.merge import CHANGE
 from reelmark.plans.gold import upsert_ratings
 from reelmark.plans.outcome import run_id
+from reelmark.runtime.scratch import Scratch
+from reelmark.runtime.session import concurrently
 from reelmark.schedule import Span
-from reelmark.session import concurrently
 from reelmark.sources.lake import GOLD, SILVER, Lake
-from reelmark.sources.scratch import Scratch
 
 
 def restate_month(lake: Lake, source: DataFrame, month: str) -> None:

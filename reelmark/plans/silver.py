@@ -17,9 +17,9 @@ from reelmark.plans.bronze import is_fresh
 from reelmark.plans.increments import unseen_rows
 from reelmark.plans.outcome import STALE, Load, log_load, run_isolated
 from reelmark.plans.policy import DEFAULT_POLICY, RunPolicy
+from reelmark.runtime.scratch import Scratch
 from reelmark.schedule import RunWindow
 from reelmark.sources.lake import SILVER, Lake
-from reelmark.sources.scratch import Scratch
 from reelmark.sources.tables import SnapshotTable
 
 

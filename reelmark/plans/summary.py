@@ -11,9 +11,9 @@ from reelmark.functions.numbers import is_finite
 from reelmark.functions.times import month_start
 from reelmark.operators.incremental import month_counts
 from reelmark.plans.gold import upsert_ratings
+from reelmark.runtime.scratch import Scratch
 from reelmark.schemas import BIGINT, DATE, DOUBLE, columns
 from reelmark.sources.lake import Lake
-from reelmark.sources.scratch import Scratch
 from reelmark.sources.tables import MonthlyTable
 
 _SUMMARY = columns(item_id=BIGINT, month=DATE, rating_count=BIGINT, rating_sum=DOUBLE)

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelmark import schemas
 from reelmark.plans.adoption import adopt_warehouse
+from reelmark.runtime.scratch import Scratch
 from reelmark.schedule import RunWindow
 from reelmark.sources.files import read_table
 from reelmark.sources.lake import Lake
-from reelmark.sources.scratch import Scratch
 from reelmark.sources.tables import MONTH, MonthlyTable
 
 INPUT_SCHEMAS = {

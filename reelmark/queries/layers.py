@@ -23,10 +23,10 @@ from reelmark.queries.inputs import (
     read_inputs,
 )
 from reelmark.reports.lake import quarantine_counts, table_sizes
+from reelmark.runtime.scratch import Scratch
+from reelmark.runtime.session import concurrently
 from reelmark.schedule import GO_LIVE, RunWindow
-from reelmark.session import concurrently
 from reelmark.sources.lake import GOLD, SILVER, Lake
-from reelmark.sources.scratch import Scratch
 
 
 def movies_to_silver(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,8 +16,8 @@ from reelmark.models.recommendations import Recommender, count_hits
 from reelmark.models.similarity import nearest_movies
 from reelmark.models.walk import fan_scores
 from reelmark.queries.inputs import read_input, read_inputs
-from reelmark.session import concurrently
-from reelmark.sources.scratch import Scratch
+from reelmark.runtime.scratch import Scratch
+from reelmark.runtime.session import concurrently
 
 # Ratings and releases from these times on are held out to measure the models.
 HELD_OUT_RATINGS = datetime(1998, 3, 1)

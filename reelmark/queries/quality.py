@@ -18,8 +18,8 @@ from reelmark.queries.inputs import (
     read_inputs,
 )
 from reelmark.reports import dimensions, ledger, loads, sources
+from reelmark.runtime.session import concurrently
 from reelmark.schedule import GO_LIVE
-from reelmark.session import concurrently
 from reelmark.sources.lake import GOLD
 
 

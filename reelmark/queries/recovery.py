@@ -22,10 +22,10 @@ from reelmark.queries.inputs import (
     read_inputs,
 )
 from reelmark.reports.ledger import rating_loads
+from reelmark.runtime.scratch import Scratch
 from reelmark.schedule import GO_LIVE, WEEK, RunWindow
 from reelmark.sources.lake import Lake
 from reelmark.sources.ledger import Ledger
-from reelmark.sources.scratch import Scratch
 
 
 def ratings_backfill(spark: SparkSession, folder: str) -> DataFrame:

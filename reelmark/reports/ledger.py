@@ -11,8 +11,7 @@ from reelmark.functions.numbers import parse_bigint
 from reelmark.functions.times import parse_timestamp
 from reelmark.operators.cleaning import union_all
 from reelmark.operators.incremental import entries_of
-from reelmark.operators.keys import lookup
-from reelmark.session import local_frame
+from reelmark.runtime.session import local_frame
 from reelmark.sources.lake import GOLD, SILVER
 
 
@@ -85,4 +84,5 @@ def _count_pieces(facts: DataFrame, marks: DataFrame) -> DataFrame:
         & ~or_false(F.col("rated_at") <= F.col("mark_before"))
     )
     up_to = F.coalesce("mark_time", F.date_add(rated_day, 1).cast("timestamp_ntz"))
-    return lookup(facts, pieces, in_piece).groupBy(up_to.alias("up_to")).count()
+    placed = facts.join(pieces.hint("rebalance"), in_piece, "left")
+    return placed.groupBy(up_to.alias("up_to")).count()

@@ -19,8 +19,8 @@ from reelmark.functions.logic import first_label, or_false
 from reelmark.functions.times import month_key, month_start, seconds_between, week_end, week_start
 from reelmark.operators.incremental import month_counts
 from reelmark.operators.keys import latest_per_key
+from reelmark.runtime.session import local_frame
 from reelmark.schedule import TICK, WEEK, RunWindow, Span
-from reelmark.session import local_frame
 
 # Quantiles are off by at most one rank in this many.
 _QUANTILE_ACCURACY = 2000

@@ -13,7 +13,7 @@ from reelmark.functions.times import parse_date, timestamp
 from reelmark.operators.cleaning import union_all
 from reelmark.operators.keys import lookup
 from reelmark.operators.quality import key_violations, null_profile
-from reelmark.session import local_frame
+from reelmark.runtime.session import local_frame
 from reelmark.sources.deliveries import with_headers
 
 # 2^14 registers estimate a distinct count with a standard error of 0.8 percent.

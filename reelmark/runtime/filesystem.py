@@ -1,9 +1,13 @@
 """Folder operations on any file system that Spark can read."""
 
-from pyspark.sql import SparkSession
+from py4j.java_gateway import JavaObject
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from reelmark.runtime.session import local_frame
 
-def hadoop_path(spark: SparkSession, path: str):
+
+def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """Return Hadoop's file system for ``path`` together with the parsed path."""
     parsed = spark._jvm.org.apache.hadoop.fs.Path(path)
     return parsed.getFileSystem(spark._jsc.hadoopConfiguration()), parsed
@@ -28,3 +32,10 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     filesystem, parsed = hadoop_path(spark, folder)
     if not filesystem.mkdirs(parsed):
         raise OSError(f"cannot create {folder}")
+
+
+def read_or_empty(spark: SparkSession, path: str, schema: StructType, **options: str) -> DataFrame:
+    """Read Parquet; an absent path is an empty table, while every other error raises."""
+    if not exists(spark, path):
+        return local_frame(spark, [], schema)
+    return spark.read.schema(schema).options(**options).parquet(path)

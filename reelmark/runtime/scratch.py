@@ -6,8 +6,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from reelmark.functions.logic import or_false
-from reelmark.sources import filesystem
-from reelmark.sources.files import read_or_empty
+from reelmark.runtime import filesystem
 
 # Staged rows are read a few times and dropped, so dictionaries would not pay for themselves.
 _QUICK_WRITE = {"parquet.enable.dictionary": "false"}
@@ -55,8 +54,8 @@ class Scratch:
         parted.write.options(**_QUICK_WRITE).partitionBy("part").parquet(path)
         spark, schema = rows.sparkSession, rows.schema
         return (
-            read_or_empty(spark, f"{path}/part=true", schema),
-            read_or_empty(spark, f"{path}/part=false", schema),
+            filesystem.read_or_empty(spark, f"{path}/part=true", schema),
+            filesystem.read_or_empty(spark, f"{path}/part=false", schema),
         )
 
 

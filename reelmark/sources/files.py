@@ -1,9 +1,10 @@
 """Reading and writing CSV and Parquet files."""
 
+import secrets
 from collections.abc import Mapping
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -12,8 +13,6 @@ from reelmark.functions.records import split_record
 from reelmark.functions.times import as_naive
 from reelmark.operators.cleaning import normalize_nulls
 from reelmark.schemas import TEXT, columns
-from reelmark.session import local_frame
-from reelmark.sources import filesystem
 
 _RFC_4180 = {
     "header": "true",
@@ -65,11 +64,11 @@ def write_table(rows: DataFrame, path: str, file_format: str | None = None) -> N
         writer.options(**_RFC_4180, **EXACT_LINE_ENDS).csv(path, quoteAll=True)
 
 
-def read_or_empty(spark: SparkSession, path: str, schema: StructType, **options: str) -> DataFrame:
-    """Read Parquet; an absent path is an empty table, while every other error raises."""
-    if not filesystem.exists(spark, path):
-        return local_frame(spark, [], schema)
-    return spark.read.schema(schema).options(**options).parquet(path)
+def append_parquet(writer: DataFrameWriter, path: str) -> None:
+    """Append to a folder without publishing what a killed earlier write left pending in it."""
+    # Hadoop commits all finished tasks of an attempt id, which by default is 0 for every job.
+    attempt_id = secrets.randbelow(2**31 - 1) + 1
+    writer.option("mapreduce.job.application.attempt.id", attempt_id).mode("append").parquet(path)
 
 
 def read_sources(

@@ -11,8 +11,9 @@ from reelmark import schemas
 from reelmark.functions.times import naive_utc
 from reelmark.operators.cleaning import fit_columns
 from reelmark.operators.incremental import BatchStats, entries_of, high_water_mark, mark_text
-from reelmark.session import local_frame
-from reelmark.sources.files import read_or_empty
+from reelmark.runtime.filesystem import read_or_empty
+from reelmark.runtime.session import local_frame
+from reelmark.sources.files import append_parquet
 
 
 @dataclass(frozen=True)
@@ -63,4 +64,4 @@ class Ledger:
         self._write(fit_columns(entries, schemas.LEDGER), "adopted")
 
     def _write(self, entries: DataFrame, folder: str) -> None:
-        entries.hint("rebalance").write.mode("append").parquet(f"{self.path}/{folder}")
+        append_parquet(entries.hint("rebalance").write, f"{self.path}/{folder}")

@@ -10,15 +10,15 @@ from pyspark.sql.types import StructType
 
 from reelmark.functions.times import month_key
 from reelmark.operators.cleaning import fit_columns
+from reelmark.runtime import filesystem
+from reelmark.runtime.session import local_frame
 from reelmark.schedule import Span
 from reelmark.schemas import TEXT, columns
-from reelmark.session import local_frame
-from reelmark.sources import filesystem
 from reelmark.sources.files import (
     EXACT_LINE_ENDS,
     MARK_SUCCESS,
+    append_parquet,
     format_of,
-    read_or_empty,
     read_table,
     write_table,
 )
@@ -110,7 +110,7 @@ class MonthlyTable:
 
     def read(self) -> DataFrame:
         """Read all rows with their ``month_key``. An absent table is empty."""
-        return read_or_empty(self.spark, self.path, columns(self.schema, month_key=TEXT))
+        return filesystem.read_or_empty(self.spark, self.path, columns(self.schema, month_key=TEXT))
 
     def read_months(self, months: Iterable[str]) -> DataFrame:
         """Read some months, skipping absent ones. The files of other months are not even listed."""
@@ -128,7 +128,7 @@ class MonthlyTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` as new files of their months. Without rows, no file is written."""
-        self._writer(rows).mode("append").parquet(self.path)
+        append_parquet(self._writer(rows), self.path)
 
     def replace_months(self, rows: DataFrame) -> None:
         """Replace each month in which ``rows`` has any. They may be read from this table."""
@@ -168,11 +168,11 @@ class SideTable:
 
         missing = rows.exceptAll(stored()) if filesystem.exists(self.spark, folder) else rows
         writer = missing.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
-        writer.mode("append").parquet(folder)
+        append_parquet(writer, folder)
         return stored()
 
     def read(self, schema: StructType | None = None) -> DataFrame:
         """Read the rows of all loads. An absent table is empty if ``schema`` is given."""
         if schema is None:
             return self.spark.read.parquet(self.path)
-        return read_or_empty(self.spark, self.path, schema).select(schema.names)
+        return filesystem.read_or_empty(self.spark, self.path, schema).select(schema.names)

@@ -16,11 +16,11 @@ from reelmark.functions.times import timestamp
 from reelmark.operators.merge import EXPORTED_AT, merge_type2
 from reelmark.operators.quality import TableRules
 from reelmark.plans.gold import merge_movies
+from reelmark.runtime.scratch import Scratch
+from reelmark.runtime.session import concurrently
 from reelmark.schedule import GO_LIVE, now
 from reelmark.schemas import BOOLEAN, TIME, columns
-from reelmark.session import concurrently
 from reelmark.sources.lake import GOLD, Lake
-from reelmark.sources.scratch import Scratch
 from reelmark.sources.tables import SnapshotTable
 from reelmark.streaming.runner import Feed
 

@@ -17,11 +17,11 @@ from reelmark.functions.times import month_key, parse_timestamp, week_end
 from reelmark.operators.cleaning import union_all
 from reelmark.operators.incremental import batch_stats, entries_of, is_late
 from reelmark.plans.outcome import log_load
+from reelmark.runtime.scratch import Scratch
+from reelmark.runtime.session import concurrently
 from reelmark.schedule import now
 from reelmark.schemas import TEXT, TIME, columns
-from reelmark.session import concurrently
 from reelmark.sources.lake import Lake
-from reelmark.sources.scratch import Scratch
 from reelmark.sources.tables import MONTH
 from reelmark.streaming.runner import Feed
 

@@ -13,10 +13,10 @@ from reelmark.operators.incremental import batch_stats
 from reelmark.plans.gold import upsert_newer_ratings
 from reelmark.plans.increments import unseen_rows
 from reelmark.plans.outcome import log_load
+from reelmark.runtime.scratch import Scratch
+from reelmark.runtime.session import concurrently
 from reelmark.schedule import now
-from reelmark.session import concurrently
 from reelmark.sources.lake import GOLD, SILVER, Lake
-from reelmark.sources.scratch import Scratch
 from reelmark.streaming.runner import Feed
 
 

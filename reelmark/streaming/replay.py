@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reelmark.functions.logic import or_false
 from reelmark.functions.times import timestamp
-from reelmark.sources.scratch import Scratch
+from reelmark.runtime.scratch import Scratch
 from reelmark.streaming.runner import Feed, read_inbox
 
 

@@ -11,10 +11,10 @@ from reelmark.datasets.movies import with_genre
 from reelmark.datasets.ratings import distinct_ratings, scored, valid_ratings
 from reelmark.functions.times import week_start
 from reelmark.plans.increments import unseen_rows
+from reelmark.runtime.scratch import Scratch
+from reelmark.runtime.session import session_settings
 from reelmark.schemas import BIGINT, DATE, DOUBLE, TEXT, TIME, columns
-from reelmark.session import session_settings
 from reelmark.sources.lake import Lake
-from reelmark.sources.scratch import Scratch
 from reelmark.sources.tables import SnapshotTable
 from reelmark.streaming.runner import Feed
 

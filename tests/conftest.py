@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmark import Lake, build_session
-from reelmark.session import local_frame
+from reelmark.runtime.session import local_frame
 from tests.odd_tables import odd_tables, write_tables
 
 

@@ -8,7 +8,7 @@ from reelmark.operators.cleaning import apply_types, normalize_columns, normaliz
 from reelmark.operators.incremental import high_water_mark, split_late
 from reelmark.operators.keys import collapse_keys, latest_per_key
 from reelmark.operators.quality import ColumnCheck, check_columns, key_violations, null_profile
-from reelmark.sources.scratch import Scratch
+from reelmark.runtime.scratch import Scratch
 from tests.support import at, rows_of
 
 NAN = float("nan")

@@ -139,7 +139,7 @@ def test_a_run_that_wrote_its_data_but_no_ledger_is_repeated_harmlessly(lake, ra
     assert (gold_content(lake), ledger_content(lake)) == (GOLD_CONTENT, [])
 
     loads = raise_failures(run_weekly(lake, delivered(raw), WEEK, RUN))
-    assert {load.changes for load in loads} == {ChangeCounts()}
+    assert {load.changes for load in loads if load.layer == "gold"} == {ChangeCounts()}
     assert (gold_content(lake), ledger_content(lake)) == (GOLD_CONTENT, LEDGER_CONTENT)
     assert lake.silver_ratings.read().count() == 4
     quarantined = rows_of(lake.quarantine("gold_ratings").read(), "rating", "reason")

@@ -16,7 +16,7 @@ from reelmark.models.similarity import nearest_movies
 from reelmark.queries import learning
 from reelmark.queries.inputs import read_input
 from reelmark.queries.learning_sql import SIMILAR_MOVIES
-from reelmark.sources.scratch import Scratch
+from reelmark.runtime.scratch import Scratch
 from tests.odd_tables import write_tables
 from tests.support import assert_matches_sql, assert_same_rows, at, rows_of, run_sql
 

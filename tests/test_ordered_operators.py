@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from reelmark.operators.graph import connected_components, link_equal
 from reelmark.operators.ranking import with_position
 from reelmark.operators.timeline import join_as_of, with_next_start, with_session_number
-from reelmark.session import session_settings
-from reelmark.sources.scratch import Scratch
+from reelmark.runtime.scratch import Scratch
+from reelmark.runtime.session import session_settings
 from tests.support import in_order, rows_of
 
 VERSIONS, EVENTS = "k int, valid_from timestamp_ntz", "k int, t timestamp_ntz"

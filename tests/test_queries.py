@@ -1,5 +1,6 @@
 """Every query with a fixed result gives what its SQL gives in DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
@@ -21,11 +22,26 @@ def pytest_generate_tests(metafunc: pytest.Metafunc) -> None:
         metafunc.parametrize("tables", metafunc.config.getoption("tables").split(","))
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, table_folder):
+    """Start the selected queries side by side, as one at this size leaves most cores idle."""
+    cases = [
+        (item.callspec.params["name"], item.callspec.params["tables"])
+        for item in request.session.items
+        if item.function is test_query_matches_its_sql
+    ]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {
+        (name, tables): pool.submit(QUERIES[name], spark, table_folder(tables))
+        for name, tables in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", EXPECTED_SQL)
-def test_query_matches_its_sql(spark, table_folder, capsys, tables, name):
-    folder = table_folder(tables)
-    result = QUERIES[name](spark, folder)
-    assert_matches_sql(result, folder, EXPECTED_SQL[name])
+def test_query_matches_its_sql(results, table_folder, capsys, tables, name):
+    result = results[name, tables].result()
+    assert_matches_sql(result, table_folder(tables), EXPECTED_SQL[name])
     plan = plan_of(result, capsys)
     assert not [operator for operator in SLOW_OPERATORS if operator in plan]
 

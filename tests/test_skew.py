@@ -20,7 +20,7 @@ from reelmark.models.ratings import adjusted_scores
 from reelmark.models.similarity import nearest_movies
 from reelmark.operators.merge import merge_type2
 from reelmark.reports import audience, dimensions, movies
-from reelmark.sources.scratch import Scratch
+from reelmark.runtime.scratch import Scratch
 
 ROWS = 120_000
 

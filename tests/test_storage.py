@@ -13,10 +13,10 @@ from reelmark import schemas
 from reelmark.functions.text import MISSING_TOKENS
 from reelmark.operators.incremental import BatchStats
 from reelmark.plans.staging import RatingStage
+from reelmark.runtime.scratch import Scratch
 from reelmark.schedule import RunWindow
 from reelmark.sources.database import Database, TableExistsError
 from reelmark.sources.files import last_modified, read_sources, read_table, write_table
-from reelmark.sources.scratch import Scratch
 from reelmark.sources.tables import SnapshotTable
 from tests.support import at, files_in, plan_of, rows_of
 
@@ -122,6 +122,13 @@ def test_months_are_replaced_and_emptied_one_by_one(frame, lake):
     assert files_in(f"{table.path}/month_key=1998-02") == february_files
 
 
+def test_files_left_by_a_killed_append_are_not_published_by_the_next(frame, lake):
+    table, batch = lake.silver_ratings, frame([MARCH], schemas.RATINGS)
+    batch.write.parquet(f"{table.path}/_temporary/0/task_1_0000_m_000000/month_key=1998-03")
+    table.append(batch)
+    assert table.read().count() == 1
+
+
 def test_a_week_reads_only_the_months_that_it_overlaps(frame, lake, capsys):
     table = lake.silver_ratings
     table.append(frame([FEBRUARY, MARCH, APRIL], schemas.RATINGS))
