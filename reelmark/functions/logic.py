@@ -18,11 +18,6 @@ def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.or_, conditions, F.lit(False))
 
 
-def all_of(conditions: Iterable[Column]) -> Column:
-    """Join conditions with AND; none gives true."""
-    return reduce(operator.and_, conditions, F.lit(True))
-
-
 def any_null(columns: Iterable[str]) -> Column:
     """Test whether any of the columns is null."""
     return any_of(F.col(name).isNull() for name in columns)

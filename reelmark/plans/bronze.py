@@ -8,7 +8,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, Row
 
-from reelmark.datasets import DATASETS
+from reelmark.datasets import DATASETS, RATINGS
 from reelmark.functions.times import naive_utc
 from reelmark.operators.quality import check_columns, null_profile
 from reelmark.plans.outcome import Load, run_isolated
@@ -60,7 +60,8 @@ def land_paths(
     lake: Lake, paths: Mapping[str, str], policy: RunPolicy = DEFAULT_POLICY, **csv_options: str
 ) -> list[Load]:
     """Land CSV or Parquet files by dataset name. One that cannot be opened stops no other."""
-    frames, failures = read_sources(lake.spark, paths, **csv_options)
+    # Ratings are by far the largest dataset and hold only numbers.
+    frames, failures = read_sources(lake.spark, paths, splittable=[RATINGS.name], **csv_options)
     sources = {
         name: Source(rows, _expected(name, paths[name]), last_modified(lake.spark, paths[name]))
         for name, rows in frames.items()

@@ -12,24 +12,31 @@ from pyspark.sql.types import StructType
 
 T = TypeVar("T")
 
-SESSION_DEFAULTS = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Parquet files unpack to several times their size, which should count against broadcasting.
-    "spark.sql.sources.fileCompressionFactor": "4",
+_STARTUP_SETTINGS = {
     # Loads repeat the same few hundred generated classes; the default cache holds 100.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
+_SQL_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Parquet files unpack to several times their size, which should count against broadcasting.
+    "spark.sql.sources.fileCompressionFactor": "4",
+}
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Return a session tuned for these jobs. Results are the same on any other session."""
-    options = {**SESSION_DEFAULTS, **(settings or {})}
-    return SparkSession.builder.appName("reelmark").config(map=options).getOrCreate()
+    """Return a session tuned for these jobs. Results are the same on any other session.
+
+    SQL settings made by the caller or the cluster are left as they are.
+    """
+    options = {**_STARTUP_SETTINGS, **(settings or {})}
+    spark = SparkSession.builder.appName("reelmark").config(map=options).getOrCreate()
+    for key, value in _SQL_DEFAULTS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
 
 
 @contextmanager

@@ -1,14 +1,14 @@
 """Reading and writing CSV and Parquet files."""
 
 import secrets
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelmark.functions.logic import named, or_false
+from reelmark.functions.logic import named
 from reelmark.functions.records import split_record
 from reelmark.functions.times import as_naive
 from reelmark.operators.cleaning import normalize_nulls
@@ -21,6 +21,11 @@ _RFC_4180 = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+_STRICT_READ = {
+    "multiLine": "true",
+    "enforceSchema": "false",
+    "unescapedQuoteHandling": "RAISE_ERROR",
+}
 
 # With the terminator named, the CSV parser leaves carriage returns inside values alone.
 EXACT_LINE_ENDS = {"lineSep": "\n"}
@@ -44,7 +49,7 @@ def read_table(
     """Read a file or folder, matching ``schema`` by column name. No type is ever inferred.
 
     CSV values are text, with missing-value tokens and absent trailing fields as null, until
-    ``schema`` casts them. A record with surplus fields raises. Quoted line breaks are honoured,
+    ``schema`` casts them. Surplus fields and stray quotes raise. Quoted line breaks are honoured,
     which makes each file one task; pass ``multiLine="false"`` to split large files without any.
     """
     if (file_format or format_of(path)) == "parquet":
@@ -72,13 +77,20 @@ def append_parquet(writer: DataFrameWriter, path: str) -> None:
 
 
 def read_sources(
-    spark: SparkSession, paths: Mapping[str, str], **csv_options: str
+    spark: SparkSession,
+    paths: Mapping[str, str],
+    splittable: Collection[str] = (),
+    **csv_options: str,
 ) -> tuple[dict[str, DataFrame], dict[str, Exception]]:
-    """Open several named datasets; return those that opened and the errors of the others."""
+    """Open several named datasets; return those that opened and the errors of the others.
+
+    The ``splittable`` ones have no line breaks inside values, so many tasks can share one file.
+    """
     frames, failures = {}, {}
     for name, path in paths.items():
+        options = {"multiLine": str(name not in splittable), **csv_options}
         try:
-            frames[name] = read_table(spark, path, **csv_options)
+            frames[name] = read_table(spark, path, **options)
         except Exception as error:
             failures[name] = error
     return frames, failures
@@ -91,11 +103,12 @@ def last_modified(spark: SparkSession, path: str) -> datetime | None:
 
 
 def _read_csv(spark: SparkSession, path: str, csv_options: Mapping[str, str]) -> DataFrame:
-    options = {**_RFC_4180, "multiLine": "true", "enforceSchema": "false", **csv_options}
+    options = {**_RFC_4180, **_STRICT_READ, **csv_options}
     header = spark.read.options(**options).csv(path).schema
-    # Spark treats short and long records alike and would cut the long ones silently.
+    # Spark treats short, long and torn records alike, and would repair them all silently.
     reader = spark.read.options(**options, columnNameOfCorruptRecord="_misfit")
     rows = reader.schema(columns(header, _misfit=TEXT)).csv(path)
-    too_wide = or_false(F.array_size(split_record(F.col("_misfit"))) > len(header))
-    complaint = F.concat_ws(",", F.lit("surplus fields follow"), *map(named, header.names))
-    return rows.where(F.assert_true(~too_wide, complaint).isNull()).drop("_misfit")
+    misfit = F.btrim("_misfit", F.lit("\r\n"))
+    is_sound = misfit.isNull() | (F.array_size(split_record(misfit)) < len(header))
+    complaint = F.concat_ws(",", F.lit("malformed record"), *map(named, header.names))
+    return rows.where(F.assert_true(is_sound, complaint).isNull()).drop("_misfit")

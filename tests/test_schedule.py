@@ -3,9 +3,11 @@
 import pytest
 from pyspark.sql import functions as F
 
+from reelmark.datasets.ratings import distinct_ratings
 from reelmark.functions.times import from_epoch
+from reelmark.queries.inputs import read_input
 from reelmark.schedule import GO_LIVE, TICK, RunWindow, Span, last_sunday
-from tests.support import at, epoch
+from tests.support import at, epoch, plan_of
 
 WEEK = RunWindow.week(at("1998-03-29"))
 
@@ -51,3 +53,10 @@ def test_epoch_and_time_predicates_agree(frame, mark):
     seconds = [(epoch(day) + step,) for day in ("1998-03-29", "1998-04-05") for step in (-1, 0, 1)]
     agree = span.holds_epoch(F.col("s")) == span.holds(from_epoch(F.col("s")))
     assert frame(seconds, "s bigint").where(agree).count() == len(seconds)
+
+
+def test_the_window_reaches_the_scan_of_the_source(spark, table_folder, capsys):
+    source = read_input(spark, table_folder("sf0.001"), "raw_ratings")
+    plan = plan_of(distinct_ratings(source, WEEK.span()), capsys)
+    assert f"GreaterThan(rated_epoch,{epoch('1998-03-29') - 1})" in plan
+    assert "received_at" not in plan

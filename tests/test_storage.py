@@ -5,6 +5,7 @@ import random
 import uuid
 from datetime import timezone
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -32,11 +33,20 @@ def test_csv_is_read_by_name_as_text(spark, tmp_path):
     assert rows_of(rows) == [(1, "02139", 'a, "b"\nc'), (2, None, None)]
 
 
+@pytest.mark.parametrize("multi_line", ["true", "false"])
+@pytest.mark.parametrize("record", ['3,"4",5', '"3,4', '"3"x,4'])
+def test_malformed_records_are_not_repaired_silently(spark, tmp_path, record, multi_line):
+    (tmp_path / "bad.csv").write_text(f"a,b\n1,2\n{record}\n5,6\n")
+    with pytest.raises(Exception, match="malformed record|FAILED_READ_FILE"):
+        read_table(spark, f"{tmp_path}/bad.csv", multiLine=multi_line).count()
+
+
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_surplus_fields_are_not_cut_silently(spark, tmp_path, line_end):
-    (tmp_path / "wide.csv").write_bytes(line_end.join(["a,b", "1,2", '3,"4",5', ""]).encode())
-    with pytest.raises(Exception, match="surplus fields"):
-        read_table(spark, f"{tmp_path}/wide.csv").count()
+def test_short_records_and_blank_lines_are_accepted_in_a_long_file(spark, tmp_path, line_end):
+    lines = ["a,b,c", *['1,"two, ""too"""', ""] * 100_000]
+    (tmp_path / "short.csv").write_bytes(line_end.join(lines).encode())
+    counts = read_table(spark, f"{tmp_path}/short.csv").groupBy("a", "b", "c").count()
+    assert rows_of(counts) == [("1", 'two, "too"', None, 100_000)]
 
 
 @pytest.mark.parametrize("file_format", ["csv", "parquet"])
@@ -157,6 +167,13 @@ def test_scratch_removes_its_own_folder_and_no_other(spark):
     assert other.count() == 3
 
 
+def test_a_cluster_must_name_a_shared_folder():
+    cluster = Mock(**{"conf.get.return_value": None, "sparkContext.master": "yarn"})
+    cluster.sparkContext.getCheckpointDir.return_value = None
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        Scratch(cluster)
+
+
 def test_database_modes_and_round_trip(spark, frame):
     stage = RatingStage(Database(f"jdbc:derby:memory:t{uuid.uuid4().hex};create=true"))
     odd = (2**63 - 1, -1, float("-inf"), at("1998-04-05 02:30"))

@@ -17,10 +17,11 @@ from tests.support import at, broken, epoch, files_in, rows_of
 def deliver(spark, frame, tmp_path):
     """Put rows in the inbox, start a job from its checkpoint and let it drain."""
 
-    def run(job, *rows, schema=schemas.RECEIVED_RATINGS):
+    def run(job, *rows, schema=schemas.RECEIVED_RATINGS, max_files=None):
         if rows:
-            frame(rows, schema).write.mode("append").parquet(f"{tmp_path}/inbox")
-        arriving = read_inbox(spark, f"{tmp_path}/inbox", schema)
+            writer = frame(rows, schema).write.option("maxRecordsPerFile", 1)
+            writer.mode("append").parquet(f"{tmp_path}/inbox")
+        arriving = read_inbox(spark, f"{tmp_path}/inbox", schema, max_files)
         job(Feed(arriving, f"{tmp_path}/checkpoint")).awaitTermination()
 
     return run
@@ -57,6 +58,12 @@ def test_a_logged_batch_that_spark_replays_is_not_logged_again(lake, deliver, mo
     assert lake.ledger.read().count() == 1
 
 
+def test_one_run_may_take_several_micro_batches(lake, deliver):
+    deliver(partial(ratings.stream_to_silver, lake), rating(4.0), rating(4.0), max_files=1)
+    assert lake.silver_ratings.read().count() == 1
+    assert lake.ledger.read().count() == 2
+
+
 def test_an_older_row_never_undoes_a_newer_one(lake, frame, deliver):
     lake.gold_ratings.append(frame([(1, 1, 2.0, at("1998-03-02"))], schemas.RATINGS))
     job = partial(ratings.stream_to_gold, lake)
