@@ -1,8 +1,11 @@
-"""What the load ledger says, and whether the warehouse agrees."""
+"""What the load ledger says, and whether the warehouse agrees.
+
+Windows without a partition here run over aggregates with one row per load or day.
+"""
 
 from itertools import product
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmark.datasets import DATASETS, RATINGS, USERS
@@ -34,7 +37,7 @@ def current_marks(ledger: DataFrame) -> DataFrame:
 def rating_loads(ledger: DataFrame) -> DataFrame:
     """Set the silver and gold rating loads of each period side by side, with gold's total."""
 
-    def of_layer(layer: str) -> list:
+    def of_layer(layer: str) -> list[Column]:
         is_layer = F.col("layer") == layer
         return [
             F.sum(F.when(is_layer, F.col("records_loaded")).otherwise(0)).alias(f"{layer}_loaded"),

@@ -105,8 +105,8 @@ def inspect_files(files: DataFrame, lines: DataFrame) -> DataFrame:
             "extra_columns": F.array_except("header", "expected"),
         }
     )
-    breaks_contract = readable & (F.array_size("missing_columns") > 0)
-    delivery_broken = F.max(breaks_contract).over(Window.partitionBy("delivered_at"))
+    lacks_columns = readable & (F.array_size("missing_columns") > 0)
+    delivery_broken = F.max(lacks_columns).over(Window.partitionBy("delivered_at"))
 
     def nulls_at(_name: Column, index: Column) -> Column:
         return F.col("record_count") - F.coalesce(F.try_element_at("filled", index), F.lit(0))

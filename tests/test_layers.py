@@ -188,3 +188,10 @@ def test_a_week_inside_one_month_is_loaded(lake, frame):
     lake.silver_ratings.append(frame([(1, 1, 1.0, at("1997-10-06"))], schemas.RATINGS))
     assert gold.load_ratings(lake, RunWindow.week(at("1997-10-05")), RUN).records_loaded == 1
     assert gold.load_ratings(lake, WEEK, RUN).status == "empty"
+
+
+def test_the_initial_load_follows_another_go_live(lake, raw):
+    window = RunWindow.initial(go_live=at("1998-04-01"))
+    raise_failures(run_weekly(lake, delivered(raw), window, RUN))
+    movies, _, facts = gold_content(lake)
+    assert ([movie[1] for movie in movies], facts) == (["Dust", "Later"], GOLD_CONTENT[2])
