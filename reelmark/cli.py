@@ -10,7 +10,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmark import schemas
-from reelmark.datasets import RATINGS
+from reelmark.datasets import DATASETS, RATINGS
 from reelmark.datasets.users import USER_ATTRIBUTES
 from reelmark.plans import backlog, bronze, gold, repairs, silver, weekly
 from reelmark.plans.outcome import Load
@@ -25,7 +25,7 @@ from reelmark.sources.lake import GOLD, SILVER, Lake
 from reelmark.streaming.ratings import stream_to_gold, stream_to_silver
 from reelmark.streaming.runner import Feed, read_inbox
 
-Command = Callable[[SparkSession, Namespace], list[Load] | None]
+Command = Callable[[Namespace], list[Load] | None]
 
 _TIME = {"type": datetime.fromisoformat, "metavar": "TIME"}
 _OPTIONS = {
@@ -69,85 +69,115 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("reelmark").setLevel(logging.INFO)
-    loads = options.command(SparkSession.getActiveSession() or build_session(), options) or []
+    loads = options.command(options) or []
     for load in loads:
         print(load.layer, load.dataset_name, load.status, load.records_loaded or "", sep="\t")
     return int(any(load.error for load in loads))
 
 
-def _bronze(spark: SparkSession, options: Namespace) -> list[Load]:
+def _bronze(options: Namespace) -> list[Load]:
     """Check source files and land them in bronze."""
-    return bronze.land_paths(Lake(spark, options.lake), dict(options.source), _policy(options))
+    return bronze.land_paths(_lake(options), dict(options.source), _policy(options))
 
 
-def _silver(spark: SparkSession, options: Namespace) -> list[Load]:
+def _silver(options: Namespace) -> list[Load]:
     """Clean each fresh bronze dataset into silver."""
-    return silver.run_silver(*_run(spark, options))
+    return silver.run_silver(*_run(options))
 
 
-def _gold(spark: SparkSession, options: Namespace) -> list[Load]:
+def _gold(options: Namespace) -> list[Load]:
     """Merge silver into the dimensions and the fact table."""
-    return gold.run_gold(*_run(spark, options))
+    return gold.run_gold(*_run(options))
 
 
-def _weekly(spark: SparkSession, options: Namespace) -> list[Load]:
+def _weekly(options: Namespace) -> list[Load]:
     """Run bronze, silver and, if all datasets are fresh, gold."""
-    landed = _bronze(spark, options)
-    return landed + weekly.run_from_bronze(*_run(spark, options))
+    landed = _bronze(options)
+    return landed + weekly.run_from_bronze(*_run(options))
 
 
-def _backfill(spark: SparkSession, options: Namespace) -> list[Load]:
+def _backfill(options: Namespace) -> list[Load]:
     """Load the bronze ratings up to go-live and for every week since into silver and gold."""
-    lake, source = _lake_and_ratings(spark, options)
+    lake, source = _lake_and_ratings(options)
     return backlog.backfill_ratings(lake, source, options.go_live, options.end, options.run_time)
 
 
-def _catch_up(spark: SparkSession, options: Namespace) -> list[Load]:
+def _catch_up(options: Namespace) -> list[Load]:
     """Load the bronze ratings past the gold mark straight into the fact table."""
-    lake, source = _lake_and_ratings(spark, options)
+    lake, source = _lake_and_ratings(options)
     return [backlog.catch_up_ratings(lake, source, options.end, options.run_time)]
 
 
-def _restate(spark: SparkSession, options: Namespace) -> None:
+def _restate(options: Namespace) -> None:
     """Rebuild one month of the fact table from the bronze ratings."""
-    repairs.restate_month(*_lake_and_ratings(spark, options), options.month)
+    repairs.restate_month(*_lake_and_ratings(options), options.month)
 
 
-def _correct(spark: SparkSession, options: Namespace) -> None:
+def _correct(options: Namespace) -> None:
     """Upsert the late ratings and corrections that lie behind the gold mark."""
-    changes = repairs.apply_corrections(*_lake_and_ratings(spark, options))
+    changes = repairs.apply_corrections(*_lake_and_ratings(options))
     changes.groupBy("change_type").count().show()
 
 
-def _stream(spark: SparkSession, options: Namespace) -> None:
+def _stream(options: Namespace) -> None:
     """Stream arriving rating files into silver or gold."""
-    arriving = read_inbox(spark, options.inbox, schemas.RECEIVED_RATINGS)
+    arriving = read_inbox(_session(), options.inbox, schemas.RECEIVED_RATINGS)
     feed = Feed(arriving, options.checkpoint, options.interval)
     job = stream_to_silver if options.layer == SILVER else stream_to_gold
-    job(Lake(spark, options.lake), feed).awaitTermination()
+    job(_lake(options), feed).awaitTermination()
 
 
-def _status(spark: SparkSession, options: Namespace) -> None:
+def _compact(options: Namespace) -> None:
+    """Merge the small files that streams have left in one month of both rating tables."""
+    lake = _lake(options)
+    for table in (lake.silver_ratings, lake.gold_ratings):
+        table.compact(options.month)
+
+
+def _superseded(options: Namespace) -> None:
+    """Print the folders of old snapshots, which a retention policy may expire."""
+    lake = _lake(options)
+    dimensions = (lake.silver_movies, lake.silver_users, lake.gold_movies, lake.gold_users)
+    for table in (*map(lake.bronze, DATASETS), *dimensions):
+        for folder in table.superseded():
+            print(folder)
+
+
+def _status(options: Namespace) -> None:
     """Print the marks and sizes of the lake's tables and what lies in quarantine."""
-    lake = Lake(spark, options.lake)
+    lake = _lake(options)
     table = ["layer", "dataset_name"]
     sizes = table_sizes(lake, [SILVER, GOLD])
     current_marks(lake.ledger.read()).join(sizes, table).orderBy(table).show()
     quarantine_counts(lake).show()
 
 
-def _query(spark: SparkSession, options: Namespace) -> None:
+def _queries(_options: Namespace) -> None:
+    """List the ready-made queries."""
+    for name, query in all_queries().items():
+        print(f"{name}: {query.__doc__.splitlines()[0]}")
+
+
+def _query(options: Namespace) -> None:
     """Run a ready-made query over a folder of Parquet tables."""
-    result = all_queries()[options.name](spark, options.tables)
+    result = all_queries()[options.name](_session(), options.tables)
     if options.output:
         write_table(result, options.output)
     else:
         result.show()
 
 
-def _run(spark: SparkSession, options: Namespace) -> tuple[Lake, RunWindow, datetime, RunPolicy]:
+def _session() -> SparkSession:
+    return SparkSession.getActiveSession() or build_session()
+
+
+def _lake(options: Namespace) -> Lake:
+    return Lake(_session(), options.lake)
+
+
+def _run(options: Namespace) -> tuple[Lake, RunWindow, datetime, RunPolicy]:
     window = RunWindow(options.start, options.end, options.go_live)
-    return Lake(spark, options.lake), window, options.run_time, _policy(options)
+    return _lake(options), window, options.run_time, _policy(options)
 
 
 def _policy(options: Namespace) -> RunPolicy:
@@ -155,8 +185,8 @@ def _policy(options: Namespace) -> RunPolicy:
     return RunPolicy(options.attempts, options.max_age, options.advance_cutoff, tracked)
 
 
-def _lake_and_ratings(spark: SparkSession, options: Namespace) -> tuple[Lake, DataFrame]:
-    lake = Lake(spark, options.lake)
+def _lake_and_ratings(options: Namespace) -> tuple[Lake, DataFrame]:
+    lake = _lake(options)
     return lake, lake.bronze(RATINGS.name).read()
 
 
@@ -172,7 +202,10 @@ def _parser() -> argparse.ArgumentParser:
         "restate": (_restate, ("--lake", "--month")),
         "correct": (_correct, ("--lake",)),
         "stream": (_stream, ("--lake", "--layer", "--inbox", "--checkpoint", "--interval")),
+        "compact": (_compact, ("--lake", "--month")),
+        "superseded": (_superseded, ("--lake",)),
         "status": (_status, ("--lake",)),
+        "queries": (_queries, ()),
         "query": (_query, ("--name", "--tables", "--output")),
     }
     parser = argparse.ArgumentParser(prog="reelmark", description=__doc__)

@@ -29,6 +29,14 @@ def cut_zero_fraction(text: Column) -> Column:
     return F.regexp_replace(text, r"\.0\z", "")
 
 
+def billionths(value: Column) -> Column:
+    """Return a sort key in which fractions that agree to nine decimals tie.
+
+    It keeps floating-point noise from deciding a ranking, at less cost than a decimal rounding.
+    """
+    return F.floor(value * 1e9 + 0.5)
+
+
 def is_number(value: Column) -> Column:
     """Test that a floating-point value is neither null nor NaN."""
     return value.isNotNull() & ~F.isnan(value)

@@ -1,20 +1,20 @@
-"""Each movie's nearest neighbours by the cosine of their sets of fans, exactly.
+"""Each movie's nearest neighbours by the cosine of their sets of fans, with no user left out.
 
-Pairing everything that a user likes would be quadratic in the busiest user's likes. A prefix
-filter (Bayardo et al., WWW 2007) avoids that. Neighbours need two common fans, and the less busy
-of the two is the busiest fan of neither movie. So each movie's busiest fan can stay out of the
-pairing without losing a neighbour, and is counted afterwards with one lookup per candidate.
+Pairing the likes of a user who likes most of the catalogue would be quadratic in its size. So the
+busiest users are never paired. Each movie carries a bit mask of those who like it, which adds them
+to any count. Neighbours that only they connect are found from short lists of the best candidates.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmark.datasets.ratings import likes
-from reelmark.operators.keys import lookup
+from reelmark.functions.numbers import billionths
 from reelmark.operators.ranking import top_k
 from reelmark.runtime.scratch import Scratch
 
 MIN_COMMON_USERS = 2
+MASKED_USERS = 8
 LIKES_PER_TILE = 256
 
 
@@ -23,39 +23,36 @@ def nearest_movies(
 ) -> DataFrame:
     """Rank for each movie the movies with at least two common fans by their similarity."""
     liked = scratch.stage(likes(facts))
-    activity = liked.groupBy("user_id").agg(F.count("*").alias("activity"))
-    fans = lookup(liked, activity, "user_id", "inner")
-    movies = fans.groupBy("item_id").agg(
-        F.count("*").alias("fans"), F.max(F.struct("activity", "user_id")).alias("busiest")
-    )
-    prefixes = fans.join(scratch.stage(movies), "item_id").where(
-        (F.col("user_id") != F.col("busiest.user_id")) & (F.col("activity") > 1)
-    )
-    candidates = _count_candidates(prefixes, likes_per_tile)
-
-    witnessed = liked.withColumn("witnessed", F.lit(1))
-    common_users = F.col("count") + F.coalesce("witnessed", F.lit(0))
-    pairs = candidates.join(witnessed, ["user_id", "item_id"], "left").select(
-        F.stack(F.lit(2), "low", "high", "high", "low").alias("item_id", "similar_item_id"),
-        common_users.alias("common_users"),
-        (common_users / F.sqrt("fan_product")).alias("similarity"),
+    users = scratch.stage(liked.groupBy("user_id").agg(F.count("*").alias("activity")))
+    busiest = users.orderBy(F.desc("activity"), "user_id").take(MASKED_USERS)
+    bits = [F.when(F.col("user_id") == user.user_id, 1 << n) for n, user in enumerate(busiest)]
+    bit = F.coalesce(*bits, F.lit(0))
+    movies = liked.groupBy("item_id").agg(F.count("*").alias("fans"), F.bit_or(bit).alias("mask"))
+    movies = scratch.stage(movies.where(F.col("fans") >= MIN_COMMON_USERS))
+
+    other_likes = liked.where(bit == 0).join(users, "user_id").join(movies, "item_id")
+    order = [billionths(F.col("similarity")).desc(), "similar_item_id"]
+    counted = top_k(_via_other_users(other_likes, likes_per_tile), ["item_id"], order, top)
+    # A pair that is found both ways has its full count from the first.
+    neighbours = (
+        counted.drop("rank_no")
+        .unionByName(_via_masked_users(movies, top))
+        .groupBy("item_id", "similar_item_id")
+        .agg(F.max("common_users").alias("common_users"), F.max("similarity").alias("similarity"))
     )
-    neighbours = pairs.where(F.col("common_users") >= MIN_COMMON_USERS)
-    order = [F.round("similarity", 9).desc(), "similar_item_id"]
     return top_k(neighbours, ["item_id"], order, top).select(
         "item_id", "rank_no", "similar_item_id", "common_users", "similarity"
     )
 
 
-def _count_candidates(prefixes: DataFrame, likes_per_tile: int) -> DataFrame:
-    """Count the fans that two movies share within their prefixes.
+def _via_other_users(liked: DataFrame, likes_per_tile: int) -> DataFrame:
+    """Measure the neighbours that share a fan who is not masked.
 
-    Of their two left-out fans only the less busy can like both; ``user_id`` and ``item_id`` name
-    the like that would show it. A busy user's likes are hashed into tiles and each pair of tiles
-    is joined on its own, so that no task gets all of that user's work.
+    A user's likes are hashed into tiles and each pair of tiles is joined on its own, so the work
+    for one user is spread over tasks in pieces of bounded size.
     """
     tiles = F.ceil(F.col("activity") / likes_per_tile)
-    tiled = prefixes.withColumn("tile", F.pmod(F.xxhash64("item_id"), tiles))
+    tiled = liked.withColumn("tile", F.pmod(F.xxhash64("item_id"), tiles))
     tiled = tiled.withColumn("partner_tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
     meets = [
         F.col("a.user_id") == F.col("b.user_id"),
@@ -63,18 +60,51 @@ def _count_candidates(prefixes: DataFrame, likes_per_tile: int) -> DataFrame:
         F.col("a.partner_tile") == F.col("b.tile"),
         F.col("a.item_id") < F.col("b.item_id"),
     ]
-    a_is_less_busy = F.col("a.busiest") < F.col("b.busiest")
-    witness = F.least("a.busiest", "b.busiest")["user_id"]
-    unproven = F.when(a_is_less_busy, F.col("b.item_id")).otherwise(F.col("a.item_id"))
-    return (
-        tiled.alias("a")
-        .join(tiled.alias("b").hint("merge"), meets)
-        .groupBy(
-            F.col("a.item_id").alias("low"),
-            F.col("b.item_id").alias("high"),
-            (F.col("a.fans").cast("double") * F.col("b.fans")).alias("fan_product"),
-            witness.alias("user_id"),
-            unproven.alias("item_id"),
-        )
-        .count()
+    pairs = tiled.alias("a").join(tiled.alias("b").hint("merge"), meets).groupBy(_pair()).count()
+    both_ways = F.stack(F.lit(2), "item_id", "similar_item_id", "similar_item_id", "item_id")
+    return _measure(pairs, F.col("count")).select(
+        both_ways.alias("item_id", "similar_item_id"), "common_users", "similarity"
+    )
+
+
+def _via_masked_users(movies: DataFrame, top: int) -> DataFrame:
+    """Measure, by masked fans alone, the neighbours that can rank without any other common fan.
+
+    Among the movies that a circle of masked users all like, fewer fans mean a higher cosine. So
+    only the ``top`` with the fewest can rank, and one more in case the movie itself is among them.
+    """
+    mask, circle = F.col("mask"), F.col("circle")
+    circles = [bits for bits in range(1 << MASKED_USERS) if bits.bit_count() >= MIN_COMMON_USERS]
+    members = (
+        movies.where(F.bit_count(mask) >= MIN_COMMON_USERS)
+        .withColumn("circle", F.explode(F.lit(circles)))
+        .where(mask.bitwiseAND(circle) == circle)
+    )
+    leaders = top_k(members, ["circle"], ["fans", "item_id"], top + 1)
+    meets = [
+        F.col("a.circle") == F.col("b.circle"),
+        F.col("a.circle") == F.col("a.mask").bitwiseAND(F.col("b.mask")),
+        F.col("a.item_id") != F.col("b.item_id"),
+    ]
+    # There are at most 247 circles with top + 1 leaders each, whatever the data.
+    pairs = members.alias("a").join(F.broadcast(leaders.alias("b")), meets).select(_pair())
+    return _measure(pairs, F.lit(0))
+
+
+def _pair() -> list[Column]:
+    return [
+        F.col("a.item_id").alias("item_id"),
+        F.col("b.item_id").alias("similar_item_id"),
+        (F.col("a.fans").cast("double") * F.col("b.fans")).alias("fan_product"),
+        F.bit_count(F.col("a.mask").bitwiseAND(F.col("b.mask"))).alias("masked_fans"),
+    ]
+
+
+def _measure(pairs: DataFrame, other_fans: Column) -> DataFrame:
+    common = (F.col("masked_fans") + other_fans).cast("bigint")
+    return pairs.where(common >= MIN_COMMON_USERS).select(
+        "item_id",
+        "similar_item_id",
+        common.alias("common_users"),
+        (common / F.sqrt("fan_product")).alias("similarity"),
     )

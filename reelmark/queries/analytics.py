@@ -15,7 +15,11 @@ _MONTHS_SINCE_GO_LIVE = [
 
 
 def ratings_point_in_time(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish by month each rating with its movie and its user as they were at that time."""
+    """Publish by month each rating with its movie and its user as they were at that time.
+
+    A rating takes the last version that had started by then, or else the user's first.
+    ``in_period`` is false where that version does not cover it.
+    """
     wide = audience.ratings_in_context(*_star_schema(spark, folder))
     table = new_lake(spark).monthly_mart("ratings_in_context", wide.schema, "rated_at")
     table.append(wide)
@@ -23,22 +27,36 @@ def ratings_point_in_time(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def audience_cube(spark: SparkSession, folder: str) -> DataFrame:
-    """Cube ratings by genre, gender, age band and occupation, with exact user counts."""
+    """Cube ratings by genre, gender, age band and occupation, with exact user counts.
+
+    Attributes are those at rating time. A dimension that is rolled up shows ``ALL`` and adds 8, 4,
+    2 or 1, in that order, to ``rollup_level``.
+    """
     return audience.demographic_cube(*_star_schema(spark, folder))
 
 
 def user_headcount_by_month(spark: SparkSession, folder: str) -> DataFrame:
-    """Count the users of each occupation on the first of each month since go-live."""
+    """Count the users of each occupation on the first of each month since go-live.
+
+    Validity periods decide, not the current flag. Where they overlap, the later version counts.
+    """
     return audience.headcount(read_input(spark, folder, "stored_users"), _MONTHS_SINCE_GO_LIVE)
 
 
 def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
-    """Show how many users keep rating in the months after their first rating."""
+    """Show how many users keep rating in the months after their first rating.
+
+    Users are grouped by the month of that rating. Months in which none of them rated are shown too.
+    """
     return audience.retention(read_input(spark, folder, "stored_ratings"))
 
 
 def rating_sessions(spark: SparkSession, folder: str) -> DataFrame:
-    """Group each user's ratings into visits, separated by over 30 minutes of silence."""
+    """Group each user's ratings into visits, separated by over 30 minutes of silence.
+
+    Visits are numbered per user, each with its span, its rows, its distinct movies and its mean
+    rating.
+    """
     return audience.sessions(read_input(spark, folder, "stored_ratings"))
 
 
@@ -54,22 +72,38 @@ def latest_user_ratings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def movie_rating_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Summarise the ratings of every movie in the catalogue."""
+    """Summarise the ratings of every movie in the catalogue.
+
+    Every finite rating counts, re-ratings included. The median is exact, and ``liked_share`` is the
+    part rated 4 or more.
+    """
     return movies.rating_summary(*_rated_movies(spark, folder))
 
 
 def top_movies_per_genre(spark: SparkSession, folder: str) -> DataFrame:
-    """Rank the ten best-rated movies of each genre, counting each user once."""
+    """Rank the ten best-rated movies of each genre, counting each user once.
+
+    A user's latest rating counts, and a movie needs five users. Equal means go to the larger
+    audience, then the smaller id.
+    """
     return movies.best_per_genre(*_rated_movies(spark, folder))
 
 
 def genre_month_trend(spark: SparkSession, folder: str) -> DataFrame:
-    """Follow each genre's volume, share and mean rating from month to month."""
+    """Follow each genre's volume, share and mean rating from month to month.
+
+    ``previous_count`` is the calendar month before, and ``rolling_mean`` covers the ratings of
+    three months.
+    """
     return movies.genre_trend(*_rated_movies(spark, folder))
 
 
 def weekly_trending_movies(spark: SparkSession, folder: str) -> DataFrame:
-    """List for each week the ten movies whose audience grew most."""
+    """List for each week the ten movies whose audience grew most.
+
+    The gain is in distinct users over the calendar week before. Movies missing from the catalogue
+    compete too, without a title.
+    """
     return movies.trending(*_rated_movies(spark, folder))
 
 

@@ -30,21 +30,32 @@ from reelmark.sources.lake import GOLD, SILVER, Lake
 
 
 def movies_to_silver(spark: SparkSession, folder: str) -> DataFrame:
-    """Clean the movie export into the silver snapshot and return it."""
+    """Clean the movie export into the silver snapshot and return it.
+
+    Rows need an id, a title and a release by go-live. Rows that are equal once cleaned become one;
+    an id whose rows still differ keeps them all, for the gold load to judge.
+    """
     lake, source = new_lake(spark), read_input(spark, folder, "raw_movies")
     silver.load_movies(lake, source, DUE_WEEK.release_cutoff(), RUN_TIME)
     return lake.silver_movies.read()
 
 
 def users_to_silver(spark: SparkSession, folder: str) -> DataFrame:
-    """Clean the user export into the silver snapshot and return it."""
+    """Clean the user export into the silver snapshot and return it.
+
+    Rows need an id, and those that are equal once cleaned become one. Ages are not checked yet, and
+    zip codes keep their leading zeros.
+    """
     lake = new_lake(spark)
     silver.load_users(lake, read_input(spark, folder, "raw_users"), RUN_TIME)
     return lake.silver_users.read()
 
 
 def ratings_to_silver_weekly(spark: SparkSession, folder: str) -> DataFrame:
-    """Append the due week to a silver table that holds the stored ratings; return all of it."""
+    """Append the due week to a silver table that holds the stored ratings; return all of it.
+
+    Only ratings past the silver mark are taken, and those already stored are not added again.
+    """
     raw, stored, ledger = read_inputs(spark, folder, "raw_ratings", "stored_ratings", "load_ledger")
     lake = new_lake(spark, silver_ratings=stored, ledger=ledger)
     silver.load_ratings(lake, raw, DUE_WEEK, RUN_TIME)
@@ -52,7 +63,11 @@ def ratings_to_silver_weekly(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def movies_to_gold(spark: SparkSession, folder: str) -> DataFrame:
-    """Overwrite the stored movie dimension with the cleaned export and return it."""
+    """Overwrite the stored movie dimension with the cleaned export and return it.
+
+    The export passes through silver. Ids with conflicting rows are quarantined, and movies that it
+    no longer lists stay.
+    """
     raw, stored = read_inputs(spark, folder, "raw_movies", "stored_movies")
     lake = new_lake(spark, movies=stored)
     silver.load_movies(lake, raw, DUE_WEEK.release_cutoff(), RUN_TIME)
@@ -61,7 +76,11 @@ def movies_to_gold(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def users_to_gold(spark: SparkSession, folder: str) -> DataFrame:
-    """Version the stored user dimension with the cleaned export and return every version."""
+    """Version the stored user dimension with the cleaned export and return every version.
+
+    A new occupation or zip code closes the current version and opens another at the run time. Users
+    with conflicting rows or an unfit age or gender are quarantined.
+    """
     raw, stored = read_inputs(spark, folder, "raw_users", "stored_users")
     lake = new_lake(spark, users=stored)
     silver.load_users(lake, raw, RUN_TIME)
@@ -70,7 +89,11 @@ def users_to_gold(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ratings_to_gold_weekly(spark: SparkSession, folder: str) -> DataFrame:
-    """Upsert the due week from a silver table of the whole history; return the fact table."""
+    """Upsert the due week from a silver table of the whole history; return the fact table.
+
+    Only ratings past the gold mark are taken. A user, movie and time with several ratings is
+    quarantined, as silver cannot tell which is right.
+    """
     raw, stored, ledger = read_inputs(spark, folder, "raw_ratings", "stored_ratings", "load_ledger")
     lake = new_lake(spark, silver_ratings=distinct_ratings(raw), ratings=stored, ledger=ledger)
     gold.load_ratings(lake, DUE_WEEK, RUN_TIME)
@@ -86,7 +109,11 @@ def ratings_initial_load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def first_week_by_month(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the initial load and the first week; count what that week added to each month."""
+    """Run the initial load and the first week; count what that week added to each month.
+
+    That week spans two months, and its first instant belongs to the initial load, so the result
+    shows the window, the mark and the partitions working together.
+    """
     lake, source = new_lake(spark), read_input(spark, folder, "raw_ratings")
     week = RunWindow.week(GO_LIVE)
     silver.load_ratings(lake, source, RunWindow.initial(), GO_LIVE)
@@ -96,7 +123,11 @@ def first_week_by_month(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def silver_layer_run(spark: SparkSession, folder: str) -> DataFrame:
-    """Run bronze to silver a week after the last delivery; report each dataset's outcome."""
+    """Run bronze to silver a week after the last delivery; report each dataset's outcome.
+
+    A dataset is ``stale`` if its newest file is over seven days old, ``empty`` if it has nothing
+    new, and otherwise ``loaded``, with the size and mark that went into the ledger.
+    """
     run_time = datetime(1998, 6, 7)
     stored, ledger = read_inputs(spark, folder, "stored_ratings", "load_ledger")
     lake = new_lake(spark)
@@ -111,7 +142,10 @@ def silver_layer_run(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def gold_layer_run(spark: SparkSession, folder: str) -> DataFrame:
-    """Run silver to gold on the stored warehouse; report how each table changed."""
+    """Run silver to gold on the stored warehouse; report how each table changed.
+
+    A user version that was closed counts as updated, and its successor as inserted.
+    """
     lake = _ready_for_gold(spark, folder, **_stored_warehouse(spark, folder))
     before = Scratch(spark).stage(table_sizes(lake, [GOLD], "rows_before"))
     loads = raise_failures(gold.run_gold(lake, DUE_WEEK, RUN_TIME))
@@ -129,7 +163,10 @@ def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def weekly_run(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the due week from the raw tables to gold; return the new ledger rows and table sizes."""
+    """Run the due week from the raw tables to gold; return the new ledger rows and table sizes.
+
+    Stale datasets stay out of silver, and gold is loaded only if none is stale.
+    """
     warehouse = _stored_warehouse(spark, folder)
     lake = new_lake(spark, **warehouse, silver_ratings=warehouse["ratings"])
     raise_failures(run_weekly(lake, _raw_sources(spark, folder), DUE_WEEK, RUN_TIME))

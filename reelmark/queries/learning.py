@@ -27,30 +27,49 @@ log = logging.getLogger(__name__)
 
 
 def similar_movies(spark: SparkSession, folder: str) -> DataFrame:
-    """Find for each movie the ten movies most liked by the same people."""
+    """Find for each movie the ten movies most liked by the same people.
+
+    A like is a rating of 4 or more. Similarity is the cosine of two movies' sets of fans, of whom
+    they must share at least two.
+    """
     return nearest_movies(read_input(spark, folder, "stored_ratings"), Scratch(spark))
 
 
 def duplicate_movie_groups(spark: SparkSession, folder: str) -> DataFrame:
-    """Group the ids under which one film is listed and total their ratings."""
+    """Group the ids under which one film is listed and total their ratings.
+
+    Ids belong together over any chain of a shared link, or of a shared title and release date.
+    """
     movies, facts = read_inputs(spark, folder, "stored_movies", "stored_ratings")
     return duplicate_groups(movies, facts, Scratch(spark))
 
 
 def bias_adjusted_movie_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Score each movie net of the generosity or harshness of the users who rated it."""
+    """Score each movie net of the generosity or harshness of the users who rated it.
+
+    Movie and user biases are fitted in turn ten times, each damped as if by ten average ratings,
+    which keeps little-rated movies near the mean.
+    """
     facts = read_input(spark, folder, "stored_ratings")
     return ratings.adjusted_scores(on_scale(facts), Scratch(spark))
 
 
 def genre_fan_walk_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Score every liked movie by its closeness to the fans of dramas."""
+    """Score every liked movie by its closeness to the fans of dramas.
+
+    Scores come from ten steps of a random walk over likes that keeps restarting at dramas. They add
+    up to 1.
+    """
     facts, movies = read_inputs(spark, folder, "stored_ratings", "stored_movies")
     return fan_scores(facts, movies, "Drama", Scratch(spark))
 
 
 def predict_ratings(spark: SparkSession, folder: str) -> DataFrame:
-    """Predict the held-out ratings from the earlier ones."""
+    """Predict the held-out ratings from the earlier ones.
+
+    ``is_cold`` marks a user or movie without earlier ratings, for which only the other's bias is
+    known.
+    """
     training, later = _split_by_time(on_scale(read_input(spark, folder, "stored_ratings")))
     scratch = Scratch(spark)
     predictions = scratch.stage(ratings.predict(training, later, scratch))
@@ -75,7 +94,11 @@ def recommend_movies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def user_taste_segments(spark: SparkSession, folder: str) -> DataFrame:
-    """Cluster the active users into five segments by the genres they rate."""
+    """Cluster the active users into five segments by the genres they rate.
+
+    A user is active with ten ratings of movies that have a genre. ``distance`` tells how far they
+    lie from their segment's mean profile.
+    """
     facts, movies = read_inputs(spark, folder, "stored_ratings", "stored_movies")
     scratch = Scratch(spark)
     members = segments.assign_segments(facts, movies, scratch)

@@ -24,28 +24,46 @@ from reelmark.sources.lake import GOLD
 
 
 def column_contract_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Compare each delivered header with its dataset's expected columns."""
+    """Compare each delivered header with its dataset's expected columns.
+
+    Each expected or present name is ``ok``, ``missing`` or ``extra``, compared exactly. A file
+    passes if nothing is missing.
+    """
     return sources.column_contracts(read_input(spark, folder, "source_files"))
 
 
 def source_freshness(spark: SparkSession, folder: str) -> DataFrame:
-    """Show for each delivery which datasets were fresh and whether gold could be loaded."""
+    """Show for each delivery which datasets were fresh and whether gold could be loaded.
+
+    A dataset is fresh if a file downloaded by then had changed within the seven days before.
+    """
     return sources.freshness(read_input(spark, folder, "source_files"), DEFAULT_POLICY.max_age)
 
 
 def null_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """Count the missing values in each column of the three raw datasets."""
+    """Count the missing values in each column of the three raw datasets.
+
+    Nulls, NaNs and the source's missing-value tokens all count. Columns without any are left out.
+    """
     return sources.missing_values({n: read_input(spark, folder, f"raw_{n}") for n in DATASETS})
 
 
 def key_violations(spark: SparkSession, folder: str) -> DataFrame:
-    """List the null and repeated keys of the three raw datasets."""
+    """List the null and repeated keys of the three raw datasets.
+
+    A ``repeat`` has equal rows, which cleaning removes. A ``conflict`` has differing ones, and a
+    ``null_key`` can never be loaded.
+    """
     raw = read_inputs(spark, folder, "raw_movies", "raw_users", "raw_ratings")
     return sources.broken_keys(*raw)
 
 
 def users_conform(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the user rows that fit the warehouse apart from the others; return both."""
+    """Store the user rows that fit the warehouse apart from the others; return both.
+
+    ``reject_reason`` is ``null_key``, ``bad_gender`` for more than one character, or ``bad_age``
+    for anything but plain digits. ``age_text`` shows the age before typing.
+    """
     users = clean_users(read_input(spark, folder, "raw_users")).withColumn("age_text", F.col("age"))
     conforming, rejected = USERS.rules.conform(users)
     lake = new_lake(spark)
@@ -60,30 +78,49 @@ def users_conform(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def movie_drop_reasons(spark: SparkSession, folder: str) -> DataFrame:
-    """Explain which catalogue rows never reach silver."""
+    """Explain which catalogue rows never reach silver.
+
+    A row lacks an id, a title or a date, has an unreadable date, or was released after the cutoff.
+    ``id_survives`` tells whether another row brings that movie in.
+    """
     movies = read_input(spark, folder, "raw_movies")
     return sources.dropped_movies(movies, DUE_WEEK.release_cutoff())
 
 
 def approx_source_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimate the distinct and the dominant values of the source ratings' key columns."""
+    """Estimate the distinct and the dominant values of the source ratings' key columns.
+
+    A value that fills 1.5 percent of its column is named as hot, as a warning of skew.
+    """
     ratings = read_input(spark, folder, "raw_ratings")
     return sources.key_profile(ratings, ["user_id", "item_id", "rated_epoch"])
 
 
 def weekly_load_accounting(spark: SparkSession, folder: str) -> DataFrame:
-    """Account for every source rating in the due week's gold load."""
+    """Account for every source rating in the due week's gold load.
+
+    Each row counts under the first step that drops it, or as ``loaded``, so the eight outcomes add
+    up to the source's rows.
+    """
     raw, entries = read_inputs(spark, folder, "raw_ratings", "load_ledger")
     return loads.account_for_rows(raw, DUE_WEEK, high_water_mark(entries, GOLD, RATINGS.name))
 
 
 def weekly_load_stats(spark: SparkSession, folder: str) -> DataFrame:
-    """Show the size of each weekly batch since go-live beside the weeks before it."""
+    """Show the size of each weekly batch since go-live beside the weeks before it.
+
+    ``row_count`` includes repeats and ``batch_size`` does not. ``prior_mean`` averages up to four
+    earlier weeks, which makes empty weeks and spikes stand out.
+    """
     return loads.weekly_sizes(read_input(spark, folder, "raw_ratings"), GO_LIVE, BACKLOG_END)
 
 
 def late_arrival_loss(spark: SparkSession, folder: str) -> DataFrame:
-    """Count per week the ratings and corrections that came too late for its load."""
+    """Count per week the ratings and corrections that came too late for its load.
+
+    A key is late if none of its rows had arrived by the week's end. It has a missed correction if
+    one had, and a new rating for it arrived afterwards.
+    """
     return loads.late_losses(read_input(spark, folder, "raw_ratings"))
 
 
@@ -93,22 +130,38 @@ def lookback_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_arrival_delays(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimate how late ratings arrive, to choose how long a load should wait."""
+    """Estimate how late ratings arrive, to choose how long a load should wait.
+
+    Gives the median, the 95th and 99th percentiles and the exact maximum, in seconds, per month of
+    arrival.
+    """
     return loads.arrival_delays(read_input(spark, folder, "raw_ratings"))
 
 
 def source_gold_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
-    """Count per week the lost, outdated and withdrawn ratings of the fact table."""
+    """Count per week the lost, outdated and withdrawn ratings of the fact table.
+
+    Each key's stored rating is compared with the one that the source sent last. It is equal,
+    differing, missing from the fact table or extra in it.
+    """
     return loads.reconcile(*read_inputs(spark, folder, "raw_ratings", "stored_ratings"))
 
 
 def ledger_marks(spark: SparkSession, folder: str) -> DataFrame:
-    """Read the high-water mark of each layer and dataset, ignoring invalid entries."""
+    """Read the high-water mark of each layer and dataset, ignoring invalid entries.
+
+    The mark is the greatest value logged, not the last: a time for movies and ratings, an id for
+    users.
+    """
     return ledger.current_marks(read_input(spark, folder, "load_ledger"))
 
 
 def ledger_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """Check the logged size of each gold rating load against the fact table."""
+    """Check the logged size of each gold rating load against the fact table.
+
+    A load owns the rows after the previous mark and up to its own. The last row, without a mark,
+    counts those that no load has logged.
+    """
     return ledger.audit_loads(*read_inputs(spark, folder, "load_ledger", "stored_ratings"))
 
 
@@ -119,15 +172,27 @@ def orphan_references(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def user_history_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """Find gaps, overlaps and wrong current flags in the user dimension."""
+    """Find gaps, overlaps and wrong current flags in the user dimension.
+
+    A version is listed once for each problem: ``gap``, ``overlap``, ``empty_period``,
+    ``flag_mismatch``, ``no_current`` or ``several_current``.
+    """
     return dimensions.history_problems(read_input(spark, folder, "stored_users"), "user_id")
 
 
 def user_change_set(spark: SparkSession, folder: str) -> DataFrame:
-    """Preview what the user export would do to the dimension."""
+    """Preview what the user export would do to the dimension.
+
+    By occupation and zip code, each user is ``new``, ``changed``, ``unchanged``, in ``conflict``
+    within the export, or ``absent`` from it.
+    """
     return dimensions.preview_user_merge(*read_inputs(spark, folder, "raw_users", "stored_users"))
 
 
 def movie_change_log(spark: SparkSession, folder: str) -> DataFrame:
-    """Derive from the exports the column-level history that the movie dimension overwrites."""
+    """Derive from the exports the column-level history that the movie dimension overwrites.
+
+    Each appearance of a movie is compared with its previous one after cleaning, so padding and date
+    formats are no changes.
+    """
     return dimensions.movie_changes(read_input(spark, folder, "movie_exports"))

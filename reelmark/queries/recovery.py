@@ -29,14 +29,21 @@ from reelmark.sources.ledger import Ledger
 
 
 def ratings_backfill(spark: SparkSession, folder: str) -> DataFrame:
-    """Build silver and gold from nothing; return what the initial load and each week added."""
+    """Build silver and gold from nothing; return what the initial load and each week added.
+
+    There is one row per load that had ratings, named by its window's end. Gold gets fewer rows than
+    silver where a key has several ratings.
+    """
     lake, source = new_lake(spark), read_input(spark, folder, "raw_ratings")
     backlog.backfill_ratings(lake, source, GO_LIVE, BACKLOG_END, RUN_TIME)
     return rating_loads(lake.ledger.read())
 
 
 def ratings_catch_up(spark: SparkSession, folder: str) -> DataFrame:
-    """Load every week since the gold ledger stopped; return the fact table."""
+    """Load every week since the gold ledger stopped; return the fact table.
+
+    Rows that an interrupted load left beyond the mark are overwritten, not doubled.
+    """
     raw, stored, ledger = read_inputs(spark, folder, "raw_ratings", "stored_ratings", "load_ledger")
     lake = new_lake(spark, ratings=stored, ledger=ledger)
     backlog.catch_up_ratings(lake, raw, BACKLOG_END, RUN_TIME)
@@ -71,7 +78,10 @@ def ratings_load_restart(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def users_catch_up(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply the backlog of user exports to the stored dimension; return every version."""
+    """Apply the backlog of user exports to the stored dimension; return every version.
+
+    Versions are dated by their export, so a user who changed and changed back shows both steps.
+    """
     exports, stored = read_inputs(spark, folder, "user_exports", "stored_users")
     lake = new_lake(spark, users=stored)
     backlog.catch_up_users(lake, exports, RUN_TIME)
@@ -79,7 +89,11 @@ def users_catch_up(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def movies_catch_up(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply the backlog of movie exports; return each movie and when it last changed."""
+    """Apply the backlog of movie exports; return each movie and when it last changed.
+
+    Each export admits the films released by its own date. ``last_updated`` is null for a movie that
+    no export inserted or changed.
+    """
     exports, stored = read_inputs(spark, folder, "movie_exports", "stored_movies")
     lake = new_lake(spark, movies=stored)
     backlog.catch_up_movies(lake, exports, RUN_TIME)
@@ -87,14 +101,22 @@ def movies_catch_up(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def user_history_rebuild(spark: SparkSession, folder: str) -> DataFrame:
-    """Rebuild the user dimension from the exports alone, tracking all four attributes."""
+    """Rebuild the user dimension from the exports alone, tracking all four attributes.
+
+    Periods adjoin, and only a user's last version is current. Blanks and unreadable ages count as
+    null.
+    """
     lake = new_lake(spark)
     backlog.rebuild_users(lake, read_input(spark, folder, "user_exports"), USER_ATTRIBUTES)
     return lake.gold_users.read()
 
 
 def month_restatement(spark: SparkSession, folder: str) -> DataFrame:
-    """Rebuild February 1998 of the fact table from the source; return the whole table."""
+    """Rebuild February 1998 of the fact table from the source; return the whole table.
+
+    Unlike an upsert, this also removes the ratings that the source has withdrawn. Each key takes
+    the rating that was received last.
+    """
     raw, stored = read_inputs(spark, folder, "raw_ratings", "stored_ratings")
     lake = new_lake(spark, ratings=stored)
     repairs.restate_month(lake, raw, "1998-02")
@@ -102,13 +124,21 @@ def month_restatement(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rating_corrections_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Upsert the late ratings and corrections behind the gold mark; return the changes made."""
+    """Upsert the late ratings and corrections behind the gold mark; return the changes made.
+
+    Scheduled loads never look behind the mark. Here each key takes the rating that was received
+    last; nothing is deleted and the mark stays.
+    """
     raw, stored, ledger = read_inputs(spark, folder, "raw_ratings", "stored_ratings", "load_ledger")
     return repairs.apply_corrections(new_lake(spark, ratings=stored, ledger=ledger), raw)
 
 
 def late_rating_split(spark: SparkSession, folder: str) -> DataFrame:
-    """Split the ratings received since the last load into fresh and late ones; return both."""
+    """Split the ratings received since the last load into fresh and late ones; return both.
+
+    A row is late if it was rated at or before the silver mark, so that a scheduled load would skip
+    it. Repeats stay.
+    """
     raw, ledger = read_inputs(spark, folder, "raw_ratings", "load_ledger")
     lake = new_lake(spark, ledger=ledger)
     fresh, late = repairs.set_late_ratings_aside(lake, raw, DUE_WEEK.start, RUN_TIME)
@@ -117,7 +147,10 @@ def late_rating_split(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def movie_summary_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """Upsert the due week and refresh the stored per-movie summary; show it before and after."""
+    """Upsert the due week and refresh the stored per-movie summary; show it before and after.
+
+    Counts and means cover finite ratings. ``touched`` marks the movies that the week's batch holds.
+    """
     raw, stored = read_inputs(spark, folder, "raw_ratings", "stored_ratings")
     lake, scratch = new_lake(spark, ratings=stored), Scratch(spark)
     summary.build_summary(lake)

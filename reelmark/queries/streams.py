@@ -13,14 +13,20 @@ from reelmark.streaming.replay import replay
 
 
 def stream_ratings_to_silver(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream all source ratings into an empty silver table and return it."""
+    """Stream all source ratings into an empty silver table and return it.
+
+    A repeat counts once however much later it comes, and no row is too late.
+    """
     lake, source = new_lake(spark), read_input(spark, folder, "raw_ratings")
     replay(source, F.col("received_at"), partial(ratings.stream_to_silver, lake))
     return ratings_by_month(lake.silver_ratings)
 
 
 def stream_ratings_to_gold(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream all ratings and corrections into the stored fact table and return it."""
+    """Stream all ratings and corrections into the stored fact table and return it.
+
+    Each key ends with the rating that was received last, whatever the order of the batches.
+    """
     source, stored = read_inputs(spark, folder, "raw_ratings", "stored_ratings")
     lake = new_lake(spark, ratings=stored)
     replay(source, F.col("received_at"), partial(ratings.stream_to_gold, lake))
@@ -35,7 +41,11 @@ def stream_weekly_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_late_split(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply the high-water-mark rule to the stream; report each week's marks and late rows."""
+    """Apply the high-water-mark rule to the stream; report each week's marks and late rows.
+
+    A load is one week of arrivals. Rows dated after their own arrival are ``future`` and must not
+    raise the mark.
+    """
     lake, source = new_lake(spark), read_input(spark, folder, "raw_ratings")
     replay(source, F.col("received_at"), partial(lateness.stream_split, lake))
     return lateness.split_report(lake)
@@ -57,7 +67,11 @@ def stream_user_history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_movie_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the movie exports, newest first, into the stored dimension and return it."""
+    """Stream the movie exports, newest first, into the stored dimension and return it.
+
+    Each movie ends with the values of its latest export, since an older one never overwrites a
+    newer one.
+    """
     exports, stored = read_inputs(spark, folder, "movie_exports", "stored_movies")
     lake = new_lake(spark, movies=stored)
     replay(exports, F.col(EXPORTED_AT), partial(dimensions.stream_movies, lake), newest_first=True)

@@ -135,6 +135,10 @@ class MonthlyTable:
         writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(self.path)
 
+    def compact(self, month: str) -> None:
+        """Rewrite a month in files of an even size, after many small appends."""
+        self.replace_months(self.read_months([month]))
+
     def empty_month(self, month: str) -> None:
         """Leave a month without rows, which :meth:`replace_months` cannot express."""
         if month in self.months():

@@ -4,6 +4,7 @@ import math
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import datetime
+from itertools import count
 from pathlib import Path
 
 import duckdb
@@ -78,12 +79,14 @@ def plan_of(result: DataFrame, capsys: pytest.CaptureFixture) -> str:
 
 
 @contextmanager
-def broken(owner: type, method: str, path_part: str = "") -> Iterator[None]:
-    """Make a table method fail for the tables whose path holds ``path_part``."""
-    working = getattr(owner, method)
+def broken(
+    owner: type, method: str, path_part: str = "", times: float = math.inf
+) -> Iterator[None]:
+    """Make a method fail, so many times, for the tables whose path holds ``path_part``."""
+    working, calls = getattr(owner, method), count()
 
     def failing(table, *arguments, **options):
-        if path_part in table.path:
+        if path_part in table.path and next(calls) < times:
             raise OSError("storage is down")
         return working(table, *arguments, **options)
 

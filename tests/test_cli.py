@@ -87,6 +87,21 @@ def test_the_stream_command(lake, run, frame, tmp_path):
     assert stored_ratings(lake) == [4.0]
 
 
+def test_housekeeping_commands(lake, run, frame, capsys):
+    for day in (1, 2):
+        lake.gold_ratings.append(frame([(1, 1, 4.0, at(f"1998-01-0{day}"))], schemas.RATINGS))
+        lake.gold_movies.replace(lake.gold_movies.read())
+    assert run("compact", "--month", "1998-01") == 0
+    assert (stored_ratings(lake), len(lake.gold_ratings.read().inputFiles())) == ([4.0, 4.0], 1)
+    assert run("superseded") == 0
+    assert capsys.readouterr().out == f"{lake.gold_movies.path}/v00000001\n"
+
+
+def test_queries_are_listed_with_their_purpose(capsys):
+    assert main(["queries"]) == 0
+    assert "ledger_audit: Check the logged size" in capsys.readouterr().out
+
+
 def test_a_query_is_written_to_a_folder(spark, table_folder, tmp_path):
     output, tables = f"{tmp_path}/marks.parquet", table_folder("made-up-1")
     assert main(["query", "--name", "ledger_marks", "--tables", tables, "--output", output]) == 0

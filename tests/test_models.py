@@ -46,9 +46,10 @@ def query(folder, sql):
     return run_sql(folder, sql).to_pandas()
 
 
-def test_similar_movies_are_exact_with_users_who_like_everything(spark, scratch, tmp_path):
+@pytest.mark.parametrize("busy", [[70], [70, 70], [60, 60, 45], [20] * 8, [40] * 12])
+def test_similar_movies_are_exact_whoever_is_busy(spark, scratch, tmp_path, busy):
     chance = random.Random(0)
-    activity = [60, 60, 45, *(chance.randrange(1, 6) for _ in range(80))]
+    activity = [*busy, *(chance.randrange(1, 6) for _ in range(80))]
     likes = [(u, i, 5.0, TIME) for u, n in enumerate(activity) for i in chance.sample(range(70), n)]
     folder = write_tables(tmp_path, {"stored_ratings": likes})
     result = nearest_movies(read_input(spark, folder, "stored_ratings"), scratch, likes_per_tile=4)

@@ -9,7 +9,9 @@ from reelmark.plans.adoption import adopt_warehouse
 from reelmark.plans.deliveries import load_rating_files, replay_deliveries
 from reelmark.schedule import GO_LIVE, WEEK, RunWindow
 from reelmark.sources.deliveries import inspect_files
-from tests.support import at, epoch, files_in, rows_of
+from reelmark.sources.ledger import Ledger
+from reelmark.sources.tables import MonthlyTable
+from tests.support import at, broken, epoch, files_in, rows_of
 
 RUN = at("1998-06-01")
 HEADERS = {
@@ -156,7 +158,7 @@ def test_loading_an_older_extract_again_does_not_undo_a_correction(lake, deliver
     assert refused == [(0, "1,1,five,100", "bad_value")]
 
 
-def test_a_replay_skips_bad_deliveries_and_gold_catches_up(lake, deliveries):
+def test_a_replay_retries_failures_skips_bad_deliveries_and_catches_up(lake, deliveries):
     def delivery(day, occupation, rated, **headers):
         records = {
             "movies": [f"1,{occupation} Life,1990-01-01,,drama"],
@@ -165,15 +167,14 @@ def test_a_replay_skips_bad_deliveries_and_gold_catches_up(lake, deliveries):
         }
         return [(day, name, header, records[name]) for name, header in (HEADERS | headers).items()]
 
-    runs = replay_deliveries(
-        lake,
-        *deliveries(
-            *delivery("1998-04-05 03:00", "Baker", "1998-04-01"),
-            *delivery("1998-04-12 03:00", "Clerk", "1998-04-08", users="id,a,g,o,z"),
-            *delivery("1998-04-19 03:00", "Diver", "1998-04-15", movies=None),
-            *delivery("1998-04-26 03:00", "Nurse", "1998-04-22"),
-        ),
+    archive = deliveries(
+        *delivery("1998-04-05 03:00", "Baker", "1998-04-01"),
+        *delivery("1998-04-12 03:00", "Clerk", "1998-04-08", users="id,a,g,o,z"),
+        *delivery("1998-04-19 03:00", "Diver", "1998-04-15", movies=None),
+        *delivery("1998-04-26 03:00", "Nurse", "1998-04-22"),
     )
+    with broken(MonthlyTable, "append", "gold", times=1), broken(Ledger, "append", times=1):
+        runs = replay_deliveries(lake, *archive)
     fact_loads = [loads[-1].status for loads in runs.values()]
     assert fact_loads == ["loaded", "skipped", "skipped", "loaded"]
     assert [time.day for (time,) in rows_of(lake.gold_ratings.read(), "rated_at")] == [1, 15, 22]

@@ -168,8 +168,10 @@ def test_iterative_fit(assert_spread, hot_movie):
     assert_spread(lambda scratch: adjusted_scores(hot_movie, scratch, settings))
 
 
-def test_similar_movies_do_not_pair_the_likes_of_the_hot_user(assert_spread, hot_user):
-    assert_spread(lambda scratch: nearest_movies(hot_user, scratch))
+def test_similar_movies_do_not_pair_the_likes_of_hot_users(assert_spread, hot_user):
+    one_of_three = F.expr("if(user_id < 0, -1 - item_id % 3, user_id)")
+    ratings = hot_user.withColumns({"user_id": one_of_three, "item_id": F.expr("item_id DIV 6")})
+    assert_spread(lambda scratch: nearest_movies(ratings, scratch))
 
 
 def test_a_huge_group_of_duplicates(assert_spread, hot_movie, catalogue):
