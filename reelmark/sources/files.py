@@ -105,6 +105,8 @@ def last_modified(spark: SparkSession, path: str) -> datetime | None:
 def _read_csv(spark: SparkSession, path: str, csv_options: Mapping[str, str]) -> DataFrame:
     options = {**_RFC_4180, **_STRICT_READ, **csv_options}
     header = spark.read.options(**options).csv(path).schema
+    if not header.names:
+        raise ValueError(f"{path} has no header")
     # Spark treats short, long and torn records alike, and would repair them all silently.
     reader = spark.read.options(**options, columnNameOfCorruptRecord="_misfit")
     rows = reader.schema(columns(header, _misfit=TEXT)).csv(path)

@@ -16,9 +16,13 @@ from reelmark.plans.outcome import log_load
 from reelmark.runtime.scratch import Scratch
 from reelmark.runtime.session import concurrently
 from reelmark.schedule import now
-from reelmark.sources.lake import GOLD, SILVER, Lake
+from reelmark.sources.lake import Lake
 from reelmark.streaming.runner import Feed
 
+# Streams accept ratings of any date. They log under their own layer names, so that one dated
+# years ahead cannot raise the mark of the scheduled loads and make them skip everything.
+SILVER_STREAM, GOLD_STREAM = "silver_stream", "gold_stream"
+
 
 def stream_to_silver(lake: Lake, feed: Feed) -> StreamingQuery:
     """Append each distinct valid rating to silver once, however late or often it arrives."""
@@ -26,7 +30,7 @@ def stream_to_silver(lake: Lake, feed: Feed) -> StreamingQuery:
     def write(batch: DataFrame, _scratch: Scratch) -> None:
         lake.silver_ratings.append(unseen_rows(lake.silver_ratings, batch))
 
-    return _start(lake, feed, SILVER, distinct_ratings, write)
+    return _start(lake, feed, SILVER_STREAM, distinct_ratings, write)
 
 
 def stream_to_gold(lake: Lake, feed: Feed) -> StreamingQuery:
@@ -35,7 +39,7 @@ def stream_to_gold(lake: Lake, feed: Feed) -> StreamingQuery:
     def write(batch: DataFrame, scratch: Scratch) -> None:
         upsert_newer_ratings(lake, batch, scratch)
 
-    return _start(lake, feed, GOLD, corrected_ratings, write)
+    return _start(lake, feed, GOLD_STREAM, corrected_ratings, write)
 
 
 def _start(
@@ -46,7 +50,7 @@ def _start(
     write: Callable[[DataFrame, Scratch], None],
 ) -> StreamingQuery:
     """Per micro-batch: quarantine invalid rows, ``write`` the selected ones, and log it once."""
-    quarantine = lake.quarantine(f"{layer}_invalid_ratings")
+    quarantine = lake.quarantine(f"{layer}_{RATINGS.name}")
 
     def load(arrived: DataFrame, load_id: str) -> None:
         with Scratch(lake.spark) as scratch:

@@ -69,8 +69,10 @@ def test_an_existing_path_is_never_overwritten(spark, tmp_path):
 
 def test_one_unreadable_source_leaves_the_others(spark, tmp_path):
     (tmp_path / "a.csv").write_text("x\n1\n")
-    frames, failures = read_sources(spark, {n: f"{tmp_path}/{n}.csv" for n in ("b", "a")})
-    assert (list(frames), list(failures)) == (["a"], ["b"])
+    (tmp_path / "empty.csv").touch()
+    paths = {name: f"{tmp_path}/{name}.csv" for name in ("absent", "empty", "a")}
+    frames, failures = read_sources(spark, paths)
+    assert (list(frames), list(failures)) == (["a"], ["absent", "empty"])
 
 
 def test_last_modified_is_the_newest_file_in_utc(spark, tmp_path):

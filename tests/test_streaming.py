@@ -39,7 +39,7 @@ def test_silver_survives_a_stop_before_the_ledger_and_logs_the_batch_once(lake,
 
     assert rows_of(lake.silver_ratings.read(), "rating") == [(4.0,), (5.0,)]
     assert rows_of(lake.ledger.read(), "records_loaded") == [(1,), (2,)]
-    invalid = lake.quarantine("silver_invalid_ratings").read()
+    invalid = lake.quarantine("silver_stream_ratings").read()
     assert rows_of(invalid, "reason") == [("missing_value",)]
 
     before = files_in(lake.root)
@@ -64,6 +64,25 @@ def test_one_run_may_take_several_micro_batches(lake, deliver):
     assert lake.ledger.read().count() == 2
 
 
+def test_a_rating_dated_far_ahead_does_not_block_the_scheduled_loads(lake, deliver):
+    deliver(partial(ratings.stream_to_silver, lake), rating(4.0, rated="2030-01-01"))
+    assert lake.ledger.mark("silver", "ratings") is None
+
+
+def test_a_stream_with_an_interval_keeps_running(spark, lake, frame, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    arriving = read_inbox(spark, str(inbox), schemas.RECEIVED_RATINGS)
+    query = ratings.stream_to_silver(lake, Feed(arriving, f"{tmp_path}/checkpoint", "1 second"))
+    try:
+        for value in (1.0, 2.0):
+            frame([rating(value)], schemas.RECEIVED_RATINGS).write.parquet(f"{inbox}/{value}")
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows_of(lake.silver_ratings.read(), "rating") == [(1.0,), (2.0,)]
+
+
 def test_an_older_row_never_undoes_a_newer_one(lake, frame, deliver):
     lake.gold_ratings.append(frame([(1, 1, 2.0, at("1998-03-02"))], schemas.RATINGS))
     job = partial(ratings.stream_to_gold, lake)
