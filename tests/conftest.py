@@ -17,8 +17,8 @@ def pytest_addoption(parser: pytest.Parser) -> None:
     parser.addoption(
         "--tables",
         default="sf0.001,made-up-1",
-        help="the tables to compare every query on: folders in TEST_DATA_DIR, made-up-<seed> "
-        "or empty, separated by commas",
+        help="the tables to compare every query on: folders in TEST_DATA_DIR, made-up-<seed>, "
+        "no-ledger or empty, separated by commas",
     )
 
 
@@ -68,6 +68,8 @@ def table_folder(tmp_path_factory: pytest.TempPathFactory) -> Callable[[str], st
     def folder(name: str) -> str:
         if name == "empty":
             return write_tables(tmp_path_factory.mktemp(name), {})
+        if name == "no-ledger":
+            return write_tables(tmp_path_factory.mktemp(name), odd_tables(0) | {"load_ledger": []})
         if name.startswith("made-up-"):
             seed = int(name.removeprefix("made-up-"))
             return write_tables(tmp_path_factory.mktemp(name), odd_tables(seed))

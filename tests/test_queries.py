@@ -46,6 +46,14 @@ def test_query_matches_its_sql(results, table_folder, capsys, tables, name):
     assert not [operator for operator in SLOW_OPERATORS if operator in plan]
 
 
+@pytest.mark.parametrize(
+    "name", ["ratings_catch_up", "rating_corrections_upsert", "late_rating_split", "ledger_audit"]
+)
+def test_query_without_any_mark(spark, table_folder, name):
+    folder = table_folder("no-ledger")
+    assert_matches_sql(QUERIES[name](spark, folder), folder, EXPECTED_SQL[name])
+
+
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - EXPECTED_SQL.keys()))
 def test_open_ended_query_accepts_empty_tables(spark, table_folder, name):
     rows = QUERIES[name](spark, table_folder("empty")).count()

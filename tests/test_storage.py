@@ -190,5 +190,10 @@ def test_database_modes_and_round_trip(spark, frame):
     assert staged() == [FEBRUARY, MARCH, odd]
     stage.write(frame([APRIL], schemas.RATINGS), "replace")
     assert staged() == [APRIL]
+
+    # A task that runs again inserts exactly the same rows.
+    stored = stage.database.read(spark, stage.table, ["1 = 1"])
+    stage.database.write(frame(rows_of(stored), stored.schema), stage.table)
+    assert staged() == [APRIL]
     with pytest.raises(ValueError, match="mode must be"):
         stage.write(frame([], schemas.RATINGS), "merge")
