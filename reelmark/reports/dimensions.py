@@ -22,9 +22,11 @@ def orphans(facts: DataFrame, users: DataFrame, movies: DataFrame) -> DataFrame:
             F.min("rated_at").alias("first_rated_at"),
             F.max("rated_at").alias("last_rated_at"),
         )
-        known = dimension.select(F.col(key).alias("missing_id")).distinct()
-        unknown = used.join(known, "missing_id", "left_anti")
-        return unknown.select(F.lit(name).alias("dimension_name"), "*")
+        # Spark may move an anti join below the aggregate, where a hot id is still whole.
+        known = dimension.select(F.col(key).alias("known_id")).distinct()
+        matched = used.join(known, F.col("missing_id") == F.col("known_id"), "left")
+        unknown = matched.where(F.col("known_id").isNull())
+        return unknown.select(F.lit(name).alias("dimension_name"), *used.columns)
 
     return union_all(
         [missing_from("users", users, "user_id"), missing_from("movies", movies, "item_id")]
