@@ -1,13 +1,19 @@
 """The text operators applied to a folder of tables, as functions of ``(spark, folder)``."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmark.llm import byte_bpe
+from reelmark.llm.example_pages import LABELLED_PAGES, example_pages
 from reelmark.llm.jaccard import near_duplicate_classes
+from reelmark.llm.language import LanguageModel, train_language_model
+from reelmark.llm.main_text import main_text, train_block_classifier
 from reelmark.llm.packing import pack_documents
+from reelmark.llm.quality import ACCEPTED_SCORE, QualityModel, train_quality_model
+from reelmark.llm.secret_scan import PATTERNS, RANDOM, find_secrets
 from reelmark.llm.top_k import quantize, top_k_search
 from reelmark.llm.vocabulary import tokenizer_file
+from reelmark.runtime.session import local_frame
 
 BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -56,3 +62,73 @@ def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2(byte_bpe.decode("ids", ranks), 256).alias("decoded_sha256"),
     )
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Return the main text of every page, by a tree trained on the example pages."""
+    classifier = train_block_classifier(local_frame(spark, example_pages(), LABELLED_PAGES))
+    pages = read_corpus_table(spark, folder, "pages")
+    texts = pages.select("page_id", "url", main_text("html", classifier).alias("text"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def quality_model(spark: SparkSession, folder: str) -> QualityModel:
+    """Learn quality from the labels outside the fifth of the documents that is held out."""
+    labels = read_corpus_table(spark, folder, "labels").where(~_held_out_from_quality())
+    return train_quality_model(read_corpus_table(spark, folder, "documents"), labels)
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score the quality of every document, and tell which were held out from training."""
+    score = quality_model(spark, folder).assess("text")["score"].alias("score")
+    documents = read_corpus_table(spark, folder, "documents")
+    scored = documents.select("doc_id", _held_out_from_quality().alias("held_out"), score)
+    return scored.withColumn("predicted", (F.col("score") >= ACCEPTED_SCORE).cast("int"))
+
+
+def language_model(spark: SparkSession, folder: str) -> LanguageModel:
+    """Learn the languages of the documents outside the quarter that is held out."""
+    documents = read_corpus_table(spark, folder, "documents")
+    return train_language_model(documents.where(~_held_out_from_language()))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Name the languages of every document, and tell which were held out from training."""
+    found = language_model(spark, folder).identify("text").alias("found")
+    documents = read_corpus_table(spark, folder, "documents").select("doc_id", found)
+    return documents.select(
+        "doc_id",
+        _held_out_from_language().alias("held_out"),
+        F.col("found.lang").alias("lang_pred"),
+        "found.score",
+        F.to_json("found.shares").alias("shares"),
+    )
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Count and digest the secrets that each document shows by their form, and list all spans."""
+    found = find_secrets(read_corpus_table(spark, folder, "documents").select("doc_id", "text"))
+
+    def count(kind: str) -> Column:
+        spans = F.filter("secrets", lambda span: span["kind"] == kind)
+        return F.size(spans).cast("long").alias(f"n_{kind}")
+
+    def written(spans: Column) -> Column:
+        each = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(each, ",")
+
+    by_form = F.filter("secrets", lambda span: span["kind"] != RANDOM)
+    return found.select(
+        "doc_id",
+        *(count(kind) for kind in PATTERNS if kind != RANDOM),
+        F.sha2(written(by_form), 256).alias("base_sha256"),
+        written(F.col("secrets")).alias("spans"),
+    )
+
+
+def _held_out_from_quality() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def _held_out_from_language() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
