@@ -17,6 +17,9 @@ from reelmark.llm.words import IS_SPACE
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CACHE_BYTES = 64 << 20
 
+_IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
+_ENDS_CLAUSE = np.array([byte in b".,;:!?" for byte in range(256)])
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """Return the path of a tokenizer file in ``folder``, by default ``$TOKENIZER_DIR``."""
@@ -47,7 +50,8 @@ class SplitTexts(NamedTuple):
 def split_words(texts: pa.Array) -> SplitTexts:
     """Cut texts, without losing a byte, into words that each carry the white space before them.
 
-    No match of ``SPLIT_PATTERN`` crosses such a cut.
+    The punctuation that ends a clause is a word of its own, which leaves far fewer distinct ones.
+    No match of ``SPLIT_PATTERN`` crosses a cut.
     """
     data, offsets = Ragged.of_bytes(texts)
     space = IS_SPACE[data]
@@ -56,6 +60,8 @@ def split_words(texts: pa.Array) -> SplitTexts:
     two_back, three_back = data.take(cuts - 2, mode="clip"), data.take(cuts - 3, mode="clip")
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[cuts] = (two_back != 0xC2) & ((three_back < 0xE1) | (three_back > 0xE3))
+    stops = np.flatnonzero(_ENDS_CLAUSE[data])
+    is_cut[stops] = _IS_LETTER[data[stops - 1]]
     is_cut[offsets] = True
     bounds = np.flatnonzero(is_cut)
     encoded = Ragged(data, bounds).to_binaries().dictionary_encode()
