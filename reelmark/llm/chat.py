@@ -221,7 +221,8 @@ def _paths(tree: pa.StructScalar) -> Iterator[dict]:
     ids, weights = (tree[name].values.to_numpy() for name in ("input_ids", "loss_weights"))
     for conversation in tree["conversations"].as_py():
         last = tree["turns"][conversation["last_turn"]].as_py()
-        seen = np.concatenate([np.arange(at["start"], at["stop"]) for at in [*last["ancestors"], last]])
+        intervals = [*last["ancestors"], last]
+        seen = np.concatenate([np.arange(span["start"], span["stop"]) for span in intervals])
         yield {
             "conv_id": conversation["conv_id"],
             "tree_id": tree["tree_id"].as_py(),

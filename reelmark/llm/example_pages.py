@@ -40,7 +40,8 @@ class _PageWriter:
 
     def write(self) -> tuple[str, str]:
         article = self._wrap("article", self._article())
-        middle = self._some("advert", "sidebar") + article + self._some("related", "comments", "form")
+        middle = self._some("advert", "sidebar") + article
+        middle += self._some("related", "comments", "form")
         if self._chance.random() < 0.4:
             middle = self._wrap("page", middle)
         top, bottom = self._some("notice", "header", "menu"), self._some("sidebar", "footer")
@@ -57,7 +58,7 @@ class _PageWriter:
         return headline + "".join(f"<section>{body}</section>" for body in bodies)
 
     def _passages(self) -> str:
-        kinds = {"long": 10, "short": 4, "linked": 3, "heading": 2, "list": 1, "quote": 1, "aside": 2}
+        kinds = dict(long=10, short=4, linked=3, heading=2, list=1, quote=1, aside=2)
         drawn = self._chance.choices(list(kinds), kinds.values(), k=self._chance.randint(0, 10))
         return "".join(map(self._passage, [self._chance.choice(["long", "long", "short"]), *drawn]))
 
@@ -90,9 +91,12 @@ class _PageWriter:
             case "sidebar":
                 inner = f"<h3>{self._words(1, 3)}</h3>{self._links(8)}<p>{self._words(5, 40)}</p>"
             case "related":
-                inner = f"<p>{self._words(0, 2)} {self._link(9)} {self._link(9)}</p>{self._links(9)}"
+                inner = f"<p>{self._words(0, 2)} {self._link(9)} {self._link(9)}</p>"
+                inner += self._links(9)
             case "comments":
-                replies = (f"<div>{self._link(2)}<p>{self._words(3, 70)}</p></div>" for _ in range(3))
+                replies = (
+                    f"<div>{self._link(2)}<p>{self._words(3, 70)}</p></div>" for _ in range(3)
+                )
                 inner = f"<h3>{self._words(1, 2)}</h3>{''.join(replies)}"
             case _:
                 inner = f"{self._words(3, 30)} {self._chance.choice(['', self._link(3)])}"
@@ -116,4 +120,5 @@ class _PageWriter:
         return self._main[-1]
 
     def _words(self, fewest: int, most: int) -> str:
-        return " ".join(f"w{next(self._numbers)}" for _ in range(self._chance.randint(fewest, most)))
+        length = self._chance.randint(fewest, most)
+        return " ".join(f"w{next(self._numbers)}" for _ in range(length))

@@ -66,7 +66,7 @@ def likeness(one: Column | str, other: Column | str) -> Column:
 
 
 def window_entropies(texts: Ragged) -> np.ndarray:
-    """Return the class of the window that ends at each byte, or ``ENTROPY_CLASSES`` if none does."""
+    """Return the class of the window that ends at each byte; ``ENTROPY_CLASSES`` if none does."""
     data = texts.values
     before, after = np.zeros(len(data), np.uint8), np.zeros(len(data), np.uint8)
     for distance in range(1, WINDOW_BYTES):

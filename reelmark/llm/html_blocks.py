@@ -37,7 +37,7 @@ _UNREAD_ENDS = {name: re.compile(rf"</{name}\b[^>]*+>?", re.IGNORECASE) for name
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-_OVERLONG_NUMBER = re.compile(r"(?<=&#)0*(\d{1,8})\d*")
+_OVERLONG_NUMBER = re.compile(r"&#0*(\d{1,8})\d*")
 
 FEATURES = (
     "words",
@@ -119,7 +119,7 @@ class _PageReader:
         for text, closes, name, attributes in _tokens(page):
             if text:
                 if "&" in text:
-                    text = html.unescape(_OVERLONG_NUMBER.sub(r"\1", text) if "&#" in text else text)
+                    text = html.unescape(_OVERLONG_NUMBER.sub(r"&#\1", text))
                 self._parts.append(text)
                 self._linked += len(text.split()) if in_link else 0
                 after_break &= text.isspace()

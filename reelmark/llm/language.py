@@ -46,7 +46,7 @@ class LanguageModel:
     penalty: float = 2.0
 
     def identify(self, text: Column | str) -> Column:
-        """Return a struct of a whole text's main ``lang``, a ``score`` and all languages' ``shares``.
+        """Return a struct of a whole text's main ``lang``, a ``score`` and all ``shares``.
 
         The score is the main language's share of the words, times the probability that it fits
         better than those outside the set. Ties go to the first name in the alphabet. A null text,
@@ -95,8 +95,8 @@ def train_language_model(
     are empty, repeated rows count again, and other columns are ignored.
     """
     ship_library()
-    labelled = docs.select(F.col(lang_col).cast("string"), whole_text(text_col)).toDF("lang", "text")
-    labelled = labelled.where(F.isnotnull("lang"))
+    labelled = docs.select(F.col(lang_col).cast("string"), whole_text(text_col))
+    labelled = labelled.toDF("lang", "text").where(F.isnotnull("lang"))
     if labelled.select("lang").distinct().count() > max_languages:
         raise ValueError(f"{lang_col} names more than {max_languages} languages")
     partial_counts = labelled.mapInArrow(_count_trigrams, "lang string, bucket long, count long")
@@ -119,7 +119,7 @@ class _Mixtures:
     word_counts: np.ndarray
 
     def choose_sets(self, penalty: float) -> tuple[np.ndarray, np.ndarray]:
-        """Return the shares of each text's best set, and its log-likelihood under each component."""
+        """Return the shares of each text's best set, and its log-likelihood per component."""
         components, texts = len(self.likelihoods), np.arange(len(self.word_counts))
         free, ceiling = self._fit(np.ones((components, len(texts))))
         places = np.argsort(np.argsort(-free, axis=0, kind="stable"), axis=0)
@@ -176,4 +176,5 @@ def _count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                 own += np.bincount(_trigrams(part)[0].values, minlength=_BUCKETS)
     for lang, own in counts.items():
         seen = np.flatnonzero(own)
-        yield pa.record_batch({"lang": pa.repeat(lang, len(seen)), "bucket": seen, "count": own[seen]})
+        name = pa.repeat(lang, len(seen))
+        yield pa.record_batch({"lang": name, "bucket": seen, "count": own[seen]})

@@ -44,11 +44,12 @@ def describe_passages(texts: pa.Array) -> Ragged:
     first_bytes = np.append(starts, 0)[first_words]
     first_bytes[offsets[:-1]] = data.offsets[:-1]
     sizes = np.diff(first_words, append=len(starts))
+    byte_counts = np.diff(first_bytes, append=data.offsets[-1])
 
     hashes = hash_spans(LOWER_CASE[data.values], starts, ends)
     length_class = np.searchsorted(_WORD_LENGTHS, ends - starts)
     columns = [
-        _shares(_BYTE_CLASS[data.values], _BYTE_CLASSES, np.diff(first_bytes, append=data.offsets[-1])),
+        _shares(_BYTE_CLASS[data.values], _BYTE_CLASSES, byte_counts),
         _shares(length_class, len(_WORD_LENGTHS) + 1, sizes),
         *(_repeated_share(Ragged(hashes, offsets_of(sizes)), width) for width in (1, 2)),
         _repeated_share(Ragged(hashes, word_offsets), 4)[owners],

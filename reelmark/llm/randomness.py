@@ -125,7 +125,7 @@ def discoveries(tested: DataFrame, false_discovery_rate: float) -> DataFrame:
         .agg(F.min("level").alias("least_level"))
     )
     judged = graded.join(F.broadcast(thresholds), "stratum")
-    found = judged.where((F.col("level") >= F.col("least_level")) & (F.col("p_random") > _FAILING_P))
+    found = judged.where("level >= least_level").where(F.col("p_random") > _FAILING_P)
     return found.select(tested.columns)
 
 

@@ -91,7 +91,7 @@ def _matches(texts: DataFrame) -> DataFrame:
     matches and of the gaps that splitting by the same pattern leaves.
     """
     extracted = texts.withColumns(
-        {kind: F.regexp_extract_all("text", F.lit(pattern), 0) for kind, pattern in PATTERNS.items()}
+        {kind: F.regexp_extract_all("text", F.lit(PATTERNS[kind]), 0) for kind in PATTERNS}
     )
     digested = extracted.withColumn("digest", _digest(F.col("text")))
     distinct = digested.select("digest", F.inline(F.concat(*map(_with_gaps, PATTERNS)))).distinct()

@@ -1,4 +1,4 @@
-"""Prefix trees of chats: sharing, positions, attention and the round trip. The chats are made up."""
+"""Prefix trees of made-up chats: sharing, positions, attention and the round trip."""
 
 import random
 

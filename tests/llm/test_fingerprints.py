@@ -40,7 +40,8 @@ def test_window_entropies_follow_the_formula():
     for text in texts:
         expected += [ENTROPY_CLASSES] * min(len(text), WINDOW_BYTES - 1)
         for start in range(len(text) - WINDOW_BYTES + 1):
-            shares = [n / WINDOW_BYTES for n in Counter(text[start : start + WINDOW_BYTES]).values()]
+            counts = Counter(text[start : start + WINDOW_BYTES])
+            shares = [count / WINDOW_BYTES for count in counts.values()]
             expected.append(-1000 * sum(p * math.log(p, WINDOW_BYTES) for p in shares))
     assert window_entropies(Ragged.of_bytes(pa.array(texts))) == pytest.approx(expected, abs=1.1)
 

@@ -102,7 +102,7 @@ def test_a_similarity_of_exactly_the_threshold_links(frame):
 
 def test_odd_and_very_long_texts(frame):
     long = prose(4, 150_000)
-    texts = [*ODD_TEXTS, *ODD_TEXTS, "A b", "a\tB\n", "É b", "é b", long, f"{long} end", "z" * 10**6]
+    texts = [*ODD_TEXTS * 2, "A b", "a\tB\n", "É b", "é b", long, f"{long} end", "z" * 10**6]
     rows = list(enumerate(texts))
     assert rows_of(near_duplicate_classes(frame(rows, DOCS))) == brute_force(rows)
 

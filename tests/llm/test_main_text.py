@@ -84,7 +84,8 @@ def test_null_empty_repeated_deep_and_long_pages(extract):
 
 def test_the_labels_decide_what_is_kept(frame):
     page = f"<p>{FIRST}</p><p>Short one.</p>"
-    for labels, expected in ([(page, "Short one.")] * 20, "Short one."), ([], f"{FIRST}\nShort one."):
+    taught = [(page, "Short one.")] * 20
+    for labels, expected in (taught, "Short one."), ([], f"{FIRST}\nShort one."):
         classifier = train_block_classifier(frame([*labels, (None, None)], LABELLED_PAGES))
         kept = frame([(page,)], "html string").select(main_text("html", classifier))
         assert rows_of(kept) == [(expected,)]
@@ -102,6 +103,7 @@ def test_the_query_returns_each_pages_article(spark, table_folder):
     expected = []
     for page_id, url, page in rows_of(pq.read_table(f"{folder}/pages.parquet")):
         blocks = re.split("<[^>]*>", page.partition("<article>")[2].partition("</article>")[0])
-        text = "\n".join(" ".join(html.unescape(block).split()) for block in blocks if block.strip())
+        lines = (" ".join(html.unescape(block).split()) for block in blocks)
+        text = "\n".join(filter(None, lines))
         expected.append((page_id, url, text, len(text)))
     assert rows_of(queries.page_texts(spark, folder)) == expected

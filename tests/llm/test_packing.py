@@ -96,7 +96,7 @@ def test_an_empty_table(frame):
 def test_sequences_are_padded_except_at_a_power_of_two(frame, documents, last):
     docs = frame([(key, "") for key in range(documents)], DOCS)
     sequences = assemble_sequences(pack_documents(docs, WORD_TOKENIZER, 1, 8), pad_id=0, window=8)
-    ids = [np.frombuffer(row[1], "<u4").tolist() for row in rows_of(sequences, "sequence_id", "ids")]
+    ids = [np.frombuffer(row[-1], "<u4").tolist() for row in rows_of(sequences)]
     assert ids == [[1] * 8, last]
 
 

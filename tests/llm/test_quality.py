@@ -24,7 +24,7 @@ def document(key: int) -> tuple[str, int | None]:
     """Return prose in which, for odd keys, one passage is spoiled for the test, and its number."""
     words = prose(key, PASSAGES * PASSAGE_WORDS).split()
     spoiled = random.Random(key).randrange(PASSAGES) if key % 2 else None
-    marked = (f"{word}$$" if at // PASSAGE_WORDS == spoiled else word for at, word in enumerate(words))
+    marked = (word + "$$" * (at // PASSAGE_WORDS == spoiled) for at, word in enumerate(words))
     return " ".join(marked), spoiled
 
 

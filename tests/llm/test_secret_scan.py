@@ -17,8 +17,14 @@ from reelmark.runtime.scratch import Scratch
 from tests.llm.support import DOCS, ODD_TEXTS, prose
 from tests.support import plan_of, rows_of
 
-ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-RULES = [("assign", ASSIGNMENT, 2, 8), ("access", "AKIA[A-Z0-9]+", 0, 16), ("hex", "[0-9a-f]+", 0, 32)]
+ASSIGNMENT = (
+    r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+)
+RULES = [
+    ("assign", ASSIGNMENT, 2, 8),
+    ("access", "AKIA[A-Z0-9]+", 0, 16),
+    ("hex", "[0-9a-f]+", 0, 32),
+]
 ORDINARY_TOKENS = [
     "internationalisations",
     "Donaudampfschifffahrtsgesellschaft",
@@ -50,7 +56,7 @@ def scan(frame, texts: list) -> list[list[tuple]]:
 
 def test_spans_by_form_equal_pythons(frame):
     chance = random.Random(1)
-    parts = ["token", "API_Key", "paſſword", "Secret", " ", "=", ":", '"', "'", "😀", "é", "\n", "AKIA"]
+    parts = ["token", "API_Key", "paſſword", "Secret", *" =:\"'😀é\n", "AKIA"]
     parts += ["X7" * 3, "abc", "0f" * 8, "token=", "x.y-z/12"]
     texts = ["".join(chance.choices(parts, k=chance.randint(0, 60))) for _ in range(600)]
     texts += [*ODD_TEXTS, f"{prose(1, 200_000)} passwd: hunter2hunter2", "token=12345678 " * 20_000]
@@ -67,11 +73,13 @@ def test_random_keys_are_found_in_every_encoding_and_ordinary_tokens_are_not(fra
         for length in [32, 40, 64, 300] * 8
     ]
     words = [prose(seed, 12).replace(" ", "")[: 20 + seed % 30] for seed in range(300)]
-    found = scan(frame, [f"see {token}." for token in [*dict(map(reversed, keys)), *words]])
+    found = scan(frame, [f"see {token}." for token in [*(key for _, key in keys), *words]])
     hits = [spans for spans in found[: len(keys)] if spans and spans[-1][0] == "random"]
     assert len(hits) >= 0.96 * len(keys)
     assert all(
-        spans[-1] == ("random", 4, 304, name) for (name, key), spans in zip(keys, found) if key[299:]
+        spans[-1] == ("random", 4, 304, name)
+        for (name, key), spans in zip(keys, found)
+        if len(key) == 300
     )
     assert not any(found[len(keys) :])
     assert {span[0] for spans in scan(frame, ORDINARY_TOKENS) for span in spans} == {"hex"}

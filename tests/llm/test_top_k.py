@@ -62,7 +62,8 @@ def test_repeated_rows_clashing_columns_and_own_rows(frame):
     vectors = frame(rows, f"{VECTORS}, score long, shard string")
     expected = [(1, 1, 2, 6), (2, 1, 1, 6), (2, 2, 1, 6)]
     assert rows_of(top_k_search(vectors, vectors, 3)) == expected
-    assert rows_of(top_k_search(vectors, vectors, 1, skip_own=False)) == [(1, 1, 2, 6), (2, 1, 2, 9)]
+    with_own = top_k_search(vectors, vectors, 1, skip_own=False)
+    assert rows_of(with_own) == [(1, 1, 2, 6), (2, 1, 2, 9)]
 
 
 def test_empty_tables(frame):
