@@ -1,16 +1,15 @@
 """Audience segments: k-means on the share of each genre in a user's ratings."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmark.operators.keys import lookup
-from reelmark.operators.ranking import top_k
+from reelmark.operators.ranking import top_k, with_position
 from reelmark.runtime.scratch import Scratch
+from reelmark.schemas import columns
 
-# The clustering looks at this many leading genres. Means and distances cover all of them.
-_MAX_AXES = 256
 _SEED = 7
 
 
@@ -18,13 +17,13 @@ def assign_segments(
     facts: DataFrame, movies: DataFrame, scratch: Scratch, segments: int = 5, min_rows: int = 10
 ) -> DataFrame:
     """Return each active user's ``row_count``, genre ``profile`` and ``segment``."""
-    profiles = scratch.stage(_profiles(facts, movies, min_rows))
-    genres = profiles.select(F.inline("profile")).groupBy("genre").agg(F.sum("share").alias("mass"))
-    axes = [row.genre for row in genres.orderBy(F.desc("mass"), "genre").take(_MAX_AXES)]
-    if not axes:
-        return profiles.withColumn("segment", F.lit(0))
+    genres = movies.select("item_id", F.col("primary_genre").alias("genre")).where("genre != ''")
+    axes = scratch.stage(with_position(genres.select("genre").distinct(), [], ["genre"], scratch))
+    profiles = scratch.stage(_profiles(facts, genres, axes, min_rows))
+    if profiles.isEmpty():
+        return profiles.drop("axes").withColumn("segment", F.lit(0))
 
-    points = profiles.withColumn("features", _features(sorted(axes)))
+    points = scratch.stage(profiles.withColumn("features", _features(axes.count())).drop("axes"))
     model = KMeans(k=segments, seed=_SEED, predictionCol="segment", tol=0.002).fit(points)
     return _fill_unused(scratch.stage(model.transform(points).drop("features")), segments)
 
@@ -54,13 +53,12 @@ def segment_distances(members: DataFrame, description: DataFrame) -> DataFrame:
     )
 
 
-def _profiles(facts: DataFrame, movies: DataFrame, min_rows: int) -> DataFrame:
-    genres = movies.select("item_id", F.col("primary_genre").alias("genre"))
-    rated = facts.join(genres.where(F.col("genre") != ""), "item_id")
-    users = rated.groupBy("user_id", "genre").count().groupBy("user_id")
+def _profiles(facts: DataFrame, genres: DataFrame, axes: DataFrame, min_rows: int) -> DataFrame:
+    counts = facts.join(genres, "item_id").groupBy("user_id", "genre").count()
+    users = counts.join(axes, "genre").groupBy("user_id")
     users = users.agg(
         F.sum("count").alias("row_count"),
-        F.sort_array(F.collect_list(F.struct("genre", "count"))).alias("counts"),
+        F.sort_array(F.collect_list(F.struct("genre", "count", "position"))).alias("counts"),
     )
     profile = F.transform(
         "counts",
@@ -69,14 +67,20 @@ def _profiles(facts: DataFrame, movies: DataFrame, min_rows: int) -> DataFrame:
         ),
     )
     active = users.where(F.col("row_count") >= min_rows)
-    return active.select("user_id", "row_count", profile.alias("profile"))
+    positions = F.col("counts.position").alias("axes")
+    return active.select("user_id", "row_count", profile.alias("profile"), positions)
 
 
-def _features(axes: list[str]) -> Column:
-    shares = F.map_from_entries("profile")
-    return array_to_vector(
-        F.array(*(F.coalesce(F.try_element_at(shares, F.lit(g)), F.lit(0.0)) for g in axes))
+def _features(genre_count: int) -> Column:
+    """Build a sparse vector over all genres. JSON is the one way to do so without Python."""
+    sparse = F.struct(
+        F.lit(0).alias("type"),
+        F.lit(genre_count).alias("size"),
+        F.col("axes").alias("indices"),
+        F.col("profile.share").alias("values"),
     )
+    written = F.to_json(F.struct(sparse.alias("vector")))
+    return F.from_json(written, columns(vector=VectorUDT()))["vector"]
 
 
 def _fill_unused(members: DataFrame, segments: int) -> DataFrame:

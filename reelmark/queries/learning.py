@@ -15,7 +15,8 @@ from reelmark.models.duplicates import duplicate_groups
 from reelmark.models.recommendations import Recommender, count_hits
 from reelmark.models.similarity import nearest_movies
 from reelmark.models.walk import fan_scores
-from reelmark.queries.inputs import read_input, read_inputs
+from reelmark.operators.ranking import top_k
+from reelmark.queries.inputs import new_lake, read_input, read_inputs
 from reelmark.runtime.scratch import Scratch
 from reelmark.runtime.session import concurrently
 
@@ -97,13 +98,15 @@ def user_taste_segments(spark: SparkSession, folder: str) -> DataFrame:
     """Cluster the active users into five segments by the genres they rate.
 
     A user is active with ten ratings of movies that have a genre. ``distance`` tells how far they
-    lie from their segment's mean profile.
+    lie from their segment's mean profile. Sizes and mean profiles are published as a mart, and
+    their leading genres logged.
     """
     facts, movies = read_inputs(spark, folder, "stored_ratings", "stored_movies")
     scratch = Scratch(spark)
     members = segments.assign_segments(facts, movies, scratch)
-    description = scratch.stage(segments.describe_segments(members))
-    for row in description.toLocalIterator():
+    description = new_lake(spark).mart("segments").replace(segments.describe_segments(members))
+    leading = top_k(description, ["segment"], [F.desc("mean_share"), "genre"], 3)
+    for row in sorted(leading.drop("rank_no").collect()):
         log.info("segment %d of %d users: %s has a mean share of %.3f", *row)
     return segments.segment_distances(members, description)
 
