@@ -1,52 +1,75 @@
-"""Each movie's nearest neighbours by the cosine of their sets of fans, with no user left out.
+"""Each movie's nearest neighbours by the cosine of their sets of fans, exactly and for all users.
 
-Pairing the likes of a user who likes most of the catalogue would be quadratic in its size. So the
-busiest users are never paired. Each movie carries a bit mask of those who like it, which adds them
-to any count. Neighbours that only they connect are found from short lists of the best candidates.
+Pairing the likes of a user who likes most of the catalogue would shuffle its square. So users are
+split as in a heavy-light join. The likes of light users are paired and counted. Heavy users become
+bits in a mask that each movie carries, which adds them to any count. Neighbours that only they
+connect are found by comparing masks inside tasks, from which only each movie's best come out.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmark.datasets.ratings import likes
+from reelmark.functions.logic import or_false
 from reelmark.functions.numbers import billionths
 from reelmark.operators.ranking import top_k
 from reelmark.runtime.scratch import Scratch
+from reelmark.runtime.session import local_frame
 
 MIN_COMMON_USERS = 2
-MASKED_USERS = 8
+# These shape the work and never the result. Heavy users beyond the mask's bits count as light.
+MASK_BITS = 1024
 LIKES_PER_TILE = 256
+MOVIES_PER_BLOCK = 512
+BLOCKS_PER_TASK = 64
 
 
 def nearest_movies(
-    facts: DataFrame, scratch: Scratch, top: int = 10, likes_per_tile: int = LIKES_PER_TILE
+    facts: DataFrame,
+    scratch: Scratch,
+    top: int = 10,
+    likes_per_tile: int = LIKES_PER_TILE,
+    movies_per_block: int = MOVIES_PER_BLOCK,
 ) -> DataFrame:
     """Rank for each movie the movies with at least two common fans by their similarity."""
     liked = scratch.stage(likes(facts))
     users = scratch.stage(liked.groupBy("user_id").agg(F.count("*").alias("activity")))
-    busiest = users.orderBy(F.desc("activity"), "user_id").take(MASKED_USERS)
-    bits = [F.when(F.col("user_id") == user.user_id, 1 << n) for n, user in enumerate(busiest)]
-    bit = F.coalesce(*bits, F.lit(0))
-    movies = liked.groupBy("item_id").agg(F.count("*").alias("fans"), F.bit_or(bit).alias("mask"))
+    # A user is heavy if their pairs alone would outnumber all likes.
+    heavy = users.where(F.col("activity") ** 2 > 2 * liked.count())
+    heavy = heavy.orderBy(F.desc("activity"), "user_id").take(MASK_BITS)
+    bits = [(user.user_id, *divmod(number, 64)) for number, user in enumerate(heavy)]
+    bits = F.broadcast(local_frame(facts.sparkSession, bits, "user_id long, word int, bit int"))
+    words = range(len(heavy) // 64 + 1)
+    mask = F.array(*(F.expr(f"bit_or(if(word = {word}, 1L << bit, 0))") for word in words))
+    movies = liked.join(bits, "user_id", "left").groupBy("item_id")
+    movies = movies.agg(F.count("*").alias("fans"), mask.alias("mask"))
     movies = scratch.stage(movies.where(F.col("fans") >= MIN_COMMON_USERS))
 
-    other_likes = liked.where(bit == 0).join(users, "user_id").join(movies, "item_id")
+    light_likes = liked.join(bits, "user_id", "left_anti").join(users, "user_id")
+    light_likes = light_likes.join(movies, "item_id")
+    ranked = _best(_via_light_users(light_likes, words, likes_per_tile), top)
+    if len(heavy) >= MIN_COMMON_USERS:
+        movies = movies.where(_heavy_fans("mask", "mask", words) >= MIN_COMMON_USERS)
+        contenders = scratch.stage(_contenders(movies, top))
+        blocks = [table.count() // movies_per_block + 1 for table in (movies, contenders)]
+        ranked = scratch.stage(ranked)
+        # A movie's last neighbour so far is a floor, below which most pairs fall at once.
+        floor = billionths(F.col("similarity")).alias("floor")
+        floors = ranked.where(F.col("rank_no") == top).select("item_id", floor)
+        found = _via_heavy_users(movies.join(floors, "item_id", "left"), contenders, words, *blocks)
+        # A pair that is found both ways has its full count from the first.
+        pairs = ranked.unionByName(_best(found, top)).groupBy("item_id", "similar_item_id")
+        ranked = _best(pairs.agg(*(F.max(c).alias(c) for c in ("common_users", "similarity"))), top)
+    return ranked.select("item_id", "rank_no", "similar_item_id", "common_users", "similarity")
+
+
+def _best(neighbours: DataFrame, top: int) -> DataFrame:
     order = [billionths(F.col("similarity")).desc(), "similar_item_id"]
-    counted = top_k(_via_other_users(other_likes, likes_per_tile), ["item_id"], order, top)
-    # A pair that is found both ways has its full count from the first.
-    neighbours = (
-        counted.drop("rank_no")
-        .unionByName(_via_masked_users(movies, top))
-        .groupBy("item_id", "similar_item_id")
-        .agg(F.max("common_users").alias("common_users"), F.max("similarity").alias("similarity"))
-    )
-    return top_k(neighbours, ["item_id"], order, top).select(
-        "item_id", "rank_no", "similar_item_id", "common_users", "similarity"
-    )
+    return top_k(neighbours, ["item_id"], order, top)
 
 
-def _via_other_users(liked: DataFrame, likes_per_tile: int) -> DataFrame:
-    """Measure the neighbours that share a fan who is not masked.
+def _via_light_users(liked: DataFrame, words: range, likes_per_tile: int) -> DataFrame:
+    """Measure the neighbours that share a light fan.
 
     A user's likes are hashed into tiles and each pair of tiles is joined on its own, so the work
     for one user is spread over tasks in pieces of bounded size.
@@ -60,51 +83,67 @@ def _via_other_users(liked: DataFrame, likes_per_tile: int) -> DataFrame:
         F.col("a.partner_tile") == F.col("b.tile"),
         F.col("a.item_id") < F.col("b.item_id"),
     ]
-    pairs = tiled.alias("a").join(tiled.alias("b").hint("merge"), meets).groupBy(_pair()).count()
+    pairs = tiled.alias("a").join(tiled.alias("b").hint("merge"), meets)
     both_ways = F.stack(F.lit(2), "item_id", "similar_item_id", "similar_item_id", "item_id")
-    return _measure(pairs, F.col("count")).select(
+    return _measure(pairs.groupBy(_pair(words)).count(), F.col("count")).select(
         both_ways.alias("item_id", "similar_item_id"), "common_users", "similarity"
     )
 
 
-def _via_masked_users(movies: DataFrame, top: int) -> DataFrame:
-    """Measure, by masked fans alone, the neighbours that can rank without any other common fan.
+def _contenders(movies: DataFrame, top: int) -> DataFrame:
+    """Keep the movies that can rank as a neighbour through heavy fans alone.
 
-    Among the movies that a circle of masked users all like, fewer fans mean a higher cosine. So
-    only the ``top`` with the fewest can rank, and one more in case the movie itself is among them.
+    Among movies with one mask, fewer fans mean a higher cosine, and ids settle ties. So a movie is
+    out if ``top`` others, and one more in case the seeker is among them, beat it even when rounded.
     """
-    mask, circle = F.col("mask"), F.col("circle")
-    circles = [bits for bits in range(1 << MASKED_USERS) if bits.bit_count() >= MIN_COMMON_USERS]
-    members = (
-        movies.where(F.bit_count(mask) >= MIN_COMMON_USERS)
-        .withColumn("circle", F.explode(F.lit(circles)))
-        .where(mask.bitwiseAND(circle) == circle)
-    )
-    leaders = top_k(members, ["circle"], ["fans", "item_id"], top + 1)
-    meets = [
-        F.col("a.circle") == F.col("b.circle"),
-        F.col("a.circle") == F.col("a.mask").bitwiseAND(F.col("b.mask")),
-        F.col("a.item_id") != F.col("b.item_id"),
-    ]
-    # There are at most 247 circles with top + 1 leaders each, whatever the data.
-    pairs = members.alias("a").join(F.broadcast(leaders.alias("b")), meets).select(_pair())
-    return _measure(pairs, F.lit(0))
+    most_fans = movies.agg(F.max("fans")).first()[0] or 1
+    firsts = top_k(movies, ["mask", "fans"], ["item_id"], top + 1)
+    last_sure = F.nth_value("fans", top + 1).over(Window.partitionBy("mask").orderBy("fans"))
+    least_gap = MIN_COMMON_USERS * (last_sure**-0.5 - F.col("fans") ** -0.5) / most_fans**0.5
+    judged = firsts.withColumn("is_beaten", or_false(least_gap > 2e-9))
+    return judged.where("NOT is_beaten").select(movies.columns)
+
+
+def _via_heavy_users(
+    seekers: DataFrame, rivals: DataFrame, words: range, seeker_blocks: int, rival_blocks: int
+) -> DataFrame:
+    """Measure neighbours by heavy fans alone. Movies travel in blocks, and pairs not at all."""
+    counts = {"a": seeker_blocks, "b": rival_blocks}
+
+    def blocks(movies: DataFrame, side: str, other: str) -> DataFrame:
+        number = F.pmod(F.xxhash64("item_id"), counts[side]).cast("int").alias(f"{side}_block")
+        packed = movies.groupBy(number).agg(F.collect_list(F.struct("*")).alias(side))
+        partner = F.explode(F.sequence(F.lit(0), F.lit(counts[other] - 1)))
+        return packed.withColumn(f"{other}_block", partner)
+
+    tiles = blocks(seekers, "a", "b").join(blocks(rivals, "b", "a"), ["a_block", "b_block"])
+    tasks = seeker_blocks * (rival_blocks // BLOCKS_PER_TASK + 1)
+    tiles = tiles.repartition(tasks, "a_block", F.floor(F.col("b_block") / BLOCKS_PER_TASK))
+    pairs = tiles.select(F.explode("a").alias("a"), "b").select("a", F.explode("b").alias("b"))
+    pairs = pairs.where("a.item_id != b.item_id").select(*_pair(words), "a.floor")
+    measured = _measure(pairs, F.lit(0), "floor")
+    return measured.where(~or_false(billionths(F.col("similarity")) < F.col("floor"))).drop("floor")
+
+
+def _heavy_fans(mask: str, other_mask: str, words: range) -> Column:
+    return sum(F.bit_count(F.col(mask)[at].bitwiseAND(F.col(other_mask)[at])) for at in words)
 
 
-def _pair() -> list[Column]:
+def _pair(words: range) -> list[Column]:
     return [
         F.col("a.item_id").alias("item_id"),
         F.col("b.item_id").alias("similar_item_id"),
         (F.col("a.fans").cast("double") * F.col("b.fans")).alias("fan_product"),
-        F.bit_count(F.col("a.mask").bitwiseAND(F.col("b.mask"))).alias("masked_fans"),
+        _heavy_fans("a.mask", "b.mask", words).alias("heavy_fans"),
     ]
 
 
-def _measure(pairs: DataFrame, other_fans: Column) -> DataFrame:
-    common = (F.col("masked_fans") + other_fans).cast("bigint")
+def _measure(pairs: DataFrame, light_fans: Column, *kept: str) -> DataFrame:
+    common = (F.col("heavy_fans") + light_fans).cast("bigint")
     return pairs.where(common >= MIN_COMMON_USERS).select(
         "item_id",
         "similar_item_id",
         common.alias("common_users"),
         (common / F.sqrt("fan_product")).alias("similarity"),
+        *kept,
     )

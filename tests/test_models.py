@@ -46,13 +46,22 @@ def query(folder, sql):
     return run_sql(folder, sql).to_pandas()
 
 
-@pytest.mark.parametrize("busy", [[70], [70, 70], [60, 60, 45], [20] * 8, [40] * 12])
+@pytest.mark.parametrize("busy", [[70], [70, 70], [60, 60, 45], [20] * 8, [40] * 12, [66] * 25])
 def test_similar_movies_are_exact_whoever_is_busy(spark, scratch, tmp_path, busy):
     chance = random.Random(0)
     activity = [*busy, *(chance.randrange(1, 6) for _ in range(80))]
     likes = [(u, i, 5.0, TIME) for u, n in enumerate(activity) for i in chance.sample(range(70), n)]
     folder = write_tables(tmp_path, {"stored_ratings": likes})
-    result = nearest_movies(read_input(spark, folder, "stored_ratings"), scratch, likes_per_tile=4)
+    stored = read_input(spark, folder, "stored_ratings")
+    result = nearest_movies(stored, scratch, likes_per_tile=4, movies_per_block=16)
+    assert_matches_sql(result, folder, SIMILAR_MOVIES)
+
+
+def test_similar_movies_are_exact_with_over_64_heavy_users(spark, scratch, tmp_path):
+    chance = random.Random(1)
+    likes = [(u, i, 5.0, TIME) for u in range(70) for i in chance.sample(range(300), 200)]
+    folder = write_tables(tmp_path, {"stored_ratings": likes})
+    result = nearest_movies(read_input(spark, folder, "stored_ratings"), scratch)
     assert_matches_sql(result, folder, SIMILAR_MOVIES)
 
 
@@ -164,6 +173,16 @@ def test_equal_profiles_share_a_segment_and_rare_ones_get_their_own(facts, movie
     assert len(assigned) == len({segment for _, segment in assigned}) == kinds
 
 
+def test_the_rarest_of_many_genres_still_separate_segments(facts, movies, scratch):
+    omnivores = [(user, item) for user in range(100, 130) for item in range(300)]
+    fans = [(user, item) for user in range(4) for item in [user] + [300 + user // 2] * (20 + user)]
+    catalogue = movies({item: f"genre {item}" for item in range(302)})
+    members = segments.assign_segments(facts(omnivores + fans), catalogue, scratch, segments=3)
+    first, second, third, fourth, other, *_ = (s for _, s in rows_of(members, "user_id", "segment"))
+    assert first == second != third == fourth
+    assert other not in (first, third)
+
+
 def test_genres_of_held_out_movies(spark, table_folder):
     folder = table_folder("sf0.01")
     targets = """SELECT item_id, nullif(primary_genre, '') AS genre FROM stored_movies
