@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from reelmark.functions.logic import or_false
 from reelmark.functions.times import seconds_between, timestamp
-from reelmark.operators.keys import lookup
+from reelmark.runtime.scratch import Scratch
 
 VERSIONS_PER_SLICE = 16
+# The most long histories whose extents, 32 bytes each, are broadcast.
+_BROADCAST_HISTORIES = 500_000
 
 
 def with_next_start(versions: DataFrame, key: str) -> DataFrame:
@@ -45,22 +47,29 @@ def join_as_of(
     event is dropped or doubled.
 
     Joining on the key alone would compare each event with every version of it. A long history is
-    therefore cut into equal slices of time, and the slice becomes part of the join key.
+    therefore cut into equal slices of time, and the slice becomes part of the join key. Long
+    histories are few, so events learn their slice from a broadcast and are shuffled only once.
     """
+    scratch = Scratch(events.sparkSession)
     extents = versions.groupBy(key).agg(
         F.min("valid_from").alias("first_start"),
         (seconds_between(F.min("valid_from"), F.max("valid_from")) + 1).alias("extent"),
         F.ceil(F.count("*") / versions_per_slice).alias("slices"),
     )
+    extents = scratch.stage(extents)
+    long_histories = extents.where(F.col("slices") > 1)
+    if long_histories.count() <= _BROADCAST_HISTORIES:
+        long_histories = F.broadcast(long_histories)
     until = F.coalesce("next_start", "valid_from")
-    periods = lookup(with_next_start(versions, key), extents, key, "inner").select(
+    ordered = with_next_start(versions, key).join(extents, key)
+    periods = ordered.select(
         F.col(key).alias("period_key"),
         F.explode(F.sequence(_slice(F.col("valid_from")), _slice(until))).alias("period_slice"),
         F.nullif("valid_from", "first_start").alias("period_start"),
         F.col("next_start").alias("period_end"),
         *(name for name in versions.columns if name != key),
     )
-    sliced = lookup(events, extents.where(F.col("slices") > 1), key).select(
+    sliced = events.join(long_histories, key, "left").select(
         *events.columns, _slice(F.col(time)).alias("slice")
     )
     covers = (
