@@ -9,6 +9,11 @@ def parse_bigint(text: Column) -> Column:
     return F.when(text.rlike(r"\A\d{1,18}(?:\.0)?\z"), cut_zero_fraction(text).try_cast("bigint"))
 
 
+def parse_long(text: Column) -> Column:
+    """Read any whole number that fits 64 bits, also when written as a float such as ``-12.0``."""
+    return F.when(text.rlike(r"\A-?\d++(?:\.0)?\z"), cut_zero_fraction(text).try_cast("bigint"))
+
+
 def parse_int(text: Column) -> Column:
     """Read one to nine digits, also when written as a float such as ``34.0``."""
     return parse_plain_int(cut_zero_fraction(text))

@@ -69,11 +69,15 @@ def strip(text: Column) -> Column:
 def title_case(text: Column) -> Column:
     """Capitalise each run of letters: ``neo-noir`` gives ``Neo-Noir`` and ``3d`` gives ``3D``.
 
-    ``initcap`` starts a word only after a space. Unless the text is plain words, each run
-    therefore borrows one.
+    ``initcap`` starts a word only after a space, so it serves for plain words alone.
     """
-    spaced = F.regexp_replace(text, r"\p{L}+", " $0")
-    by_runs = F.regexp_replace(F.initcap(spaced), r" (?=\p{L})", "")
+
+    def capitalise(run: Column) -> Column:
+        cased = F.concat(F.upper(F.left(run, F.lit(1))), F.lower(F.substr(run, F.lit(2))))
+        return F.when(run.rlike(r"\A\p{L}"), cased).otherwise(run)
+
+    runs = F.regexp_extract_all(text, F.lit(r"\p{L}+|\P{L}+"), 0)
+    by_runs = F.array_join(F.transform(runs, capitalise), "")
     return F.when(text.rlike(r"\A[A-Za-z ]*+\z"), F.initcap(text)).otherwise(by_runs)
 
 

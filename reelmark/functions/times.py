@@ -4,7 +4,8 @@ Every stored time is a TIMESTAMP_NTZ that means UTC. Nothing here passes through
 time zone, so results do not depend on it.
 """
 
-from collections.abc import Mapping
+import re
+from collections.abc import Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import Column
@@ -15,10 +16,17 @@ EPOCH = datetime(1970, 1, 1)
 # Source clocks are signed 32-bit seconds. Larger values are milliseconds or junk.
 MAX_EPOCH_SECONDS = 2**31 - 1
 
-# Accepted date formats, each with the exact shape of its text: Spark's parser alone is laxer.
-DATE_FORMATS = {
-    "yyyy-MM-dd": r"(?!0000)\d{4}-\d{2}-\d{2}",
-    "d-MMM-yyyy": r"\d{1,2}-[A-Za-z]{3}-(?!0000)\d{4}",
+DATE_FORMATS = ("yyyy-MM-dd", "d-MMM-yyyy")
+
+# The fields of a date format, each with the exact shape of its text: Spark's parser alone is laxer.
+_DATE_FIELDS = {
+    "yyyy": r"(?!0000)\d{4}",
+    "MMMM": "[A-Za-z]+",
+    "MMM": "[A-Za-z]{3}",
+    "MM": r"\d{2}",
+    "M": r"\d{1,2}",
+    "dd": r"\d{2}",
+    "d": r"\d{1,2}",
 }
 
 _TIMESTAMP_SHAPE = r"\A((?!0000)\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2})(?:\+00:00)?\z"
@@ -36,17 +44,30 @@ def month_label(moment: datetime) -> str:
     return moment.isoformat()[:7]
 
 
+def time_label(moment: datetime) -> str:
+    """Write a time as part of a folder's name, which ``datetime.fromisoformat`` reads back."""
+    return naive_utc(moment).isoformat(timespec="microseconds").replace("-", "").replace(":", "")
+
+
 def timestamp(moment: datetime | None) -> Column:
     """Return a TIMESTAMP_NTZ literal."""
     return F.lit(moment and naive_utc(moment).isoformat()).cast("timestamp_ntz")
 
 
-def parse_date(text: Column, formats: Mapping[str, str] = DATE_FORMATS) -> Column:
-    """Read a date in any of ``formats`` as its midnight; anything else gives null."""
-    attempts = [
-        F.when(text.rlike(rf"\A{shape}\z"), F.try_to_date(text, pattern))
-        for pattern, shape in formats.items()
-    ]
+def date_shape(date_format: str) -> str:
+    """Return the pattern that a date in this format must match. An unknown field raises."""
+
+    def shape(field: re.Match) -> str:
+        if field[0] not in _DATE_FIELDS:
+            raise ValueError(f"a date format may use {list(_DATE_FIELDS)}, not {field[0]!r}")
+        return _DATE_FIELDS[field[0]]
+
+    return rf"\A{re.sub(r'([A-Za-z])\1*', shape, re.escape(date_format))}\z"
+
+
+def parse_date(text: Column, formats: Sequence[str] = DATE_FORMATS) -> Column:
+    """Read a date by the first of ``formats`` that fits, as its midnight; otherwise give null."""
+    attempts = [F.when(text.rlike(date_shape(f)), F.try_to_date(text, f)) for f in formats]
     return F.coalesce(*attempts).cast("timestamp_ntz")
 
 

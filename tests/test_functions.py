@@ -37,6 +37,7 @@ def test_strip_removes_exactly_unicode_white_space(check):
 def test_title_case_starts_a_word_after_any_non_letter(check):
     words = ["neo-noir", "3d", "children's", "road  MOVIE", " a b ", "x\ty", "ÉPOPÉE", "врач", ""]
     check(text.title_case, {**{word: word.title() for word in words}, None: None})
+    check(text.title_case, {"ǆab ⅷ ⓐ": "Ǆab ⅷ ⓐ"})
 
 
 def test_missing_tokens_match_whole_values_in_exact_case(check):
@@ -52,6 +53,8 @@ def test_whole_numbers_are_never_rounded_or_trimmed(check):
     malformed = dict.fromkeys(["1.5", "1.00", " 1", "1\n", "-1", "+1", "١", "1e3", "", ".0", None])
     check(numbers.parse_int, {"007": 7, "34.0": 34, "9" * 10: None, **malformed})
     check(numbers.parse_bigint, {"9" * 18 + ".0": 10**18 - 1, "1" * 19: None, **malformed})
+    limits = {str(2**63 - 1): 2**63 - 1, str(2**63): None}
+    check(numbers.parse_long, {"-7.0": -7, "1.5": None, **limits})
     check(numbers.parse_plain_int, {"34": 34, "34.0": None, **malformed})
 
 
