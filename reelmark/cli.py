@@ -10,9 +10,9 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmark import schemas
-from reelmark.datasets import DATASETS, RATINGS
+from reelmark.datasets import RATINGS
 from reelmark.datasets.users import USER_ATTRIBUTES
-from reelmark.plans import backlog, bronze, gold, repairs, silver, weekly
+from reelmark.plans import backlog, bronze, gold, maintenance, repairs, rollback, silver, weekly
 from reelmark.plans.outcome import Load
 from reelmark.plans.policy import DEFAULT_POLICY, RunPolicy
 from reelmark.queries.catalog import all_queries
@@ -23,10 +23,13 @@ from reelmark.schedule import GO_LIVE, RunWindow, now
 from reelmark.sources.files import write_table
 from reelmark.sources.lake import GOLD, SILVER, Lake
 from reelmark.streaming.ratings import stream_to_gold, stream_to_silver
-from reelmark.streaming.runner import Feed, read_inbox
+from reelmark.streaming.runner import FILES_PER_BATCH, Feed, read_inbox
 
 Command = Callable[[Namespace], list[Load] | None]
 
+# A source that lacks more of a month than this is taken for an extract, not for withdrawals.
+_MAX_LOSS = 0.05
+
 _TIME = {"type": datetime.fromisoformat, "metavar": "TIME"}
 _OPTIONS = {
     "--lake": {"required": True, "help": "the lake's folder"},
@@ -53,6 +56,15 @@ _OPTIONS = {
         "help": "the attributes whose change opens a new version of a user",
     },
     "--advance-cutoff": {"action": "store_true", "help": "admit films released after go-live"},
+    "--date-formats": {
+        "nargs": "+",
+        "metavar": "FORMAT",
+        "help": "the formats of release dates, such as M/d/yyyy; the first that fits counts",
+    },
+    "--force": {"action": "store_true", "help": "go on even if the source lacks much of the month"},
+    "--keep": {"type": int, "default": 2, "help": "the versions of each table that do not expire"},
+    "--file-mb": {"type": int, "default": maintenance.FILE_BYTES >> 20, "help": "size of a file"},
+    "--max-files": {"type": int, "default": FILES_PER_BATCH, "help": "files in a micro-batch"},
     "--month": {"required": True, "help": "the month, as yyyy-MM"},
     "--layer": {"required": True, "choices": (SILVER, GOLD)},
     "--inbox": {"required": True, "help": "the folder in which Parquet files arrive"},
@@ -110,7 +122,26 @@ def _catch_up(options: Namespace) -> list[Load]:
 
 def _restate(options: Namespace) -> None:
     """Rebuild one month of the fact table from the bronze ratings."""
-    repairs.restate_month(*_lake_and_ratings(options), options.month)
+    max_loss = 1.0 if options.force else _MAX_LOSS
+    repairs.restate_month(*_lake_and_ratings(options), options.month, max_loss)
+
+
+def _purge(options: Namespace) -> None:
+    """Remove the facts that the bronze ratings, a whole history, no longer list."""
+    max_loss = 1.0 if options.force else _MAX_LOSS
+    losses = repairs.purge_withdrawn(*_lake_and_ratings(options), max_loss)
+    for month in sorted(losses):
+        print(month, losses[month], sep="\t")
+
+
+def _mend_users(options: Namespace) -> None:
+    """Close the gaps and overlaps in the user dimension."""
+    print(repairs.repair_user_history(_lake(options)).where("was_repaired").count(), "mended")
+
+
+def _rollback(options: Namespace) -> None:
+    """Undo the latest gold run."""
+    print(rollback.roll_back_gold(_lake(options), options.run_time), "undone")
 
 
 def _correct(options: Namespace) -> None:
@@ -121,26 +152,15 @@ def _correct(options: Namespace) -> None:
 
 def _stream(options: Namespace) -> None:
     """Stream arriving rating files into silver or gold."""
-    arriving = read_inbox(_session(), options.inbox, schemas.RECEIVED_RATINGS)
+    arriving = read_inbox(_session(), options.inbox, schemas.RECEIVED_RATINGS, options.max_files)
     feed = Feed(arriving, options.checkpoint, options.interval)
     job = stream_to_silver if options.layer == SILVER else stream_to_gold
     job(_lake(options), feed).awaitTermination()
 
 
-def _compact(options: Namespace) -> None:
-    """Merge the small files that streams have left in one month of both rating tables."""
-    lake = _lake(options)
-    for table in (lake.silver_ratings, lake.gold_ratings):
-        table.compact(options.month)
-
-
-def _superseded(options: Namespace) -> None:
-    """Print the folders of old snapshots, which a retention policy may expire."""
-    lake = _lake(options)
-    dimensions = (lake.silver_movies, lake.silver_users, lake.gold_movies, lake.gold_users)
-    for table in (*map(lake.bronze, DATASETS), *dimensions):
-        for folder in table.superseded():
-            print(folder)
+def _maintain(options: Namespace) -> None:
+    """Merge small files, and print the expired folders for the lake's owner to remove."""
+    maintenance.maintain(_lake(options), options.keep, options.file_mb << 20, expire=print)
 
 
 def _status(options: Namespace) -> None:
@@ -148,7 +168,7 @@ def _status(options: Namespace) -> None:
     lake = _lake(options)
     table = ["layer", "dataset_name"]
     sizes = table_sizes(lake, [SILVER, GOLD])
-    current_marks(lake.ledger.read()).join(sizes, table).orderBy(table).show()
+    current_marks(lake.ledger.in_force()).join(sizes, table).orderBy(table).show()
     quarantine_counts(lake).show()
 
 
@@ -181,8 +201,8 @@ def _run(options: Namespace) -> tuple[Lake, RunWindow, datetime, RunPolicy]:
 
 
 def _policy(options: Namespace) -> RunPolicy:
-    tracked = tuple(options.tracked)
-    return RunPolicy(options.attempts, options.max_age, options.advance_cutoff, tracked)
+    tracked, formats = tuple(options.tracked), tuple(options.date_formats)
+    return RunPolicy(options.attempts, options.max_age, options.advance_cutoff, tracked, formats)
 
 
 def _lake_and_ratings(options: Namespace) -> tuple[Lake, DataFrame]:
@@ -192,18 +212,22 @@ def _lake_and_ratings(options: Namespace) -> tuple[Lake, DataFrame]:
 
 def _parser() -> argparse.ArgumentParser:
     run = ("--lake", "--start", "--end", "--go-live", "--run-time", "--attempts")
+    cleaning = ("--max-age", "--advance-cutoff", "--date-formats")
+    feed = ("--inbox", "--checkpoint", "--interval", "--max-files")
     commands: dict[str, tuple[Command, tuple[str, ...]]] = {
         "bronze": (_bronze, ("--lake", "--source", "--attempts")),
-        "silver": (_silver, (*run, "--max-age", "--advance-cutoff")),
+        "silver": (_silver, (*run, *cleaning)),
         "gold": (_gold, (*run, "--tracked")),
-        "weekly": (_weekly, (*run, "--source", "--max-age", "--advance-cutoff", "--tracked")),
+        "weekly": (_weekly, (*run, "--source", *cleaning, "--tracked")),
         "backfill": (_backfill, ("--lake", "--end", "--go-live", "--run-time")),
         "catch-up": (_catch_up, ("--lake", "--end", "--run-time")),
-        "restate": (_restate, ("--lake", "--month")),
+        "restate": (_restate, ("--lake", "--month", "--force")),
         "correct": (_correct, ("--lake",)),
-        "stream": (_stream, ("--lake", "--layer", "--inbox", "--checkpoint", "--interval")),
-        "compact": (_compact, ("--lake", "--month")),
-        "superseded": (_superseded, ("--lake",)),
+        "purge": (_purge, ("--lake", "--force")),
+        "mend-users": (_mend_users, ("--lake",)),
+        "rollback": (_rollback, ("--lake", "--run-time")),
+        "stream": (_stream, ("--lake", "--layer", *feed)),
+        "maintain": (_maintain, ("--lake", "--keep", "--file-mb")),
         "status": (_status, ("--lake",)),
         "queries": (_queries, ()),
         "query": (_query, ("--name", "--tables", "--output")),

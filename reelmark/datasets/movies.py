@@ -1,12 +1,14 @@
 """The film catalogue."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmark import schemas
 from reelmark.datasets.spec import Dataset
-from reelmark.functions.text import or_unknown, title_case
-from reelmark.functions.times import parse_date
+from reelmark.functions.text import or_unknown, strip, title_case
+from reelmark.functions.times import DATE_FORMATS, parse_date
 from reelmark.operators.cleaning import strip_columns
 from reelmark.operators.quality import TableRules
 
@@ -21,19 +23,31 @@ MOVIES = Dataset(
 MOVIE_ATTRIBUTES = ("movie_title", "release_date", "imdb_url", "primary_genre")
 
 
-def clean_movies(source: DataFrame) -> DataFrame:
+def clean_movies(source: DataFrame, date_formats: Sequence[str] = DATE_FORMATS) -> DataFrame:
     """Strip all text, title-case the genre and parse the release date. Every row is kept."""
     return strip_columns(MOVIES.parse(source), MOVIE_ATTRIBUTES).withColumns(
         {
             "primary_genre": title_case(F.col("primary_genre")),
-            "release_date": parse_date(F.col("release_date")),
+            "release_date": parse_date(F.col("release_date"), date_formats),
         }
     )
 
 
-def released_movies(source: DataFrame, cutoff: Column) -> DataFrame:
+def movie_faults(date_formats: Sequence[str] = DATE_FORMATS) -> dict[str, Column]:
+    """Return the reasons for which a parsed source row is unusable, most basic first."""
+    return {
+        "missing_id": F.isnull("item_id"),
+        "missing_title": F.isnull("movie_title"),
+        "missing_date": F.isnull("release_date"),
+        "unreadable_date": parse_date(strip(F.col("release_date")), date_formats).isNull(),
+    }
+
+
+def released_movies(
+    source: DataFrame, cutoff: Column, date_formats: Sequence[str] = DATE_FORMATS
+) -> DataFrame:
     """Return the cleaned rows that have an id, a title and a release at or before ``cutoff``."""
-    complete = clean_movies(source).dropna(subset=["item_id", "movie_title"])
+    complete = clean_movies(source, date_formats).dropna(subset=["item_id", "movie_title"])
     return complete.where(F.col("release_date") <= cutoff)
 
 

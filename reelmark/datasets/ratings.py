@@ -12,7 +12,7 @@ from reelmark.operators.cleaning import fit_columns
 from reelmark.operators.keys import latest_per_key
 from reelmark.operators.quality import TableRules
 from reelmark.schedule import Span
-from reelmark.schemas import TIME, columns
+from reelmark.schemas import ORIGIN, TIME, columns
 
 RATINGS = Dataset(
     name="ratings",
@@ -28,10 +28,16 @@ LOWEST_RATING, HIGHEST_RATING = 0.5, 5.0
 LIKED_FROM = 4.0
 
 
-def rating_faults() -> dict[str, Column]:
-    """Return the reasons for which a source row is unusable, most basic first."""
+def rating_faults(span: Span | None = None) -> dict[str, Column]:
+    """Return the reasons for which a source row is unusable, most basic first.
+
+    Given a span, rows whose time lies outside it are left to the load of their own period.
+    """
+    epoch = F.col("rated_epoch")
     incomplete = any_null(["user_id", "item_id", "rated_epoch"]) | ~is_number(F.col("rating"))
-    return {"missing_value": incomplete, "bad_time": ~is_epoch(F.col("rated_epoch"))}
+    if span is not None:
+        incomplete &= epoch.isNull() | span.holds_epoch(epoch)
+    return {"missing_value": incomplete, "bad_time": ~is_epoch(epoch)}
 
 
 def with_rated_at(rows: DataFrame) -> DataFrame:
@@ -63,10 +69,21 @@ def distinct_ratings(source: DataFrame, span: Span | None = None) -> DataFrame:
     return valid_ratings(source, span).select(*RATING_COLUMNS).distinct()
 
 
+def has_arrival_order(source: DataFrame) -> bool:
+    """Tell whether a source can say which of two ratings for one key came later."""
+    return not {"received_at", ORIGIN}.isdisjoint(RATINGS.parse(source).columns)
+
+
 def corrected_ratings(source: DataFrame, span: Span | None = None) -> DataFrame:
-    """Return the source's last word on each key: the latest received, then the highest rating."""
-    rows = fit_columns(valid_ratings(source, span), columns(schemas.RATINGS, received_at=TIME))
-    return latest_per_key(rows, RATINGS.keys, ["received_at", "rating"])
+    """Return the source's last word on each key: the latest received, then the highest rating.
+
+    Rows of CSV files count as received when their file last changed, and in the order of its lines.
+    """
+    rows, stamped = valid_ratings(source, span), columns(schemas.RATINGS, received_at=TIME)
+    if ORIGIN not in rows.columns:
+        return latest_per_key(fit_columns(rows, stamped), RATINGS.keys, ["received_at", "rating"])
+    latest = latest_per_key(rows.select(*RATING_COLUMNS, ORIGIN), RATINGS.keys, [ORIGIN])
+    return latest.select(*RATING_COLUMNS, F.col(ORIGIN)["modified_at"].alias("received_at"))
 
 
 def scored(facts: DataFrame) -> DataFrame:

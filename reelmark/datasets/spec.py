@@ -1,10 +1,13 @@
 """What the jobs need to know about a dataset."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from reelmark.functions.logic import first_label, named
 from reelmark.operators.cleaning import (
     apply_types,
     normalize_columns,
@@ -12,6 +15,11 @@ from reelmark.operators.cleaning import (
     normalize_nulls,
 )
 from reelmark.operators.quality import TableRules
+from reelmark.schemas import ORIGIN, TEXT
+
+# Names that the jobs give their own columns. Source text under one of them gets the suffix.
+_RESERVED_NAMES = (ORIGIN, "received_at", "exported_at", "rated_at", "month_key", "write_id")
+EXTRA_SUFFIX = " (source)"
 
 
 @dataclass(frozen=True)
@@ -38,6 +46,36 @@ class Dataset:
         return list(self.rules.keys)
 
     def parse(self, source: DataFrame) -> DataFrame:
-        """Read CSV text or a parsed table by column name, with missing-value tokens as null."""
-        aliases = dict(zip(map(normalize_name, self.file_columns), self.raw_schema.names))
-        return apply_types(normalize_nulls(normalize_columns(source, aliases)), self.raw_schema)
+        """Read CSV text or a parsed table by column name, with missing-value tokens as null.
+
+        Of columns whose names are equal once normalised the first counts, and nameless ones go.
+        """
+        return apply_types(normalize_nulls(self._named(source)), self.raw_schema)
+
+    def with_extras(self, rows: DataFrame) -> DataFrame:
+        """Keep the dataset's columns and, as text, those that the source added of its own."""
+        known = (*self.rules.schema.names, *self.raw_schema.names, *_RESERVED_NAMES)
+        own = [name.replace("rated_epoch", "rated_at") for name in self.raw_schema.names]
+        extras = (named(name).cast(TEXT) for name in rows.columns if name not in known)
+        return rows.select(*own, *extras)
+
+    def unusable(self, source: DataFrame, faults: Mapping[str, Column]) -> DataFrame:
+        """Return the rows that have a fault once parsed, as delivered and with the first reason."""
+        rows = self._named(source).select(self.raw_schema.names)
+        delivered = F.struct(*(F.col(name).cast(TEXT).alias(name) for name in rows.columns))
+        judged = self.parse(rows.withColumn("delivered", delivered))
+        return judged.select("delivered.*", first_label(faults).alias("reason")).dropna(
+            subset="reason"
+        )
+
+    def _named(self, source: DataFrame) -> DataFrame:
+        firsts: dict[str, str] = {}
+        for name in source.columns:
+            firsts.setdefault(normalize_name(name), name)
+        firsts.pop("", None)
+        expected = zip(map(normalize_name, self.file_columns), self.raw_schema.names)
+        aliases = {name: alias for name, alias in expected if name != alias and name in firsts}
+        for name in (*_RESERVED_NAMES, *aliases.values()):
+            if name in firsts and source.schema[firsts[name]].dataType == TEXT:
+                aliases[name] = name + EXTRA_SUFFIX
+        return normalize_columns(source.select(*map(named, firsts.values())), aliases)

@@ -1,6 +1,6 @@
 """User profiles."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmark import schemas
@@ -35,6 +35,11 @@ def clean_users(source: DataFrame) -> DataFrame:
     )
 
 
+def user_faults() -> dict[str, Column]:
+    """Return the reason for which a parsed source row is unusable."""
+    return {"missing_id": F.isnull("user_id")}
+
+
 def identified_users(source: DataFrame) -> DataFrame:
     """Return the cleaned rows that have a user id."""
     return clean_users(source).where(F.col("user_id").isNotNull())

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType, TimestampType
 
 from reelmark.functions.logic import named
-from reelmark.functions.numbers import parse_bigint, parse_double, parse_int
+from reelmark.functions.numbers import parse_double, parse_int, parse_long
 from reelmark.functions.text import missing_to_null, strip
 from reelmark.functions.times import as_naive, parse_date
 from reelmark.schemas import BIGINT, DOUBLE, INT, TEXT, TIME
 
 _TEXT_PARSERS = {
-    BIGINT: parse_bigint,
+    BIGINT: parse_long,
     INT: parse_int,
     DOUBLE: parse_double,
     TIME: lambda text: parse_date(strip(text)),
@@ -34,6 +34,16 @@ def normalize_columns(rows: DataFrame, aliases: Mapping[str, str] | None = None)
     return rows.toDF(*names)
 
 
+def distinct_names(header: Iterable[str]) -> list[str]:
+    """Make a header fit for a table by adding spaces to empty and repeated names."""
+    names: dict[str, str] = {}
+    for name in header:
+        while not name or name.lower() in names:
+            name += " "
+        names[name.lower()] = name
+    return list(names.values())
+
+
 def normalize_nulls(rows: DataFrame) -> DataFrame:
     """Turn the missing-value tokens of every text column into null."""
     return rows.withColumns({name: missing_to_null(named(name)) for name in _text_columns(rows)})

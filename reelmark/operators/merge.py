@@ -1,4 +1,4 @@
-"""Merges as pure functions: type 1 and type 2 dimensions, and keyed upserts.
+"""Merges as functions of DataFrames: type 1 and type 2 dimensions, and keyed upserts.
 
 The dimension merges take any number of exports at once, with one row per key and
 ``exported_at``, and give the result of applying them one after another. A backlog thus costs one
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from reelmark.functions.logic import first_label, or_false
 from reelmark.functions.text import null_to_empty
 from reelmark.operators.cleaning import union_all
-from reelmark.operators.keys import lookup
+from reelmark.runtime.scratch import Scratch
 from reelmark.schemas import TEXT
 
 CHANGE, INSERT, UPDATE = "change_type", "insert", "update"
@@ -70,17 +70,23 @@ def merge_type1(dimension: DataFrame, exports: DataFrame, keys: Sequence[str]) -
 
 
 def merge_type2(
-    history: DataFrame, exports: DataFrame, keys: Sequence[str], tracked: Sequence[str]
+    history: DataFrame,
+    exports: DataFrame,
+    keys: Sequence[str],
+    tracked: Sequence[str],
+    scratch: Scratch,
 ) -> DataFrame:
     """Close current versions whose tracked values changed and open their successors.
 
     A key without a current version gets one. Null equals empty text, and neither absence from an
     export nor a change in other columns does anything. An export is ignored for a key that has a
     version starting at or after it, so a replay changes nothing.
+
+    The changes are staged first. They are usually few, and the history then need not be shuffled.
     """
     keys = list(keys)
     state = tracked_state(exports, tracked)
-    turns = _turning_points(history, exports.withColumn("state", state), keys)
+    turns = scratch.stage(_turning_points(history, exports, keys, state))
 
     # A current version that the first export confirms lasts until the second turning point.
     first_turns = turns.where("is_first").select(*keys, "state", EXPORTED_AT, "next_turn")
@@ -88,18 +94,14 @@ def merge_type2(
         F.col(EXPORTED_AT)
     )
     closed_at = F.when(F.col("is_current"), contradicted_at)
-    earlier = lookup(history, first_turns, keys).withColumns(
+    earlier = history.join(first_turns, keys, "left").withColumns(
         {
             "valid_to": F.coalesce(closed_at, "valid_to"),
             "is_current": F.col("is_current") & closed_at.isNull(),
             CHANGE: F.when(closed_at.isNotNull(), UPDATE),
         }
     )
-
-    confirmable = history.where("is_current").select(
-        *keys, state.alias("state"), F.lit(True).alias("is_first")
-    )
-    opened = turns.join(confirmable.distinct(), confirmable.columns, "left_anti").withColumns(
+    opened = turns.where(F.isnull("confirmed")).withColumns(
         {
             "valid_from": F.col(EXPORTED_AT),
             "valid_to": F.col("next_turn"),
@@ -117,22 +119,17 @@ def tracked_state(rows: DataFrame, tracked: Sequence[str]) -> Column:
 
 
 def upsert_changes(
-    stored: DataFrame,
-    batch: DataFrame,
-    keys: Sequence[str],
-    compared: Sequence[str],
-    only_if_greater: bool = False,
+    stored: DataFrame, batch: DataFrame, keys: Sequence[str], compared: Sequence[str]
 ) -> DataFrame:
-    """Return the batch rows that an upsert has to write, with the ``previous`` stored values.
+    """Label each batch row by what an upsert does with it, and add the ``previous`` values.
 
-    A row replaces the stored one if the ``compared`` columns differ or, with
-    ``only_if_greater``, if they sort after the stored ones, where null sorts first.
+    A row replaces the stored one if the ``compared`` columns differ. The other columns of
+    ``stored`` come along.
     """
     new, previous = F.struct(*compared), F.col("previous")
-    replaces = new > previous if only_if_greater else new != previous
-    matched = batch.join(stored.select(*keys, new.alias("previous")), list(keys), "left")
-    change = first_label({INSERT: previous.isNull(), UPDATE: replaces})
-    return matched.withColumn(CHANGE, change).where(F.col(CHANGE).isNotNull())
+    matched = batch.join(stored.withColumn("previous", new).drop(*compared), list(keys), "left")
+    change = first_label({INSERT: previous.isNull(), UPDATE: new != previous})
+    return matched.withColumn(CHANGE, change)
 
 
 def upsert(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -140,22 +137,33 @@ def upsert(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFram
     return union_all([stored.join(batch, list(keys), "left_anti"), batch])
 
 
-def count_changes(merged: DataFrame) -> ChangeCounts:
-    """Count the inserts and updates in a stored result of one of these merges."""
-    counts = (F.count_if(F.col(CHANGE) == change) for change in (INSERT, UPDATE))
-    return ChangeCounts(*merged.agg(*counts).first())
+def change_counts() -> list[Column]:
+    """Return the aggregates that count the inserts and the updates in the result of a merge."""
+    return [F.count_if(F.col(CHANGE) == change) for change in (INSERT, UPDATE)]
+
 
+def _turning_points(
+    history: DataFrame, exports: DataFrame, keys: list[str], state: Column
+) -> DataFrame:
+    """Keep each key's first applicable export and the later ones that change its state.
 
-def _turning_points(history: DataFrame, exports: DataFrame, keys: list[str]) -> DataFrame:
-    """Keep each key's first applicable export and the later ones that change its state."""
-    newest = history.groupBy(*keys).agg(F.max("valid_from").alias("newest_start"))
-    applicable = exports.join(newest, keys, "left").where(
-        ~or_false(F.col(EXPORTED_AT) <= F.col("newest_start"))
+    ``confirmed`` counts the current versions that the first agrees with. A key is left out if those
+    are all that it has and no later export differs.
+    """
+    summary = history.groupBy(*keys).agg(
+        F.max("valid_from").alias("newest_start"), F.count_if("is_current").alias("currents")
     )
+    applicable = exports.withColumn("state", state).join(summary, keys, "left")
+    applicable = applicable.where(~or_false(F.col(EXPORTED_AT) <= F.col("newest_start")))
     in_order = Window.partitionBy(*keys).orderBy(EXPORTED_AT)
     before = F.col("state_before")
-    return (
+    turns = (
         applicable.withColumn("state_before", F.lag("state").over(in_order))
         .where(~F.col("state").eqNullSafe(before))
         .withColumns({"is_first": before.isNull(), "next_turn": F.lead(EXPORTED_AT).over(in_order)})
     )
+    current = history.where("is_current").groupBy(*keys, state.alias("state")).count()
+    turns = turns.join(current.withColumnRenamed("count", "confirmed"), [*keys, "state"], "left")
+    turns = turns.withColumn("confirmed", F.when(F.col("is_first"), F.col("confirmed")))
+    all_confirmed = or_false(F.col("confirmed") == F.col("currents"))
+    return turns.where(F.isnotnull("next_turn") | ~all_confirmed)

@@ -30,10 +30,15 @@ def check_columns(present: Iterable[str], expected: Iterable[str]) -> ColumnChec
     return ColumnCheck(sorted(expected - present), sorted(present - expected))
 
 
+def count_missing(column: StructField) -> Column:
+    """Count a column's nulls, NaNs and missing-value tokens."""
+    return F.count_if(_is_missing(column))
+
+
 def null_profile(rows: DataFrame) -> DataFrame:
     """Count nulls, NaNs and missing-value tokens in one scan; list the columns that have any."""
     counts = [
-        F.struct(F.lit(f.name).alias("column_name"), F.count_if(_is_missing(f)).alias("null_count"))
+        F.struct(F.lit(f.name).alias("column_name"), count_missing(f).alias("null_count"))
         for f in rows.schema
     ]
     totals = rows.agg(F.array(*counts).alias("counts"), F.count("*").alias("row_count"))

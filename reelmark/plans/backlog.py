@@ -20,6 +20,7 @@ from reelmark.operators.keys import drop_conflicts
 from reelmark.operators.merge import EXPORTED_AT, merge_type2
 from reelmark.plans import gold, silver
 from reelmark.plans.outcome import Load
+from reelmark.runtime.scratch import Scratch
 from reelmark.runtime.session import local_frame
 from reelmark.schedule import RunWindow
 from reelmark.sources.lake import GOLD, Lake
@@ -61,4 +62,5 @@ def rebuild_users(lake: Lake, exports: DataFrame, tracked: Sequence[str]) -> Non
     rows = salvaged_users(exports).select(*schemas.USERS.names, EXPORTED_AT)
     appearances = drop_conflicts(rows, [*USERS.keys, EXPORTED_AT])
     nothing = local_frame(lake.spark, [], schemas.USER_VERSIONS)
-    lake.gold_users.replace(merge_type2(nothing, appearances, USERS.keys, tracked))
+    with Scratch(lake.spark) as scratch:
+        lake.gold_users.replace(merge_type2(nothing, appearances, USERS.keys, tracked, scratch))

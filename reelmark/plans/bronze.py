@@ -7,18 +7,19 @@ from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
-from reelmark.datasets import DATASETS, RATINGS
-from reelmark.functions.times import naive_utc
-from reelmark.operators.quality import check_columns, null_profile
+from reelmark.datasets import DATASETS
+from reelmark.functions.times import naive_utc, time_label
+from reelmark.operators.quality import check_columns, count_missing
 from reelmark.plans.outcome import Load, run_isolated
 from reelmark.plans.policy import DEFAULT_POLICY, RunPolicy
+from reelmark.runtime.session import concurrently, write_measured
+from reelmark.schemas import ORIGIN
 from reelmark.sources.deliveries import LANDED, UNREADABLE, read_file
 from reelmark.sources.files import format_of, last_modified, read_sources
 from reelmark.sources.lake import BRONZE, Lake
 
-_LABEL_FORMAT = "%Y%m%dT%H%M%S.%f"
-
 log = logging.getLogger(__name__)
 
 
@@ -40,28 +41,23 @@ def land(
 ) -> list[Load]:
     """Replace the bronze copy of each source, once all of them have their expected columns."""
     for name, source in sources.items():
-        check = check_columns(source.rows.columns, source.expected_columns)
+        check = check_columns({*source.rows.columns} - {ORIGIN}, source.expected_columns)
         if check.missing:
             raise MissingColumnsError(f"{name} lacks the columns {check.missing}")
         if check.extra:
             log.warning("%s has the extra columns %s", name, check.extra)
-
-    def profile_and_store(name: str) -> Load:
-        source = sources[name]
-        profile = null_profile(source.rows).select("column_name", "null_count")
-        _report_missing(name, profile.collect())
-        return _store(lake, name, source.rows, source.modified_at)
-
-    steps = {name: partial(profile_and_store, name) for name in sources}
+    steps = {
+        name: partial(_store, lake, name, source.rows, source.modified_at)
+        for name, source in sources.items()
+    }
     return run_isolated(lake, BRONZE, steps, policy.attempts)
 
 
 def land_paths(
-    lake: Lake, paths: Mapping[str, str], policy: RunPolicy = DEFAULT_POLICY, **csv_options: str
+    lake: Lake, paths: Mapping[str, str], policy: RunPolicy = DEFAULT_POLICY
 ) -> list[Load]:
     """Land CSV or Parquet files by dataset name. One that cannot be opened stops no other."""
-    # Ratings are by far the largest dataset and hold only numbers.
-    frames, failures = read_sources(lake.spark, paths, splittable=[RATINGS.name], **csv_options)
+    frames, failures = read_sources(lake.spark, paths)
     sources = {
         name: Source(rows, _expected(name, paths[name]), last_modified(lake.spark, paths[name]))
         for name, rows in frames.items()
@@ -75,21 +71,25 @@ def land_inspected(
 ) -> list[Load]:
     """Land delivered files, given their rows of ``inspect_files``.
 
-    Findings are reported for every file. Of a dataset's landed files only the latest is copied,
-    since it would replace the others at once.
+    Findings are reported for every file. Each dataset's landed files are written in order of
+    delivery, so after a failed write bronze holds the file before it.
     """
-    latest = {}
+    landed: dict[str, list[Row]] = {}
     for file in sorted(inspected, key=lambda file: (file.delivered_at, file.file_id)):
         _report_file(file)
         if file.status == LANDED:
-            latest[file.dataset_name] = file
+            landed.setdefault(file.dataset_name, []).append(file)
 
-    def store(file: Row) -> Load:
-        rows = read_file(lines, file.file_id, file.header)
-        return _store(lake, file.dataset_name, rows, file.modified_at)
+    def store_in_order(name: str) -> list[Load]:
+        loads = []
+        for file in landed[name]:
+            rows = read_file(lines, file.file_id, file.header)
+            step = partial(_store, lake, name, rows, file.modified_at)
+            loads += run_isolated(lake, BRONZE, {name: step}, policy.attempts)
+        return loads
 
-    steps = {name: partial(store, file) for name, file in latest.items()}
-    return run_isolated(lake, BRONZE, steps, policy.attempts)
+    datasets = concurrently(lake.spark, *(partial(store_in_order, name) for name in landed))
+    return [load for loads in datasets for load in loads]
 
 
 def is_fresh(lake: Lake, dataset_name: str, run_time: datetime, max_age: timedelta) -> bool:
@@ -97,7 +97,7 @@ def is_fresh(lake: Lake, dataset_name: str, run_time: datetime, max_age: timedel
     label = lake.bronze(dataset_name).label()
     if label is None:
         return False
-    return datetime.strptime(label, _LABEL_FORMAT) >= naive_utc(run_time) - max_age
+    return datetime.fromisoformat(label) >= naive_utc(run_time) - max_age
 
 
 def _expected(name: str, path: str) -> Sequence[str]:
@@ -109,9 +109,11 @@ def _expected(name: str, path: str) -> Sequence[str]:
 
 def _store(lake: Lake, name: str, rows: DataFrame, modified_at: datetime | None) -> Load:
     # The copy is labelled with its source's age, so landing an old file does not freshen it.
-    label = modified_at and naive_utc(modified_at).strftime(_LABEL_FORMAT)
-    written = lake.bronze(name).replace(rows, label)
-    return Load(BRONZE, name, LANDED, written.count())
+    write = partial(lake.bronze(name).replace, label=modified_at and time_label(modified_at))
+    count, *nulls = write_measured(rows, write, F.count("*"), *map(count_missing, rows.schema))
+    missing = {column: found for column, found in zip(rows.columns, nulls) if found}
+    log.info("%s has %d missing values: %s", name, sum(nulls), missing)
+    return Load(BRONZE, name, LANDED, count)
 
 
 def _report_file(file: Row) -> None:
@@ -123,9 +125,6 @@ def _report_file(file: Row) -> None:
         log.warning("%s lacks the columns %s", file.file_path, file.missing_columns)
     if file.extra_columns:
         log.warning("%s has the extra columns %s", file.file_path, file.extra_columns)
-    _report_missing(file.file_path, zip(file.header, file.column_nulls))
-
-
-def _report_missing(name: str, null_counts: Iterable[tuple[str, int]]) -> None:
-    missing = {column: count for column, count in null_counts if count}
-    log.info("%s has %d missing values: %s", name, sum(missing.values()), missing)
+    if file.status != LANDED:
+        missing = {name: count for name, count in zip(file.header, file.column_nulls) if count}
+        log.info("%s has %d missing values: %s", file.file_path, file.null_count, missing)

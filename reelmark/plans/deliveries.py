@@ -1,5 +1,6 @@
 """Loading archived CSV deliveries into the warehouse."""
 
+from collections.abc import Iterator
 from dataclasses import replace
 from datetime import datetime
 from itertools import groupby
@@ -10,19 +11,27 @@ from pyspark.sql import functions as F
 
 from reelmark import schemas
 from reelmark.datasets import DATASETS, RATINGS
-from reelmark.operators.incremental import batch_stats
+from reelmark.datasets.ratings import distinct_ratings
+from reelmark.functions.logic import first_label
+from reelmark.functions.times import timestamp
+from reelmark.operators.cleaning import union_all
+from reelmark.operators.incremental import batch_stats, is_late, split_late
 from reelmark.operators.keys import latest_per_key
 from reelmark.plans.bronze import land_inspected
-from reelmark.plans.gold import ARRIVAL_ORDER, upsert_newer_ratings
-from reelmark.plans.outcome import SKIPPED, Load, log_load, run_id
+from reelmark.plans.facts import ARRIVAL_ORDER, upsert_ratings
+from reelmark.plans.increments import unseen_rows
+from reelmark.plans.outcome import SKIPPED, Load, log_load, raise_failures, run_id
 from reelmark.plans.policy import DEFAULT_POLICY, RunPolicy
+from reelmark.plans.silver import load_dataset
 from reelmark.plans.weekly import run_from_bronze
 from reelmark.runtime.scratch import Scratch
 from reelmark.runtime.session import concurrently
-from reelmark.schedule import RunWindow, last_sunday
-from reelmark.sources.deliveries import LANDED, REJECTED, inspect_files, parse_complete
+from reelmark.schedule import ALL_TIME, TICK, RunWindow, last_sunday
+from reelmark.sources.deliveries import LANDED, REJECTED, inspect_files, parse_complete, read_file
 from reelmark.sources.lake import BRONZE, GOLD, SILVER, Lake
 
+LEFT_OUT = "left_out_ratings"
+
 
 def load_rating_files(lake: Lake, files: DataFrame, lines: DataFrame, run_time: datetime) -> Load:
     """Upsert overlapping rating extracts; later deliveries and lines correct earlier ones.
@@ -40,7 +49,7 @@ def load_rating_files(lake: Lake, files: DataFrame, lines: DataFrame, run_time:
         winners = latest_per_key(usable, RATINGS.keys, ARRIVAL_ORDER)
         changes, quarantined, per_file = concurrently(
             lake.spark,
-            lambda: upsert_newer_ratings(lake, scratch.stage(winners), scratch).counts,
+            lambda: upsert_ratings(lake, scratch.stage(winners), scratch).counts,
             lambda: lake.quarantine("rating_records").add(refused, run_id(run_time)).count(),
             lambda: batch_stats(usable, RATINGS.mark_column, F.col("received_at"), "file_id"),
         )
@@ -48,25 +57,46 @@ def load_rating_files(lake: Lake, files: DataFrame, lines: DataFrame, run_time:
     return replace(load, changes=changes, rows_quarantined=quarantined)
 
 
+def load_files_to_silver(
+    lake: Lake, inspected: DataFrame, lines: DataFrame, policy: RunPolicy = DEFAULT_POLICY
+) -> Iterator[tuple[Row, Load]]:
+    """Take each landed file through bronze into silver, in order; yield it once it is loaded.
+
+    Ratings are added whatever their time. Files of one delivery are logged a tick apart.
+    """
+    landed = inspected.where((F.col("status") == LANDED) & F.col("dataset_name").isin(*DATASETS))
+    for delivered_at, delivery in _deliveries(landed):
+        for number, file in enumerate(delivery):
+            raise_failures(land_inspected(lake, [file], lines, policy))
+            name, run_time = file.dataset_name, delivered_at + number * TICK
+            source = lake.bronze(name).read()
+            yield file, load_dataset(lake, name, source, ALL_TIME, run_time, policy)
+
+
 def replay_deliveries(
     lake: Lake, files: DataFrame, lines: DataFrame, policy: RunPolicy = DEFAULT_POLICY
 ) -> dict[datetime, list[Load]]:
     """Run the weekly pipeline for each delivery in turn, at its time; return the loads by run.
 
     A rejected delivery ends its run. An unreadable, absent or old file leaves its dataset stale,
-    which holds back gold. Each run takes all ratings between a layer's mark and the last Sunday,
-    so gold catches up with silver as soon as it may run again. Failed steps are retried.
+    which holds back gold. As soon as it may run again, gold merges every snapshot and all ratings
+    that reached silver meanwhile. Failed steps are retried.
 
-    Ratings in files that never landed stay out; :func:`load_rating_files` recovers them.
+    Landed ratings that a run does not take are quarantined as ``left_out_ratings`` and counted.
+    Those in files that never landed stay out; :func:`load_rating_files` recovers both.
     """
-    by_time = attrgetter("delivered_at")
-    manifest = sorted(inspect_files(files, lines).collect(), key=by_time)
     return {
-        delivered_at: _run_delivery(lake, list(delivery), lines, delivered_at, policy)
-        for delivered_at, delivery in groupby(manifest, by_time)
+        delivered_at: _run_delivery(lake, delivery, lines, delivered_at, policy)
+        for delivered_at, delivery in _deliveries(inspect_files(files, lines))
     }
 
 
+def _deliveries(inspected: DataFrame) -> Iterator[tuple[datetime, list[Row]]]:
+    """Group the manifest, which has a row per file, into deliveries in order of time."""
+    manifest = sorted(inspected.collect(), key=attrgetter("delivered_at", "file_id"))
+    return ((at, list(files)) for at, files in groupby(manifest, attrgetter("delivered_at")))
+
+
 def _run_delivery(
     lake: Lake, delivery: list[Row], lines: DataFrame, run_time: datetime, policy: RunPolicy
 ) -> list[Load]:
@@ -75,4 +105,38 @@ def _run_delivery(
     if any(file.status == REJECTED for file in delivery):
         return loads + [Load(layer, name, SKIPPED) for layer in (SILVER, GOLD) for name in DATASETS]
     window = RunWindow(None, last_sunday(run_time))
-    return loads + run_from_bronze(lake, window, run_time, policy)
+    marks = {layer: lake.ledger.mark(layer, RATINGS.name) for layer in (SILVER, GOLD)}
+    loads += run_from_bronze(lake, window, run_time, policy)
+
+    extracts = [f for f in delivery if (f.dataset_name, f.status) == (RATINGS.name, LANDED)]
+    if not extracts:
+        return loads
+    landed = union_all(distinct_ratings(read_file(lines, f.file_id, f.header)) for f in extracts)
+    left_out = _set_left_out_aside(lake, landed.distinct(), marks, window, run_time)
+    return [
+        replace(load, rows_left_out=left_out)
+        if (load.layer, load.dataset_name) == (SILVER, RATINGS.name)
+        else load
+        for load in loads
+    ]
+
+
+def _set_left_out_aside(
+    lake: Lake,
+    landed: DataFrame,
+    marks: dict[str, datetime | None],
+    window: RunWindow,
+    run_time: datetime,
+) -> int:
+    """Store and count the ratings that are neither in gold nor in silver on their way there."""
+    rated_at = F.col("rated_at")
+    reasons = {
+        "behind_mark": is_late(rated_at, F.greatest(*map(timestamp, marks.values()))),
+        "past_window": ~window.span().holds(rated_at),
+    }
+    with Scratch(lake.spark) as scratch:
+        ahead, behind = split_late(scratch.stage(landed), "rated_at", marks[GOLD])
+        missing = [unseen_rows(lake.silver_ratings, ahead, with_extras=False)]
+        missing.append(unseen_rows(replace(lake.gold_ratings, schema=schemas.RATINGS), behind))
+        left_out = union_all(missing).withColumn("reason", first_label(reasons, "not_loaded"))
+        return lake.quarantine(LEFT_OUT).add(left_out, run_id(run_time)).count()

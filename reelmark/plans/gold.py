@@ -14,41 +14,42 @@ from pyspark.sql import functions as F
 from reelmark.datasets import MOVIES, RATINGS, USERS, Dataset
 from reelmark.datasets.users import TRACKED_ATTRIBUTES
 from reelmark.functions.numbers import is_number
-from reelmark.functions.times import timestamp
+from reelmark.functions.times import naive_utc, timestamp
+from reelmark.operators.cleaning import union_all
 from reelmark.operators.incremental import batch_stats
 from reelmark.operators.merge import (
     EXPORTED_AT,
     ChangeCounts,
-    count_changes,
+    change_counts,
     merge_type1,
     merge_type2,
 )
-from reelmark.plans.increments import Upserted, upsert_rows
+from reelmark.plans.facts import upsert_ratings
 from reelmark.plans.outcome import FAILED, SKIPPED, Load, log_load, run_id, run_isolated
 from reelmark.plans.policy import DEFAULT_POLICY, RunPolicy
+from reelmark.plans.rollback import undoable_run
 from reelmark.runtime.scratch import Scratch
-from reelmark.runtime.session import concurrently
+from reelmark.runtime.session import concurrently, write_measured
 from reelmark.schedule import RunWindow
 from reelmark.sources.lake import GOLD, Lake
-
-# Which of two copies of a rating is the newer one.
-ARRIVAL_ORDER = ("received_at", "line_id", "rating")
+from reelmark.sources.tables import SnapshotTable
 
 
 def run_gold(
     lake: Lake, window: RunWindow, run_time: datetime, policy: RunPolicy = DEFAULT_POLICY
 ) -> list[Load]:
-    """Merge both dimensions and, unless one of them failed, the fact table."""
+    """Merge both dimensions and, unless one of them failed, the fact table. It can be undone."""
     ensure_tables(lake)
-    dimensions = {
-        MOVIES.name: partial(load_movies, lake, run_time),
-        USERS.name: partial(load_users, lake, run_time, policy.tracked),
-    }
-    loads = run_isolated(lake, GOLD, dimensions, policy.attempts)
-    if any(load.status == FAILED for load in loads):
-        return [*loads, Load(GOLD, RATINGS.name, SKIPPED)]
-    facts = {RATINGS.name: partial(load_ratings, lake, window, run_time)}
-    return loads + run_isolated(lake, GOLD, facts, policy.attempts)
+    with undoable_run(lake, run_time) as load_id:
+        dimensions = {
+            MOVIES.name: partial(load_movies, lake, run_time, load_id),
+            USERS.name: partial(load_users, lake, run_time, policy.tracked, load_id),
+        }
+        loads = run_isolated(lake, GOLD, dimensions, policy.attempts)
+        if any(load.status == FAILED for load in loads):
+            return [*loads, Load(GOLD, RATINGS.name, SKIPPED)]
+        facts = {RATINGS.name: partial(load_ratings, lake, window, run_time, load_id)}
+        return loads + run_isolated(lake, GOLD, facts, policy.attempts)
 
 
 def ensure_tables(lake: Lake) -> None:
@@ -57,23 +58,39 @@ def ensure_tables(lake: Lake) -> None:
         table.create()
 
 
-def load_movies(lake: Lake, run_time: datetime) -> Load:
-    """Merge the silver movie snapshot as the export of ``run_time``."""
-    snapshot = lake.silver_movies.read().withColumn(EXPORTED_AT, timestamp(run_time))
-    return merge_movies(lake, snapshot, run_time)
+def load_movies(lake: Lake, run_time: datetime, load_id: str | None = None) -> Load:
+    """Merge the silver movie snapshot as the export of ``run_time``, after any that were missed."""
+    exports = _silver_exports(lake, MOVIES, lake.silver_movies, run_time)
+    return merge_movies(lake, exports, run_time, load_id)
 
 
-def load_users(lake: Lake, run_time: datetime, tracked: Sequence[str] = TRACKED_ATTRIBUTES) -> Load:
-    """Merge the silver user snapshot as the export of ``run_time``."""
-    snapshot = lake.silver_users.read().withColumn(EXPORTED_AT, timestamp(run_time))
-    return merge_users(lake, snapshot, run_time, tracked)
+def load_users(
+    lake: Lake,
+    run_time: datetime,
+    tracked: Sequence[str] = TRACKED_ATTRIBUTES,
+    load_id: str | None = None,
+) -> Load:
+    """Merge the silver user snapshot as the export of ``run_time``, after any that were missed."""
+    exports = _silver_exports(lake, USERS, lake.silver_users, run_time)
+    return merge_users(lake, exports, run_time, tracked, load_id)
 
 
-def load_ratings(lake: Lake, window: RunWindow, run_time: datetime) -> Load:
+def load_ratings(
+    lake: Lake, window: RunWindow, run_time: datetime, load_id: str | None = None
+) -> Load:
     """Upsert the window's silver ratings past the gold mark, reading only the months needed."""
     span = window.span(after=lake.ledger.mark(GOLD, RATINGS.name))
     ratings = lake.silver_ratings.read_span(span).where(is_number(F.col("rating")))
-    return merge_ratings(lake, ratings, window.period_end(F.col("rated_at")), run_time)
+    return merge_ratings(lake, ratings, window.period_end(F.col("rated_at")), run_time, load_id)
+
+
+def unmerged_exports(lake: Lake, dataset: Dataset, silver: SnapshotTable) -> dict[str, datetime]:
+    """Return the silver snapshots that were replaced while gold was held back, with their times."""
+    by_label = {label: version for version, label in silver.history().items()}
+    by_label.pop(silver.label(), None)
+    dated = {version: datetime.fromisoformat(at) for at, version in by_label.items() if at}
+    merged_until = dated and lake.ledger.last_period(GOLD, dataset.name) or datetime.min
+    return {version: at for version, at in dated.items() if at > merged_until}
 
 
 def merge_movies(
@@ -82,42 +99,56 @@ def merge_movies(
     """Overwrite the movie dimension with cleaned exports, logging each export."""
 
     def write(batch: DataFrame, _scratch: Scratch) -> ChangeCounts:
-        merged = merge_type1(lake.gold_movies.read(), batch, MOVIES.keys)
-        return count_changes(lake.gold_movies.replace(merged))
+        return _replace(lake.gold_movies, merge_type1(lake.gold_movies.read(), batch, MOVIES.keys))
 
     return _merge(lake, MOVIES, exports, F.col(EXPORTED_AT), write, run_time, load_id)
 
 
 def merge_users(
-    lake: Lake, exports: DataFrame, run_time: datetime, tracked: Sequence[str] = TRACKED_ATTRIBUTES
+    lake: Lake,
+    exports: DataFrame,
+    run_time: datetime,
+    tracked: Sequence[str] = TRACKED_ATTRIBUTES,
+    load_id: str | None = None,
 ) -> Load:
     """Version the user dimension with cleaned exports, logging each export."""
 
-    def write(batch: DataFrame, _scratch: Scratch) -> ChangeCounts:
-        merged = merge_type2(lake.gold_users.read(), batch, USERS.keys, tracked)
-        return count_changes(lake.gold_users.replace(merged))
+    def write(batch: DataFrame, scratch: Scratch) -> ChangeCounts:
+        merged = merge_type2(lake.gold_users.read(), batch, USERS.keys, tracked, scratch)
+        return _replace(lake.gold_users, merged)
 
-    return _merge(lake, USERS, exports, F.col(EXPORTED_AT), write, run_time)
+    return _merge(lake, USERS, exports, F.col(EXPORTED_AT), write, run_time, load_id)
 
 
-def merge_ratings(lake: Lake, ratings: DataFrame, period_end: Column, run_time: datetime) -> Load:
+def merge_ratings(
+    lake: Lake,
+    ratings: DataFrame,
+    period_end: Column,
+    run_time: datetime,
+    load_id: str | None = None,
+) -> Load:
     """Upsert the keys that have a single rating, logging each period."""
 
     def write(batch: DataFrame, scratch: Scratch) -> ChangeCounts:
         return upsert_ratings(lake, batch, scratch).counts
 
-    return _merge(lake, RATINGS, ratings, period_end, write, run_time)
+    return _merge(lake, RATINGS, ratings, period_end, write, run_time, load_id)
 
 
-def upsert_ratings(lake: Lake, batch: DataFrame, scratch: Scratch) -> Upserted:
-    """Give each key of a staged batch its rating in the fact table."""
-    return upsert_rows(lake.gold_ratings, batch, RATINGS.keys, ["rating"], scratch)
+def _silver_exports(
+    lake: Lake, dataset: Dataset, silver: SnapshotTable, run_time: datetime
+) -> DataFrame:
+    missed = unmerged_exports(lake, dataset, silver).items()
+    exports = [(version, at) for version, at in missed if at < naive_utc(run_time)]
+    read = replace(silver, keeps_extras=False).read
+    return union_all(
+        read(version).withColumn(EXPORTED_AT, timestamp(at))
+        for version, at in [*exports, (None, run_time)]
+    )
 
 
-def upsert_newer_ratings(lake: Lake, batch: DataFrame, scratch: Scratch) -> Upserted:
-    """Like :func:`upsert_ratings`, but keep the stored rows that arrived later."""
-    facts = lake.gold_ratings
-    return upsert_rows(facts, batch, RATINGS.keys, ARRIVAL_ORDER, scratch, only_if_greater=True)
+def _replace(dimension: SnapshotTable, merged: DataFrame) -> ChangeCounts:
+    return ChangeCounts(*write_measured(merged, dimension.replace, *change_counts()))
 
 
 def _merge(

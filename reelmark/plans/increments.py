@@ -4,57 +4,66 @@ Batches are staged and have no null in their keys, which include the table's tim
 batch's months are read, and only those in which a stored row changes are rewritten.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelmark.functions.logic import named
 from reelmark.operators.cleaning import fit_columns
 from reelmark.operators.incremental import month_counts
-from reelmark.operators.merge import CHANGE, UPDATE, ChangeCounts, upsert, upsert_changes
+from reelmark.operators.merge import CHANGE, INSERT, UPDATE, ChangeCounts, upsert
 from reelmark.runtime.scratch import Scratch
 from reelmark.schedule import Span
-from reelmark.sources.tables import MonthlyTable
+from reelmark.sources.tables import MONTH, MonthlyTable
 
 
 @dataclass(frozen=True)
 class Upserted:
-    """The counts of an upsert, and its changed rows for as long as its scratch folder lasts."""
+    """The counts of an upsert, and its labelled rows for as long as its scratch folder lasts."""
 
     counts: ChangeCounts
     changes: DataFrame
 
 
-def unseen_rows(table: MonthlyTable, batch: DataFrame) -> DataFrame:
-    """Return the rows of ``batch`` that equal no stored row."""
+def unseen_rows(table: MonthlyTable, batch: DataFrame, with_extras: bool = True) -> DataFrame:
+    """Return the rows of ``batch`` that equal no stored row. An absent extra column is null."""
     columns = table.schema.names
-    stored = _stored_matches(table, batch, columns)
-    return batch if stored is None else batch.join(stored, columns, "left_anti")
+    stored = stored_matches(table, batch, columns)
+    if stored is None:
+        return batch
+    extras = sorted({*batch.columns, *stored.columns} - {*columns, MONTH})
+
+    def comparable(rows: DataFrame) -> DataFrame:
+        values = (named(name) if name in rows.columns else F.lit(None) for name in extras)
+        return rows.withColumn("all extras", F.array(*values).cast("array<string>"))
+
+    same = [*columns, "all extras"] if extras and with_extras else columns
+    return comparable(batch).join(comparable(stored), same, "left_anti").drop("all extras")
 
 
 def upsert_rows(
     table: MonthlyTable,
     batch: DataFrame,
     keys: Sequence[str],
-    compared: Sequence[str],
+    decide: Callable[[DataFrame, DataFrame], DataFrame],
     scratch: Scratch,
-    only_if_greater: bool = False,
 ) -> Upserted:
-    """Insert new keys and replace stored rows, as :func:`upsert_changes` decides."""
+    """Write the batch rows that ``decide(stored, batch)`` labels as inserts or updates."""
     batch = fit_columns(batch, table.schema)
-    stored = _stored_matches(table, batch, keys)
+    stored = stored_matches(table, batch, keys)
     if stored is None:
-        inserts = upsert_changes(table.read_months([]), batch, keys, compared)
+        inserts = decide(table.read_months([]), batch)
         return Upserted(ChangeCounts(inserted=_insert(table, inserts)), inserts)
 
-    changes = upsert_changes(stored, batch, keys, compared, only_if_greater)
-    updates, inserts = scratch.split(changes, F.col(CHANGE) == UPDATE)
+    updates, others = scratch.split(decide(stored, batch), F.col(CHANGE) == UPDATE)
     updated = _update(table, updates, keys)
-    return Upserted(ChangeCounts(_insert(table, inserts), updated), updates.union(inserts))
+    inserted = _insert(table, others.where(F.col(CHANGE) == INSERT))
+    return Upserted(ChangeCounts(inserted, updated), updates.union(others))
 
 
-def _stored_matches(table: MonthlyTable, batch: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+def stored_matches(table: MonthlyTable, batch: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """Return the stored rows with a key of the batch; None if its time range holds no rows."""
     present = set(table.months())
     touched = month_counts(batch, table.time_column).collect() if present else []

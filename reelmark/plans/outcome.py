@@ -8,7 +8,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelmark.functions.times import naive_utc
+from reelmark.functions.times import naive_utc, time_label
 from reelmark.operators.incremental import BatchStats, mark_text
 from reelmark.operators.merge import ChangeCounts
 from reelmark.runtime.session import concurrently, local_frame
@@ -27,6 +27,7 @@ _REPORT = columns(
     rows_inserted=BIGINT,
     rows_updated=BIGINT,
     rows_quarantined=BIGINT,
+    rows_left_out=BIGINT,
 )
 
 log = logging.getLogger(__name__)
@@ -36,8 +37,8 @@ log = logging.getLogger(__name__)
 class Load:
     """The outcome for one dataset in one layer.
 
-    Size and mark are set only if there was something to load. Changes and quarantined rows are
-    counted by gold loads alone.
+    Size and mark are set only if there was something to load. Changes are counted by gold loads
+    alone, and valid ratings that were left out by replays of deliveries.
     """
 
     layer: str
@@ -47,12 +48,13 @@ class Load:
     max_value: str | None = None
     changes: ChangeCounts | None = None
     rows_quarantined: int | None = None
+    rows_left_out: int | None = None
     error: Exception | None = None
 
 
 def run_id(run_time: datetime) -> str:
     """Name a batch run after its time, so that a retry is recognised as the same load."""
-    return f"run-{naive_utc(run_time):%Y%m%dT%H%M%S}"
+    return f"run-{time_label(run_time).removesuffix('.000000')}"
 
 
 def log_load(
@@ -114,6 +116,7 @@ def load_report(spark: SparkSession, runs: Mapping[datetime, Iterable[Load]]) ->
             load.changes and load.changes.inserted,
             load.changes and load.changes.updated,
             load.rows_quarantined,
+            load.rows_left_out,
         )
         for run_time, loads in runs.items()
         for load in loads

@@ -4,6 +4,7 @@ from dataclasses import dataclass
 from datetime import timedelta
 
 from reelmark.datasets.users import TRACKED_ATTRIBUTES
+from reelmark.functions.times import DATE_FORMATS, date_shape
 
 
 @dataclass(frozen=True)
@@ -15,16 +16,20 @@ class RunPolicy:
         max_age: How long after its last change a source still counts as fresh.
         advance_cutoff: Whether to admit films released after go-live, up to the window's end.
         tracked: The user attributes whose change opens a new version.
+        date_formats: The formats in which release dates are read; the first that fits counts.
     """
 
     attempts: int = 2
     max_age: timedelta = timedelta(days=7)
     advance_cutoff: bool = False
     tracked: tuple[str, ...] = TRACKED_ATTRIBUTES
+    date_formats: tuple[str, ...] = DATE_FORMATS
 
     def __post_init__(self) -> None:
         if self.attempts < 1:
             raise ValueError("a run needs at least one attempt")
+        for date_format in self.date_formats:
+            date_shape(date_format)
 
 
 DEFAULT_POLICY = RunPolicy()

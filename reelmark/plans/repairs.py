@@ -1,30 +1,92 @@
-"""Recovering what the high-water mark keeps out. None of these jobs moves the mark."""
+"""Mending the gold tables and recovering what the mark keeps out. No job here moves a mark."""
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelmark import schemas
 from reelmark.datasets import RATINGS
-from reelmark.datasets.ratings import corrected_ratings, valid_ratings
+from reelmark.datasets.ratings import (
+    RATING_COLUMNS,
+    corrected_ratings,
+    has_arrival_order,
+    valid_ratings,
+)
 from reelmark.functions.times import seconds_between, timestamp
-from reelmark.operators.incremental import split_late
+from reelmark.operators.cleaning import union_all
+from reelmark.operators.incremental import month_counts, split_late
 from reelmark.operators.merge import CHANGE
-from reelmark.plans.gold import upsert_ratings
+from reelmark.operators.timeline import with_next_start
+from reelmark.plans.facts import upsert_ratings
 from reelmark.plans.outcome import run_id
+from reelmark.reports.dimensions import history_problems
 from reelmark.runtime.scratch import Scratch
 from reelmark.runtime.session import concurrently
-from reelmark.schedule import Span
+from reelmark.schedule import Span, now
 from reelmark.sources.lake import GOLD, SILVER, Lake
+from reelmark.sources.tables import MONTH
 
 
-def restate_month(lake: Lake, source: DataFrame, month: str) -> None:
-    """Replace one ``yyyy-MM`` month of the fact table with what the source now says about it."""
-    span = Span.of_month(month)
-    if valid_ratings(source, span).isEmpty():
-        lake.gold_ratings.empty_month(month)
-    else:
-        lake.gold_ratings.replace_months(corrected_ratings(source, span))
+class RepairRefusedError(ValueError):
+    """A repair would do more harm than good, so nothing was changed."""
+
+
+def restate_month(lake: Lake, source: DataFrame, month: str, max_loss: float = 1.0) -> None:
+    """Replace one ``yyyy-MM`` month of the fact table with what the source now says about it.
+
+    A source that lacks more than the share ``max_loss`` of the stored keys is taken for an extract
+    that does not cover the month, and is refused.
+    """
+    span, stored = Span.of_month(month), lake.gold_ratings.read_months([month])
+    if max_loss < 1:
+        lost = stored.join(valid_ratings(source, span), RATINGS.keys, "left_anti").count()
+        if lost > max_loss * stored.count():
+            raise RepairRefusedError(f"the source lacks {lost} stored ratings of {month}")
+    with Scratch(lake.spark) as scratch:
+        winners, undecided = _last_words(lake, source, span, scratch)
+        kept = stored.join(undecided, RATINGS.keys, "left_semi")
+        lake.gold_ratings.replace_months(union_all([winners, kept]), [month])
+    lake.gold_confirmations.empty_month(month)
+
+
+def purge_withdrawn(lake: Lake, source: DataFrame, max_loss: float = 1.0) -> dict[str, int]:
+    """Remove the facts whose key the source's whole history lacks; count them by month.
+
+    A month without any valid source row is not covered by the source and stays whole. Only the
+    months that lose a row are rewritten. If one would lose more than the share ``max_loss`` of
+    its rows, the source is taken for an extract and refused.
+    """
+    facts, listed = lake.gold_ratings, valid_ratings(source).select(RATINGS.keys)
+    covered = [row.month_key for row in month_counts(listed, "rated_at").collect()]
+    with Scratch(lake.spark) as scratch:
+        stored = facts.read_months(covered).select(*RATINGS.keys, MONTH)
+        withdrawn = scratch.stage(stored.join(listed.distinct(), RATINGS.keys, "left_anti"))
+        losses = dict(withdrawn.groupBy(MONTH).count().collect())
+        sizes = dict(stored.groupBy(MONTH).count().collect()) if max_loss < 1 else {}
+        if gutted := [month for month in sizes if losses.get(month, 0) > max_loss * sizes[month]]:
+            raise RepairRefusedError(f"the source lacks too many stored ratings of {gutted}")
+        if losses:
+            remaining = facts.read_months(losses).join(withdrawn, RATINGS.keys, "left_anti")
+            facts.replace_months(remaining, losses)
+    return losses
+
+
+def repair_user_history(lake: Lake) -> DataFrame:
+    """End each user version where the next begins and leave only the last one open and current.
+
+    The result is audited before it replaces the dimension. It is returned as written, with
+    ``was_repaired`` on the versions that changed.
+    """
+    versions, next_start = with_next_start(lake.gold_users.read(), "user_id"), F.col("next_start")
+    mended = {"valid_to": next_start, "is_current": next_start.isNull()}
+    was_repaired = F.struct(*mended) != F.struct(*(v.alias(k) for k, v in mended.items()))
+    repaired = versions.withColumns({**mended, "was_repaired": was_repaired})
+    with Scratch(lake.spark) as scratch:
+        repaired = scratch.stage(repaired.select(*schemas.USER_VERSIONS.names, "was_repaired"))
+        if problem := history_problems(repaired, "user_id").first():
+            raise RepairRefusedError(f"the history would still be broken: {problem}")
+        return lake.gold_users.replace(repaired)
 
 
 def apply_corrections(lake: Lake, source: DataFrame) -> DataFrame:
@@ -34,7 +96,7 @@ def apply_corrections(lake: Lake, source: DataFrame) -> DataFrame:
     """
     mark = lake.ledger.mark(GOLD, RATINGS.name)
     with Scratch(lake.spark) as scratch:
-        winners = scratch.stage(corrected_ratings(source, Span(None, mark or datetime.min)))
+        winners, _ = _last_words(lake, source, Span(None, mark or datetime.min), scratch)
         report = upsert_ratings(lake, winners, scratch).changes.select(
             *RATINGS.keys,
             CHANGE,
@@ -61,3 +123,18 @@ def set_late_ratings_aside(
         lambda: lake.arrivals("late_ratings").add(late, run_id(run_time)),
     )
     return fresh, late
+
+
+def _last_words(
+    lake: Lake, source: DataFrame, span: Span, scratch: Scratch
+) -> tuple[DataFrame, DataFrame]:
+    """Stage each key's final rating, and return with them the rows of the undecided keys.
+
+    A source without an order of arrival cannot decide between ratings. Those are quarantined.
+    """
+    if has_arrival_order(source):
+        winners = scratch.stage(corrected_ratings(source, span))
+        return winners, winners.limit(0)
+    rows = valid_ratings(source, span).select(*RATING_COLUMNS)
+    winners, rivals = RATINGS.rules.admit(rows, scratch)
+    return winners, lake.quarantine("undecided_ratings").add(rivals, run_id(now()))

@@ -1,23 +1,28 @@
-"""Bronze to silver: replace the cleaned snapshots and append the new ratings."""
+"""Bronze to silver: replace the cleaned snapshots and append the new ratings.
 
-from collections.abc import Callable
+Columns that a source has beyond the expected ones stay, as text.
+"""
+
+from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmark.datasets import MOVIES, RATINGS, USERS, Dataset
-from reelmark.datasets.movies import released_movies
-from reelmark.datasets.ratings import distinct_ratings
-from reelmark.datasets.users import identified_users
-from reelmark.functions.times import timestamp
-from reelmark.operators.incremental import batch_stats
+from reelmark.datasets import DATASETS, MOVIES, RATINGS, USERS, Dataset
+from reelmark.datasets.movies import movie_faults, released_movies
+from reelmark.datasets.ratings import rating_faults, valid_ratings
+from reelmark.datasets.users import identified_users, user_faults
+from reelmark.functions.times import DATE_FORMATS, naive_utc, time_label, timestamp
+from reelmark.operators.incremental import BatchStats, batch_stats
 from reelmark.plans.bronze import is_fresh
 from reelmark.plans.increments import unseen_rows
-from reelmark.plans.outcome import STALE, Load, log_load, run_isolated
+from reelmark.plans.outcome import STALE, Load, log_load, run_id, run_isolated
 from reelmark.plans.policy import DEFAULT_POLICY, RunPolicy
 from reelmark.runtime.scratch import Scratch
+from reelmark.runtime.session import concurrently, write_measured
 from reelmark.schedule import RunWindow
 from reelmark.sources.lake import SILVER, Lake
 from reelmark.sources.tables import SnapshotTable
@@ -27,24 +32,53 @@ def run_silver(
     lake: Lake, window: RunWindow, run_time: datetime, policy: RunPolicy = DEFAULT_POLICY
 ) -> list[Load]:
     """Load each dataset whose bronze copy is fresh and leave the stale ones untouched."""
-    loaders = {
-        MOVIES.name: partial(load_movies, cutoff=window.release_cutoff(policy.advance_cutoff)),
-        USERS.name: load_users,
-        RATINGS.name: partial(load_ratings, window=window),
-    }
 
-    def load_if_fresh(name: str, loader: Callable[..., Load]) -> Load:
+    def load_if_fresh(name: str) -> Load:
         if not is_fresh(lake, name, run_time, policy.max_age):
             return Load(SILVER, name, STALE)
-        return loader(lake, lake.bronze(name).read(), run_time=run_time)
+        return load_dataset(lake, name, lake.bronze(name).read(), window, run_time, policy)
 
-    steps = {name: partial(load_if_fresh, name, loader) for name, loader in loaders.items()}
+    steps = {name: partial(load_if_fresh, name) for name in DATASETS}
     return run_isolated(lake, SILVER, steps, policy.attempts)
 
 
-def load_movies(lake: Lake, source: DataFrame, cutoff: datetime, run_time: datetime) -> Load:
+def load_dataset(
+    lake: Lake,
+    name: str,
+    source: DataFrame,
+    window: RunWindow,
+    run_time: datetime,
+    policy: RunPolicy = DEFAULT_POLICY,
+) -> Load:
+    """Load one dataset, and set its unusable rows aside as they were delivered."""
+    cutoff, formats = window.release_cutoff(policy.advance_cutoff), policy.date_formats
+    steps: dict[str, tuple[Callable[..., Load], Callable[[], dict[str, Column]]]] = {
+        MOVIES.name: (
+            partial(load_movies, cutoff=cutoff, date_formats=formats),
+            partial(movie_faults, formats),
+        ),
+        USERS.name: (load_users, user_faults),
+        RATINGS.name: (partial(load_ratings, window=window), partial(rating_faults, window.span())),
+    }
+    loader, faults = steps[name]
+    unusable = DATASETS[name].unusable(source, faults())
+    load, quarantined = concurrently(
+        lake.spark,
+        lambda: loader(lake, source, run_time=run_time),
+        lambda: lake.quarantine(f"{SILVER}_{name}").add(unusable, run_id(run_time)).count(),
+    )
+    return replace(load, rows_quarantined=quarantined)
+
+
+def load_movies(
+    lake: Lake,
+    source: DataFrame,
+    cutoff: datetime,
+    run_time: datetime,
+    date_formats: Sequence[str] = DATE_FORMATS,
+) -> Load:
     """Replace the movie snapshot with the distinct cleaned rows released by ``cutoff``."""
-    movies = released_movies(source, timestamp(cutoff))
+    movies = released_movies(source, timestamp(cutoff), date_formats)
     return _replace_snapshot(lake, lake.silver_movies, MOVIES, movies, run_time)
 
 
@@ -60,7 +94,7 @@ def load_ratings(lake: Lake, source: DataFrame, window: RunWindow, run_time: dat
     neither files nor a ledger row.
     """
     span = window.span(after=lake.ledger.mark(SILVER, RATINGS.name))
-    table, batch = lake.silver_ratings, distinct_ratings(source, span)
+    table, batch = lake.silver_ratings, RATINGS.with_extras(valid_ratings(source, span)).distinct()
     with Scratch(lake.spark) as scratch:
         if table.read_span(span).isEmpty():
             # The usual case: nothing to compare with, so the batch is written only once.
@@ -70,12 +104,18 @@ def load_ratings(lake: Lake, source: DataFrame, window: RunWindow, run_time: dat
             batch = scratch.stage(batch)
             table.append(unseen_rows(table, batch))
         periods = batch_stats(batch, RATINGS.mark_column, window.period_end(F.col("rated_at")))
+    if periods:
+        table.add_columns(batch.columns)
     return log_load(lake, SILVER, RATINGS.name, periods, run_time)
 
 
 def _replace_snapshot(
     lake: Lake, table: SnapshotTable, dataset: Dataset, rows: DataFrame, run_time: datetime
 ) -> Load:
-    written = table.replace(rows.distinct())
-    periods = batch_stats(written, dataset.mark_column, timestamp(run_time))
+    # The label dates the snapshot, in case gold gets to it only after the next one is written.
+    write = partial(table.replace, label=time_label(run_time))
+    rows = dataset.with_extras(rows).distinct()
+    measures = F.max(dataset.mark_column), F.count("*")
+    stats = BatchStats(naive_utc(run_time), *write_measured(rows, write, *measures))
+    periods = [stats] if stats.records else []
     return log_load(lake, SILVER, dataset.name, periods, run_time)

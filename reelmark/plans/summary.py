@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from reelmark.functions.numbers import is_finite
 from reelmark.functions.times import month_start
 from reelmark.operators.incremental import month_counts
-from reelmark.plans.gold import upsert_ratings
+from reelmark.plans.facts import upsert_ratings
 from reelmark.runtime.scratch import Scratch
 from reelmark.schemas import BIGINT, DATE, DOUBLE, columns
 from reelmark.sources.lake import Lake

@@ -5,7 +5,16 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelmark.queries import analytics, ingestion, layers, learning, quality, recovery, streams
+from reelmark.queries import (
+    analytics,
+    ingestion,
+    layers,
+    learning,
+    quality,
+    recovery,
+    streams,
+    upkeep,
+)
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -14,7 +23,7 @@ def all_queries() -> dict[str, Query]:
     """Return the public functions of the query modules."""
     return {
         name: function
-        for module in (ingestion, layers, recovery, quality, analytics, streams, learning)
+        for module in (ingestion, layers, recovery, upkeep, quality, analytics, streams, learning)
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }

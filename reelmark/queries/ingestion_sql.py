@@ -34,15 +34,15 @@ FILES = f"""(
             ELSE [] END AS expected
     FROM source_files)"""
 
-_RECORDS = f"(SELECT *, {_fields('csv_text')} AS fields FROM source_lines WHERE csv_text <> '')"
-_TIDY_HEADER = f"[replace(lower({stripped('h')}), ' ', '_') FOR h IN header]"
+RECORDS = f"(SELECT *, {_fields('csv_text')} AS fields FROM source_lines WHERE csv_text <> '')"
+TIDY_HEADER = f"[replace(lower({stripped('h')}), ' ', '_') FOR h IN header]"
 
 
-def _values(dataset: str, names: list[str], header: str = _TIDY_HEADER) -> str:
+def _values(dataset: str, names: list[str], header: str = TIDY_HEADER) -> str:
     picks = (f"""{present(f"fields[list_position(names, '{n}')]")} AS "{n}" """ for n in names)
     return f"""(
         SELECT line_id, file_id, delivered_at, {", ".join(picks)}
-        FROM {_RECORDS} JOIN (SELECT *, {header} AS names FROM {FILES}) USING (file_id)
+        FROM {RECORDS} JOIN (SELECT *, {header} AS names FROM {FILES}) USING (file_id)
         WHERE dataset_name = '{dataset}' AND len(fields) <= len(header))"""
 
 
@@ -61,7 +61,7 @@ SOURCE_TO_BRONZE = f"""
         SELECT file_id, count(*) AS records, bool_or(fields IS NULL) AS damaged,
                max(len(fields)) AS widest,
                sum(len([v FOR v IN fields IF v NOT IN ({TOKENS})])) AS filled
-        FROM {_RECORDS} GROUP BY file_id
+        FROM {RECORDS} GROUP BY file_id
     ), judged AS (
         SELECT *, header IS NOT NULL AND NOT coalesce(damaged OR widest > len(header), false)
             AS readable
@@ -76,7 +76,7 @@ SOURCE_TO_BRONZE = f"""
             AS null_count
     FROM judged"""
 
-READ_RATINGS_CSV = f"SELECT * EXCLUDE (delivered_at) FROM {_typed_ratings(_TIDY_HEADER)}"
+READ_RATINGS_CSV = f"SELECT * EXCLUDE (delivered_at) FROM {_typed_ratings(TIDY_HEADER)}"
 
 _MOVIE_NAMES = ["item_id", "movie_title", "release_date", "imdb_url", "primary_genre"]
 
@@ -97,7 +97,7 @@ CSV_MALFORMED_RECORDS = f"""
              WHEN len(fields) > len(header) THEN 'too_many_fields'
              WHEN len(fields) < len(header) THEN 'too_few_fields' END AS reason,
         CASE WHEN header IS NOT NULL THEN len(fields)::INTEGER END AS field_count, csv_text
-    FROM {_RECORDS} LEFT JOIN {FILES} USING (file_id)
+    FROM {RECORDS} LEFT JOIN {FILES} USING (file_id)
     WHERE reason IS NOT NULL"""
 
 CSV_RATINGS_TO_GOLD = f"""

@@ -5,8 +5,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmark import schemas
+from reelmark.datasets import DATASETS
+from reelmark.datasets.ratings import distinct_ratings
+from reelmark.plans import silver
 from reelmark.plans.adoption import adopt_warehouse
 from reelmark.runtime.scratch import Scratch
+from reelmark.runtime.session import concurrently
 from reelmark.schedule import RunWindow
 from reelmark.sources.files import read_table
 from reelmark.sources.lake import Lake
@@ -49,6 +53,25 @@ def new_lake(spark: SparkSession, **warehouse: DataFrame) -> Lake:
     return lake
 
 
+def ready_for_gold(spark: SparkSession, folder: str, **warehouse: DataFrame) -> Lake:
+    """Make a lake whose silver layer holds all of the raw tables."""
+    movies, users, ratings = read_inputs(spark, folder, "raw_movies", "raw_users", "raw_ratings")
+    lake = new_lake(spark)
+    concurrently(
+        spark,
+        lambda: adopt_warehouse(lake, **warehouse, silver_ratings=distinct_ratings(ratings)),
+        lambda: silver.load_movies(lake, movies, DUE_WEEK.release_cutoff(), RUN_TIME),
+        lambda: silver.load_users(lake, users, RUN_TIME),
+    )
+    return lake
+
+
+def stored_warehouse(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """Read the three gold tables and the ledger, under the names that a lake adopts them by."""
+    tables = {name: read_input(spark, folder, f"stored_{name}") for name in DATASETS}
+    return {**tables, "ledger": read_input(spark, folder, "load_ledger")}
+
+
 def ratings_by_month(table: MonthlyTable) -> DataFrame:
     """Read a rating table with its months but without its lineage columns."""
     return table.read().select(*schemas.RATINGS.names, MONTH)

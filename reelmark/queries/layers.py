@@ -21,12 +21,14 @@ from reelmark.queries.inputs import (
     ratings_by_month,
     read_input,
     read_inputs,
+    ready_for_gold,
+    stored_warehouse,
 )
 from reelmark.reports.lake import quarantine_counts, table_sizes
 from reelmark.runtime.scratch import Scratch
 from reelmark.runtime.session import concurrently
 from reelmark.schedule import GO_LIVE, RunWindow
-from reelmark.sources.lake import GOLD, SILVER, Lake
+from reelmark.sources.lake import GOLD, SILVER
 
 
 def movies_to_silver(spark: SparkSession, folder: str) -> DataFrame:
@@ -146,7 +148,7 @@ def gold_layer_run(spark: SparkSession, folder: str) -> DataFrame:
 
     A user version that was closed counts as updated, and its successor as inserted.
     """
-    lake = _ready_for_gold(spark, folder, **_stored_warehouse(spark, folder))
+    lake = ready_for_gold(spark, folder, **stored_warehouse(spark, folder))
     before = Scratch(spark).stage(table_sizes(lake, [GOLD], "rows_before"))
     loads = raise_failures(gold.run_gold(lake, DUE_WEEK, RUN_TIME))
     sizes = before.join(table_sizes(lake, [GOLD], "rows_after"), "dataset_name")
@@ -157,7 +159,7 @@ def gold_layer_run(spark: SparkSession, folder: str) -> DataFrame:
 
 def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Load the whole source into an empty warehouse; count what it refused, and why."""
-    lake = _ready_for_gold(spark, folder)
+    lake = ready_for_gold(spark, folder)
     raise_failures(gold.run_gold(lake, RunWindow(None, BACKLOG_END), RUN_TIME))
     return quarantine_counts(lake)
 
@@ -167,7 +169,7 @@ def weekly_run(spark: SparkSession, folder: str) -> DataFrame:
 
     Stale datasets stay out of silver, and gold is loaded only if none is stale.
     """
-    warehouse = _stored_warehouse(spark, folder)
+    warehouse = stored_warehouse(spark, folder)
     lake = new_lake(spark, **warehouse, silver_ratings=warehouse["ratings"])
     raise_failures(run_weekly(lake, _raw_sources(spark, folder), DUE_WEEK, RUN_TIME))
     logged = lake.ledger.read().where(F.col("load_id") == run_id(RUN_TIME))
@@ -175,24 +177,6 @@ def weekly_run(spark: SparkSession, folder: str) -> DataFrame:
     return logged.select(schemas.LOAD_LOG.names).join(sizes, ["layer", "dataset_name"])
 
 
-def _ready_for_gold(spark: SparkSession, folder: str, **warehouse: DataFrame) -> Lake:
-    """Make a lake whose silver layer holds all of the raw tables."""
-    movies, users, ratings = read_inputs(spark, folder, "raw_movies", "raw_users", "raw_ratings")
-    lake = new_lake(spark)
-    concurrently(
-        spark,
-        lambda: adopt_warehouse(lake, **warehouse, silver_ratings=distinct_ratings(ratings)),
-        lambda: silver.load_movies(lake, movies, DUE_WEEK.release_cutoff(), RUN_TIME),
-        lambda: silver.load_users(lake, users, RUN_TIME),
-    )
-    return lake
-
-
-def _stored_warehouse(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    tables = {name: read_input(spark, folder, f"stored_{name}") for name in DATASETS}
-    return {**tables, "ledger": read_input(spark, folder, "load_ledger")}
-
-
 def _raw_sources(spark: SparkSession, folder: str) -> dict[str, bronze.Source]:
     """Date each raw table by the newest file of its dataset that could be downloaded."""
     files = read_input(spark, folder, "source_files").where(

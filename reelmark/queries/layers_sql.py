@@ -33,7 +33,9 @@ _GOLD_USERS = versioned_users(
 )
 _GOLD_RATINGS = upserted("stored_ratings", _RATING_BATCH, RATING_KEY)
 
-_MARKS = {
+GOLD_BATCHES = {"movies": _MOVIE_BATCH, "users": _USER_BATCH, "ratings": _RATING_BATCH}
+GOLD_TABLES = {"movies": _GOLD_MOVIES, "users": _GOLD_USERS, "ratings": _GOLD_RATINGS}
+MARKS = {
     "movies": "strftime(max(release_date), '%Y-%m-%d %H:%M:%S')",
     "users": "max(user_id)::VARCHAR",
     "ratings": "strftime(max(rated_at), '%Y-%m-%d %H:%M:%S')",
@@ -51,7 +53,7 @@ def _silver_outcome(dataset: str, batch: str) -> str:
         SELECT '{dataset}' AS dataset_name,
             CASE WHEN NOT {fresh} THEN 'stale' WHEN count(*) = 0 THEN 'empty' ELSE 'loaded' END
                 AS status,
-            nullif(count(*), 0) AS records_loaded, {_MARKS[dataset]} AS max_value
+            nullif(count(*), 0) AS records_loaded, {MARKS[dataset]} AS max_value
         FROM {batch} WHERE {fresh}"""
 
 
@@ -66,9 +68,9 @@ def _gold_outcome(dataset: str, silver: str, batch: str, after: str) -> str:
 
 
 def _ledger_row(layer: str, dataset: str, batch: str, table: str) -> str:
-    needed = _MARKS if layer == "gold" else [dataset]
+    needed = MARKS if layer == "gold" else [dataset]
     return f"""
-        SELECT '{layer}' AS layer, '{dataset}' AS dataset_name, {_MARKS[dataset]} AS max_value,
+        SELECT '{layer}' AS layer, '{dataset}' AS dataset_name, {MARKS[dataset]} AS max_value,
             count(*) AS records_loaded, TIMESTAMP '1998-06-01' AS processing_time,
             (SELECT count(*) FROM {table}) AS table_rows
         FROM {batch} WHERE {" AND ".join(_is_fresh(name, "1998-06-01") for name in needed)}

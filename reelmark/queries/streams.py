@@ -10,6 +10,7 @@ from reelmark.operators.merge import EXPORTED_AT
 from reelmark.queries.inputs import new_lake, ratings_by_month, read_input, read_inputs
 from reelmark.streaming import dimensions, lateness, ratings, totals
 from reelmark.streaming.replay import replay
+from reelmark.streaming.runner import FILES_PER_BATCH
 
 
 def stream_ratings_to_silver(spark: SparkSession, folder: str) -> DataFrame:
@@ -18,7 +19,8 @@ def stream_ratings_to_silver(spark: SparkSession, folder: str) -> DataFrame:
     A repeat counts once however much later it comes, and no row is too late.
     """
     lake, source = new_lake(spark), read_input(spark, folder, "raw_ratings")
-    replay(source, F.col("received_at"), partial(ratings.stream_to_silver, lake))
+    job = partial(ratings.stream_to_silver, lake)
+    replay(source, F.col("received_at"), job, max_files=FILES_PER_BATCH)
     return ratings_by_month(lake.silver_ratings)
 
 
@@ -29,7 +31,8 @@ def stream_ratings_to_gold(spark: SparkSession, folder: str) -> DataFrame:
     """
     source, stored = read_inputs(spark, folder, "raw_ratings", "stored_ratings")
     lake = new_lake(spark, ratings=stored)
-    replay(source, F.col("received_at"), partial(ratings.stream_to_gold, lake))
+    job = partial(ratings.stream_to_gold, lake)
+    replay(source, F.col("received_at"), job, max_files=FILES_PER_BATCH)
     return ratings_by_month(lake.gold_ratings)
 
 

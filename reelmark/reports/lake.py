@@ -1,36 +1,84 @@
 """The state of a lake's tables."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelmark.datasets import DATASETS, Dataset
-from reelmark.operators.cleaning import union_all
-from reelmark.schemas import TEXT, columns
+from reelmark.datasets.spec import EXTRA_SUFFIX
+from reelmark.functions.logic import named
+from reelmark.operators.cleaning import fit_columns, union_all
+from reelmark.reports.ledger import current_marks
+from reelmark.runtime.session import local_frame
+from reelmark.schemas import BIGINT, TEXT, TIME, columns
 from reelmark.sources.lake import GOLD, SILVER, Lake
+from reelmark.sources.tables import MONTH
+
+EXTRA_VALUES = columns(
+    file_id=BIGINT,
+    dataset_name=TEXT,
+    user_id=BIGINT,
+    item_id=BIGINT,
+    rated_at=TIME,
+    column_name=TEXT,
+    column_value=TEXT,
+)
 
 
 def table_sizes(lake: Lake, layers: Sequence[str], column: str = "table_rows") -> DataFrame:
     """Count the rows of each dataset in the given layers."""
-    tables = {
-        (SILVER, "movies"): lake.silver_movies,
-        (SILVER, "users"): lake.silver_users,
-        (SILVER, "ratings"): lake.silver_ratings,
-        (GOLD, "movies"): lake.gold_movies,
-        (GOLD, "users"): lake.gold_users,
-        (GOLD, "ratings"): lake.gold_ratings,
-    }
     return union_all(
-        table.read().select(
-            F.lit(layer).alias("layer"),
+        replace(lake.table(layer, name), keeps_extras=False)
+        .read()
+        .select(F.lit(layer), F.lit(name), F.count("*"))
+        .toDF("layer", "dataset_name", column)
+        for layer in layers
+        for name in DATASETS
+    )
+
+
+def gold_differences(lake: Lake, earlier: Mapping[str, DataFrame]) -> DataFrame:
+    """Count how each gold table differs by key from an earlier copy, and add its mark as text."""
+
+    def differences(name: str) -> DataFrame:
+        keys = DATASETS[name].keys + ["valid_from"] * ("valid_from" in earlier[name].columns)
+        now, then = (
+            rows.select(*keys, F.struct(*earlier[name].columns).alias(when))
+            for when, rows in {"now": lake.table(GOLD, name).read(), "then": earlier[name]}.items()
+        )
+        return now.join(then, keys, "full").select(
             F.lit(name).alias("dataset_name"),
-            F.count("*").alias(column),
+            F.count("now").alias("table_rows"),
+            F.count_if(F.isnull("then")).alias("rows_added"),
+            F.count_if(F.isnull("now")).alias("rows_missing"),
+            F.count_if(F.col("now") != F.col("then")).alias("rows_changed"),
         )
-        for (layer, name), table in tables.items()
-        if layer in layers
-    )
+
+    mark = F.coalesce(F.col("mark_time").cast(TEXT), F.col("mark_id").cast(TEXT)).alias("mark")
+    marks = current_marks(lake.ledger.in_force()).where(F.col("layer") == GOLD)
+    counts = union_all(map(differences, DATASETS))
+    return counts.join(marks.select("dataset_name", mark), "dataset_name")
+
+
+def extra_values(lake: Lake, dataset_name: str, file_id: int) -> DataFrame:
+    """List as ``EXTRA_VALUES`` each row's value in each extra column of a silver table."""
+    table = lake.table(SILVER, dataset_name)
+    rows = table.read()
+    cells = [
+        F.struct(
+            F.lit(name.removesuffix(EXTRA_SUFFIX)).alias("column_name"),
+            named(name).alias("column_value"),
+        )
+        for name in rows.drop(*table.schema.names, MONTH).columns
+    ]
+    if not cells:
+        return local_frame(lake.spark, [], EXTRA_VALUES)
+    source = F.lit(file_id).alias("file_id"), F.lit(dataset_name).alias("dataset_name")
+    values = rows.select(*source, *DATASETS[dataset_name].keys, F.inline(F.array(*cells)))
+    return fit_columns(values, EXTRA_VALUES)
 
 
 def quarantine_counts(lake: Lake) -> DataFrame:

@@ -6,7 +6,8 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelmark.datasets import DATASETS
+from reelmark.datasets import DATASETS, MOVIES
+from reelmark.datasets.movies import MOVIE_ATTRIBUTES
 from reelmark.functions.logic import first_label, or_false, or_zero
 from reelmark.functions.text import is_missing_text, strip
 from reelmark.functions.times import parse_date, timestamp
@@ -117,3 +118,40 @@ def key_profile(rows: DataFrame, columns: Sequence[str], hot_share: float = 0.01
         hot["item"].alias("hot_value"),
         hot["count"].alias("hot_count"),
     )
+
+
+def recovered_dates(
+    source: DataFrame,
+    further_formats: Sequence[str],
+    cutoff: datetime,
+    refused: DataFrame,
+    before: DataFrame,
+    after: DataFrame,
+) -> DataFrame:
+    """Tell for each date in none of the usual formats how a load read it, and what that did.
+
+    ``before`` and ``after`` are the dimension around the load, and ``refused`` its quarantine.
+    """
+    text, released = F.col("date_text"), F.col("release_date")
+    complete = MOVIES.parse(source).dropna(subset=["item_id", "movie_title", "release_date"])
+    unusual = complete.select("item_id", strip(released).alias("date_text"))
+    fitting = {name: parse_date(text, [name]).isNotNull() for name in further_formats}
+    dates = unusual.where(parse_date(text).isNull()).distinct()
+    dates = dates.withColumns(
+        {"date_format": first_label(fitting), "release_date": parse_date(text, further_formats)}
+    )
+    states = {"refused": refused.dropDuplicates(["item_id"]), "before": before, "after": after}
+    joined = dates
+    for name, rows in states.items():
+        values = rows.select("item_id", F.struct(*MOVIE_ATTRIBUTES).alias(name))
+        joined = joined.join(values, "item_id", "left")
+    outcomes = {
+        "unreadable": released.isNull(),
+        "after_cutoff": released > timestamp(cutoff),
+        "quarantined": F.isnotnull("refused"),
+        "inserted": F.isnull("before"),
+        "updated": F.col("before") != F.col("after"),
+    }
+    outcome = first_label(outcomes, "unchanged").alias("outcome")
+    gold_date = F.col("after.release_date").alias("gold_release_date")
+    return joined.select(*dates.columns, outcome, gold_date)

@@ -1,5 +1,8 @@
 """Folder operations on any file system that Spark can read."""
 
+import json
+import uuid
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -34,6 +37,55 @@ def make_folder(spark: SparkSession, folder: str) -> None:
         raise OSError(f"cannot create {folder}")
 
 
+def move(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a path that is not in use."""
+    filesystem, target = hadoop_path(spark, new_path)
+    if filesystem.exists(target) or not filesystem.rename(hadoop_path(spark, path)[1], target):
+        raise FileExistsError(f"cannot move {path} to {new_path}; has another writer made it?")
+
+
+def file_sizes(spark: SparkSession, folder: str) -> list[int]:
+    """Return the bytes of each data file directly inside ``folder``."""
+    filesystem, parsed = hadoop_path(spark, folder)
+    files = filesystem.listStatus(parsed)
+    return [file.getLen() for file in files if not file.getPath().getName().startswith(("_", "."))]
+
+
+def write_record(spark: SparkSession, path: str, record: dict) -> None:
+    """Write a small new JSON file, which appears whole or not at all."""
+    draft = f"{path}.{uuid.uuid4().hex}.draft"
+    filesystem, parsed = hadoop_path(spark, draft)
+    stream = filesystem.create(parsed)
+    try:
+        stream.write(json.dumps(record).encode())
+    finally:
+        stream.close()
+    move(spark, draft, path)
+
+
+def read_record(spark: SparkSession, path: str) -> dict:
+    """Read a file that :func:`write_record` wrote."""
+    filesystem, parsed = hadoop_path(spark, path)
+    stream = filesystem.open(parsed)
+    try:
+        return json.loads(stream.readAllBytes())
+    finally:
+        stream.close()
+
+
+def last_record(spark: SparkSession, folder: str) -> int:
+    """Count the records ``1.json``, ``2.json`` and so on, in logarithmically many lookups."""
+    present, absent = 0, 1
+    while exists(spark, f"{folder}/{absent}.json"):
+        present, absent = absent, 2 * absent
+    while (middle := (present + absent) // 2) > present:
+        if exists(spark, f"{folder}/{middle}.json"):
+            present = middle
+        else:
+            absent = middle
+    return present
+
+
 def read_or_empty(spark: SparkSession, path: str, schema: StructType, **options: str) -> DataFrame:
     """Read Parquet; an absent path is an empty table, while every other error raises."""
     if not exists(spark, path):

@@ -37,6 +37,12 @@ class Scratch:
         """Return an unused path inside the folder."""
         return f"{self._folder}/{uuid.uuid4().hex}"
 
+    def discard(self, folder: str) -> None:
+        """Remove a folder inside this one ahead of time. Any other path is refused."""
+        if not folder.startswith(f"{self._folder}/") or ".." in folder.split("/"):
+            raise ValueError(f"{folder} is not part of this run's scratch space")
+        self._filesystem.delete(filesystem.hadoop_path(self._spark, folder)[1], True)
+
     def stage(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` once and read them back.
 

@@ -7,7 +7,7 @@ from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
 
 T = TypeVar("T")
@@ -64,6 +64,16 @@ def local_frame(
     return spark.createDataFrame(pa.table(list(map(list, columns)), struct.names), struct)
 
 
+def write_measured(
+    rows: DataFrame, write: Callable[[DataFrame], object], *measures: Column
+) -> list:
+    """Write ``rows`` and return aggregates of them, taken on the way instead of by another scan."""
+    observation = Observation()
+    write(rows.observe(observation, *(m.alias(f"m{at}") for at, m in enumerate(measures))))
+    values = observation.get
+    return [values[f"m{at}"] for at in range(len(measures))]
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     """Submit independent steps side by side, wait for all of them and return their results.
 

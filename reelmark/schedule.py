@@ -64,12 +64,13 @@ class RunWindow:
 
     A window that ends at or before go-live is the initial load, which takes all history up to
     and including go-live. A later window without a start covers the initial load and every week
-    up to its end.
+    up to its end. Unless it ``follows_mark``, it also takes what lies behind a high-water mark.
     """
 
     start: datetime | None
     end: datetime
     go_live: datetime = GO_LIVE
+    follows_mark: bool = True
 
     def __post_init__(self) -> None:
         for name in ("start", "end", "go_live"):
@@ -96,12 +97,14 @@ class RunWindow:
     def span(self, after: datetime | None = None) -> Span:
         """Return the times to load, narrowed to those strictly after a high-water mark."""
         first, last = (None, self.go_live) if self.is_initial else (self.start, self.end - TICK)
-        if after is not None and (first is None or after >= first):
+        if self.follows_mark and after is not None and (first is None or after >= first):
             first = after + TICK
         return Span(first, last)
 
     def period_end(self, moment: Column) -> Column:
         """Return the end of the scheduled load to which an event time belongs."""
+        if not self.follows_mark:
+            return timestamp(None)
         if self.start is not None and not self.is_initial:
             return week_end(moment)
         go_live = timestamp(self.go_live)
@@ -110,3 +113,6 @@ class RunWindow:
     def release_cutoff(self, advance: bool = False) -> datetime:
         """Return the latest release date to admit; it stops at go-live unless told to advance."""
         return self.end if advance else min(self.end, self.go_live)
+
+
+ALL_TIME = RunWindow(None, datetime.max, follows_mark=False)

@@ -33,6 +33,9 @@ RAW_MOVIES = columns(
 RAW_USERS = columns(user_id=BIGINT, age=TEXT, gender=TEXT, occupation=TEXT, zip_code=TEXT)
 RAW_RATINGS = columns(user_id=BIGINT, item_id=BIGINT, rating=DOUBLE, rated_epoch=BIGINT)
 
+# The column in which rows read from CSV files keep their place; it sorts in order of arrival.
+ORIGIN = "_origin"
+
 RECEIVED_RATINGS = columns(RAW_RATINGS, received_at=TIME)
 MOVIE_EXPORTS = columns(RAW_MOVIES, exported_at=TIME)
 USER_EXPORTS = columns(RAW_USERS, exported_at=TIME)

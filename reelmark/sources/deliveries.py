@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from reelmark.datasets import DATASETS, RATINGS, Dataset
 from reelmark.datasets.ratings import with_rated_at
 from reelmark.functions.logic import any_null, first_label, or_false, or_zero
+from reelmark.functions.numbers import parse_bigint
 from reelmark.functions.records import field_value, split_header, split_record, unquote
 from reelmark.functions.text import column_name, is_missing_text
-from reelmark.operators.cleaning import apply_types, normalize_name
+from reelmark.operators.cleaning import apply_types, distinct_names, normalize_name
+from reelmark.schemas import BIGINT
 
 LANDED, REJECTED, UNREADABLE = "landed", "rejected", "unreadable"
 
@@ -33,7 +35,8 @@ def parse_dataset(
     """Type every record of a dataset's files under its own file's header.
 
     Names are matched after normalising them, or exactly; the first match wins. Absent, missing
-    and malformed values are null. ``reason`` says why a record cannot be trusted at all.
+    and malformed values are null, as are numbers of over eighteen digits. ``reason`` says why a
+    record cannot be trusted at all.
     """
     header = F.col("header") if exact_names else F.transform("header", column_name)
     wanted = dataset.file_columns if exact_names else map(normalize_name, dataset.file_columns)
@@ -52,7 +55,8 @@ def parse_dataset(
         first_label(_record_faults()).alias("reason"),
         *values,
     )
-    raw = dataset.parse(text)
+    numbers = [field.name for field in dataset.raw_schema if field.dataType == BIGINT]
+    raw = dataset.parse(text.withColumns({name: parse_bigint(F.col(name)) for name in numbers}))
     typed = apply_types(with_rated_at(raw) if dataset is RATINGS else raw, dataset.rules.schema)
     return typed.select("origin.*", "*").drop("origin")
 
@@ -124,16 +128,9 @@ def inspect_files(files: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def read_file(lines: DataFrame, file_id: int, header: list[str]) -> DataFrame:
-    """Return a readable file's values as text, unchanged but for their quotes.
-
-    An empty or repeated header name is replaced by its position, as a table cannot hold it.
-    """
+    """Return a readable file's values as text, unchanged but for their quotes."""
     records = lines.where((F.col("file_id") == file_id) & (F.col("csv_text") != ""))
-    lowered = [name.lower() for name in header]
-    names = [
-        name if name and lowered.index(name.lower()) == index else f"_column_{index}"
-        for index, name in enumerate(header)
-    ]
+    names = distinct_names(header)
     values = (field_value(F.col("fields"), index).alias(name) for index, name in enumerate(names))
     return _with_fields(records).select(*values)
 

@@ -1,7 +1,7 @@
 """Reading and writing CSV and Parquet files."""
 
 import secrets
-from collections.abc import Collection, Mapping
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -9,26 +9,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelmark.functions.logic import named
-from reelmark.functions.records import split_record
 from reelmark.functions.times import as_naive
 from reelmark.operators.cleaning import normalize_nulls
-from reelmark.schemas import TEXT, columns
+from reelmark.schemas import ORIGIN
+from reelmark.sources.csv_files import read_csv
 
 _RFC_4180 = {
     "header": "true",
+    "quoteAll": "true",
     "escape": '"',
     "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    "lineSep": "\n",
 }
-_STRICT_READ = {
-    "multiLine": "true",
-    "enforceSchema": "false",
-    "unescapedQuoteHandling": "RAISE_ERROR",
-}
-
-# With the terminator named, the CSV parser leaves carriage returns inside values alone.
-EXACT_LINE_ENDS = {"lineSep": "\n"}
 
 # Whether a finished write leaves a _SUCCESS file.
 MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
@@ -40,21 +34,16 @@ def format_of(path: str) -> str:
 
 
 def read_table(
-    spark: SparkSession,
-    path: str,
-    schema: StructType | None = None,
-    file_format: str | None = None,
-    **csv_options: str,
+    spark: SparkSession, path: str, schema: StructType | None = None, file_format: str | None = None
 ) -> DataFrame:
     """Read a file or folder, matching ``schema`` by column name. No type is ever inferred.
 
     CSV values are text, with missing-value tokens and absent trailing fields as null, until
-    ``schema`` casts them. Surplus fields and stray quotes raise. Quoted line breaks are honoured,
-    which makes each file one task; pass ``multiLine="false"`` to split large files without any.
+    ``schema`` casts them. Surplus fields and stray quotes raise.
     """
     if (file_format or format_of(path)) == "parquet":
         return (spark.read if schema is None else spark.read.schema(schema)).parquet(path)
-    text = normalize_nulls(_read_csv(spark, path, csv_options))
+    text = normalize_nulls(read_csv(spark, path).drop(ORIGIN))
     if schema is None:
         return text
     return text.select(*(named(f.name).cast(f.dataType).alias(f.name) for f in schema))
@@ -66,7 +55,7 @@ def write_table(rows: DataFrame, path: str, file_format: str | None = None) -> N
     if (file_format or format_of(path)) == "parquet":
         writer.parquet(path)
     else:
-        writer.options(**_RFC_4180, **EXACT_LINE_ENDS).csv(path, quoteAll=True)
+        writer.options(**_RFC_4180).csv(path)
 
 
 def append_parquet(writer: DataFrameWriter, path: str) -> None:
@@ -77,20 +66,13 @@ def append_parquet(writer: DataFrameWriter, path: str) -> None:
 
 
 def read_sources(
-    spark: SparkSession,
-    paths: Mapping[str, str],
-    splittable: Collection[str] = (),
-    **csv_options: str,
+    spark: SparkSession, paths: Mapping[str, str]
 ) -> tuple[dict[str, DataFrame], dict[str, Exception]]:
-    """Open several named datasets; return those that opened and the errors of the others.
-
-    The ``splittable`` ones have no line breaks inside values, so many tasks can share one file.
-    """
+    """Open named datasets with their values unchanged; return them and the errors of the others."""
     frames, failures = {}, {}
     for name, path in paths.items():
-        options = {"multiLine": str(name not in splittable), **csv_options}
         try:
-            frames[name] = read_table(spark, path, **options)
+            frames[name] = (read_csv if format_of(path) == "csv" else read_table)(spark, path)
         except Exception as error:
             failures[name] = error
     return frames, failures
@@ -100,17 +82,3 @@ def last_modified(spark: SparkSession, path: str) -> datetime | None:
     """Return when the newest file at ``path`` last changed, without reading any content."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
     return files.agg(as_naive(F.max("modificationTime"))).first()[0]
-
-
-def _read_csv(spark: SparkSession, path: str, csv_options: Mapping[str, str]) -> DataFrame:
-    options = {**_RFC_4180, **_STRICT_READ, **csv_options}
-    header = spark.read.options(**options).csv(path).schema
-    if not header.names:
-        raise ValueError(f"{path} has no header")
-    # Spark treats short, long and torn records alike, and would repair them all silently.
-    reader = spark.read.options(**options, columnNameOfCorruptRecord="_misfit")
-    rows = reader.schema(columns(header, _misfit=TEXT)).csv(path)
-    misfit = F.btrim("_misfit", F.lit("\r\n"))
-    is_sound = misfit.isNull() | (F.array_size(split_record(misfit)) < len(header))
-    complaint = F.concat_ws(",", F.lit("malformed record"), *map(named, header.names))
-    return rows.where(F.assert_true(is_sound, complaint).isNull()).drop("_misfit")

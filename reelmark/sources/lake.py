@@ -1,6 +1,6 @@
 """Where each table lies inside a lake folder."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from urllib.parse import quote
 
 from pyspark.sql import SparkSession
@@ -28,17 +28,18 @@ class Lake:
     @property
     def silver_movies(self) -> SnapshotTable:
         """The cleaned catalogue export."""
-        return self._snapshot(f"{SILVER}/movies", schemas.MOVIES)
+        return replace(self._snapshot(f"{SILVER}/movies", schemas.MOVIES), keeps_extras=True)
 
     @property
     def silver_users(self) -> SnapshotTable:
         """The cleaned user export, with ages still unchecked text."""
-        return self._snapshot(f"{SILVER}/users", schemas.RAW_USERS)
+        return replace(self._snapshot(f"{SILVER}/users", schemas.RAW_USERS), keeps_extras=True)
 
     @property
     def silver_ratings(self) -> MonthlyTable:
         """Distinct valid ratings; one user, movie and time may have several."""
-        return self._monthly(f"{SILVER}/ratings", schemas.RATINGS, "rated_at")
+        table = self._monthly(f"{SILVER}/ratings", schemas.RATINGS, "rated_at")
+        return replace(table, keeps_extras=True)
 
     @property
     def gold_movies(self) -> SnapshotTable:
@@ -55,11 +56,20 @@ class Lake:
         """The fact table, with one rating per user, movie and time."""
         return self._monthly(f"{GOLD}/ratings", schemas.GOLD_RATINGS, "rated_at")
 
+    @property
+    def gold_confirmations(self) -> MonthlyTable:
+        """Later arrivals of ratings that the fact table held already. It is only appended to."""
+        return self._monthly(f"{GOLD}/confirmations", schemas.GOLD_RATINGS, "rated_at")
+
     @property
     def ledger(self) -> Ledger:
         """The load log of all layers."""
         return Ledger(self.spark, f"{self.root}/ledger")
 
+    def table(self, layer: str, dataset_name: str) -> SnapshotTable | MonthlyTable:
+        """The silver or gold table of movies, users or ratings."""
+        return getattr(self, f"{layer}_{dataset_name}")
+
     def quarantine(self, name: str) -> SideTable:
         """Rows that were refused, with a ``reason``."""
         return SideTable(self.spark, f"{self.root}/quarantine/{name}")

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmark import schemas
@@ -13,7 +13,11 @@ from reelmark.operators.cleaning import fit_columns
 from reelmark.operators.incremental import BatchStats, entries_of, high_water_mark, mark_text
 from reelmark.runtime.filesystem import read_or_empty
 from reelmark.runtime.session import local_frame
-from reelmark.sources.files import append_parquet
+from reelmark.sources.files import MARK_SUCCESS, append_parquet
+from reelmark.sources.tables import SnapshotTable
+
+# The layer of the entries that declare a gold load undone.
+ROLLBACK = "gold_rollback"
 
 
 @dataclass(frozen=True)
@@ -22,6 +26,7 @@ class Ledger:
 
     Data and ledger cannot be committed together. Loads write their data first and are
     idempotent, so a stop between the two writes costs a harmless replay and nothing else.
+    Entries are added to the newest version folder, and compaction begins the next.
     """
 
     spark: SparkSession
@@ -29,16 +34,25 @@ class Ledger:
 
     def read(self) -> DataFrame:
         """Read all entries. An absent ledger is empty; an unreadable one raises."""
-        return read_or_empty(self.spark, self.path, schemas.LEDGER, recursiveFileLookup="true")
+        return read_or_empty(self.spark, self.folder(), schemas.LEDGER, recursiveFileLookup="true")
+
+    def in_force(self) -> DataFrame:
+        """Read the entries, but for those of gold loads that were undone."""
+        entries = self.read()
+        undone = entries.where(F.col("layer") == ROLLBACK).withColumn("layer", F.lit("gold"))
+        return entries.join(undone, ["layer", "load_id"], "left_anti").select(entries.columns)
 
     def mark(self, layer: str, dataset_name: str) -> datetime | None:
-        """Return the latest valid time logged for a dataset in a layer."""
-        return high_water_mark(self.read(), layer, dataset_name)
+        """Return the latest valid time in force for a dataset in a layer."""
+        return high_water_mark(self.in_force(), layer, dataset_name)
+
+    def last_period(self, layer: str, dataset_name: str) -> datetime | None:
+        """Return the end of the latest period in force for a dataset in a layer."""
+        return entries_of(self.in_force(), layer, dataset_name).agg(F.max("period_end")).first()[0]
 
     def has_load(self, layer: str, dataset_name: str, load_id: str) -> bool:
         """Tell whether a load has been logged, and hence has written all its data."""
-        entries = entries_of(self.read(), layer, dataset_name)
-        return not entries.where(F.col("load_id") == load_id).isEmpty()
+        return bool(self._logged_periods(layer, dataset_name, load_id))
 
     def append(
         self,
@@ -48,20 +62,47 @@ class Ledger:
         run_time: datetime,
         load_id: str,
     ) -> None:
-        """Log the periods of a load whose data has been written."""
-        if not periods:
-            return
-        at = naive_utc(run_time)
+        """Log the periods of a load whose data has been written. A retry logs none twice."""
+        at, logged = naive_utc(run_time), self._logged_periods(layer, dataset_name, load_id)
         entries = [
             (layer, dataset_name, mark_text(p.max_value), p.records, at, p.period_end, load_id)
             for p in periods
+            if p.period_end not in logged
         ]
-        # A folder per layer and dataset lets their loads commit at the same time.
-        self._write(local_frame(self.spark, entries, schemas.LEDGER), f"{layer}_{dataset_name}")
+        if entries:
+            # A folder per layer and dataset lets their loads commit at the same time, and a single
+            # file makes a load's few entries appear together.
+            writer = local_frame(self.spark, entries, schemas.LEDGER).coalesce(1).write
+            append_parquet(writer, f"{self.folder()}/{layer}_{dataset_name}")
+
+    def adopt(self, entries: DataFrame, files_by: Column | None = None) -> None:
+        """Take over the log of a warehouse unchanged, in files apart by layer and ``files_by``."""
+        part = F.lit("all") if files_by is None else F.concat_ws("-", "layer", files_by)
+        parted = fit_columns(entries, schemas.LEDGER).withColumn("part", part).hint("rebalance")
+        append_parquet(parted.write.partitionBy("part"), f"{self.folder()}/adopted")
+
+    def compact(self) -> list[str]:
+        """Merge each layer's files into one, keeping every row; return the new folder, if any."""
+        entries, folder = self.read(), self._versions.next_folder()
+        files = entries.select("layer", F.input_file_name()).distinct().groupBy("layer").count()
+        if files.where("count > 1").isEmpty():
+            return []
+        writer = entries.withColumn("part", F.col("layer")).repartition("part").write
+        writer.partitionBy("part").option(MARK_SUCCESS, True).parquet(folder)
+        return [folder]
+
+    def superseded(self) -> list[str]:
+        """List the folders whose entries compaction has copied, which may be expired."""
+        return self._versions.superseded()
+
+    def folder(self) -> str:
+        """Return the folder that holds the entries now."""
+        return f"{self.path}/{self._versions.version() or 'v00000000'}"
 
-    def adopt(self, entries: DataFrame) -> None:
-        """Take over the log of an existing warehouse unchanged."""
-        self._write(fit_columns(entries, schemas.LEDGER), "adopted")
+    @property
+    def _versions(self) -> SnapshotTable:
+        return SnapshotTable(self.spark, self.path)
 
-    def _write(self, entries: DataFrame, folder: str) -> None:
-        append_parquet(entries.hint("rebalance").write, f"{self.path}/{folder}")
+    def _logged_periods(self, layer: str, dataset_name: str, load_id: str) -> set[datetime | None]:
+        entries = entries_of(self.read(), layer, dataset_name).where(F.col("load_id") == load_id)
+        return {row.period_end for row in entries.select("period_end").collect()}

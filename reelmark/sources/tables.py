@@ -1,10 +1,11 @@
 """The three ways in which the lake lays out plain files. Each table has one writer at a time."""
 
 import re
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+import secrets
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -14,18 +15,11 @@ from reelmark.runtime import filesystem
 from reelmark.runtime.session import local_frame
 from reelmark.schedule import Span
 from reelmark.schemas import TEXT, columns
-from reelmark.sources.files import (
-    EXACT_LINE_ENDS,
-    MARK_SUCCESS,
-    append_parquet,
-    format_of,
-    read_table,
-    write_table,
-)
+from reelmark.sources.files import MARK_SUCCESS, append_parquet, format_of, read_table, write_table
 
-MONTH = "month_key"
+MONTH, WRITE = "month_key", "write_id"
 
-_VERSION_NAME = re.compile(r"v(?P<number>\d{8})(?:_(?P<label>.+))?")
+_VERSION_NAME = re.compile(r"v(?P<number>\d{8})(?P<merge>m\d{4})?(?:_(?P<label>.+))?")
 
 
 @dataclass(frozen=True)
@@ -33,12 +27,14 @@ class SnapshotTable:
     """A table that is replaced whole.
 
     Each write makes a new numbered folder and readers take the newest finished one. So a merge
-    can read the table it replaces, and a failed write leaves the old content readable.
+    can read the table it replaces, and a failed write leaves the old content readable. With
+    ``keeps_extras``, reading gives the columns that were written rather than the declared ones.
     """
 
     spark: SparkSession
     path: str
     schema: StructType | None = None
+    keeps_extras: bool = False
 
     def exists(self) -> bool:
         """Tell whether any write has finished."""
@@ -49,111 +45,238 @@ class SnapshotTable:
         current = self._current()
         return current["label"] if current else None
 
-    def read(self) -> DataFrame:
-        """Read the current content. An absent table with a declared schema is empty."""
-        if current := self._current():
-            return self._read_version(current.string, self.schema)
+    def version(self) -> str | None:
+        """Return the name of the current content's folder."""
+        current = self._current()
+        return current.string if current else None
+
+    def history(self) -> dict[str, str | None]:
+        """Return the label of each finished version that is still there, oldest first."""
+        finished = {found["number"]: found for found in self._versions() if self._finished(found)}
+        return {found.string: found["label"] for found in finished.values()}
+
+    @staticmethod
+    def number_of(version: str) -> int:
+        """Return a version's number, which merging its files does not change."""
+        return int(_VERSION_NAME.fullmatch(version)["number"])
+
+    def read(self, version: str | None = None) -> DataFrame:
+        """Read the current or a named version. An absent table with a declared schema is empty."""
+        if version := version or self.version():
+            schema = None if self.keeps_extras else self.schema
+            return read_table(self.spark, f"{self.path}/{version}", schema, format_of(self.path))
         if self.schema is None:
             raise FileNotFoundError(f"nothing has been written to {self.path}")
         return local_frame(self.spark, [], self.schema)
 
     def replace(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Make ``rows`` the content, together with a label, and return them as written."""
+        folder = self.next_folder(label)
+        write_table(rows, folder, format_of(self.path))
+        return read_table(self.spark, folder, rows.schema, format_of(self.path))
+
+    def next_folder(self, label: str | None = None) -> str:
+        """Return the folder that becomes the content once a write to it has finished."""
         number = max((int(version["number"]) for version in self._versions()), default=0) + 1
-        name = f"v{number:08d}_{label}" if label else f"v{number:08d}"
-        write_table(rows, f"{self.path}/{name}", format_of(self.path))
-        return self._read_version(name, rows.schema)
+        return f"{self.path}/v{number:08d}_{label}" if label else f"{self.path}/v{number:08d}"
 
     def create(self) -> None:
         """Write the table empty, with its schema, unless it exists."""
         if not self.exists():
             self.replace(self.read())
 
-    def superseded(self) -> list[str]:
-        """List the folders older than the current one, which a retention policy may expire."""
+    def compact(self, file_bytes: int) -> list[str]:
+        """Copy the current version into fewer files if it has too many; return its new folder."""
         current = self._current()
-        older = [v.string for v in self._versions() if current and v.string < current.string]
-        return [f"{self.path}/{name}" for name in older]
+        if current is None:
+            return []
+        sizes = filesystem.file_sizes(self.spark, f"{self.path}/{current.string}")
+        if not (files := _merged_file_count(sizes, file_bytes)):
+            return []
+        merges = [v["merge"] or "m0" for v in self._versions() if v["number"] == current["number"]]
+        name = f"v{current['number']}m{int(merges[-1][1:]) + 1:04d}"
+        folder = "_".join(filter(None, [f"{self.path}/{name}", current["label"]]))
+        rows = read_table(self.spark, f"{self.path}/{current.string}", None, format_of(self.path))
+        write_table(rows.repartition(files), folder, format_of(self.path))
+        return [folder]
+
+    def superseded(self, keep: int = 1) -> list[str]:
+        """List the folders before the current one but for the last ``keep`` finished versions."""
+        kept = list(self.history())[-keep:]
+        older = [found.string for found in self._versions() if kept and found.string < kept[-1]]
+        return [f"{self.path}/{name}" for name in older if name not in kept]
 
     def _versions(self) -> list[re.Match]:
         names = filesystem.list_names(self.spark, self.path)
         return [version for version in map(_VERSION_NAME.fullmatch, names) if version]
 
     def _current(self) -> re.Match | None:
-        for version in reversed(self._versions()):
-            if filesystem.exists(self.spark, f"{self.path}/{version.string}/_SUCCESS"):
-                return version
-        return None
+        return next(filter(self._finished, reversed(self._versions())), None)
+
+    def _finished(self, version: re.Match) -> bool:
+        return filesystem.exists(self.spark, f"{self.path}/{version.string}/_SUCCESS")
+
 
-    def _read_version(self, name: str, schema: StructType | None) -> DataFrame:
-        folder = f"{self.path}/{name}"
-        return read_table(self.spark, folder, schema, format_of(self.path), **EXACT_LINE_ENDS)
+@dataclass(frozen=True)
+class Contents:
+    """A numbered state of a monthly table: the writes of each month, and its extra columns."""
+
+    number: int = 0
+    months: dict[str, list[str]] = field(default_factory=dict)
+    extras: list[str] = field(default_factory=list)
 
 
 @dataclass(frozen=True)
 class MonthlyTable:
-    """A Parquet table with one ``month_key=yyyy-MM`` folder per month of ``time_column``."""
+    """A Parquet table with one ``month_key=yyyy-MM`` folder per month of ``time_column``.
+
+    Each write adds a ``write_id=...`` folder to its months and then a marker that lists the new
+    :class:`Contents`. No file is ever overwritten, so a stop at any point leaves the table as it
+    was. With ``keeps_extras``, text columns beyond the schema join the table as they appear.
+    """
 
     spark: SparkSession
     path: str
     schema: StructType
     time_column: str
+    keeps_extras: bool = False
 
     def create(self) -> None:
         """Make the table's folder unless it exists. Months appear when rows arrive."""
         filesystem.make_folder(self.spark, self.path)
 
+    def contents(self, number: int | None = None) -> Contents:
+        """Return the current state, or an earlier one."""
+        if number is None:
+            number = filesystem.last_record(self.spark, self._markers)
+        if not number:
+            return Contents()
+        return Contents(**filesystem.read_record(self.spark, f"{self._markers}/{number}.json"))
+
     def months(self) -> list[str]:
-        """List the months that have a partition."""
-        names = filesystem.list_names(self.spark, self.path)
-        return [name.partition("=")[2] for name in names if name.startswith(f"{MONTH}=")]
+        """List the months that have rows."""
+        return sorted(self.contents().months)
 
     def read(self) -> DataFrame:
         """Read all rows with their ``month_key``. An absent table is empty."""
-        return filesystem.read_or_empty(self.spark, self.path, columns(self.schema, month_key=TEXT))
+        contents = self.contents()
+        return self._read(contents, contents.months)
 
     def read_months(self, months: Iterable[str]) -> DataFrame:
         """Read some months, skipping absent ones. The files of other months are not even listed."""
-        schema = columns(self.schema, month_key=TEXT)
-        present = sorted(set(months).intersection(self.months()))
-        if not present:
-            return local_frame(self.spark, [], schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*map(self._folder, present))
+        return self._read(self.contents(), months)
 
     def read_span(self, span: Span) -> DataFrame:
         """Read the rows of a span from the months that overlap it."""
-        rows = self.read_months(filter(span.overlaps_month, self.months()))
+        contents = self.contents()
+        rows = self._read(contents, filter(span.overlaps_month, contents.months))
         return rows.where(span.holds(F.col(self.time_column)))
 
-    def append(self, rows: DataFrame) -> None:
-        """Add ``rows`` as new files of their months. Without rows, no file is written."""
-        append_parquet(self._writer(rows), self.path)
+    def append(self, rows: DataFrame, files_by: Column | None = None) -> None:
+        """Add ``rows`` as new files of their months, apart for each date in ``files_by``."""
+        before, written = self.contents(), self._write(self._balanced(rows), files_by)
+        if written:
+            added = {month: before.months.get(month, []) + ids for month, ids in written.items()}
+            self._commit(before, added, rows.columns)
 
-    def replace_months(self, rows: DataFrame) -> None:
-        """Replace each month in which ``rows`` has any. They may be read from this table."""
-        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").parquet(self.path)
-
-    def compact(self, month: str) -> None:
-        """Rewrite a month in files of an even size, after many small appends."""
-        self.replace_months(self.read_months([month]))
+    def replace_months(self, rows: DataFrame, months: Iterable[str] = ()) -> None:
+        """Replace ``months`` and those in which ``rows`` has any. They may be read from here."""
+        before, written = self.contents(), self._write(self._balanced(rows))
+        self._commit(before, dict.fromkeys(months, []) | written, rows.columns)
 
     def empty_month(self, month: str) -> None:
-        """Leave a month without rows, which :meth:`replace_months` cannot express."""
-        if month in self.months():
-            nothing = local_frame(self.spark, [], self.schema)
-            nothing.write.mode("overwrite").parquet(self._folder(month))
-
-    def _folder(self, month: str) -> str:
-        return f"{self.path}/{MONTH}={month}"
+        """Leave a month without rows."""
+        self._commit(self.contents(), {month: []})
+
+    def add_columns(self, names: Iterable[str]) -> None:
+        """Make extra columns part of the table, null in the rows stored so far."""
+        self._commit(self.contents(), {}, names)
+
+    def lacks(self, months: Mapping[str, list[str]]) -> list[str]:
+        """List the folders of these months' writes that are no longer there."""
+        return [at for at in self._folders(months) if not filesystem.exists(self.spark, at)]
+
+    def restore(self, months: Mapping[str, list[str]]) -> None:
+        """Make months consist of earlier writes again."""
+        if expired := self.lacks(months):
+            raise FileNotFoundError(f"{expired} have been expired")
+        self._commit(self.contents(), months)
+
+    def compact(self, file_bytes: int) -> list[str]:
+        """Rewrite the months that have too many files for their size; return their folders."""
+        before, wanted = self.contents(), {}
+        for month, ids in before.months.items():
+            folders = self._folders({month: ids})
+            sizes = [size for at in folders for size in filesystem.file_sizes(self.spark, at)]
+            if needed := _merged_file_count(sizes, file_bytes):
+                wanted[month] = needed
+        if wanted:
+            files = F.map_from_arrays(F.lit(list(wanted)), F.lit(list(wanted.values())))
+            file = F.pmod(F.xxhash64(*self.schema.names), files[F.col(MONTH)])
+            rows = self._read(before, wanted).repartition(sum(wanted.values()), MONTH, file)
+            self._commit(before, self._write(rows))
+        return [f"{self.path}/{MONTH}={month}" for month in sorted(wanted)]
+
+    def superseded(self, keep: int = 1) -> list[str]:
+        """List the folders that none of the last ``keep`` states uses, which may be expired."""
+        latest = self.contents().number
+        states = map(self.contents, range(max(latest - keep, 0) + 1, latest + 1))
+        in_use = {folder for state in states for folder in self._folders(state.months)}
+        under_way = f"/{WRITE}=w{latest + 1:08d}"
+        stored = self._folders(self._stored())
+        return [folder for folder in stored if folder not in in_use and under_way not in folder]
+
+    @property
+    def _markers(self) -> str:
+        return f"{self.path}/_contents"
+
+    def _stored(self) -> dict[str, list[str]]:
+        """List each month's writes in storage, whether or not they belong to the table."""
+
+        def values(folder: str, column: str) -> list[str]:
+            names = filesystem.list_names(self.spark, folder)
+            return [name.partition("=")[2] for name in names if name.startswith(f"{column}=")]
+
+        return {m: values(f"{self.path}/{MONTH}={m}", WRITE) for m in values(self.path, MONTH)}
+
+    def _folders(self, months: Mapping[str, list[str]]) -> list[str]:
+        return [f"{self.path}/{MONTH}={m}/{WRITE}={i}" for m, ids in months.items() for i in ids]
+
+    def _extras(self, names: Iterable[str]) -> list[str]:
+        return [n for n in names if self.keeps_extras and n not in (*self.schema.names, MONTH)]
+
+    def _read(self, contents: Contents, months: Iterable[str]) -> DataFrame:
+        schema = columns(self.schema, **dict.fromkeys([*contents.extras, MONTH], TEXT))
+        folders = self._folders({month: contents.months.get(month, []) for month in months})
+        if not folders:
+            return local_frame(self.spark, [], schema)
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*folders).drop(WRITE)
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+    def _balanced(self, rows: DataFrame) -> DataFrame:
         # Rebalancing splits a large month over many tasks and packs small ones together,
         # where repartitioning would send each month through a single task.
-        month = month_key(F.col(self.time_column))
-        routed = fit_columns(rows, self.schema).withColumn(MONTH, month)
-        return routed.hint("rebalance", MONTH).write.partitionBy(MONTH).option(MARK_SUCCESS, False)
+        schema = columns(self.schema, **dict.fromkeys(self._extras(rows.columns), TEXT))
+        routed = fit_columns(rows, schema).withColumn(MONTH, month_key(F.col(self.time_column)))
+        return routed.hint("rebalance", MONTH)
+
+    def _write(self, routed: DataFrame, files_by: Column | None = None) -> dict[str, list[str]]:
+        stem = f"w{self.contents().number + 1:08d}-{secrets.token_hex(4)}"
+        write_id = F.lit(stem) if files_by is None else F.concat_ws("-", F.lit(stem), files_by)
+        writer = routed.withColumn(WRITE, write_id).write.partitionBy(MONTH, WRITE)
+        append_parquet(writer.option(MARK_SUCCESS, False), self.path)
+        written = {m: [i for i in ids if i.startswith(stem)] for m, ids in self._stored().items()}
+        return {month: ids for month, ids in written.items() if ids}
+
+    def _commit(
+        self, before: Contents, changed: Mapping[str, list[str]], names: Iterable[str] = ()
+    ) -> None:
+        months = {month: ids for month, ids in {**before.months, **changed}.items() if ids}
+        extras = list(dict.fromkeys(before.extras + self._extras(names)))
+        if (months, extras) != (before.months, before.extras):
+            after = Contents(before.number + 1, months, extras)
+            marker = f"{self._markers}/{after.number}.json"
+            filesystem.write_record(self.spark, marker, asdict(after))
 
 
 @dataclass(frozen=True)
@@ -180,3 +303,9 @@ class SideTable:
         if schema is None:
             return self.spark.read.parquet(self.path)
         return filesystem.read_or_empty(self.spark, self.path, schema).select(schema.names)
+
+
+def _merged_file_count(sizes: Sequence[int], file_bytes: int) -> int:
+    """Return how many files should replace these, or 0 while they are fewer than twice that."""
+    needed = -(-sum(sizes) // file_bytes)
+    return needed if len(sizes) >= 2 * needed else 0

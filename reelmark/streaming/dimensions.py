@@ -47,7 +47,9 @@ def stream_users(
             concurrently(
                 lake.spark,
                 lambda: lake.quarantine("user_history").add(refused, load_id),
-                lambda: history.replace(merge_type2(history.read(), batch, USERS.keys, tracked)),
+                lambda: history.replace(
+                    merge_type2(history.read(), batch, USERS.keys, tracked, scratch)
+                ),
             )
 
     return feed.start(load)

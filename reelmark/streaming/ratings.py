@@ -10,7 +10,7 @@ from reelmark.datasets import RATINGS
 from reelmark.datasets.ratings import corrected_ratings, distinct_ratings, invalid_ratings
 from reelmark.functions.times import timestamp
 from reelmark.operators.incremental import batch_stats
-from reelmark.plans.gold import upsert_newer_ratings
+from reelmark.plans.facts import upsert_ratings
 from reelmark.plans.increments import unseen_rows
 from reelmark.plans.outcome import log_load
 from reelmark.runtime.scratch import Scratch
@@ -35,11 +35,7 @@ def stream_to_silver(lake: Lake, feed: Feed) -> StreamingQuery:
 
 def stream_to_gold(lake: Lake, feed: Feed) -> StreamingQuery:
     """Keep each key's latest received rating in the fact table, in any order of arrival."""
-
-    def write(batch: DataFrame, scratch: Scratch) -> None:
-        upsert_newer_ratings(lake, batch, scratch)
-
-    return _start(lake, feed, GOLD_STREAM, corrected_ratings, write)
+    return _start(lake, feed, GOLD_STREAM, corrected_ratings, partial(upsert_ratings, lake))
 
 
 def _start(
@@ -47,7 +43,7 @@ def _start(
     feed: Feed,
     layer: str,
     select: Callable[[DataFrame], DataFrame],
-    write: Callable[[DataFrame, Scratch], None],
+    write: Callable[[DataFrame, Scratch], object],
 ) -> StreamingQuery:
     """Per micro-batch: quarantine invalid rows, ``write`` the selected ones, and log it once."""
     quarantine = lake.quarantine(f"{layer}_{RATINGS.name}")

@@ -1,7 +1,6 @@
 """Feeding an archived table to a streaming job as it once arrived."""
 
 from collections.abc import Callable
-from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reelmark.functions.logic import or_false
 from reelmark.functions.times import timestamp
+from reelmark.runtime import filesystem
 from reelmark.runtime.scratch import Scratch
 from reelmark.streaming.runner import Feed, read_inbox
 
@@ -19,19 +19,23 @@ def replay(
     job: Callable[[Feed], StreamingQuery],
     instalments: int = 3,
     newest_first: bool = False,
+    max_files: int | None = None,
 ) -> None:
     """Stream all of ``table`` through ``job`` in instalments of about equal size.
 
     Rows with the same ``arrival`` time stay together. The job stops after each instalment and
-    resumes from its checkpoint for the next, as it would between scheduled runs.
+    resumes from its checkpoint for the next, as it would between scheduled runs. ``max_files`` cuts
+    a large instalment into micro-batches; leave it unset for jobs that need their rows in order.
     """
-    shares = [n / instalments for n in range(1, instalments)]
+    spark, shares = table.sparkSession, [n / instalments for n in range(1, instalments)]
     cuts = table.agg(F.percentile_approx(arrival, shares, 100)).first()[0] if shares else None
-    bounds = list(pairwise([None, *sorted(set(cuts or [])), None]))
-    with Scratch(table.sparkSession) as scratch:
-        inbox, checkpoint = scratch.new_path(), scratch.new_path()
-        for low, high in reversed(bounds) if newest_first else bounds:
-            outside = or_false(arrival <= timestamp(low)) | or_false(arrival > timestamp(high))
-            table.where(~outside).write.mode("append").parquet(inbox)
-            feed = Feed(read_inbox(table.sparkSession, inbox, table.schema), checkpoint)
-            job(feed).awaitTermination()
+    number = sum((or_false(arrival > timestamp(cut)).cast("int") for cut in cuts or []), F.lit(0))
+    with Scratch(spark) as scratch:
+        archive, inbox, checkpoint = (scratch.new_path() for _ in range(3))
+        table.withColumn("instalment", number).write.partitionBy("instalment").parquet(archive)
+        filesystem.make_folder(spark, inbox)
+        for turn in sorted(range(instalments), reverse=newest_first):
+            if filesystem.exists(spark, waiting := f"{archive}/instalment={turn}"):
+                filesystem.move(spark, waiting, f"{inbox}/{turn}")
+                feed = Feed(read_inbox(spark, inbox, table.schema, max_files), checkpoint)
+                job(feed).awaitTermination()

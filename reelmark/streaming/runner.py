@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+# A micro-batch that keeps a large cluster busy, yet is cheap to repeat after a failure.
+FILES_PER_BATCH = 4096
+
 
 @dataclass(frozen=True)
 class Feed:

@@ -4,7 +4,8 @@ import pytest
 
 from reelmark import schemas
 from reelmark.cli import main
-from tests.support import at, epoch, rows_of
+from reelmark.plans.repairs import RepairRefusedError
+from tests.support import at, epoch, files_in, rows_of
 
 FILES = {
     "movies": [
@@ -87,14 +88,56 @@ def test_the_stream_command(lake, run, frame, tmp_path):
     assert stored_ratings(lake) == [4.0]
 
 
-def test_housekeeping_commands(lake, run, frame, capsys):
+def test_maintenance_prints_expired_folders_and_deletes_nothing(lake, run, frame, capsys):
     for day in (1, 2):
         lake.gold_ratings.append(frame([(1, 1, 4.0, at(f"1998-01-0{day}"))], schemas.RATINGS))
         lake.gold_movies.replace(lake.gold_movies.read())
-    assert run("compact", "--month", "1998-01") == 0
+    stored = files_in(lake.root)
+    assert run("maintain", "--keep", "1") == 0
     assert (stored_ratings(lake), len(lake.gold_ratings.read().inputFiles())) == ([4.0, 4.0], 1)
-    assert run("superseded") == 0
-    assert capsys.readouterr().out == f"{lake.gold_movies.path}/v00000001\n"
+    expired = capsys.readouterr().out.split()
+    assert expired == [f"{lake.gold_movies.path}/v00000001", *lake.gold_ratings.superseded()]
+    assert files_in(lake.root).items() > stored.items()
+
+
+@pytest.fixture
+def land_ratings(run, tmp_path):
+    """Land a CSV file of (user, rating) pairs for one movie and time."""
+
+    def land(*ratings):
+        lines = [f"{epoch('1998-02-01')},{user},3,{rating}" for user, rating in ratings]
+        (tmp_path / "extract.csv").write_text("\n".join([FILES["ratings"][0], *lines]))
+        assert run("bronze", "--source", "ratings", f"{tmp_path}/extract.csv") == 0
+
+    return land
+
+
+@pytest.mark.parametrize("repair", [("restate", "--month", "1998-02"), ("purge",)])
+def test_a_repair_refuses_a_mere_extract_unless_forced(lake, run, land_ratings, repair):
+    land_ratings((1, 1), (2, 2))
+    assert run("catch-up", "--end", "1998-03-01") == 0
+    land_ratings((2, 2))
+    with pytest.raises(RepairRefusedError):
+        run(*repair)
+    assert stored_ratings(lake) == [1.0, 2.0]
+    assert run(*repair, "--force") == 0
+    assert stored_ratings(lake) == [2.0]
+
+
+@pytest.mark.parametrize("repair", [("restate", "--month", "1998-02"), ("correct",)])
+def test_the_later_line_of_a_file_is_the_correction(lake, run, land_ratings, repair):
+    land_ratings((1, 5))
+    assert run("catch-up", "--end", "1998-03-01") == 0
+    land_ratings((1, 5), (1, 2))
+    assert run(*repair) == 0
+    assert stored_ratings(lake) == [2.0]
+
+
+def test_a_run_with_its_own_date_format_is_rolled_back(lake, run, sources):
+    assert run("weekly", *sources, "--end", "1997-09-28", "--date-formats", "yyyy-M-d") == 0
+    assert rows_of(lake.gold_movies.read(), "item_id") == [(1,)]
+    assert run("rollback") == run("mend-users") == 0
+    assert stored_ratings(lake) == rows_of(lake.gold_movies.read()) == []
 
 
 def test_queries_are_listed_with_their_purpose(capsys):

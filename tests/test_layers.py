@@ -11,8 +11,9 @@ from reelmark.datasets import DATASETS
 from reelmark.operators.merge import ChangeCounts
 from reelmark.plans import bronze, gold, silver
 from reelmark.plans.outcome import Load, raise_failures, run_isolated
+from reelmark.plans.policy import RunPolicy
 from reelmark.plans.weekly import run_weekly
-from reelmark.schedule import GO_LIVE, RunWindow
+from reelmark.schedule import ALL_TIME, GO_LIVE, RunWindow
 from reelmark.sources.ledger import Ledger
 from reelmark.sources.tables import MonthlyTable, SnapshotTable
 from tests.support import at, broken, epoch, files_in, rows_of
@@ -126,7 +127,7 @@ def test_a_failed_dimension_stops_the_facts_and_a_retry_completes_the_run(lake,
 
     raise_failures(run_weekly(lake, delivered(raw), WEEK, RUN))
     assert gold_content(lake) == GOLD_CONTENT
-    assert sorted(set(ledger_content(lake))) == LEDGER_CONTENT
+    assert ledger_content(lake) == LEDGER_CONTENT
 
 
 def test_a_run_that_wrote_its_data_but_no_ledger_is_repeated_harmlessly(lake, raw):
@@ -175,11 +176,11 @@ def test_only_a_month_with_an_update_is_rewritten(lake, frame):
     lake.gold_ratings.append(frame(stored, schemas.RATINGS))
     week = [(1, 1, 2.0, march), (1, 1, 1.0, april), (2, 1, 3.0, april), (3, 1, None, april)]
     lake.silver_ratings.append(frame(week, schemas.RATINGS))
-    before = files_in(lake.gold_ratings.path)
+    before = set(lake.gold_ratings.read().inputFiles())
 
     load = gold.load_ratings(lake, WEEK, RUN)
     assert (load.records_loaded, load.changes) == (3, ChangeCounts(inserted=1, updated=1))
-    replaced = before.keys() - files_in(lake.gold_ratings.path).keys()
+    replaced = before - set(lake.gold_ratings.read().inputFiles())
     assert replaced and all("month_key=1998-03" in name for name in replaced)
     assert rows_of(lake.gold_ratings.read(), "rating") == [(1.0,), (1.0,), (2.0,), (3.0,)]
 
@@ -195,3 +196,48 @@ def test_the_initial_load_follows_another_go_live(lake, raw):
     raise_failures(run_weekly(lake, delivered(raw), window, RUN))
     movies, _, facts = gold_content(lake)
     assert ([movie[1] for movie in movies], facts) == (["Dust", "Later"], GOLD_CONTENT[2])
+
+
+def test_landing_by_path_changes_no_value_and_silver_sets_unusable_rows_aside(lake, tmp_path):
+    big, second = 2**63 - 1, epoch("1998-03-30")
+    (tmp_path / "users.csv").write_text(
+        f'user_id,age,gender,occupation,zip_code\n{big},NA,f,"night\nnurse",\nx7,None,m,cook,01\n'
+    )
+    (tmp_path / "ratings.csv").write_text(
+        f'user_id,item_id,rating,timestamp,note\n{big},-1,4,{second},"so\nso"\n1,1,good,{second},\n'
+    )
+    paths = {name: f"{tmp_path}/{name}.csv" for name in ("users", "ratings")}
+    raise_failures(bronze.land_paths(lake, paths) + silver.run_silver(lake, WEEK, RUN))
+
+    unusable = ("x7", "None", "m", "cook", "01")
+    landed = rows_of(lake.bronze("users").read().drop(schemas.ORIGIN))
+    assert landed == [(str(big), "NA", "f", "night\nnurse", ""), unusable]
+    assert rows_of(lake.silver_users.read()) == [(big, None, "F", "Night\nNurse", None)]
+    ratings = rows_of(lake.silver_ratings.read(), "user_id", "item_id", "note")
+    assert ratings == [(big, -1, "so\nso")]
+    assert rows_of(lake.quarantine("silver_users").read())[0][:-1] == (*unusable, "missing_id")
+    assert rows_of(lake.quarantine("silver_ratings").read(), "rating") == [("good",)]
+
+
+def test_other_date_formats_are_a_setting_of_the_run(lake, frame):
+    export = frame([(1, "Dust", "06/30/1993", None, None)], schemas.RAW_MOVIES)
+    load = silver.load_dataset(lake, "movies", export, WEEK, RUN)
+    assert (load.status, load.rows_quarantined) == ("empty", 1)
+    silver.load_dataset(lake, "movies", export, WEEK, RUN, RunPolicy(date_formats=("MM/dd/yyyy",)))
+    assert rows_of(lake.silver_movies.read(), "release_date") == [(at("1993-06-30"),)]
+    with pytest.raises(ValueError, match="not 'YY'"):
+        RunPolicy(date_formats=("d.M.YY",))
+
+
+def test_extra_columns_stay_readable_in_silver_and_out_of_gold(lake, raw):
+    users = raw["users"].withColumn("Channel", F.explode(F.lit(["web", "app"])))
+    silver.load_users(lake, users, RUN)
+    assert rows_of(lake.silver_users.read(), "user_id", "channel") == [(1, "app"), (1, "web")]
+    assert gold.load_users(lake, RUN).changes == ChangeCounts(inserted=1)
+
+    silver.load_ratings(lake, raw["ratings"], ALL_TIME, RUN)
+    stored, last = files_in(lake.silver_ratings.path), raw["ratings"].where("rating = 5")
+    silver.load_ratings(lake, last.withColumn("a.b", F.explode(F.lit(["x", "NA"]))), ALL_TIME, RUN)
+    plain = [(rating, None) for rating in (1.0, 2.0, 4.0, 4.5, 5.0)]
+    assert rows_of(lake.silver_ratings.read(), "rating", "a.b") == [*plain, (5.0, "x")]
+    assert files_in(lake.silver_ratings.path).items() > stored.items()

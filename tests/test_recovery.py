@@ -3,12 +3,16 @@
 import pytest
 
 from reelmark import Lake, schemas
+from reelmark.datasets import MOVIES, RATINGS, USERS
 from reelmark.operators.merge import ChangeCounts
 from reelmark.plans import backlog, bronze, gold, repairs, silver, summary
 from reelmark.plans.adoption import adopt_warehouse
-from reelmark.plans.deliveries import load_rating_files, replay_deliveries
+from reelmark.plans.deliveries import LEFT_OUT, load_rating_files, replay_deliveries
+from reelmark.queries import ingestion
+from reelmark.queries.inputs import read_inputs
 from reelmark.schedule import GO_LIVE, WEEK, RunWindow
-from reelmark.sources.deliveries import inspect_files
+from reelmark.sources import tables
+from reelmark.sources.deliveries import inspect_files, read_dataset
 from reelmark.sources.ledger import Ledger
 from reelmark.sources.tables import MonthlyTable
 from tests.support import at, broken, epoch, files_in, rows_of
@@ -145,6 +149,25 @@ def test_bronze_holds_the_latest_landed_file_unchanged(lake, deliveries):
     assert not lake.bronze("users").exists()
 
 
+def test_every_landed_file_is_written_so_a_failed_write_leaves_the_one_before(
+    lake, deliveries, monkeypatch
+):
+    days = ("1998-04-05", "1998-04-12", "1998-04-19")
+    files, lines = deliveries(*((day, "users", HEADERS["users"], [day]) for day in days))
+    write = tables.write_table
+
+    def write_all_but_the_last(rows, folder, file_format):
+        if "_19980419" in folder:
+            raise OSError("storage is down")
+        write(rows, folder, file_format)
+
+    monkeypatch.setattr(tables, "write_table", write_all_but_the_last)
+    loads = bronze.land_inspected(lake, inspect_files(files, lines).collect(), lines)
+    assert [load.status for load in loads] == ["landed", "landed", "failed"]
+    assert len(lake.bronze("users").history()) == 2
+    assert rows_of(lake.bronze("users").read(), "user_id") == [("1998-04-12",)]
+
+
 def test_loading_an_older_extract_again_does_not_undo_a_correction(lake, deliveries):
     files, lines = deliveries(
         ("1998-04-05", "ratings", HEADERS["ratings"], ["1,1,5,100", "1,1,five,100"]),
@@ -180,4 +203,72 @@ def test_a_replay_retries_failures_skips_bad_deliveries_and_catches_up(lake, del
     assert [time.day for (time,) in rows_of(lake.gold_ratings.read(), "rated_at")] == [1, 15, 22]
     assert rows_of(lake.gold_movies.read(), "movie_title") == [("Nurse Life",)]
     versions = rows_of(lake.gold_users.read(), "occupation", "zip_code", "valid_to")
-    assert versions == [("Baker", "02139", at("1998-04-26 03:00")), ("Nurse", "02139", None)]
+    assert versions == [
+        ("Baker", "02139", at("1998-04-19 03:00")),
+        ("Diver", "02139", at("1998-04-26 03:00")),
+        ("Nurse", "02139", None),
+    ]
+
+
+def test_extracts_of_a_held_back_week_reach_gold_and_left_out_ratings_are_kept(lake, deliveries):
+    def delivery(key, day, *rated, **headers):
+        records = {
+            "movies": [f"{key},Film,1990-01-01,,drama"],
+            "users": [f"{key},30,f,baker,1", f"{key}0,old,f,baker,1"],
+            "ratings": [f"{key},1,4,{epoch(time)}" for time in rated],
+        }
+        return [(day, name, header, records[name]) for name, header in (HEADERS | headers).items()]
+
+    archive = deliveries(
+        *delivery(1, "1998-04-05 03:00", "1998-04-01", "1998-04-05 01:00"),
+        *delivery(2, "1998-04-13 03:00", ratings=None),
+        *delivery(3, "1998-04-19 03:00", "1998-03-01", "1998-04-15"),
+    )
+    runs = replay_deliveries(lake, *archive)
+    assert [loads[-1].status for loads in runs.values()] == ["loaded", "skipped", "loaded"]
+    assert rows_of(lake.gold_movies.read(), "item_id") == [(1,), (2,), (3,)]
+    assert rows_of(lake.gold_users.read(), "user_id") == [(1,), (2,), (3,)]
+    assert rows_of(lake.quarantine("gold_users").read(), "user_id") == [(10,), (20,), (30,)]
+    left_out = rows_of(lake.quarantine(LEFT_OUT).read(), "user_id", "reason")
+    assert left_out == [(1, "past_window"), (3, "behind_mark")]
+
+
+def test_the_replay_query_accounts_for_every_landed_rating_and_silver_row(
+    spark, lake, table_folder, monkeypatch
+):
+    folder = table_folder("sf0.001")
+    monkeypatch.setattr(
+        ingestion, "new_lake", lambda _, **stored: adopt_warehouse(lake, **stored) or lake
+    )
+    report = ingestion.delivery_replay_to_gold(spark, folder)
+    files, lines = read_inputs(spark, folder, "source_files", "source_lines")
+
+    def keys(dataset, *frames):
+        return {key for rows in frames for key in rows_of(rows.select(dataset.keys))}
+
+    landed = inspect_files(files, lines).where("status = 'landed'").select(files.columns)
+    set_aside = [lake.quarantine(name).read() for name in (LEFT_OUT, "gold_ratings")]
+    delivered = keys(RATINGS, read_dataset(landed, lines, RATINGS).dropna())
+    assert delivered and delivered <= keys(RATINGS, lake.gold_ratings.read(), *set_aside)
+    assert rows_of(report.groupBy().sum("rows_left_out")) == [(set_aside[0].count(),)]
+    for dataset in (MOVIES, USERS):
+        snapshots, merged = (lake.table(layer, dataset.name) for layer in ("silver", "gold"))
+        settled = keys(dataset, merged.read(), lake.quarantine(f"gold_{dataset.name}").read())
+        assert keys(dataset, *map(snapshots.read, snapshots.history())) <= settled
+
+
+def test_rivals_without_an_order_of_arrival_are_quarantined_not_guessed(warehouse, source):
+    rivals = source((1, 5.0, "1998-02-10"), (1, 3.0, "1998-02-10")).drop("received_at")
+    repairs.restate_month(warehouse, rivals, "1998-02")
+    assert rows_of(warehouse.gold_ratings.read(), "rating") == [(1.0,), (2.0,)]
+    assert rows_of(warehouse.quarantine("undecided_ratings").read(), "rating") == [(3.0,), (5.0,)]
+
+
+def test_a_purge_leaves_other_months_alone_and_a_second_one_everything(warehouse, source):
+    history, facts = source((2, 4.0, "1998-02-11")), warehouse.gold_ratings
+    january = facts.read_months(["1998-01"]).inputFiles()
+    assert repairs.purge_withdrawn(warehouse, history) == {"1998-02": 1}
+    assert facts.read().inputFiles() == january
+    stored = files_in(warehouse.root)
+    assert repairs.purge_withdrawn(warehouse, history) == {}
+    assert files_in(warehouse.root) == stored

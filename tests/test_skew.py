@@ -5,6 +5,8 @@ rows that each task read from a shuffle are taken from the event log.
 """
 
 import json
+import os
+import re
 from collections import defaultdict
 
 import pytest
@@ -19,6 +21,9 @@ from reelmark.models.factors import FactorSettings
 from reelmark.models.ratings import adjusted_scores
 from reelmark.models.similarity import nearest_movies
 from reelmark.operators.merge import merge_type2
+from reelmark.operators.timeline import join_as_of
+from reelmark.plans import bronze
+from reelmark.queries import layers, upkeep
 from reelmark.reports import audience, dimensions, movies
 from reelmark.runtime.scratch import Scratch
 
@@ -54,16 +59,37 @@ def spark(spark_settings, event_folder):
 
 
 @pytest.fixture
-def assert_spread(spark, event_folder):
-    """Run a job and check every shuffle that it reads."""
+def events_of(spark, event_folder):
+    """Run a job and return the events of one kind that Spark logged meanwhile."""
 
-    def check(job):
+    def run(job, kind="SparkListenerTaskEnd"):
         (path,) = event_folder.glob("local-*")
         with path.open() as log, Scratch(spark) as scratch:
-            log.read()
+            log.seek(0, os.SEEK_END)
             job(scratch).write.format("noop").mode("overwrite").save()
             spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
-            tasks = [json.loads(line) for line in log if '"SparkListenerTaskEnd"' in line]
+            return [json.loads(line) for line in log if f'{kind}"' in line[:100]]
+
+    return run
+
+
+@pytest.fixture
+def shuffled_rows(events_of):
+    """Run a job and count the rows that it wrote to shuffles."""
+
+    def count(job):
+        writes = (task["Task Metrics"]["Shuffle Write Metrics"] for task in events_of(job))
+        return sum(write["Shuffle Records Written"] for write in writes)
+
+    return count
+
+
+@pytest.fixture
+def assert_spread(events_of):
+    """Run a job and check every shuffle that it reads."""
+
+    def check(job):
+        tasks = events_of(job)
         stages = defaultdict(list)
         for task in tasks:
             shuffle = task["Task Metrics"]["Shuffle Read Metrics"]
@@ -141,7 +167,7 @@ def test_history_audit(assert_spread, history):
 def test_type2_merge(assert_spread, history):
     export = history.dropDuplicates(["user_id"]).drop("valid_from", "valid_to", "is_current")
     export = export.withColumn("exported_at", from_epoch(F.lit(2**30)))
-    assert_spread(lambda _: merge_type2(history, export, ["user_id"], ["zip_code"]))
+    assert_spread(lambda scratch: merge_type2(history, export, ["user_id"], ["zip_code"], scratch))
 
 
 def test_a_key_with_countless_conflicting_rows(assert_spread, hot_user):
@@ -176,3 +202,32 @@ def test_similar_movies_do_not_pair_the_likes_of_hot_users(assert_spread, hot_us
 
 def test_a_huge_group_of_duplicates(assert_spread, hot_movie, catalogue):
     assert_spread(lambda scratch: duplicate_groups(catalogue, hot_movie, scratch))
+
+
+def test_twenty_users_who_like_most_movies_shuffle_in_step_with_the_catalogue(spark, shuffled_rows):
+    def shuffled(catalogue_size):
+        pairs = spark.range(20 * catalogue_size).where("pmod(xxhash64(id), 10) < 8")
+        ratings = pairs.selectExpr("id % 20 AS user_id", "id DIV 20 AS item_id", "5D AS rating")
+        return shuffled_rows(lambda scratch: nearest_movies(ratings, scratch))
+
+    assert shuffled(4000) < 2.4 * shuffled(2000)
+
+
+def test_the_as_of_join_shuffles_the_facts_once(shuffled_rows, hot_user, history):
+    versions = history.where("hash(valid_from) % 100 = 0")
+    moved = shuffled_rows(lambda _: join_as_of(hot_user, versions, "user_id", "rated_at"))
+    assert moved < 1.1 * ROWS
+
+
+def test_landing_scans_its_source_once(events_of, lake, hot_user):
+    source = bronze.Source(hot_user, hot_user.columns, None)
+    tasks = events_of(lambda _: bronze.land(lake, {"ratings": source}) and hot_user.limit(0))
+    assert sum(task["Task Metrics"]["Input Metrics"]["Records Read"] for task in tasks) == ROWS
+
+
+@pytest.mark.parametrize("query", [layers.weekly_run, upkeep.withdrawn_ratings_purge])
+def test_no_plan_of_a_load_has_a_nested_loop_or_python(spark, events_of, table_folder, query):
+    started = events_of(lambda _: query(spark, table_folder("sf0.001")), "SQLExecutionStart")
+    plans = "".join(event["physicalPlanDescription"] for event in started)
+    assert "InsertIntoHadoopFsRelationCommand" in plans
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|EvalPython", plans)

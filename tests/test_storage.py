@@ -1,5 +1,6 @@
 """Files, lake tables, scratch folders and the database. Odd texts are made up for the tests."""
 
+import csv
 import os
 import random
 import uuid
@@ -14,8 +15,11 @@ from reelmark import schemas
 from reelmark.functions.text import MISSING_TOKENS
 from reelmark.operators.incremental import BatchStats
 from reelmark.plans.staging import RatingStage
+from reelmark.runtime import filesystem
 from reelmark.runtime.scratch import Scratch
+from reelmark.runtime.session import session_settings
 from reelmark.schedule import RunWindow
+from reelmark.sources.csv_files import read_csv
 from reelmark.sources.database import Database, TableExistsError
 from reelmark.sources.files import last_modified, read_sources, read_table, write_table
 from reelmark.sources.tables import SnapshotTable
@@ -33,12 +37,35 @@ def test_csv_is_read_by_name_as_text(spark, tmp_path):
     assert rows_of(rows) == [(1, "02139", 'a, "b"\nc'), (2, None, None)]
 
 
-@pytest.mark.parametrize("multi_line", ["true", "false"])
+@pytest.mark.parametrize("first", ["1,2", '1,"two\nlines"'])
 @pytest.mark.parametrize("record", ['3,"4",5', '"3,4', '"3"x,4'])
-def test_malformed_records_are_not_repaired_silently(spark, tmp_path, record, multi_line):
-    (tmp_path / "bad.csv").write_text(f"a,b\n1,2\n{record}\n5,6\n")
-    with pytest.raises(Exception, match="malformed record|FAILED_READ_FILE"):
-        read_table(spark, f"{tmp_path}/bad.csv", multiLine=multi_line).count()
+def test_malformed_records_are_not_repaired_silently(spark, tmp_path, record, first):
+    (tmp_path / "bad.csv").write_text(f"a,b\n{first}\n{record}\n5,6\n")
+    with pytest.raises(Exception, match="malformed record"):
+        read_table(spark, f"{tmp_path}/bad.csv").count()
+
+
+@pytest.mark.parametrize("alphabet", ['a,"é ', 'a,"é\r\n'])
+def test_one_csv_file_is_read_by_many_tasks_in_its_order(spark, tmp_path, alphabet):
+    chance = random.Random(0)
+    sizes = [chance.randrange(12) for _ in range(3000)]
+    texts = ("".join(chance.choices(alphabet, k=size)) for size in [*sizes, 30_000, 1])
+    rows = [(str(n), text) for n, text in enumerate(texts)]
+    with open(tmp_path / "users.csv", "w", newline="", encoding="utf-8-sig") as file:
+        csv.writer(file).writerows([("n", "text"), *rows])
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
+        table = read_csv(spark, f"{tmp_path}/users.csv")
+        read = table.orderBy(schemas.ORIGIN).collect()
+    assert [(row.n, row.text) for row in read] == rows
+    assert len({row[schemas.ORIGIN].block for row in read}) > 8
+
+
+def test_a_record_may_equal_the_header_but_files_may_not_differ_in_it(spark, tmp_path):
+    (tmp_path / "1.csv").write_text("a,b\n1,2\na,b\n")
+    assert rows_of(read_table(spark, str(tmp_path))) == [("1", "2"), ("a", "b")]
+    (tmp_path / "2.csv").write_text("b,a\n2,1\n")
+    with pytest.raises(Exception, match="another header"):
+        read_table(spark, str(tmp_path)).count()
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
@@ -103,8 +130,8 @@ def test_absent_tables_are_empty_with_their_columns(lake):
 
 
 def test_a_damaged_ledger_is_not_taken_for_an_absent_one(lake):
-    Path(lake.ledger.path).mkdir(parents=True)
-    Path(lake.ledger.path, "entries.parquet").write_text("not Parquet")
+    Path(lake.ledger.folder()).mkdir(parents=True)
+    Path(lake.ledger.folder(), "entries.parquet").write_text("not Parquet")
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
         lake.ledger.mark("gold", "ratings")
 
@@ -134,6 +161,21 @@ def test_months_are_replaced_and_emptied_one_by_one(frame, lake):
     assert files_in(f"{table.path}/month_key=1998-02") == february_files
 
 
+def test_a_stop_inside_a_month_swap_loses_nothing(frame, lake, monkeypatch):
+    table = lake.silver_ratings
+    table.append(frame([FEBRUARY, MARCH], schemas.RATINGS))
+    stored, raised = files_in(table.path), table.read().withColumn("rating", F.lit(5.0))
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(filesystem, "move", Mock(side_effect=OSError("stopped")))
+        table.replace_months(raised)
+    assert rows_of(table.read(), "rating") == [(2.0,), (3.0,)]
+
+    table.replace_months(raised)
+    assert rows_of(table.read(), "rating") == [(5.0,), (5.0,)]
+    assert files_in(table.path).items() > stored.items()
+    assert len(table.superseded()) == 4
+
+
 def test_files_left_by_a_killed_append_are_not_published_by_the_next(frame, lake):
     table, batch = lake.silver_ratings, frame([MARCH], schemas.RATINGS)
     batch.write.parquet(f"{table.path}/_temporary/0/task_1_0000_m_000000/month_key=1998-03")
@@ -144,7 +186,8 @@ def test_files_left_by_a_killed_append_are_not_published_by_the_next(frame, lake
 def test_a_week_reads_only_the_months_that_it_overlaps(frame, lake, capsys):
     table = lake.silver_ratings
     table.append(frame([FEBRUARY, MARCH, APRIL], schemas.RATINGS))
-    Path(table.path, "month_key=1998-02", "unreadable.parquet").write_text("not Parquet")
+    (february,) = Path(table.path).glob("month_key=1998-02/*/*.parquet")
+    february.write_text("not Parquet")
     week = table.read_span(RunWindow.week(at("1998-03-29")).span())
     assert rows_of(week.drop("month_key")) == [MARCH, APRIL]
     assert "GreaterThanOrEqual(rated_at,1998-03-29" in plan_of(week, capsys)
@@ -165,6 +208,9 @@ def test_scratch_removes_its_own_folder_and_no_other(spark):
         assert (rows_of(small), rows_of(rest)) == ([(0,)], [(1,), (2,)])
         folder = Path(scratch.new_path()).parent
         assert folder.is_dir()
+        for foreign in (str(folder.parent), f"{folder}/../other", f"{folder}-other"):
+            with pytest.raises(ValueError, match="not part of"):
+                scratch.discard(foreign)
     assert not folder.exists()
     assert other.count() == 3
 

@@ -6,6 +6,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from reelmark import schemas
+from reelmark.plans import gold
+from reelmark.schedule import RunWindow
 from reelmark.sources.ledger import Ledger
 from reelmark.sources.tables import MonthlyTable, SideTable, SnapshotTable
 from reelmark.streaming import dimensions, lateness, ratings, totals
@@ -91,6 +93,22 @@ def test_an_older_row_never_undoes_a_newer_one(lake, frame, deliver):
     assert rows_of(lake.gold_ratings.read(), "rating") == [(2.0,)]
 
 
+def test_a_batch_that_changes_no_rating_touches_no_fact_file(lake, frame, deliver):
+    lake.gold_ratings.append(frame([(1, 1, 2.0, at("1998-03-02"))], schemas.RATINGS))
+    stored = files_in(lake.gold_ratings.path)
+    deliver(partial(ratings.stream_to_gold, lake), rating(2.0))
+    assert files_in(lake.gold_ratings.path) == stored
+
+
+@pytest.mark.parametrize("stored", [[], [5.0]])
+def test_a_scheduled_load_does_not_undo_a_streamed_correction(lake, frame, deliver, stored):
+    lake.gold_ratings.append(frame([(1, 1, r, at("1998-03-02")) for r in stored], schemas.RATINGS))
+    lake.silver_ratings.append(frame([(1, 1, 2.0, at("1998-03-02"))], schemas.RATINGS))
+    deliver(partial(ratings.stream_to_gold, lake), rating(5.0))
+    gold.load_ratings(lake, RunWindow.week(at("1998-03-01")), at("1998-03-08"))
+    assert rows_of(lake.gold_ratings.read(), "rating") == [(5.0,)]
+
+
 def test_weekly_totals_count_late_rows_once_after_a_far_future_one(lake, deliver):
     job = partial(totals.stream_weekly_totals, lake)
     deliver(job, rating(1.0), rating(1.0, rated="2030-01-01"))
