@@ -1,7 +1,7 @@
 """A small table of made-up pages with known main text, to train on when no other is at hand.
 
-Pages are put together from the usual parts of a site, in three styles of markup: semantic tags,
-telling class names, and bare ``div`` elements, where only the text itself tells parts apart.
+Pages are put together from the usual parts of a site, in four styles of markup: semantic tags,
+telling class names, bare ``div`` elements, and flat blocks that only their text tells apart.
 """
 
 import random
@@ -15,6 +15,7 @@ _OPENERS = {
     "menu": ("nav", 'div class="menu"'),
     "notice": ("dialog", 'div class="cookie-notice"'),
     "advert": ('div class="ad"', 'div class="sponsored"'),
+    "byline": ("footer", 'p class="byline"'),
     "sidebar": ("aside", 'div class="sidebar"'),
     "related": ("aside", 'div class="related"'),
     "form": ("form", 'div class="newsletter"'),
@@ -23,13 +24,13 @@ _OPENERS = {
     "article": ("article", 'div class="post"'),
     "page": ("main", 'div id="content"'),
 }
-_SEMANTIC, _NAMED, _BARE = range(3)
+_SEMANTIC, _NAMED, _BARE, _FLAT = range(4)
 
 
-def example_pages(pages: int = 240, seed: int = 0) -> list[tuple[str, str]]:
+def example_pages(pages: int = 400, seed: int = 0) -> list[tuple[str, str]]:
     """Return rows of ``LABELLED_PAGES``, the same for the same arguments."""
     chance = random.Random(seed)
-    return [_PageWriter(chance, number % 3).write() for number in range(pages)]
+    return [_PageWriter(chance, number % 4).write() for number in range(pages)]
 
 
 class _PageWriter:
@@ -37,6 +38,7 @@ class _PageWriter:
         self._chance, self._style = chance, style
         self._numbers = count()
         self._main: list[str] = []
+        self._paragraph = chance.choice(["p", "p", "p", "div"])
 
     def write(self) -> tuple[str, str]:
         article = self._wrap("article", self._article())
@@ -49,13 +51,14 @@ class _PageWriter:
 
     def _article(self) -> str:
         headline = f"<h1>{self._kept(1, 14)}</h1>"
-        if self._style == _SEMANTIC and self._chance.random() < 0.3:
-            headline = f"<header>{headline}</header>"
-        sections = self._chance.choice([1, 1, 1, 1, 2, 3]) if self._style != _BARE else 1
-        bodies = [self._passages() for _ in range(sections)]
-        if sections == 1 and self._chance.random() < 0.8:
-            return headline + bodies[0]
-        return headline + "".join(f"<section>{body}</section>" for body in bodies)
+        if self._style < _BARE and self._chance.random() < 0.5:
+            headline = self._wrap("header", headline + self._some("byline"))
+        bodies = [self._passages() for _ in range(self._chance.choice([1, 1, 1, 1, 2, 3]))]
+        if self._style == _FLAT or self._chance.random() < 0.5:
+            return headline + "".join(bodies)
+        opener = "<section>" if self._style == _SEMANTIC else '<section class="part">'
+        parts = (f"{opener}{body}</section>" for body in bodies)
+        return headline + self._some("related").join(parts)
 
     def _passages(self) -> str:
         kinds = dict(long=10, short=4, linked=3, heading=2, list=1, quote=1, aside=2)
@@ -65,11 +68,11 @@ class _PageWriter:
     def _passage(self, kind: str) -> str:
         match kind:
             case "long":
-                return f"<p>{self._kept(12, 140)}</p>"
+                return f"<{self._paragraph}>{self._kept(12, 140)}</{self._paragraph}>"
             case "short":
-                return f"<p>{self._kept(1, 12)}</p>"
+                return f"<{self._paragraph}>{self._kept(1, 12)}</{self._paragraph}>"
             case "linked":
-                *plain, link = self._kept(3, 30).split()
+                *plain, link = self._kept(3, self._chance.choice([6, 30])).split()
                 return f'<p>{" ".join(plain)} <a href="/">{link}</a></p>'
             case "heading":
                 return f"<h2>{self._kept(1, 8)}</h2>"
@@ -77,37 +80,50 @@ class _PageWriter:
                 return f"<ul>{''.join(f'<li>{self._kept(1, 20)}</li>' for _ in range(3))}</ul>"
             case "quote":
                 return f"<blockquote>{self._kept(5, 50)}</blockquote>"
-        return self._part("related" if self._style == _BARE else "advert")
+        asides = ["related"] if self._style >= _BARE else ["advert", "byline"]
+        return self._part(self._chance.choice(asides), may_be_bare=False)
 
     def _some(self, *names: str) -> str:
         return "".join(self._part(name) for name in names if self._chance.random() < 0.6)
 
-    def _part(self, name: str) -> str:
+    def _part(self, name: str, may_be_bare: bool = True) -> str:
         match name:
+            case "notice" | "advert" | "form" | "footer" if self._style == _FLAT:
+                inner = f"<p>{self._words(2, 9)} {self._link(3)}</p>"
+            case "sidebar" | "comments" if self._style == _FLAT:
+                inner = f"<p>{self._words(1, 3)}</p>{self._links(8)}<p>{self._words(2, 9)}</p>"
             case "header":
-                inner = f"<h1>{self._link(3)}</h1><div>{self._words(2, 9)}</div>"
+                title = self._chance.choice([self._link(3), self._words(1, 3)])
+                inner = f"<h1>{title if self._style < _BARE else self._link(3)}</h1>"
+                inner += f"<div>{self._words(2, 9)}</div>"
+            case "byline":
+                inner = self._words(1, 8)
             case "menu":
                 inner = self._links(2)
             case "sidebar":
-                inner = f"<h3>{self._words(1, 3)}</h3>{self._links(8)}<p>{self._words(5, 40)}</p>"
+                inner = f"<h3>{self._words(1, 3)}</h3>{self._links(8)}{self._chatter()}"
             case "related":
                 inner = f"<p>{self._words(0, 2)} {self._link(9)} {self._link(9)}</p>"
                 inner += self._links(9)
             case "comments":
-                replies = (
-                    f"<div>{self._link(2)}<p>{self._words(3, 70)}</p></div>" for _ in range(3)
-                )
+                author = self._chance.choice([self._link(2), self._words(1, 2), ""])
+                replies = (f"<div>{author}{self._chatter()}</div>" for _ in range(3))
                 inner = f"<h3>{self._words(1, 2)}</h3>{''.join(replies)}"
             case _:
-                inner = f"{self._words(3, 30)} {self._chance.choice(['', self._link(3)])}"
-                inner = self._chance.choice([inner, f"<p>{inner}</p>"])
-        return self._wrap(name, inner, may_be_bare=True)
+                plain = f"{self._words(3, 60)} {self._chance.choice(['', self._link(3)])}"
+                inner = self._chance.choice([plain, self._chatter()])
+        return self._wrap(name, inner, may_be_bare)
 
     def _wrap(self, name: str, inner: str, may_be_bare: bool = False) -> str:
+        if self._style == _FLAT:
+            return inner
         bare = self._style == _BARE or (may_be_bare and self._chance.random() < 0.15)
         opener = "div" if bare else _OPENERS[name][self._style]
         return f"<{opener}>{inner}</{opener.split()[0]}>"
 
+    def _chatter(self) -> str:
+        return "".join(f"<p>{self._words(3, 90)}</p>" for _ in range(self._chance.randint(1, 2)))
+
     def _links(self, most_words: int) -> str:
         items = (f"<li>{self._link(most_words)}</li>" for _ in range(self._chance.randint(2, 6)))
         return f"<ul>{''.join(items)}</ul>"

@@ -15,7 +15,8 @@ _INLINE = frozenset(
     "samp small span strike strong sub sup time tt u var wbr".split()
 )
 _END_THEIR_LIKE = frozenset("li dd dt td th tr".split())
-_PARAGRAPHS = frozenset("p h1 h2 h3 h4 h5 h6 pre".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_PARAGRAPHS = _HEADINGS | {"p", "pre"}
 
 # Elements, and words in a class, id or role, that announce a page's furniture or its article.
 _FURNITURE_TAGS = frozenset("nav aside footer header menu dialog".split())
@@ -39,6 +40,9 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _OVERLONG_NUMBER = re.compile(r"&#0*(\d{1,8})\d*")
 
+# How much more the words of an element count if it follows a headline, and again in an article.
+_CORE_BOOST = 12
+
 FEATURES = (
     "words",
     "link_density",
@@ -46,23 +50,27 @@ FEATURES = (
     "previous_link_density",
     "next_words",
     "next_link_density",
-    "is_headline",
+    "is_heading",
     "is_paragraph",
     "in_furniture",
     "in_article",
     "in_core",
+    "next_in_core",
+    "outside_core",
 )
 
 
 @dataclass(slots=True, eq=False)
 class _Element:
     name: str
+    attributes: str
     parent: "_Element | None"
     in_furniture: bool = False
     in_article: bool = False
     in_core: bool = False
     holds_headline: bool = False
     plain_words: float = 0
+    blocks: int = 0
 
 
 @dataclass(slots=True)
@@ -79,16 +87,19 @@ def describe_blocks(page: str) -> tuple[list[str], list[tuple]]:
     """Return the text of each block of a page, in order, and its ``FEATURES``."""
     reader = _PageReader(page)
     _mark_regions(reader.elements, reader.blocks)
-    measures = [(0, 0.0), *((block.words, block.link_density) for block in reader.blocks), (0, 0.0)]
-    features = [
-        (*measures[at + 1], *measures[at], *measures[at + 2], *_surroundings(block.element))
-        for at, block in enumerate(reader.blocks)
-    ]
+    _mark_core(reader.elements, reader.blocks)
+    sizes = [(0, 0.0), *((block.words, block.link_density) for block in reader.blocks), (0, 0.0)]
+    core = [*(block.element.in_core for block in reader.blocks), False]
+    has_core, features = any(core), []
+    for at, block in enumerate(reader.blocks):
+        place = core[at + 1], has_core and not core[at]
+        features.append((*sizes[at + 1], *sizes[at], *sizes[at + 2], *_marks(block), *place))
     return [block.text for block in reader.blocks], features
 
 
-def _surroundings(element: _Element) -> tuple[bool, ...]:
-    kind = element.name == "h1", element.name in _PARAGRAPHS
+def _marks(block: Block) -> tuple[bool, ...]:
+    element = block.element
+    kind = element.name in _HEADINGS, element.name in _PARAGRAPHS
     return *kind, element.in_furniture, element.in_article, element.in_core
 
 
@@ -112,7 +123,7 @@ class _PageReader:
 
     def __init__(self, page: str) -> None:
         self.blocks: list[Block] = []
-        self.elements = [_Element("", None)]
+        self.elements = [_Element("", "", None)]
         self._current, self._open = self.elements[0], Counter()
         self._parts: list[str] = []
         self._linked, in_link, after_break = 0, False, False
@@ -148,7 +159,7 @@ class _PageReader:
         if name == self._current.name and name in _END_THEIR_LIKE:
             self._close(name)
         if name not in ("html", "head", "body"):
-            self._current = _Element(name, self._current, *_announces(name, attributes))
+            self._current = _Element(name, attributes, self._current, *_announces(name, attributes))
             self.elements.append(self._current)
             self._open[name] += 1
 
@@ -171,11 +182,13 @@ def _announces(name: str, attributes: str) -> tuple[bool, bool]:
 
 
 def _mark_regions(elements: list[_Element], blocks: list[Block]) -> None:
-    """Pass the marks of elements down, and find the core: the densest run of plain paragraphs."""
+    """Sum up what each element holds, and pass what its markup announces down."""
     for block in blocks:
+        block.element.blocks += 1
         block.element.plain_words += block.words * (1 - block.link_density)
         block.element.holds_headline |= block.element.name == "h1"
     for element in reversed(elements[1:]):
+        element.parent.blocks += element.blocks
         element.parent.plain_words += element.plain_words
         element.parent.holds_headline |= element.holds_headline
     for element in elements[1:]:
@@ -185,13 +198,30 @@ def _mark_regions(elements: list[_Element], blocks: list[Block]) -> None:
         element.in_furniture |= element.parent.in_furniture
         element.in_article |= element.parent.in_article
 
-    weights = Counter()
-    for block in blocks:
+
+def _mark_core(elements: list[_Element], blocks: list[Block]) -> None:
+    """Find the element whose paragraphs have the most plain words, favouring one after a headline.
+
+    Siblings with the same opening tag continue it, as when adverts interrupt an article. A page
+    that does not set its paragraphs apart from the rest has no core.
+    """
+    weights, holders = Counter(), {elements[0]: elements[0]}
+    for element in elements[1:]:
+        is_paragraph = element.blocks == 1 or element.name in _PARAGRAPHS
+        stands_alone = element.in_article and not element.parent.in_article
+        holders[element] = holders[element.parent] if is_paragraph and not stands_alone else element
+    after_headline = set()
+    for block, previous in zip(blocks, [None, *blocks]):
         if not block.element.in_furniture:
-            holder = block.element.parent if block.element.name in _PARAGRAPHS else block.element
-            boost = 4 ** (holder.holds_headline + holder.in_article)
+            holder = holders[block.element]
+            if previous and previous.element.name == "h1" and not previous.link_density:
+                after_headline.add(holder)
+            boost = _CORE_BOOST ** ((holder in after_headline) + holder.in_article)
             weights[holder] += block.words * (1 - block.link_density) * boost
-    for core, _ in weights.most_common(1):
-        core.in_core = True
-    for element in elements[1:]:
-        element.in_core |= element.parent.in_core
+    core = max(weights, key=weights.get, default=elements[0])
+    if core.blocks < len(blocks):
+        core.in_core, opening = True, (core.parent, core.name, core.attributes)
+        may_continue = bool(core.attributes) or core.name == "section"
+        for element in elements[1:]:
+            is_alike = (element.parent, element.name, element.attributes) == opening
+            element.in_core |= element.parent.in_core or (may_continue and is_alike)

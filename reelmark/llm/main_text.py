@@ -18,7 +18,7 @@ from reelmark.llm.workers import sliced_udf, whole_text
 
 
 def train_block_classifier(
-    labelled: DataFrame, max_pages: int = 1000, depth: int = 7, min_leaf: int = 8
+    labelled: DataFrame, max_pages: int = 1000, depth: int = 8, min_leaf: int = 12
 ) -> DecisionTree:
     """Fit the tree to at most ``max_pages`` rows of ``(html, main_text)``.
 

@@ -33,6 +33,15 @@ LAYOUTS = {
         <div><b>Kim</b><p>{OTHER}</p></div></div><div class=k5>All rights reserved.</div>""",
     "table": f"""<table><tr><td><ul>{MENU}</ul><td>{STORY}<td>{OTHER}</tr>
         <tr><td>All rights reserved.</table>""",
+    "divs as paragraphs": f"""<div><ul>{MENU}</ul></div><div><h1>Big day</h1><div><div>{FIRST}</div>
+        <h2>Then</h2><div>So it went on.</div><div>{SECOND}</div></div></div><div>{OTHER}</div>""",
+    "interrupted": f"""<div><a href=/><h1>The Paper</h1></a><p>{OTHER}</div><div><h1>Big day</h1>
+        <div class=x1><p>{FIRST}<h2>Then</h2></div><div class=x2><ul>{MENU}</ul></div>
+        <div class=x1><p>So it went on.<p>{SECOND}</div></div><div><p>{OTHER}<p>{OTHER}</div>""",
+    "flat": f"<ul>{MENU}</ul>{STORY}<ul>{MENU}</ul><p>All rights reserved.<ul>{MENU}</ul>",
+    "sections": f"""<div>{OTHER}</div><article><header><h1>Big day</h1><p>By Sam</header>
+        <section><p>{FIRST}<h2>Then</h2></section>
+        <section><p>So it went on.<p>{SECOND}</section></article>""",
     "form around all": f"<form><ul>{MENU}</ul><div>{STORY}</div><div>Contact us</div></form>",
 }
 
@@ -64,7 +73,7 @@ def test_accuracy_on_pages_it_was_not_trained_on(extract):
 def test_blocks_carry_their_neighbours_word_counts_and_link_densities():
     texts, features = describe_blocks('<li><a href=/>one</a> two<p>a b c</p><a href="/">z</a>')
     assert texts == ["one two", "a b c", "z"]
-    assert features[1][: FEATURES.index("is_headline")] == (3, 0, 2, 0.5, 1, 1)
+    assert features[1][: FEATURES.index("is_heading")] == (3, 0, 2, 0.5, 1, 1)
 
 
 def test_markup_is_removed_and_references_are_decoded_once():
