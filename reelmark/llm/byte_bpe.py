@@ -18,8 +18,9 @@ import regex
 from pyspark.sql import Column
 
 from reelmark.llm.arrays import Ragged, offsets_of
+from reelmark.llm.documents import whole_text
 from reelmark.llm.vocabulary import SPLIT_PATTERN, WordCache, parse_ranks, split_words
-from reelmark.llm.workers import sliced_udf, slices, whole_text
+from reelmark.llm.workers import sliced_udf, slices
 
 # The recursion takes a step per merge over all rows of a word, which is quadratic in its length.
 # Longer words are contracted by the same rule with a heap.

@@ -21,8 +21,9 @@ from pyspark.sql.types import StructType
 
 from reelmark.llm import byte_bpe
 from reelmark.llm.arrays import Ragged
+from reelmark.llm.documents import whole_text
 from reelmark.llm.vocabulary import parse_ranks
-from reelmark.llm.workers import ship_library, whole_text
+from reelmark.llm.workers import ship_library
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 TREES = """

@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmark.llm.arrays import Ragged, hash_spans, mix, offsets_of, ranges, runs
-from reelmark.llm.workers import ship_library, sliced_udf, slices, whole_text
+from reelmark.llm.documents import whole_text
+from reelmark.llm.workers import ship_library, sliced_udf, slices
 
 WINDOW_BYTES = 32
 ENTROPY_CLASSES = 1001

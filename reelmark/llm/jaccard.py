@@ -21,9 +21,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmark.llm.arrays import Ragged
+from reelmark.llm.documents import id_and_text, shard_count
 from reelmark.llm.prefix_tree import OrderedSet, merge_classes
 from reelmark.llm.shingles import ordered_sets
-from reelmark.llm.workers import id_and_text, shard_count
 from reelmark.operators.graph import connected_components
 from reelmark.operators.keys import lookup
 from reelmark.runtime.scratch import Scratch

@@ -16,8 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmark.llm.arrays import Ragged, offsets_of, ranges
+from reelmark.llm.documents import whole_text
 from reelmark.llm.words import LOWER_CASE, find_words
-from reelmark.llm.workers import ship_library, sliced_udf, slices, whole_text
+from reelmark.llm.workers import ship_library, sliced_udf, slices
 
 UNDETERMINED = "und"
 TRIGRAM_BITS = 16

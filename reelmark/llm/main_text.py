@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmark.llm.decision_tree import DecisionTree, grow_tree
+from reelmark.llm.documents import whole_text
 from reelmark.llm.html_blocks import FEATURES, describe_blocks
-from reelmark.llm.workers import sliced_udf, whole_text
+from reelmark.llm.workers import sliced_udf
 
 
 def train_block_classifier(

@@ -20,8 +20,9 @@ from tokenizers import Tokenizer
 
 from reelmark.llm.arrays import Ragged, offsets_of, ranges
 from reelmark.llm.bm25 import Bm25Index
+from reelmark.llm.documents import id_and_text, shard_count
 from reelmark.llm.vocabulary import SplitTexts, WordCache, split_words
-from reelmark.llm.workers import id_and_text, shard_count, ship_library
+from reelmark.llm.workers import ship_library
 
 PIECES = (
     "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, "

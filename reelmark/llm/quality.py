@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from reelmark.llm.arrays import Ragged
 from reelmark.llm.attention import AttentionNetwork, fit_network
+from reelmark.llm.documents import ROW_BYTES, id_and_text, whole_text
 from reelmark.llm.passages import FORM_FEATURES, PASSAGE_FEATURES, describe_passages
-from reelmark.llm.workers import ROW_BYTES, id_and_text, sliced_udf, whole_text
+from reelmark.llm.workers import sliced_udf
 from reelmark.runtime.session import local_frame
 
 ACCEPTED_SCORE = 0.3

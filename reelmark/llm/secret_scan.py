@@ -7,8 +7,8 @@ random. Only matches are shuffled, and copies of a text are tested once.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelmark.llm.documents import whole_text
 from reelmark.llm.randomness import discoveries, with_battery
-from reelmark.llm.workers import whole_text
 from reelmark.runtime.scratch import Scratch
 
 # Each kind's pattern. The secret is the whole match, but for an assignment its value.
@@ -75,12 +75,12 @@ def _digest(text: Column) -> Column:
 
 def _join_findings(docs: DataFrame, text_col: str, rate: float) -> tuple[DataFrame, DataFrame]:
     """Return the documents joined with a row per text that has secrets, and those rows."""
-    scratch = Scratch(docs.sparkSession)
-    matches = scratch.stage(_matches(docs.select(whole_text(text_col).alias("text"))))
-    by_form = matches.where(F.col("kind") != RANDOM)
-    tested = scratch.stage(with_battery(matches.where(F.col("kind") == RANDOM)))
-    spans = by_form.unionByName(discoveries(tested, rate), allowMissingColumns=True)
-    found = scratch.stage(_per_text(spans))
+    with Scratch(docs.sparkSession) as scratch:
+        matches = scratch.stage(_matches(docs.select(whole_text(text_col).alias("text"))))
+        by_form = matches.where(F.col("kind") != RANDOM)
+        tested = scratch.stage(with_battery(matches.where(F.col("kind") == RANDOM)))
+        spans = by_form.unionByName(discoveries(tested, rate), allowMissingColumns=True)
+        found = Scratch(docs.sparkSession).stage(_per_text(spans))
     return docs.join(found, _digest(whole_text(docs[text_col])) == found["digest"], "left"), found
 
 
