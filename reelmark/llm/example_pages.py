@@ -38,10 +38,13 @@ class _PageWriter:
         self._chance, self._style = chance, style
         self._numbers = count()
         self._main: list[str] = []
+        self._is_boxed = style == _BARE or chance.random() < 0.75
         self._paragraph = chance.choice(["p", "p", "p", "div"])
 
     def write(self) -> tuple[str, str]:
-        article = self._wrap("article", self._article())
+        article = self._article()
+        if self._is_boxed:
+            article = self._wrap("article", article)
         middle = self._some("advert", "sidebar") + article
         middle += self._some("related", "comments", "form")
         if self._chance.random() < 0.4:
@@ -80,7 +83,7 @@ class _PageWriter:
                 return f"<ul>{''.join(f'<li>{self._kept(1, 20)}</li>' for _ in range(3))}</ul>"
             case "quote":
                 return f"<blockquote>{self._kept(5, 50)}</blockquote>"
-        asides = ["related"] if self._style >= _BARE else ["advert", "byline"]
+        asides = ["related"] if self._style >= _BARE else ["advert", "byline", "sidebar"]
         return self._part(self._chance.choice(asides), may_be_bare=False)
 
     def _some(self, *names: str) -> str:
@@ -112,7 +115,7 @@ class _PageWriter:
             case _:
                 plain = f"{self._words(3, 60)} {self._chance.choice(['', self._link(3)])}"
                 inner = self._chance.choice([plain, self._chatter()])
-        return self._wrap(name, inner, may_be_bare)
+        return self._wrap(name, inner, may_be_bare and self._is_boxed)
 
     def _wrap(self, name: str, inner: str, may_be_bare: bool = False) -> str:
         if self._style == _FLAT:

@@ -55,8 +55,8 @@ FEATURES = (
     "in_furniture",
     "in_article",
     "in_core",
-    "next_in_core",
     "outside_core",
+    "is_headline",
 )
 
 
@@ -89,14 +89,27 @@ def describe_blocks(page: str) -> tuple[list[str], list[tuple]]:
     _mark_regions(reader.elements, reader.blocks)
     _mark_core(reader.elements, reader.blocks)
     sizes = [(0, 0.0), *((block.words, block.link_density) for block in reader.blocks), (0, 0.0)]
-    core = [*(block.element.in_core for block in reader.blocks), False]
-    has_core, features = any(core), []
+    headline = _headline(reader.blocks)
+    has_core, features = any(block.element.in_core for block in reader.blocks), []
     for at, block in enumerate(reader.blocks):
-        place = core[at + 1], has_core and not core[at]
+        place = has_core and not block.element.in_core, block is headline
         features.append((*sizes[at + 1], *sizes[at], *sizes[at + 2], *_marks(block), *place))
     return [block.text for block in reader.blocks], features
 
 
+def _headline(blocks: list[Block]) -> Block | None:
+    """Return the last top heading before the core's text, unless it belongs to the site's frame."""
+    headline = None
+    for block in blocks:
+        element = block.element
+        if element.name == "h1":
+            names_site = not element.in_article and (element.in_furniture or block.link_density)
+            headline = None if names_site else block
+        elif element.in_core and not element.in_furniture:
+            break
+    return headline
+
+
 def _marks(block: Block) -> tuple[bool, ...]:
     element = block.element
     kind = element.name in _HEADINGS, element.name in _PARAGRAPHS

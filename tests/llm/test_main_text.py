@@ -42,6 +42,7 @@ LAYOUTS = {
     "sections": f"""<div>{OTHER}</div><article><header><h1>Big day</h1><p>By Sam</header>
         <section><p>{FIRST}<h2>Then</h2></section>
         <section><p>So it went on.<p>{SECOND}</section></article>""",
+    "no box": f"<header>{OTHER}</header>{STORY}<aside><h3>More</h3>{OTHER}</aside><footer>{OTHER}",
     "form around all": f"<form><ul>{MENU}</ul><div>{STORY}</div><div>Contact us</div></form>",
 }
 
