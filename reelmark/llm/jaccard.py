@@ -10,8 +10,11 @@ from outside a home's own class is compared with all its tiles. No link is lost,
 a class is ever formed.
 """
 
-from collections.abc import Callable
+from collections import Counter
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
 from itertools import compress
 
 import numpy as np
@@ -19,10 +22,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reelmark.llm.arrays import Ragged
 from reelmark.llm.documents import id_and_text, shard_count
-from reelmark.llm.prefix_tree import OrderedSet, merge_classes
+from reelmark.llm.prefix_tree import OrderedSet, PrefixTree, merge_classes
 from reelmark.llm.shingles import ordered_sets
 from reelmark.operators.graph import connected_components
 from reelmark.operators.keys import lookup
@@ -32,12 +36,14 @@ SLAB_BYTES = 8 << 20
 TILE_SHINGLES = 1 << 18
 # What a short set weighs in a tile, which bounds the number of sets there.
 _LEAST_WEIGHT = 256
+_ROLES = ("stored", "probes")
 
 
 def near_duplicate_classes(
     docs: DataFrame,
     threshold: float = 0.8,
     width: int = 5,
+    count_links: bool = False,
     id_col: str = "doc_id",
     text_col: str = "text",
     slab_bytes: int = SLAB_BYTES,
@@ -49,6 +55,9 @@ def near_duplicate_classes(
     least ``threshold``. ``component_id`` is the least id that links lead to. Shingles are compared
     by 64-bit hashes. The last two arguments size the tasks and never change the result.
 
+    ``count_links`` adds ``n_links``, the number of other documents that each links with. Classes
+    need only enough links to connect them; counting visits every one, though it shuffles none.
+
     A null text or one without words has no shingles and links with nothing. Texts may have any
     length. Rows without an id are left out. A repeated row is returned again, and different texts
     under one id can join their classes. An empty table gives no rows. Other columns are ignored.
@@ -56,36 +65,83 @@ def near_duplicate_classes(
     ratio = Fraction(threshold).limit_denominator(10_000)
     if not 0 < ratio <= 1 or width < 1:
         raise ValueError("the threshold must lie in (0, 1] and the width be positive")
-    scratch = Scratch(docs.sparkSession)
     texts = id_and_text(docs, id_col, text_col).where(F.isnotnull("doc_id"))
     texts = texts.withColumn("digest", F.unhex(F.sha2("text", 256)))
-    copies = scratch.stage(texts.select("doc_id", "digest", F.octet_length("text").alias("bytes")))
-    slabs = shard_count(copies, F.col("bytes"), slab_bytes)
-    sets = scratch.stage(ordered_sets(texts, width, ratio, slabs))
-    links = _link_sets(sets.where("prefix_size > 0").drop("digest"), ratio, tile_shingles, scratch)
-
-    classes = _labelled(sets.select("digest", "doc_id", "size"), links).drop("doc_id")
-    component = F.when(F.col("size") > 0, F.col("label")).otherwise(F.col("doc_id"))
-    return copies.join(classes, "digest").select(
-        "doc_id", F.col("size").alias("n_shingles"), component.alias("component_id")
-    )
-
-
-def _link_sets(sets: DataFrame, ratio: Fraction, tile_shingles: int, scratch: Scratch) -> DataFrame:
-    """Return edges ``(high, low)`` from each linked set to the least of its class."""
-    weight = F.least(F.greatest("size", F.lit(_LEAST_WEIGHT)), F.lit(tile_shingles // 2))
-    prefix = F.slice("shingles", 1, F.col("prefix_size"))
-    prefixes = sets.select("doc_id", (weight / tile_shingles).alias("load"), prefix.alias("prefix"))
-
-    routes = _routes(prefixes.withColumn("label", F.col("doc_id")), scratch)
-    links = connected_components(_join_tiles(sets, routes, _overlapping_tiles, ratio), scratch)
-    unfinished = routes.where("tiles > 1")
-    if unfinished.isEmpty():
-        return links
-    routes = _routes(_labelled(prefixes.join(unfinished, "doc_id", "semi"), links), scratch)
-    if routes.isEmpty():
-        return links
-    return connected_components(links.union(_join_tiles(sets, routes, _all_tiles, ratio)), scratch)
+    with Scratch(docs.sparkSession) as scratch:
+        copies = scratch.stage(texts.withColumn("bytes", F.octet_length("text")).drop("text"))
+        slabs = shard_count(copies, F.col("bytes"), slab_bytes)
+        sets = scratch.stage(ordered_sets(texts, width, ratio, slabs))
+        join = _TreeJoin(sets.where("prefix_size > 0"), ratio, tile_shingles, scratch)
+        classes = _labelled(sets.select("digest", "doc_id", "size"), join.classes())
+
+        has_words = F.col("size") > 0
+        component = F.when(has_words, F.col("label")).otherwise(F.col("doc_id"))
+        columns = ["doc_id", F.col("size").alias("n_shingles"), component.alias("component_id")]
+        if count_links:
+            sizes = scratch.stage(copies.groupBy("digest").agg(F.count("*").alias("copies")))
+            classes = classes.join(sizes, "digest").join(join.link_counts(sizes), "doc_id", "left")
+            links = F.col("copies") - 1 + F.coalesce("links", F.lit(0))
+            columns.append(F.when(has_words, links).otherwise(0).alias("n_links"))
+        members = copies.join(classes.drop("doc_id"), "digest").select(columns)
+        return Scratch(docs.sparkSession).stage(members)
+
+
+@dataclass(frozen=True)
+class _TreeJoin:
+    """The self-join of ordered sets, each of which goes by the least id of its text."""
+
+    sets: DataFrame
+    ratio: Fraction
+    tile_shingles: int
+    scratch: Scratch
+
+    def classes(self) -> DataFrame:
+        """Return edges ``(high, low)`` from each linked set to the least of its class."""
+        merge = partial(_merge_tile, self.ratio)
+
+        def edges(routes: DataFrame, tiles: Column) -> DataFrame:
+            return _per_tile(routes.join(self.sets, "doc_id"), tiles, merge, "high long, low long")
+
+        routes = self._routes(self.sets.withColumn("label", F.col("doc_id")))
+        links = connected_components(edges(routes, _overlapping_tiles()), self.scratch)
+        unfinished = routes.where("tiles > 1")
+        if unfinished.isEmpty():
+            return links
+        routes = self._routes(_labelled(self.sets.join(unfinished, "doc_id", "semi"), links))
+        if routes.isEmpty():
+            return links
+        return connected_components(links.union(edges(routes, _all_tiles())), self.scratch)
+
+    def link_counts(self, copies: DataFrame) -> DataFrame:
+        """Return ``(doc_id, links)``: how many documents of other texts each set links with."""
+        owned = F.collect_list("shingle").alias("owned")
+        routes = self._routes(self.sets.withColumn("label", F.col("doc_id")), owned)
+        placed = routes.join(self.sets.join(copies, "digest"), "doc_id")
+        count = partial(_count_tile, self.ratio)
+        counts = _per_tile(placed, _all_tiles(), count, "doc_id long, links long")
+        return counts.groupBy("doc_id").agg(F.sum("links").alias("links"))
+
+    def _routes(self, labelled: DataFrame, *per_route: Column) -> DataFrame:
+        """Send each set to the homes of those shingles of its prefix that several classes hold.
+
+        ``tiles`` is the number of tiles that a home fills, and ``guest_tiles`` the number that the
+        sets of other classes than its own fill.
+        """
+        prefix = F.explode(F.slice("shingles", 1, F.col("prefix_size"))).alias("shingle")
+        holders = labelled.select("doc_id", "label", "size", prefix)
+        claims = holders.groupBy("shingle", "label").count()
+        strongest = F.min(F.struct(-F.col("count"), "label"))["label"].alias("home")
+        homes = claims.groupBy("shingle").agg(strongest, F.count("*").alias("classes"))
+        sent = lookup(holders, homes.where("classes > 1"), "shingle", "inner")
+
+        weight = F.greatest(F.max("size"), F.lit(_LEAST_WEIGHT))
+        load = F.least(weight / self.tile_shingles, F.lit(0.5)).alias("load")
+        routes = self.scratch.stage(sent.groupBy("doc_id", "label", "home").agg(load, *per_route))
+        loads = routes.groupBy("home").agg(
+            F.ceil(F.sum("load")).alias("tiles"),
+            F.ceil(F.sum(F.when(_is_guest(), F.col("load")))).alias("guest_tiles"),
+        )
+        return routes.join(self.scratch.stage(loads), "home")
 
 
 def _labelled(rows: DataFrame, links: DataFrame) -> DataFrame:
@@ -93,25 +149,6 @@ def _labelled(rows: DataFrame, links: DataFrame) -> DataFrame:
     return joined.select(*rows.columns, F.coalesce("low", "doc_id").alias("label"))
 
 
-def _routes(prefixes: DataFrame, scratch: Scratch) -> DataFrame:
-    """Send each set to the homes of those shingles of its prefix that several classes hold.
-
-    ``tiles`` is the number of tiles that a home fills, and ``guest_tiles`` the number that the sets
-    of other classes than its own fill.
-    """
-    holders = prefixes.select("doc_id", "label", "load", F.explode("prefix").alias("shingle"))
-    claims = holders.groupBy("shingle", "label").count()
-    strongest = F.min(F.struct(-F.col("count"), "label"))["label"].alias("home")
-    homes = claims.groupBy("shingle").agg(strongest, F.count("*").alias("classes"))
-    sent = lookup(holders, homes.where("classes > 1"), "shingle", "inner")
-    routes = scratch.stage(sent.select("doc_id", "label", "load", "home").distinct())
-    loads = routes.groupBy("home").agg(
-        F.ceil(F.sum("load")).alias("tiles"),
-        F.ceil(F.sum(F.when(_is_guest(), F.col("load")))).alias("guest_tiles"),
-    )
-    return routes.join(scratch.stage(loads), "home")
-
-
 def _is_guest() -> Column:
     return F.col("label") != F.col("home")
 
@@ -147,31 +184,54 @@ def _all_tiles() -> Column:
     return F.when(_is_guest(), F.concat(stored, probing)).otherwise(stored)
 
 
-def _join_tiles(
-    sets: DataFrame, routes: DataFrame, tiles: Callable[[], Column], ratio: Fraction
+def _per_tile(
+    placed: DataFrame, tiles: Column, function: Callable[[pa.Table], Mapping[int, int]], schema: str
 ) -> DataFrame:
-    def join(tile: pa.Table) -> pa.Table:
-        members = _read_sets(tile)
-        stored = list(compress(members, tile["stored"].to_pylist()))
-        merged = merge_classes(stored, list(compress(members, tile["probes"].to_pylist())), ratio)
-        ends = [pa.array(labels, pa.int64()) for labels in (merged.keys(), merged.values())]
-        return pa.table(ends, ["high", "low"])
-
-    placed = routes.join(sets, "doc_id").select(
-        "home", "label", "size", "shingles", "frequencies", F.inline(tiles())
-    )
-    return placed.groupBy("home", "row", "column").applyInArrow(join, "high long, low long")
-
-
-def _read_sets(tile: pa.Table) -> list[OrderedSet]:
-    """Number the tile's shingles in the global order and write each set as bits."""
-    shingles = Ragged.of_lists(tile["shingles"].combine_chunks())
-    _, firsts, numbers = np.unique(shingles.values, return_index=True, return_inverse=True)
+    """Apply a function to the sets of each tile, and return the items that it gives as rows."""
+    names = StructType.fromDDL(schema).names
+
+    def apply(tile: pa.Table) -> pa.Table:
+        found = function(tile)
+        sides = found.keys(), found.values()
+        return pa.table([pa.array(side, pa.int64()) for side in sides], names)
+
+    dealt = placed.select("*", F.inline(tiles)).drop("digest", "load", "tiles", "guest_tiles")
+    return dealt.groupBy("home", "row", "column").applyInArrow(apply, schema)
+
+
+def _merge_tile(ratio: Fraction, tile: pa.Table) -> dict[int, int]:
+    members = _read_sets(tile, "shingles")
+    stored, probes = (list(compress(members, tile[role].to_pylist())) for role in _ROLES)
+    return merge_classes(stored, probes, ratio)
+
+
+def _count_tile(ratio: Fraction, tile: pa.Table) -> Counter:
+    """Count each link only at the home of the first shingle that its two sets share."""
+    members, owned = _read_sets(tile, "shingles"), _read_sets(tile, "owned")
+    stored, probes = (tile[role].to_pylist() for role in _ROLES)
+    copies = dict(zip(tile["label"].to_pylist(), tile["copies"].to_pylist()))
+    tree, home = PrefixTree(compress(members, stored), ratio), tile["home"][0].as_py()
+    links = Counter()
+    for probe, own in compress(zip(members, owned), probes):
+        for match in tree.matches(probe):
+            first_shared = (probe.bits & match.bits).bit_length() - 1
+            if match.label != probe.label and own.bits >> first_shared & 1:
+                links[probe.label] += copies[match.label]
+                # The home's own set never probes, so its links are counted from the other end.
+                links[home] += copies[probe.label] * (match.label == home)
+    return links
+
+
+def _read_sets(tile: pa.Table, column: str) -> list[OrderedSet]:
+    """Number the tile's shingles in the global order, and write a column of them as bits."""
+    known, firsts = np.unique(pc.list_flatten(tile["shingles"]), return_index=True)
     frequencies = pc.list_flatten(tile["frequencies"]).to_numpy()[firsts]
-    places = Ragged(np.argsort(np.argsort(frequencies, kind="stable"))[numbers], shingles.offsets)
+    places = np.argsort(np.argsort(frequencies, kind="stable"))
+    shingles, offsets = Ragged.of_lists(tile[column].combine_chunks())
+    rows = Ragged(places[np.searchsorted(known, shingles)], offsets)
     members = []
     for row, (size, label) in enumerate(zip(tile["size"].to_pylist(), tile["label"].to_pylist())):
-        held = np.zeros(len(firsts), bool)
-        held[places.row(row)] = True
+        held = np.zeros(len(known), bool)
+        held[rows.row(row)] = True
         members.append(OrderedSet(int.from_bytes(np.packbits(held).tobytes()), size, label))
     return members

@@ -6,7 +6,7 @@ element and those that skip it. A search adds up the overlap along each edge onc
 it, and leaves a subtree as soon as the elements that remain could not reach the threshold.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
 from fractions import Fraction
 from itertools import pairwise
@@ -37,9 +37,9 @@ class _Node:
 
 
 class PrefixTree:
-    """The tree of a non-empty collection of sets, which ``sets`` lists in leaf order."""
+    """The tree of a collection of sets, which ``sets`` lists in leaf order."""
 
-    def __init__(self, sets: Sequence[OrderedSet], threshold: Fraction) -> None:
+    def __init__(self, sets: Iterable[OrderedSet], threshold: Fraction) -> None:
         self.sets = sorted(sets)
         self._ratio = threshold.as_integer_ratio()
         sizes = [member.size for member in self.sets]
@@ -48,7 +48,7 @@ class PrefixTree:
         forks = [(left.bits ^ right.bits).bit_length() for left, right in pairwise(self.sets)]
 
         self._roots: list[_Node] = []
-        pending = [(0, len(self.sets), self.sets[-1].bits.bit_length(), self._roots)]
+        pending = [(0, len(sizes), last.bits.bit_length(), self._roots) for last in self.sets[-1:]]
         while pending:
             start, stop, above, siblings = pending.pop()
             cut = max(forks[start : stop - 1], default=0)
@@ -61,7 +61,9 @@ class PrefixTree:
                 middle = forks.index(cut, start) + 1
                 pending += [(start, middle, cut, node.children), (middle, stop, cut, node.children)]
 
-    def matches(self, probe: OrderedSet, skip: Callable[[int, int], bool]) -> Iterator[OrderedSet]:
+    def matches(
+        self, probe: OrderedSet, skip: Callable[[int, int], bool] = lambda start, stop: False
+    ) -> Iterator[OrderedSet]:
         """Yield the sets similar to ``probe``, but for ranges of leaves that ``skip`` accepts."""
         numerator, denominator = self._ratio
         listed = probe.bits.bit_count()
@@ -84,15 +86,13 @@ class PrefixTree:
 
 
 def merge_classes(
-    stored: Sequence[OrderedSet], probes: Sequence[OrderedSet], threshold: Fraction
+    stored: Iterable[OrderedSet], probes: Iterable[OrderedSet], threshold: Fraction
 ) -> dict[int, int]:
     """Join the classes of similar sets, and map each label that gave way to its class's least.
 
     A subtree that lies wholly in the probe's class is not entered, so a group of n near copies
     takes about n steps instead of n squared.
     """
-    if not stored:
-        return {}
     tree = PrefixTree(stored, threshold)
     labels = [member.label for member in tree.sets]
     parents: dict[int, int] = {}

@@ -57,7 +57,7 @@ def test_the_tree_finds_exactly_the_similar_sets(drawn, threshold):
     for probe in sets:
         shared = [(probe.bits & other.bits).bit_count() for other in sets]
         similar = [s for s, n in zip(sets, shared) if n >= threshold * (probe.size + s.size - n)]
-        assert sorted(tree.matches(probe, lambda start, stop: False)) == sorted(similar)
+        assert sorted(tree.matches(probe)) == sorted(similar)
 
 
 def test_the_tree_leaves_subtrees_that_cannot_reach_the_threshold():
@@ -93,6 +93,17 @@ def test_classes_equal_brute_force_however_the_work_is_cut(
     assert 10 < len({label for _, _, label in expected}) < 200
 
 
+def test_every_link_is_counted_once(frame):
+    rows = [*drifting_copies(4, 200), (1, ""), (2, "")]
+    sets = {doc_id: shingles_of(text, 5) for doc_id, text in rows}
+    expected = [
+        (doc_id, sum(5 * len(own & other) >= 4 * len(own | other) > 0 for other in sets.values()))
+        for doc_id, own in sorted(sets.items())
+    ]
+    classes = near_duplicate_classes(frame(rows, DOCS), count_links=True, tile_shingles=8192)
+    assert rows_of(classes, "doc_id", "n_links") == [(key, max(n - 1, 0)) for key, n in expected]
+
+
 def test_a_similarity_of_exactly_the_threshold_links(frame):
     words = [f"w{number}" for number in range(15)]
     rows = [(1, " ".join(words[:14])), (2, " ".join(words[:12])), (3, " ".join(words[3:]))]
