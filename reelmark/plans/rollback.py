@@ -9,7 +9,6 @@ from contextlib import contextmanager
 from dataclasses import asdict, dataclass, replace
 from datetime import datetime
 
-from reelmark.datasets import DATASETS
 from reelmark.operators.incremental import BatchStats
 from reelmark.plans.outcome import run_id
 from reelmark.runtime import filesystem
@@ -18,6 +17,7 @@ from reelmark.sources.ledger import ROLLBACK
 from reelmark.sources.tables import SnapshotTable
 
 _RUN, _UNDOING, _UNDONE = "run", "undoing", "undone"
+_ALL_TABLES = "all"
 
 
 class RollbackError(RuntimeError):
@@ -44,7 +44,7 @@ def undoable_run(lake: Lake, run_time: datetime) -> Iterator[str]:
     note = _Note(run_id(run_time), _versions(lake))
     if last and last.load_id.startswith(note.load_id) and last.state == _RUN:
         note = replace(last, after=None)
-    elif last and lake.ledger.has_load(ROLLBACK, "ratings", note.load_id):
+    elif last and lake.ledger.has_load(ROLLBACK, _ALL_TABLES, note.load_id):
         note = replace(note, load_id=f"{note.load_id}-{number}")
     _add_note(lake, note)
     try:
@@ -69,8 +69,8 @@ def roll_back_gold(lake: Lake, run_time: datetime) -> str:
         _add_note(lake, note)
     if note.state == _UNDOING:
         # The marks fall first: data ahead of its mark is loaded again harmlessly.
-        for name in DATASETS:
-            lake.ledger.append(ROLLBACK, name, [BatchStats(None, None, 0)], run_time, note.load_id)
+        nothing = [BatchStats(None, None, 0)]
+        lake.ledger.append(ROLLBACK, _ALL_TABLES, nothing, run_time, note.load_id)
         lake.gold_ratings.restore(_touched_months(lake, note, "before"))
         for name, table in _dimensions(lake).items():
             label = f"before-{note.load_id}"
