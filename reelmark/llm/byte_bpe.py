@@ -6,7 +6,6 @@ Decoding joins ids with the vocabulary and aggregates their bytes in order. Noth
 """
 
 import heapq
-from collections.abc import Iterable, Mapping
 from functools import lru_cache
 from itertools import chain
 from pathlib import Path
@@ -92,20 +91,19 @@ def encode(text: Column | str, ranks_path: str) -> Column:
     return udf(whole_text(text))
 
 
-def decode(ids: Column | str, ranks_path: str, special: Mapping[str, int] | None = None) -> Column:
+def decode(ids: Column | str, ranks_path: str) -> Column:
     """Return the bytes that ids spell; cast them to a string if they are a whole text.
 
-    ``special`` names ids beyond the rank file. A null or empty list spells nothing. A list with a
-    null or unknown id gives null.
+    A null or empty list spells nothing. A list with a null or unknown id gives null.
     """
-    content, named = Path(ranks_path).read_bytes(), tuple((special or {}).items())
-    return sliced_udf(lambda lists: shared_codec(content, *named).decode(lists), "binary")(ids)
+    content = Path(ranks_path).read_bytes()
+    return sliced_udf(lambda lists: shared_codec(content).decode(lists), "binary")(ids)
 
 
 class Codec:
     """A private in-memory database with one vocabulary and its merge table."""
 
-    def __init__(self, ranks: dict[bytes, int], special: Iterable[tuple[str, int]] = ()) -> None:
+    def __init__(self, ranks: dict[bytes, int]) -> None:
         self._ranks = ranks
         self._byte_tokens = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
         self._split = regex.compile(SPLIT_PATTERN).findall
@@ -114,8 +112,6 @@ class Codec:
         listed = pa.table({"bytes": list(ranks), "token": pa.array(ranks.values(), pa.int32())})
         self._database.from_arrow(listed).create("vocabulary")
         self._database.execute(MERGE_TABLE)
-        for name, token in special:
-            self._database.execute("INSERT INTO vocabulary VALUES (?, ?)", [name.encode(), token])
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """Return a list of ids for each text."""
@@ -201,6 +197,6 @@ def contract_with_heap(word: bytes, ranks: dict[bytes, int]) -> list[int]:
 
 
 @lru_cache(maxsize=2)
-def shared_codec(content: bytes, *special: tuple[str, int]) -> Codec:
+def shared_codec(content: bytes) -> Codec:
     """Return this worker's codec for the content of a rank file, with the words it has seen."""
-    return Codec(parse_ranks(content), special)
+    return Codec(parse_ranks(content))

@@ -8,13 +8,12 @@ has to compare each conversation with the one before it.
 import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
-from functools import partial
 from itertools import batched, islice
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -31,12 +30,16 @@ TREES = """
     turns array<struct<start: int, stop: int, ancestors: array<struct<start: int, stop: int>>>>,
     conversations array<struct<conv_id: long, last_turn: int>>
 """
-_PATHS = "conv_id long, tree_id long, ids array<int>, loss_ids array<int>"
+READ_BACK = """
+    conv_id long, tree_id long, formatted string, turns array<struct<role: string, text: string>>,
+    loss_text string
+"""
 _ROWS_PER_BATCH = 512
 
-_TEXT_CONTROLS = re.compile(r"\\|(?<=<)\|")
-_ROLE_CONTROLS = re.compile(r"[\\\n]|(?<=<)\|")
-_FORMATTED_TURN = rf"(?s)\Q{TURN_START}\E((?:[^\\\n]++|\\.)*+)\n(.*?)\Q{TURN_END}\E"
+_TEXT_CONTROLS = re.compile(r"\\|\|(?<=<\|)")
+_ROLE_CONTROLS = re.compile(rf"\n|{_TEXT_CONTROLS.pattern}")
+_ESCAPED = re.compile(r"\\(.)", re.DOTALL)
+_TURN = re.compile(rf"{re.escape(TURN_START)}((?:[^\\\n]|\\.)*+)\n(.*)", re.DOTALL)
 
 
 class ChatTemplate:
@@ -47,10 +50,12 @@ class ChatTemplate:
     """
 
     def __init__(self, ranks_path: str, learned_role: str = "assistant") -> None:
-        self.ranks_path, self.learned_role = ranks_path, learned_role
+        self.learned_role = learned_role
         self._ranks = Path(ranks_path).read_bytes()
-        first_free = max(parse_ranks(self._ranks).values()) + 1
-        self.markers = {TURN_START: first_free, TURN_END: first_free + 1}
+        spellings = {token: spelling for spelling, token in parse_ranks(self._ranks).items()}
+        listed = [spellings.get(token, b"") for token in range(max(spellings) + 1)]
+        self.markers = {TURN_START: len(listed), TURN_END: len(listed) + 1}
+        self._spellings = Ragged.of_bytes(pa.array([*listed, *self.markers], pa.binary()))
 
     def encode(self, turns: list[tuple[str, str]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Yield the ids and the loss mask of each ``(role, text)``."""
@@ -66,9 +71,19 @@ class ChatTemplate:
             mask[1 + len(head) : -1] = role == self.learned_role
             yield ids.astype(np.int32), mask
 
-    def spell(self, ids: Column | str) -> Column:
+    def spell(self, ids: np.ndarray) -> str:
         """Return the formatted text that ids stand for."""
-        return byte_bpe.decode(ids, self.ranks_path, self.markers).cast("string")
+        return self._spellings.take(ids).values.tobytes().decode()
+
+    @staticmethod
+    def unescape(text: str) -> str:
+        """Return a role or text as it was before formatting."""
+        return _ESCAPED.sub(r"\1", text)
+
+    def parse(self, formatted: str) -> list[tuple[str, ...]]:
+        """Return the ``(role, text)`` of each turn of a formatted conversation."""
+        turns = map(_TURN.fullmatch, formatted.split(TURN_END)[:-1])
+        return [tuple(map(self.unescape, turn.groups())) for turn in turns]
 
 
 def merge_conversations(
@@ -114,21 +129,15 @@ def read_conversations(trees: DataFrame, template: ChatTemplate) -> DataFrame:
     ``loss_text``: all that lies under the loss mask, unescaped.
     """
     ship_library()
-    unfold = partial(_unfold_paths, to_arrow_schema(StructType.fromDDL(_PATHS)))
-    spelled = trees.mapInArrow(unfold, _PATHS).withColumns(
-        {"formatted": template.spell("ids"), "loss_text": _unescape(template.spell("loss_ids"))}
-    )
-    roles, texts = (F.regexp_extract_all("formatted", F.lit(_FORMATTED_TURN), at) for at in (1, 2))
-
-    def turn(role: Column, text: Column) -> Column:
-        return F.struct(_unescape(role).alias("role"), _unescape(text).alias("text"))
-
-    turns = F.zip_with(roles, texts, turn).alias("turns")
-    return spelled.select("conv_id", "tree_id", "formatted", turns, "loss_text")
+    schema = to_arrow_schema(StructType.fromDDL(READ_BACK))
 
+    def unfold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forest = (tree for batch in batches for tree in batch.to_struct_array())
+        paths = (path for tree in forest for path in _paths(tree, template))
+        for rows in batched(paths, _ROWS_PER_BATCH):
+            yield pa.RecordBatch.from_pylist(rows, schema)
 
-def _unescape(text: Column) -> Column:
-    return F.regexp_replace(text, r"(?s)\\(.)", "$1")
+    return trees.drop("position_ids").mapInArrow(unfold, READ_BACK)
 
 
 @dataclass
@@ -212,21 +221,17 @@ def _grow_trees(
         yield tree
 
 
-def _unfold_paths(schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    paths = (path for batch in batches for tree in batch.to_struct_array() for path in _paths(tree))
-    for rows in batched(paths, _ROWS_PER_BATCH):
-        yield pa.RecordBatch.from_pylist(rows, schema)
-
-
-def _paths(tree: pa.StructScalar) -> Iterator[dict]:
+def _paths(tree: pa.StructScalar, template: ChatTemplate) -> Iterator[dict]:
     ids, weights = (tree[name].values.to_numpy() for name in ("input_ids", "loss_weights"))
     for conversation in tree["conversations"].as_py():
         last = tree["turns"][conversation["last_turn"]].as_py()
         intervals = [*last["ancestors"], last]
         seen = np.concatenate([np.arange(span["start"], span["stop"]) for span in intervals])
+        formatted = template.spell(ids[seen])
         yield {
             "conv_id": conversation["conv_id"],
             "tree_id": tree["tree_id"].as_py(),
-            "ids": ids[seen],
-            "loss_ids": ids[seen[weights[seen] > 0]],
+            "formatted": formatted,
+            "turns": template.parse(formatted),
+            "loss_text": template.unescape(template.spell(ids[seen[weights[seen] > 0]])),
         }
