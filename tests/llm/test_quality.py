@@ -62,10 +62,10 @@ def test_the_gradient_matches_finite_differences():
 
 def test_attention_finds_the_one_bad_passage_from_document_labels(frame, model):
     texts, spoiled = zip(*map(document, range(200, 260)))
-    for verdict, passage in zip(assess(frame, model, texts), spoiled):
-        assert sum(verdict["attention"]) == pytest.approx(1)
-        assert (verdict["score"] > 0.5) == (passage is None)
-        assert passage is None or np.argmax(verdict["attention"]) == passage
+    for found, passage in zip(assess(frame, model, texts), spoiled):
+        assert sum(found["attention"]) == pytest.approx(1)
+        assert (found["score"] > 0.5) == (passage is None)
+        assert passage is None or np.argmax(found["attention"]) == passage
 
 
 def test_passages_cover_the_whole_text_whatever_its_neighbours():
@@ -78,7 +78,7 @@ def test_passages_cover_the_whole_text_whatever_its_neighbours():
 
 def test_odd_long_and_repeated_texts_get_a_score(frame, model):
     texts = [*ODD_TEXTS, prose(1, 200_000), "z" * 10**6]
-    scores = [verdict["score"] for verdict in assess(frame, model, texts * 2)]
+    scores = [found["score"] for found in assess(frame, model, texts * 2)]
     assert all(0 <= score <= 1 for score in scores)
     assert scores[0] == scores[1]
     assert scores[: len(texts)] == scores[len(texts) :]
@@ -100,7 +100,7 @@ def test_without_a_sample_every_score_is_one_half(frame, training):
         train_quality_model(frame([], DOCS), labels),
         train_quality_model(docs, labels, max_bytes=100),
     ):
-        assert [verdict["score"] for verdict in assess(frame, untaught, ["a", None])] == [0.5, 0.5]
+        assert [found["score"] for found in assess(frame, untaught, ["a", None])] == [0.5, 0.5]
 
 
 def test_the_query_is_right_on_held_out_labels(spark, table_folder):
