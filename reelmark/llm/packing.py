@@ -7,8 +7,6 @@ them is cut at the window's end and seeds the next, so only a shard's last seque
 
 import string
 from collections.abc import Iterator
-from functools import lru_cache, partial
-from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
@@ -16,12 +14,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from reelmark.llm.arrays import Ragged, offsets_of, ranges
 from reelmark.llm.bm25 import Bm25Index
 from reelmark.llm.documents import id_and_text, shard_count
 from reelmark.llm.vocabulary import SplitTexts, WordCache, split_words
+from reelmark.llm.word_encoder import shared_cache
 from reelmark.llm.workers import ship_library
 
 PIECES = (
@@ -29,8 +27,6 @@ PIECES = (
     "seed_id long, relevance double, ids binary"
 )
 SHARD_BYTES = 6 << 20
-_WORDS_PER_CALL = 256
-_SPACING_SAMPLE = "One word,  then it's\ttwo.\n\nThree 45 "
 
 
 def pack_documents(
@@ -55,13 +51,12 @@ def pack_documents(
     if window < 1:
         raise ValueError("a window holds at least one token")
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    _check_word_by_word(definition)
     ship_library()
     texts = id_and_text(docs, id_col, text_col)
     shards = shard_count(texts, F.octet_length("text"), shard_bytes)
 
     def pack(shard: pa.Table) -> pa.Table:
-        return _pack_shard(shard, _word_cache(definition), end_id, window)
+        return _pack_shard(shard, shared_cache(definition), end_id, window)
 
     dealt = texts.withColumn("shard", F.pmod(F.xxhash64("doc_id", "text"), shards))
     return dealt.groupBy("shard").applyInArrow(pack, PIECES)
@@ -139,33 +134,3 @@ def _terms(split: SplitTexts) -> Ragged:
     is_word = pc.binary_length(bare).to_numpy() > 0
     words = split.texts.where(is_word[split.texts.values])
     return Ragged(bare.dictionary_encode().indices.to_numpy()[words.values], words.offsets)
-
-
-def _load_tokenizer(definition: str) -> Tokenizer:
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer
-
-
-@lru_cache(maxsize=1)
-def _word_cache(definition: str) -> WordCache:
-    return WordCache(partial(_encode_words, _load_tokenizer(definition)))
-
-
-def _encode_words(tokenizer: Tokenizer, words: list[str]) -> Ragged:
-    ids, counts = [], []
-    for batch in batched(words, _WORDS_PER_CALL):
-        encoded = tokenizer.encode(batch, is_pretokenized=True, add_special_tokens=False)
-        ids.append(np.array(encoded.ids, np.int32))
-        counts.append(np.bincount(np.array(encoded.word_ids, np.intp), minlength=len(batch)))
-    return Ragged(np.concatenate(ids), offsets_of(np.concatenate(counts)))
-
-
-def _check_word_by_word(definition: str) -> None:
-    """Refuse a tokenizer whose ids for a text are not those of its words, one after the other."""
-    encode = partial(_load_tokenizer(definition).encode, add_special_tokens=False)
-    split = split_words(pa.array([_SPACING_SAMPLE]))
-    words = split.words.take(split.texts.values).to_pylist()
-    if list(chain.from_iterable(encode(word).ids for word in words)) != encode(_SPACING_SAMPLE).ids:
-        raise ValueError("packing needs a tokenizer whose tokens end where white space begins")

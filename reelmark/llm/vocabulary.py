@@ -2,6 +2,7 @@
 
 import base64
 import os
+import string
 from collections.abc import Callable
 from pathlib import Path
 from typing import NamedTuple
@@ -18,7 +19,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 CACHE_BYTES = 64 << 20
 
 _IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
-_ENDS_CLAUSE = np.array([byte in b".,;:!?" for byte in range(256)])
+# Punctuation, but for the marks that follow a letter inside contractions and special tokens.
+_WORD_ENDS = set(string.punctuation) - set("'_|>]")
+_ENDS_WORD = np.array([chr(byte) in _WORD_ENDS for byte in range(256)])
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -50,7 +53,7 @@ class SplitTexts(NamedTuple):
 def split_words(texts: pa.Array) -> SplitTexts:
     """Cut texts, without losing a byte, into words that each carry the white space before them.
 
-    The punctuation that ends a clause is a word of its own, which leaves far fewer distinct ones.
+    Punctuation after a letter begins a word of its own, which leaves far fewer distinct ones.
     No match of ``SPLIT_PATTERN`` crosses a cut.
     """
     data, offsets = Ragged.of_bytes(texts)
@@ -60,7 +63,7 @@ def split_words(texts: pa.Array) -> SplitTexts:
     two_back, three_back = data.take(cuts - 2, mode="clip"), data.take(cuts - 3, mode="clip")
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[cuts] = (two_back != 0xC2) & ((three_back < 0xE1) | (three_back > 0xE3))
-    stops = np.flatnonzero(_ENDS_CLAUSE[data])
+    stops = np.flatnonzero(_ENDS_WORD[data])
     is_cut[stops] = _IS_LETTER[data[stops - 1]]
     is_cut[offsets] = True
     bounds = np.flatnonzero(is_cut)

@@ -3,18 +3,20 @@
 import math
 import zlib
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models
 
 from reelmark.llm import queries
 from reelmark.llm.arrays import Ragged
 from reelmark.llm.bm25 import K1, B, Bm25Index
 from reelmark.llm.packing import assemble_sequences, pack_documents
-from reelmark.llm.vocabulary import tokenizer_file
+from reelmark.llm.vocabulary import split_words, tokenizer_file
+from reelmark.llm.word_encoder import shared_cache
 from tests.llm.support import DOCS, ODD_TEXTS, many_partitions, prose
 from tests.support import rows_of
 
@@ -51,6 +53,19 @@ def test_pieces_rebuild_every_document_and_fill_the_windows(frame, name):
     assert sum(length < 128 for length in lengths) <= 3
 
 
+def test_words_are_encoded_as_the_library_does_whatever_their_characters():
+    rows = [(code, f"x {chr(code)} A{chr(code)}b {chr(code)}!") for code in range(0x500)]
+    cache = shared_cache(Path(WORD_TOKENIZER).read_text(encoding="utf-8"))
+    ids = cache.token_ids(split_words(pa.array(text for _, text in rows)))
+    assert [[*own, 1] for own in ids.to_lists().to_pylist()] == list(library_ids(rows).values())
+
+
+def test_a_tokenizer_whose_tokens_span_words_is_refused():
+    spanning = Tokenizer(models.BPE({"e": 0, " ": 1, "e ": 2}, [("e", " ")]))
+    with pytest.raises(ValueError, match="must end at white space"):
+        shared_cache(spanning.to_str())
+
+
 def test_windows_gather_documents_on_one_subject(frame):
     subjects = ["ta ne ri", "mo su ka", "le pi do", "vu xa be"]
     rows = [(key, prose(key, 25, subjects[key % 4])) for key in range(200)]
