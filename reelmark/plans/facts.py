@@ -1,7 +1,7 @@
 """Upserts into the fact table, such that an older rating never undoes a newer one.
 
 A fact row remembers its arrival, if its load knew it. When the same rating arrives again, that
-is appended to a table of confirmations, so a month is rewritten only if a rating in it changes.
+is appended to a table of confirmations, so files are rewritten only if a rating in them changes.
 """
 
 from dataclasses import replace
@@ -15,6 +15,7 @@ from reelmark.operators.merge import CHANGE, UPDATE, upsert_changes
 from reelmark.plans.increments import Upserted, stored_matches, upsert_rows
 from reelmark.runtime.scratch import Scratch
 from reelmark.sources.lake import Lake
+from reelmark.sources.tables import WRITE
 
 # Which of two copies of a rating is the newer one. An unknown arrival sorts first.
 ARRIVAL_ORDER = ("received_at", "line_id", "rating")
@@ -40,12 +41,12 @@ def upsert_ratings(lake: Lake, batch: DataFrame, scratch: Scratch) -> Upserted:
 
 def _label(batch: DataFrame, stored: DataFrame, confirmed: DataFrame | None) -> DataFrame:
     keys, arrival = RATINGS.keys, F.struct(*ARRIVAL_ORDER)
-    known = stored.select(*keys, "rating", arrival.alias("latest"))
+    known = stored.select(*keys, "rating", WRITE, arrival.alias("latest"))
     labelled, latest = upsert_changes(known, batch, keys, ["rating"]), F.col("latest")
     if confirmed is not None:
         last = confirmed.groupBy(*keys).agg(F.max(arrival).alias("last_confirmed"))
         labelled, latest = labelled.join(last, keys, "left"), F.greatest(latest, "last_confirmed")
     is_older = (F.col(CHANGE) == UPDATE) & latest["received_at"].isNotNull() & (arrival < latest)
     change = F.coalesce(CHANGE, F.when(arrival > latest, _CONFIRM)).alias(CHANGE)
-    kept = labelled.where(~or_false(is_older)).select(*batch.columns, "previous", change)
+    kept = labelled.where(~or_false(is_older)).select(*batch.columns, "previous", WRITE, change)
     return kept.dropna(subset=CHANGE)

@@ -1,9 +1,10 @@
 """Adding a batch to a table that is kept by month, such that a replay changes nothing.
 
 Batches are staged and have no null in their keys, which include the table's time column. Only the
-batch's months are read, and only those in which a stored row changes are rewritten.
+batch's months are read, and only the earlier writes that hold a changed row are rewritten.
 """
 
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -11,12 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmark.functions.logic import named
+from reelmark.functions.times import month_key
 from reelmark.operators.cleaning import fit_columns
 from reelmark.operators.incremental import month_counts
 from reelmark.operators.merge import CHANGE, INSERT, UPDATE, ChangeCounts, upsert
 from reelmark.runtime.scratch import Scratch
 from reelmark.schedule import Span
-from reelmark.sources.tables import MONTH, MonthlyTable
+from reelmark.sources.tables import MONTH, WRITE, MonthlyTable
 
 
 @dataclass(frozen=True)
@@ -33,7 +35,7 @@ def unseen_rows(table: MonthlyTable, batch: DataFrame, with_extras: bool = True)
     stored = stored_matches(table, batch, columns)
     if stored is None:
         return batch
-    extras = sorted({*batch.columns, *stored.columns} - {*columns, MONTH})
+    extras = sorted({*batch.columns, *stored.columns} - {*columns, MONTH, WRITE})
 
     def comparable(rows: DataFrame) -> DataFrame:
         values = (named(name) if name in rows.columns else F.lit(None) for name in extras)
@@ -50,11 +52,14 @@ def upsert_rows(
     decide: Callable[[DataFrame, DataFrame], DataFrame],
     scratch: Scratch,
 ) -> Upserted:
-    """Write the batch rows that ``decide(stored, batch)`` labels as inserts or updates."""
+    """Write the batch rows that ``decide(stored, batch)`` labels as inserts or updates.
+
+    It passes on the ``write_id`` of each stored row that it replaces.
+    """
     batch = fit_columns(batch, table.schema)
     stored = stored_matches(table, batch, keys)
     if stored is None:
-        inserts = decide(table.read_months([]), batch)
+        inserts = decide(table.read_months([], with_write_id=True), batch)
         return Upserted(ChangeCounts(inserted=_insert(table, inserts)), inserts)
 
     updates, others = scratch.split(decide(stored, batch), F.col(CHANGE) == UPDATE)
@@ -71,7 +76,7 @@ def stored_matches(table: MonthlyTable, batch: DataFrame, keys: Sequence[str]) -
     if not shared:
         return None
     span = Span(min(month.first_at for month in shared), max(month.last_at for month in shared))
-    nearby = table.read_months(month.month_key for month in shared)
+    nearby = table.read_months((month.month_key for month in shared), with_write_id=True)
     nearby = nearby.where(span.holds(F.col(table.time_column)))
     if nearby.isEmpty():
         return None
@@ -81,10 +86,13 @@ def stored_matches(table: MonthlyTable, batch: DataFrame, keys: Sequence[str]) -
 
 
 def _update(table: MonthlyTable, updates: DataFrame, keys: Sequence[str]) -> int:
-    months = month_counts(updates, table.time_column).collect()
-    if months:
-        table.replace_months(upsert(table.read_months(m.month_key for m in months), updates, keys))
-    return sum(month.row_count for month in months)
+    counts = updates.groupBy(month_key(F.col(table.time_column)), WRITE).count().collect()
+    writes = defaultdict(list)
+    for month, write_id, _ in counts:
+        writes[month].append(write_id)
+    if writes:
+        table.rewrite(writes, lambda stored: upsert(stored, updates.drop(WRITE), keys))
+    return sum(row["count"] for row in counts)
 
 
 def _insert(table: MonthlyTable, inserts: DataFrame) -> int:

@@ -2,8 +2,8 @@
 
 import re
 import secrets
-from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -162,9 +162,9 @@ class MonthlyTable:
         contents = self.contents()
         return self._read(contents, contents.months)
 
-    def read_months(self, months: Iterable[str]) -> DataFrame:
+    def read_months(self, months: Iterable[str], with_write_id: bool = False) -> DataFrame:
         """Read some months, skipping absent ones. The files of other months are not even listed."""
-        return self._read(self.contents(), months)
+        return self._read(self.contents(), months, with_write_id)
 
     def read_span(self, span: Span) -> DataFrame:
         """Read the rows of a span from the months that overlap it."""
@@ -184,6 +184,18 @@ class MonthlyTable:
         before, written = self.contents(), self._write(self._balanced(rows))
         self._commit(before, dict.fromkeys(months, []) | written, rows.columns)
 
+    def rewrite(
+        self, writes: Mapping[str, list[str]], change: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Replace some writes of some months by a ``change`` of their rows, and keep the others."""
+        before = self.contents()
+        rows = change(self._read(replace(before, months=dict(writes)), writes))
+        changed = self._write(self._balanced(rows))
+        for month in {*writes, *changed}:
+            kept = [i for i in before.months.get(month, []) if i not in writes.get(month, [])]
+            changed[month] = kept + changed.get(month, [])
+        self._commit(before, changed)
+
     def empty_month(self, month: str) -> None:
         """Leave a month without rows."""
         self._commit(self.contents(), {month: []})
@@ -245,13 +257,15 @@ class MonthlyTable:
     def _extras(self, names: Iterable[str]) -> list[str]:
         return [n for n in names if self.keeps_extras and n not in (*self.schema.names, MONTH)]
 
-    def _read(self, contents: Contents, months: Iterable[str]) -> DataFrame:
-        schema = columns(self.schema, **dict.fromkeys([*contents.extras, MONTH], TEXT))
-        folders = self._folders({month: contents.months.get(month, []) for month in months})
-        if not folders:
-            return local_frame(self.spark, [], schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*folders).drop(WRITE)
+    def _read(
+        self, contents: Contents, months: Iterable[str], with_write_id: bool = False
+    ) -> DataFrame:
+        schema = columns(self.schema, **dict.fromkeys([*contents.extras, MONTH, WRITE], TEXT))
+        if folders := self._folders({month: contents.months.get(month, []) for month in months}):
+            rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
+        else:
+            rows = local_frame(self.spark, [], schema)
+        return rows if with_write_id else rows.drop(WRITE)
 
     def _balanced(self, rows: DataFrame) -> DataFrame:
         # Rebalancing splits a large month over many tasks and packs small ones together,

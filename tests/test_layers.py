@@ -185,6 +185,17 @@ def test_only_a_month_with_an_update_is_rewritten(lake, frame):
     assert rows_of(lake.gold_ratings.read(), "rating") == [(1.0,), (1.0,), (2.0,), (3.0,)]
 
 
+def test_an_update_rewrites_only_the_load_that_wrote_its_row(lake, frame):
+    facts, march = lake.gold_ratings, at("1998-03-30")
+    facts.append(frame([(2, 1, 1.0, march)], schemas.RATINGS))
+    other_load = set(facts.read().inputFiles())
+    facts.append(frame([(1, 1, 1.0, march), (3, 1, 3.0, march)], schemas.RATINGS))
+    lake.silver_ratings.append(frame([(1, 1, 2.0, march)], schemas.RATINGS))
+    gold.load_ratings(lake, WEEK, RUN)
+    assert rows_of(facts.read(), "user_id", "rating") == [(1, 2.0), (2, 1.0), (3, 3.0)]
+    assert other_load < set(facts.read().inputFiles())
+
+
 def test_a_week_inside_one_month_is_loaded(lake, frame):
     lake.silver_ratings.append(frame([(1, 1, 1.0, at("1997-10-06"))], schemas.RATINGS))
     assert gold.load_ratings(lake, RunWindow.week(at("1997-10-05")), RUN).records_loaded == 1
