@@ -7,12 +7,15 @@ add an excess that grows with every character, so a long token can be too even t
 """
 
 import math
+from dataclasses import dataclass
 from string import ascii_lowercase, ascii_uppercase, digits
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelmark.llm.expressions import let
+
 
 class Encoding(NamedTuple):
     """An alphabet, the tokens taken to use it, and the excess per character of ordinary ones."""
@@ -37,96 +40,118 @@ ENCODINGS = (
     Encoding("base64url", r"[0-9A-Za-z_-]+", f"-_{_BASE62}", 2.0),
 )
 
-_STATISTICS = ("chi_squared", "runs_z", "serial_z")
 # A token whose battery is this unlikely for a random one fails it, however long it is.
 _FAILING_P = 1e-6
 # P-values are rounded up to quarters of a halving, which bounds their histogram.
 _LEVELS_PER_HALVING, _LEVELS = 4, 256
+# Half octaves of length: a string has fewer than 2 ** 32 characters.
+_STRATA = 64
 
 
-def with_battery(tokens: DataFrame) -> DataFrame:
-    """Test the column ``token``, and leave out the rows that fit no encoding.
+def battery(token: Column) -> Column:
+    """Test a token, and return a struct of the results, or null if it fits no encoding.
 
-    Adds ``encoding``, ``chi_squared``, ``runs_z``, ``serial_z`` and two p-values: ``p_random`` for
-    the hypothesis that the token is random, and ``p_ordinary`` for the one that it is not.
+    The fields are ``encoding``, ``chi_squared``, ``runs_z``, ``serial_z`` and two p-values:
+    ``p_random`` for the hypothesis that the token is random, and ``p_ordinary`` for the opposite.
     """
-    fits = (
-        F.when(F.col("token").rlike(f"^{encoding.pattern}$"), _constants(encoding))
-        for encoding in ENCODINGS
-    )
-    inferred = tokens.select("*", F.inline(F.array_compact(F.array(F.coalesce(*fits)))))
-    length, symbols = F.length("token").cast("double"), F.length("alphabet").cast("double")
-    deviation = F.sqrt((symbols * symbols - 1) / 12)
-    standardised = F.transform(
-        F.split("token", ""),
-        lambda symbol: (F.instr("alphabet", symbol) - (symbols + 1) / 2) / deviation,
-    )
-    measured = inferred.withColumn("values", standardised).withColumn(
-        "products",
-        F.zip_with(
-            F.slice("values", 1, F.size("values") - 1),
-            F.slice("values", 2, F.size("values")),
-            lambda value, following: value * following,
-        ),
-    )
-    squared_counts = F.aggregate(
-        F.split("alphabet", ""),
-        F.lit(0.0),
-        lambda total, symbol: total + (length - F.length(F.replace(F.col("token"), symbol))) ** 2,
-    )
-    changes = F.size(F.filter("products", lambda product: product < 0))
-    correlation = F.aggregate("products", F.lit(0.0), lambda total, product: total + product)
-    pairs = F.greatest(length - 1, F.lit(1.0))
-    tested = measured.withColumns(
-        {
-            "chi_squared": symbols * squared_counts / length - length,
-            "runs_z": (2 * changes - pairs) / F.sqrt(pairs),
-            "serial_z": correlation / F.sqrt(pairs),
-        }
-    )
-    chi_squared, runs, serial = map(F.col, _STATISTICS)
-    uneven = _chi_squared_z(chi_squared, symbols - 1, F.lit(0.0))
-    total = chi_squared + runs**2 + serial**2
-    scored = tested.withColumns(
-        {
-            "worst_z": F.greatest(uneven, F.abs(runs), F.abs(serial)),
-            "ordinary_z": _chi_squared_z(total, symbols + 1, length * F.col("excess")),
-        }
-    )
-    # The battery has five tails: one of chi-squared and two of each other test.
-    p_random = F.least(5 * _normal_tail(F.col("worst_z")), F.lit(1.0)).alias("p_random")
-    p_ordinary = _normal_tail(-F.col("ordinary_z")).alias("p_ordinary")
-    return scored.select(*tokens.columns, "encoding", *_STATISTICS, p_random, p_ordinary)
+    fits = (F.when(token.rlike(f"^{each.pattern}$"), _constants(each)) for each in ENCODINGS)
+
+    def test(encoding: Column) -> Column:
+        statistics = _statistics(token, encoding["alphabet"])
+        judged = let(statistics, lambda found: _with_p_values(found, F.length(token), encoding))
+        return F.when(encoding.isNotNull(), judged)
+
+    return let(F.coalesce(*fits), test)
+
+
+def with_battery(tokens: DataFrame) -> DataFrame:
+    """Add the fields of ``battery`` for the column ``token``; rows that fit no encoding go."""
+    return tokens.select("*", F.inline(F.array_compact(F.array(battery(F.col("token"))))))
 
 
-def discoveries(tested: DataFrame, false_discovery_rate: float) -> DataFrame:
-    """Keep the tested tokens that pass the battery and are too even to be ordinary.
+@dataclass(frozen=True)
+class DiscoveryBars:
+    """For each half octave of token length, the level of ``p_ordinary`` that makes a discovery."""
 
-    The Benjamini-Hochberg procedure runs over all tokens, separately for each half octave of
-    length. Many short words thus neither get through nor raise the bar for long keys. It works on
-    a histogram of p-values, and at most 64 thresholds are broadcast.
+    least_levels: tuple[int, ...]
+
+    def is_random(self, token: Column, tested: Column) -> Column:
+        """Tell whether a token passed its ``battery`` and is too even to be an ordinary one."""
+        bar = F.get(F.lit(list(self.least_levels)), _stratum(token))
+        return (_level(tested["p_ordinary"]) >= bar) & (tested["p_random"] > _FAILING_P)
+
+
+def fit_bars(tested: DataFrame, false_discovery_rate: float) -> DiscoveryBars:
+    """Run the Benjamini-Hochberg procedure over all rows of ``with_battery``.
+
+    It runs separately for each half octave of length, so that many short words neither get through
+    nor raise the bar for long keys. It works on a histogram of p-values, and 64 numbers remain.
     """
-    halvings = -F.log2(F.greatest("p_ordinary", F.lit(0.5 ** (_LEVELS / _LEVELS_PER_HALVING))))
-    graded = tested.withColumns(
-        {
-            "stratum": F.floor(2 * F.log2(F.length("token"))),
-            "level": F.floor(_LEVELS_PER_HALVING * halvings),
-        }
-    )
+    if not 0 < false_discovery_rate < 1:
+        raise ValueError("the false discovery rate must lie between 0 and 1")
+    histogram = tested.groupBy(
+        _stratum(F.col("token")).alias("stratum"), _level(F.col("p_ordinary")).alias("level")
+    ).count()
     stratum = Window.partitionBy("stratum")
     rank = F.sum("count").over(stratum.orderBy(F.desc("level")))
-    bar = false_discovery_rate * rank / F.sum("count").over(stratum)
-    thresholds = (
-        graded.groupBy("stratum", "level")
-        .count()
-        .withColumn("bar", bar)
-        .where(0.5 ** (F.col("level") / _LEVELS_PER_HALVING) <= F.col("bar"))
-        .groupBy("stratum")
-        .agg(F.min("level").alias("least_level"))
+    barred = histogram.withColumn("bar", false_discovery_rate * rank / F.sum("count").over(stratum))
+    passing = barred.where(0.5 ** (F.col("level") / _LEVELS_PER_HALVING) <= F.col("bar"))
+    least = dict(passing.groupBy("stratum").min("level").collect())
+    return DiscoveryBars(tuple(least.get(number, _LEVELS + 1) for number in range(_STRATA)))
+
+
+def _stratum(token: Column) -> Column:
+    return F.floor(2 * F.log2(F.length(token))).cast("int")
+
+
+def _level(p_value: Column) -> Column:
+    halvings = -F.log2(F.greatest(p_value, F.lit(0.5 ** (_LEVELS / _LEVELS_PER_HALVING))))
+    return F.floor(_LEVELS_PER_HALVING * halvings)
+
+
+def _statistics(token: Column, alphabet: Column) -> Column:
+    length, symbols = F.length(token).cast("double"), F.length(alphabet).cast("double")
+    squared_counts = F.aggregate(
+        F.split(alphabet, ""),
+        F.lit(0.0),
+        lambda total, symbol: total + (length - F.length(F.replace(token, symbol))) ** 2,
+    )
+    # Alphabets are ASCII, so their length in bytes serves, and needs no walk for each symbol.
+    middle = (F.octet_length(alphabet) + 1) / 2
+    centred = F.transform(F.split(token, ""), lambda symbol: F.instr(alphabet, symbol) - middle)
+
+    def neighbour_products(values: Column) -> Column:
+        count = F.size(values) - 1
+        return F.zip_with(F.slice(values, 1, count), F.slice(values, 2, count), lambda a, b: a * b)
+
+    def summarise(products: Column) -> Column:
+        pairs = F.greatest(length - 1, F.lit(1.0))
+        changes = F.size(F.filter(products, lambda product: product < 0))
+        covariance = F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+        return F.struct(
+            (symbols * squared_counts / length - length).alias("chi_squared"),
+            ((2 * changes - pairs) / F.sqrt(pairs)).alias("runs_z"),
+            (12 * covariance / (symbols * symbols - 1) / F.sqrt(pairs)).alias("serial_z"),
+        )
+
+    return let(let(centred, neighbour_products), summarise)
+
+
+def _with_p_values(statistics: Column, length: Column, encoding: Column) -> Column:
+    names = "chi_squared", "runs_z", "serial_z"
+    chi_squared, runs, serial = (statistics[name] for name in names)
+    symbols = F.length(encoding["alphabet"]).cast("double")
+    uneven = _chi_squared_z(chi_squared, symbols - 1, F.lit(0.0))
+    worst = F.greatest(uneven, F.abs(runs), F.abs(serial))
+    total = chi_squared + runs**2 + serial**2
+    ordinary = _chi_squared_z(total, symbols + 1, length * encoding["excess"])
+    return F.struct(
+        encoding["encoding"].alias("encoding"),
+        *(statistics[name].alias(name) for name in names),
+        # The battery has five tails: one of chi-squared and two of each other test.
+        F.least(5 * let(worst, _normal_tail), F.lit(1.0)).alias("p_random"),
+        let(-ordinary, _normal_tail).alias("p_ordinary"),
     )
-    judged = graded.join(F.broadcast(thresholds), "stratum")
-    found = judged.where("level >= least_level").where(F.col("p_random") > _FAILING_P)
-    return found.select(tested.columns)
 
 
 def _constants(encoding: Encoding) -> Column:

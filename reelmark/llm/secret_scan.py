@@ -1,15 +1,18 @@
 """Finding and redacting secrets, with built-in expressions only.
 
 Three patterns find secrets by their form. Any other long token is one if ``randomness`` finds it
-random. Only matches are shuffled, and copies of a text are tested once.
+random. A first pass over the corpus sets the bars for that, and shuffles only its distinct long
+tokens. The scan itself stays within each row, so no text is ever shuffled and no copy is hot.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmark.llm.documents import whole_text
-from reelmark.llm.randomness import discoveries, with_battery
-from reelmark.runtime.scratch import Scratch
+from reelmark.llm.expressions import excerpts, let, running_sums
+from reelmark.llm.randomness import DiscoveryBars, battery, fit_bars, with_battery
 
 # Each kind's pattern. The secret is the whole match, but for an assignment its value.
 PATTERNS = {
@@ -23,7 +26,80 @@ PATTERNS = {
 }
 RANDOM = "random"
 SHORTEST_ASSIGNED = 8
-SPANS = "array<struct<kind: string, start: int, end: int, encoding: string>>"
+PLACEHOLDER = "[SECRET]"
+
+
+@dataclass(frozen=True)
+class SecretScanner:
+    """Column functions that scan any table or stream by the bars of one corpus."""
+
+    bars: DiscoveryBars
+
+    def spans(self, text: Column | str) -> Column:
+        """Return a text's ``(kind, start, end, encoding)``, by start and then as in ``PATTERNS``.
+
+        Positions count code points and ends are exclusive. Matches are leftmost and overlap only
+        across kinds. Only a ``random`` span names an encoding. A null or empty text has no spans,
+        and a long one is scanned to its end.
+        """
+
+        def scan(whole: Column) -> Column:
+            ranked = F.concat(*(self._ranked_spans(whole, kind) for kind in PATTERNS))
+            return F.transform(F.sort_array(ranked), lambda entry: entry["span"])
+
+        return let(whole_text(text), scan)
+
+    def redact(self, text: Column | str, placeholder: str = PLACEHOLDER) -> Column:
+        """Replace each run of overlapping secrets. Any other text, or null, stays as it is."""
+        text = F.col(text) if isinstance(text, str) else text
+        whole = whole_text(text)
+
+        def without(spans: Column) -> Column:
+            kept = excerpts(whole, _gaps(spans, F.length(whole)))
+            return F.when(F.size(spans) > 0, F.array_join(kept, placeholder)).otherwise(text)
+
+        return let(self.spans(text), without)
+
+    def _ranked_spans(self, text: Column, kind: str) -> Column:
+        """Return the spans of one kind, each behind the two keys that order all spans."""
+
+        def ranked(secret: Column, end: Column, encoding: Column) -> Column:
+            start = (end - F.length(secret)).alias("start")
+            fields = F.lit(kind).alias("kind"), start, end.alias("end"), encoding.alias("encoding")
+            rank = F.lit(list(PATTERNS).index(kind)).alias("rank")
+            return F.struct(start, rank, F.struct(*fields).alias("span"))
+
+        def judge(match: Column, end: Column) -> Column:
+            no_encoding = F.lit(None).cast("string")
+            if kind == RANDOM:
+                encoding = let(_unpadded(match), self._random_encoding)
+                return let(encoding, lambda it: F.when(it.isNotNull(), ranked(match, end, it)))
+            if kind == "assign":
+                value = F.regexp_extract(match, PATTERNS[kind], 2)
+                return F.when(F.length(value) >= SHORTEST_ASSIGNED, ranked(value, end, no_encoding))
+            return ranked(match, end, no_encoding)
+
+        def place(matches: Column) -> Column:
+            judged = F.zip_with(matches, _match_ends(text, PATTERNS[kind], matches), judge)
+            return F.when(F.size(matches) > 0, F.array_compact(judged)).otherwise(F.array())
+
+        return let(_matches(text, kind), place)
+
+    def _random_encoding(self, token: Column) -> Column:
+        return let(battery(token), lambda it: F.when(self.bars.is_random(token, it), it["encoding"]))
+
+
+def calibrate_scanner(
+    docs: DataFrame, false_discovery_rate: float = 0.01, text_col: str = "text"
+) -> SecretScanner:
+    """Test every distinct long token of all documents, and set the bars for ``random`` spans.
+
+    At most about ``false_discovery_rate`` of the distinct tokens that reach a bar are expected to
+    be ordinary text. A token counts once, so a key in some boilerplate cannot lower the bars.
+    """
+    tokens = docs.select(F.explode(_matches(whole_text(text_col), RANDOM)).alias("match"))
+    distinct = tokens.select(_unpadded(F.col("match")).alias("token")).distinct()
+    return SecretScanner(fit_bars(with_battery(distinct), false_discovery_rate))
 
 
 def find_secrets(
@@ -32,23 +108,18 @@ def find_secrets(
     text_col: str = "text",
     output_col: str = "secrets",
 ) -> DataFrame:
-    """Add each document's ``SPANS``, by start and then in the order of ``PATTERNS``.
+    """Add each document's ``SecretScanner.spans``, by the bars of these documents.
 
-    Positions count code points and ends are exclusive. Matches are leftmost and overlap only across
-    kinds. A ``random`` span names its encoding, and at most about ``false_discovery_rate`` of those
-    spans are expected to be ordinary text.
-
-    A null or empty text has no spans, and a long one is scanned to its end. Every row is returned
-    with all its columns, repeats included; a column named ``output_col`` is replaced.
+    Every row is returned with all its columns, nulls and repeats included, and an empty table stays
+    empty. A column named ``output_col`` is replaced.
     """
-    joined, found = _join_findings(docs, text_col, false_discovery_rate)
-    spans = F.coalesce(found["spans"], F.array().cast(SPANS))
-    return joined.select(*_columns_with(docs, output_col, spans))
+    scanner = calibrate_scanner(docs, false_discovery_rate, text_col)
+    return docs.withColumn(output_col, scanner.spans(text_col))
 
 
 def redact_secrets(
     docs: DataFrame,
-    placeholder: str = "[SECRET]",
+    placeholder: str = PLACEHOLDER,
     false_discovery_rate: float = 0.01,
     text_col: str = "text",
 ) -> DataFrame:
@@ -56,81 +127,32 @@ def redact_secrets(
 
     Texts without secrets, null ones among them, and all other columns stay as they are.
     """
-    joined, found = _join_findings(docs, text_col, false_discovery_rate)
-    text = whole_text(docs[text_col])
-    kept = F.transform(found["gaps"], lambda gap: text.substr(gap["start"] + 1, gap["length"]))
-    redacted = F.concat_ws(placeholder, kept, F.substr(text, found["last_end"] + 1))
-    redacted = F.when(found["digest"].isNotNull(), redacted).otherwise(docs[text_col])
-    return joined.select(*_columns_with(docs, text_col, redacted))
+    scanner = calibrate_scanner(docs, false_discovery_rate, text_col)
+    return docs.withColumn(text_col, scanner.redact(text_col, placeholder))
+
 
+def _matches(text: Column, kind: str) -> Column:
+    return F.regexp_extract_all(text, F.lit(PATTERNS[kind]), 0)
 
-def _columns_with(docs: DataFrame, name: str, value: Column) -> list[Column]:
-    columns = {own.lower(): docs[f"`{own.replace('`', '``')}`"] for own in docs.columns}
-    return list((columns | {name.lower(): value.alias(name)}).values())
 
+def _unpadded(match: Column) -> Column:
+    return F.rtrim(match, F.lit("="))
 
-def _digest(text: Column) -> Column:
-    return F.unhex(F.sha2(text, 256))
 
+def _match_ends(text: Column, pattern: str, matches: Column) -> Column:
+    """Locate matches by their lengths and those of the gaps that splitting by the pattern leaves.
 
-def _join_findings(docs: DataFrame, text_col: str, rate: float) -> tuple[DataFrame, DataFrame]:
-    """Return the documents joined with a row per text that has secrets, and those rows."""
-    with Scratch(docs.sparkSession) as scratch:
-        matches = scratch.stage(_matches(docs.select(whole_text(text_col).alias("text"))))
-        by_form = matches.where(F.col("kind") != RANDOM)
-        tested = scratch.stage(with_battery(matches.where(F.col("kind") == RANDOM)))
-        spans = by_form.unionByName(discoveries(tested, rate), allowMissingColumns=True)
-        found = Scratch(docs.sparkSession).stage(_per_text(spans))
-    return docs.join(found, _digest(whole_text(docs[text_col])) == found["digest"], "left"), found
+    Spark has no function for the positions of all matches.
+    """
+    gaps = F.slice(F.split(text, pattern), 1, F.size(matches))
+    return running_sums(F.zip_with(gaps, matches, lambda gap, it: F.length(gap) + F.length(it)))
 
 
-def _matches(texts: DataFrame) -> DataFrame:
-    """Return ``(digest, kind, start, end, token)`` for each match in each distinct text.
+def _gaps(spans: Column, length: Column) -> Column:
+    """Return the intervals before, between and after spans that are ordered by start.
 
-    Spark has no function for the positions of all matches. They follow from the lengths of the
-    matches and of the gaps that splitting by the same pattern leaves.
+    No span is open wherever as many have ended as have started.
     """
-    extracted = texts.withColumns(
-        {kind: F.regexp_extract_all("text", F.lit(PATTERNS[kind]), 0) for kind in PATTERNS}
-    )
-    digested = extracted.withColumn("digest", _digest(F.col("text")))
-    distinct = digested.select("digest", F.inline(F.concat(*map(_with_gaps, PATTERNS)))).distinct()
-    so_far = Window.partitionBy("digest", "kind").orderBy("number")
-    placed = distinct.withColumn("end", F.sum(F.col("gap") + F.length("match")).over(so_far))
-
-    is_assigned = F.col("kind") == "assign"
-    value = F.regexp_extract("match", PATTERNS["assign"], 2)
-    secret = F.when(is_assigned, value).otherwise(F.col("match"))
-    return placed.where(~is_assigned | (F.length(secret) >= SHORTEST_ASSIGNED)).select(
-        "digest",
-        "kind",
-        (F.col("end") - F.length(secret)).cast("int").alias("start"),
-        F.col("end").cast("int"),
-        F.rtrim(secret, F.lit("=")).alias("token"),
-    )
-
-
-def _with_gaps(kind: str) -> Column:
-    def describe(pair: Column, number: Column) -> Column:
-        gap, match = F.length(pair["gap"]).alias("gap"), pair["match"].alias("match")
-        return F.struct(F.lit(kind).alias("kind"), number.alias("number"), gap, match)
-
-    gaps = F.slice(F.split("text", PATTERNS[kind]), 1, F.size(kind))
-    described = F.transform(F.arrays_zip(gaps.alias("gap"), F.col(kind).alias("match")), describe)
-    return F.when(F.size(kind) > 0, described).otherwise(F.array())
-
-
-def _per_text(spans: DataFrame) -> DataFrame:
-    """List each text's spans, the clean gaps before them, and where the last one ends."""
-    order = F.array_position(F.lit(list(PATTERNS)), F.col("kind"))
-    earlier = Window.partitionBy("digest").orderBy("start", order)
-    earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
-    marked = spans.withColumn("covered", F.coalesce(F.max("end").over(earlier), F.lit(0)))
-    length = F.col("start") - F.col("covered")
-    gap = F.when(length >= 0, F.struct(F.col("covered").alias("start"), length.alias("length")))
-    span = F.struct("start", order, F.struct("kind", "start", "end", "encoding").alias("span"))
-    return marked.groupBy("digest").agg(
-        F.sort_array(F.collect_list(span))["span"].alias("spans"),
-        F.sort_array(F.collect_list(gap)).alias("gaps"),
-        F.max("end").alias("last_end"),
-    )
+    starts = F.array_prepend(F.sort_array(spans["end"]), 0).alias("start")
+    ends = F.array_append(spans["start"], length).alias("end")
+    return F.filter(F.arrays_zip(starts, ends), lambda gap: gap["start"] <= gap["end"])

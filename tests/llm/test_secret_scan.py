@@ -9,12 +9,12 @@ from itertools import pairwise
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from reelmark.llm import queries
-from reelmark.llm.randomness import ENCODINGS, discoveries, with_battery
-from reelmark.llm.secret_scan import find_secrets, redact_secrets
-from reelmark.runtime.scratch import Scratch
-from tests.llm.support import DOCS, ODD_TEXTS, prose
+from reelmark.llm.randomness import ENCODINGS, fit_bars, with_battery
+from reelmark.llm.secret_scan import calibrate_scanner, find_secrets, redact_secrets
+from tests.llm.support import DOCS, ODD_TEXTS, many_partitions, prose
 from tests.support import plan_of, rows_of
 
 ASSIGNMENT = (
@@ -101,7 +101,50 @@ def test_the_bar_depends_on_the_other_tokens_of_that_length(frame):
     doubtful = [("x" * 20, 0.5, 0.004), ("x" * 40, 0.5, 0.004)]
     others = [("y" * 21, 0.5, 0.9)] * 50 + [("z" * 21, 0.5, 1e-9), ("w" * 80, 1e-9, 0.0)]
     tested = frame(doubtful + others, "token string, p_random double, p_ordinary double")
-    assert rows_of(discoveries(tested, 0.01), "token") == [("x" * 40,), ("z" * 21,)]
+    is_random = fit_bars(tested, 0.01).is_random(F.col("token"), F.struct(*tested.columns))
+    assert rows_of(tested.where(is_random), "token") == [("x" * 40,), ("z" * 21,)]
+
+
+def test_a_key_that_many_documents_repeat_does_not_move_the_bars(frame):
+    key = "".join(random.Random(3).choices(ENCODINGS[-1].alphabet, k=40))
+    words = [prose(seed, 20).replace(" ", "").replace(".", "")[:40] for seed in range(50)]
+
+    def bars(repeats: int):
+        texts = [*words, *(f"{number} {key}" for number in range(repeats))]
+        return calibrate_scanner(frame(list(enumerate(texts)), DOCS), 0.9).bars
+
+    assert bars(1) == bars(2000) != bars(0)
+
+
+def test_redaction_equals_masking_by_hand_in_short_and_very_long_texts(frame):
+    chance = random.Random(4)
+    parts = ["token=", "AKIA", "Q7" * 6, "0f" * 16, "abc", *" \n😀é"]
+    texts = ["".join(chance.choices(parts, k=size)) for size in [*range(200), 200_000]]
+    docs = frame(list(enumerate(texts)), DOCS)
+    for text, spans, (_, redacted) in zip(texts, scan(frame, texts), rows_of(redact_secrets(docs))):
+        kept, covered = [], 0
+        for _, start, end, _ in spans:
+            if start >= covered:
+                kept.append(text[covered:start])
+            covered = max(covered, end)
+        assert redacted == "[SECRET]".join([*kept, text[covered:]])
+
+
+@pytest.mark.parametrize("operator", [find_secrets, redact_secrets])
+def test_no_text_is_shuffled_even_if_nothing_can_be_broadcast(spark, frame, capsys, operator):
+    with many_partitions(spark, 4):
+        plan = plan_of(operator(frame([(1, "token=12345678")] * 2, DOCS).coalesce(2)), capsys)
+    assert not re.search("Exchange|Join", plan)
+
+
+def test_a_calibrated_scanner_redacts_a_stream(spark, frame, tmp_path):
+    docs = frame([(1, "secret: not-a-real-one"), (2, None)], DOCS)
+    docs.write.parquet(f"{tmp_path}/inbox")
+    arriving = spark.readStream.schema(DOCS).parquet(f"{tmp_path}/inbox")
+    writer = arriving.withColumn("text", calibrate_scanner(docs).redact("text")).writeStream
+    writer = writer.option("checkpointLocation", f"{tmp_path}/state").trigger(availableNow=True)
+    writer.start(f"{tmp_path}/clean").awaitTermination()
+    assert rows_of(spark.read.parquet(f"{tmp_path}/clean")) == [(1, "secret: [SECRET]"), (2, None)]
 
 
 def test_redaction_merges_overlaps_and_keeps_all_else(frame):
@@ -125,12 +168,14 @@ def test_an_empty_table_and_a_clashing_output_column(frame):
 
 
 def test_the_query_digests_the_spans_without_python(spark, table_folder, monkeypatch, capsys):
-    plans, stage = [], Scratch.stage
+    frame_type = type(spark.range(0))
+    plans, collect = [], frame_type.collect
     monkeypatch.setattr(
-        Scratch, "stage", lambda own, rows: plans.append(plan_of(rows, capsys)) or stage(own, rows)
+        frame_type, "collect", lambda rows: plans.append(plan_of(rows, capsys)) or collect(rows)
     )
     folder = table_folder("sf0.01")
     result = queries.secret_spans(spark, folder)
+    assert plans
     assert not re.search("Python|Pandas|Arrow", "".join([*plans, plan_of(result, capsys)]))
 
     texts = dict(rows_of(pq.read_table(f"{folder}/documents.parquet"), "doc_id", "text"))
