@@ -1,8 +1,9 @@
 """Packing documents into training sequences, each filled with lexical neighbours of its seed.
 
-Documents are dealt evenly into shards, in one shuffle. A task tokenizes a shard and builds its
-BM25 index. A seed document opens a window, and its best unused neighbours fill it. The last of
-them is cut at the window's end and seeds the next, so only a shard's last sequence has padding.
+Documents are dealt into even shards by their vocabulary, in one shuffle. A task tokenizes a shard
+and builds its BM25 index. A seed document opens a window, and its best unused neighbours in the
+shard fill it. The last of them is cut at the window's end and seeds the next, so only a shard's
+last sequence has padding. Copies are each other's best neighbours, so remove them beforehand.
 """
 
 import string
@@ -17,7 +18,8 @@ from pyspark.sql import functions as F
 
 from reelmark.llm.arrays import Ragged, offsets_of, ranges
 from reelmark.llm.bm25 import Bm25Index
-from reelmark.llm.documents import id_and_text, shard_count
+from reelmark.llm.documents import id_and_text
+from reelmark.llm.themes import with_shards
 from reelmark.llm.vocabulary import SplitTexts, WordCache, split_words
 from reelmark.llm.word_encoder import shared_cache
 from reelmark.llm.workers import ship_library
@@ -52,13 +54,11 @@ def pack_documents(
         raise ValueError("a window holds at least one token")
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     ship_library()
-    texts = id_and_text(docs, id_col, text_col)
-    shards = shard_count(texts, F.octet_length("text"), shard_bytes)
 
     def pack(shard: pa.Table) -> pa.Table:
         return _pack_shard(shard, shared_cache(definition), end_id, window)
 
-    dealt = texts.withColumn("shard", F.pmod(F.xxhash64("doc_id", "text"), shards))
+    dealt = with_shards(id_and_text(docs, id_col, text_col), shard_bytes)
     return dealt.groupBy("shard").applyInArrow(pack, PIECES)
 
 

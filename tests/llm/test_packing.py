@@ -1,6 +1,7 @@
 """Packing: every token in one place, full windows, and neighbours chosen by BM25."""
 
 import math
+import random
 import zlib
 from collections import Counter, defaultdict
 from pathlib import Path
@@ -15,6 +16,7 @@ from reelmark.llm import queries
 from reelmark.llm.arrays import Ragged
 from reelmark.llm.bm25 import K1, B, Bm25Index
 from reelmark.llm.packing import assemble_sequences, pack_documents
+from reelmark.llm.themes import themes_of, with_shards
 from reelmark.llm.vocabulary import split_words, tokenizer_file
 from reelmark.llm.word_encoder import shared_cache
 from tests.llm.support import DOCS, ODD_TEXTS, many_partitions, prose
@@ -74,6 +76,33 @@ def test_windows_gather_documents_on_one_subject(frame):
     assert sum(doc_id % 4 == seed_id % 4 for doc_id, seed_id in pairs) > 0.85 * len(pairs) > 100
 
 
+def test_related_documents_meet_although_there_are_more_shards_than_each_subject_has(frame):
+    def text(key: int) -> str:
+        words = [f"{key % 60:03}{word:03}" for word in range(30)]
+        return " ".join(random.Random(key).sample(words, 26))
+
+    docs = frame([(key, text(key)) for key in range(1200)], DOCS)
+    pieces = pack_documents(docs, WORD_TOKENIZER, 1, 512, shard_bytes=16_000).toArrow()
+    assert len({sequence_id >> 32 for (sequence_id,) in rows_of(pieces, "sequence_id")}) > 30
+    pairs = [pair for pair in rows_of(pieces, "doc_id", "seed_id") if pair[0] != pair[1]]
+    assert sum(doc_id % 60 == seed_id % 60 for doc_id, seed_id in pairs) > 0.75 * len(pairs)
+
+
+def test_a_theme_depends_on_the_texts_own_stems_alone():
+    texts = [text or "" for text in ODD_TEXTS] + ["abc", "defgh", prose(1, 50)]
+    assert themes_of(pa.array(texts)).to_pylist() == [
+        themes_of(pa.array([text]))[0].as_py() for text in texts
+    ]
+    assert len(themes_of(pa.array(["Packing of windows", "a WINDOW\nis packing"])).unique()) == 1
+
+
+def test_a_theme_with_half_of_all_documents_is_spread_evenly(frame):
+    rows = [(key, prose(key % 2 * key, 40)) for key in range(4000)]
+    sizes = Counter(shard for (shard,) in rows_of(with_shards(frame(rows, DOCS), 100_000), "shard"))
+    assert len(sizes) >= 18
+    assert max(sizes.values()) < 1.4 * len(rows) / len(sizes)
+
+
 def test_index_scores_follow_the_bm25_formula():
     chance = np.random.default_rng(1)
     docs = [chance.integers(0, 60, size).tolist() for size in chance.integers(0, 40, 30)]
