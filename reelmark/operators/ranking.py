@@ -20,19 +20,27 @@ def top_k(
 
 
 def with_position(
-    rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], scratch: Scratch
+    rows: DataFrame,
+    groups: Sequence[str],
+    order: Sequence[Column | str],
+    scratch: Scratch,
+    weight: str | None = None,
 ) -> DataFrame:
     """Add each row's zero-based ``position`` in its group. Group columns must not be null.
 
+    With ``weight``, a row takes up as many positions as that column says, and gets the first.
+
     Rows are range-partitioned and numbered within each range, which is then offset by the sizes
     of the ranges before it. Ranges come from a sample, so they are staged to fix them.
     """
     ranged = rows.repartitionByRange(*groups, *order).withColumn("range", F.spark_partition_id())
     ranged = scratch.stage(ranged)
+    width = F.lit(1) if weight is None else F.col(weight)
     running = F.sum("count").over(Window.partitionBy(*groups).orderBy("range"))
-    sizes = ranged.groupBy(*groups, "range").count()
+    sizes = ranged.groupBy(*groups, "range").agg(F.sum(width).alias("count"))
     offsets = sizes.select(*groups, "range", (running - F.col("count")).alias("offset"))
 
-    in_range = F.row_number().over(Window.partitionBy(*groups, "range").orderBy(*order)) - 1
+    so_far = Window.partitionBy(*groups, "range").orderBy(*order)
+    in_range = F.sum(width).over(so_far.rowsBetween(Window.unboundedPreceding, 0)) - width
     numbered = ranged.withColumn("in_range", in_range).join(offsets, [*groups, "range"])
     return numbered.select(*rows.columns, (F.col("offset") + F.col("in_range")).alias("position"))

@@ -12,7 +12,9 @@ from reelmark.datasets.ratings import LIKED_FROM, scored
 from reelmark.functions.logic import or_zero
 from reelmark.functions.text import or_unknown
 from reelmark.functions.times import month_key, month_number, month_start, week_start
-from reelmark.operators.ranking import top_k
+from reelmark.operators.keys import lookup
+from reelmark.operators.ranking import top_k, with_position
+from reelmark.runtime.scratch import Scratch
 
 
 def current_opinions(facts: DataFrame) -> DataFrame:
@@ -104,23 +106,23 @@ def trending(facts: DataFrame, movies: DataFrame, top: int = 10) -> DataFrame:
 
 
 def _rating_distribution(ratings: DataFrame) -> DataFrame:
-    """Derive count, mean, exact median and liked share from each movie's histogram."""
-    rating, count = F.col("rating"), F.col("count")
-    movie = Window.partitionBy("item_id")
-    histogram = ratings.groupBy("item_id", "rating").count()
-    histogram = histogram.withColumns(
-        {"up_to": F.sum(count).over(movie.orderBy(rating)), "total": F.sum(count).over(movie)}
-    )
+    """Derive count, mean, exact median and liked share from each movie's histogram.
 
-    def first_rating_where(reached: Column) -> Column:
-        return F.min(F.when(reached, rating))
-
-    lower_middle = first_rating_where(2 * F.col("up_to") >= F.col("total"))
-    upper_middle = first_rating_where(2 * F.col("up_to") > F.col("total"))
+    Ratings need not come in steps, so even the histogram of one movie is sorted in ranges.
+    """
+    scratch = Scratch(ratings.sparkSession)
+    rating, count, position = F.col("rating"), F.col("count"), F.col("position")
+    histogram = ratings.groupBy("item_id", "rating").count()
+    histogram = with_position(histogram, ["item_id"], ["rating"], scratch, weight="count")
     liked = F.when(rating >= LIKED_FROM, count).otherwise(0)
-    return histogram.groupBy("item_id").agg(
+    totals = histogram.groupBy("item_id").agg(
         F.sum(count).alias("rating_count"),
         (F.sum(rating * count) / F.sum(count)).alias("mean_rating"),
-        (lower_middle / 2 + upper_middle / 2).alias("median_rating"),
         (F.sum(liked) / F.sum(count)).alias("liked_share"),
     )
+    placed = lookup(histogram, totals.select("item_id", "rating_count"), "item_id")
+    is_middle = F.col("rating_count").between(2 * position, 2 * (position + count))
+    # Spark would not split a hot movie in a join whose partitioning the next aggregate could reuse.
+    middles = scratch.stage(placed.where(is_middle).select("item_id", "rating"))
+    median = (F.min(rating) / 2 + F.max(rating) / 2).alias("median_rating")
+    return totals.join(middles.groupBy("item_id").agg(median), "item_id")

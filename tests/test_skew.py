@@ -19,6 +19,7 @@ from reelmark.functions.times import from_epoch
 from reelmark.models.duplicates import duplicate_groups
 from reelmark.models.factors import FactorSettings
 from reelmark.models.ratings import adjusted_scores
+from reelmark.models.recommendations import Recommender
 from reelmark.models.similarity import nearest_movies
 from reelmark.operators.merge import merge_type2
 from reelmark.operators.timeline import join_as_of
@@ -189,6 +190,23 @@ def test_movie_reports(assert_spread, hot_movie, catalogue, report):
     assert_spread(lambda _: report(hot_movie, catalogue))
 
 
+def test_the_median_of_a_movie_whose_ratings_all_differ(assert_spread, hot_movie, catalogue):
+    minutes = F.expr("double(timestampdiff(MINUTE, timestamp_ntz'1970-01-01', rated_at))")
+
+    def job(scratch):
+        summary = movies.rating_summary(hot_movie.withColumn("rating", minutes), catalogue)
+        summary = scratch.stage(summary)
+        assert summary.where("item_id = -1").first().median_rating == ROWS / 2 - 1
+        return summary
+
+    assert_spread(job)
+
+
+def test_recommendations_from_one_shelf_for_all_users(spark, assert_spread, catalogue):
+    history = spark.range(ROWS // 3, numPartitions=16).selectExpr("id user_id", "id % 2 item_id")
+    assert_spread(lambda scratch: Recommender(history, catalogue, scratch, top=1).popular())
+
+
 def test_iterative_fit(assert_spread, hot_movie):
     settings = FactorSettings(rank=0, iterations=2)
     assert_spread(lambda scratch: adjusted_scores(hot_movie, scratch, settings))
