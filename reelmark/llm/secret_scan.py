@@ -6,6 +6,7 @@ tokens. The scan itself stays within each row, so no text is ever shuffled and n
 """
 
 from dataclasses import dataclass
+from string import ascii_letters, digits
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,14 +16,15 @@ from reelmark.llm.expressions import excerpts, let, running_sums
 from reelmark.llm.randomness import DiscoveryBars, battery, fit_bars, with_battery
 
 # Each kind's pattern. The secret is the whole match, but for an assignment its value.
+# The last two are tried at every letter, and Java tests listed characters faster than ranges.
 PATTERNS = {
     "assign": (
         r"(?i)(password|passwd|secret|token|api_?key)"
         r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     ),
     "access": r"AKIA[A-Z0-9]{12,}",
-    "hex": r"[0-9a-f]{32,}",
-    "random": r"[A-Za-z0-9+/_-]{20,}={0,2}",
+    "hex": r"[0123456789abcdef]{32,}",
+    "random": rf"[{ascii_letters}{digits}+/_-]{{20,}}={{0,2}}",
 }
 RANDOM = "random"
 SHORTEST_ASSIGNED = 8
@@ -86,7 +88,10 @@ class SecretScanner:
         return let(_matches(text, kind), place)
 
     def _random_encoding(self, token: Column) -> Column:
-        return let(battery(token), lambda it: F.when(self.bars.is_random(token, it), it["encoding"]))
+        def if_random(tested: Column) -> Column:
+            return F.when(self.bars.is_random(token, tested), tested["encoding"])
+
+        return let(battery(token), if_random)
 
 
 def calibrate_scanner(
