@@ -88,6 +88,16 @@ def test_related_documents_meet_although_there_are_more_shards_than_each_subject
     assert sum(doc_id % 60 == seed_id % 60 for doc_id, seed_id in pairs) > 0.75 * len(pairs)
 
 
+@pytest.mark.parametrize("ending", ["", " own{}"])
+def test_hundreds_of_related_documents_fill_their_own_windows(frame, ending):
+    shared = prose(0, 25, "vu xa be")
+    rows = [(key, prose(key, 25) if key % 2 else shared + ending.format(key)) for key in range(800)]
+    pieces = pack_documents(frame(rows, DOCS), WORD_TOKENIZER, 1, 512)
+    found = rows_of(pieces.where("seed_id % 2 = 0 AND doc_id != seed_id"), "doc_id", "relevance")
+    related = [doc_id % 2 == 0 and relevance > 0 for doc_id, relevance in found]
+    assert sum(related) > 0.95 * len(related) > 300
+
+
 def test_a_theme_depends_on_the_texts_own_stems_alone():
     texts = [text or "" for text in ODD_TEXTS] + ["abc", "defgh", prose(1, 50)]
     assert themes_of(pa.array(texts)).to_pylist() == [
