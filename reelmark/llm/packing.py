@@ -1,35 +1,51 @@
 """Packing documents into training sequences, each filled with lexical neighbours of its seed.
 
-Documents are dealt into even shards by their vocabulary, in one shuffle. A task tokenizes a shard
-and builds its BM25 index. A seed document opens a window, and its best unused neighbours in the
-shard fill it. The last of them is cut at the window's end and seeds the next, so only a shard's
-last sequence has padding. Copies are each other's best neighbours, so remove them beforehand.
+Documents are dealt into even shards, and a task tokenizes a shard and builds its BM25 index. A seed
+document opens a window, and its best unused neighbours from all shards fill it. The last of them is
+cut at the window's end and seeds the next, unless the windows already open need its rest, so only
+one sequence has padding. Every seed is scored against every unused document, which takes time
+quadratic in their number. Copies are each other's best neighbours, so remove them beforehand.
 """
 
-import string
-from collections.abc import Iterator
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from reelmark.llm.arrays import Ragged, offsets_of, ranges
-from reelmark.llm.bm25 import Bm25Index
+from reelmark.llm.arrays import Ragged
 from reelmark.llm.documents import id_and_text
+from reelmark.llm.neighbours import INDEX, CorpusIndex, as_one_row, index_shard, unnest
 from reelmark.llm.themes import with_shards
-from reelmark.llm.vocabulary import SplitTexts, WordCache, split_words
+from reelmark.llm.vocabulary import WordCache, split_words
+from reelmark.llm.windows import WindowFiller
 from reelmark.llm.word_encoder import shared_cache
 from reelmark.llm.workers import ship_library
+from reelmark.runtime.filesystem import read_or_empty
+from reelmark.runtime.scratch import Scratch
+from reelmark.runtime.session import session_settings
 
-PIECES = (
-    "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, "
-    "seed_id long, relevance double, ids binary"
-)
 SHARD_BYTES = 6 << 20
 
+_SHARDS = f"{INDEX}, doc_tokens array<long>, ids array<binary>"
+_LAYOUT = (
+    "place long, doc_id long, start long, length long, doc_tokens long, sequence_id long, "
+    "offset long, seed_id long, relevance double"
+)
+_PIECES_PER_WRITE = 1 << 14
+_SEARCH_SETTINGS = {
+    # Each search shuffles its rankings, which would otherwise pile up on disk.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A staged row is a whole shard, so only a few are written and read at a time.
+    "parquet.block.size": str(8 << 20),
+    "parquet.page.size.row.check.min": "1",
+    "spark.sql.files.maxPartitionBytes": str(16 << 20),
+    "spark.sql.parquet.compression.codec": "zstd",
+}
+
 
 def pack_documents(
     docs: DataFrame,
@@ -55,11 +71,17 @@ def pack_documents(
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     ship_library()
 
-    def pack(shard: pa.Table) -> pa.Table:
-        return _pack_shard(shard, shared_cache(definition), end_id, window)
+    def prepare(shard: pa.Table) -> pa.Table:
+        return _prepare_shard(shard, shared_cache(definition), end_id)
 
+    scratch = Scratch(docs.sparkSession)
     dealt = with_shards(id_and_text(docs, id_col, text_col), shard_bytes)
-    return dealt.groupBy("shard").applyInArrow(pack, PIECES)
+    with session_settings(docs.sparkSession, _SEARCH_SETTINGS):
+        shards = scratch.stage(dealt.groupBy("shard").applyInArrow(prepare, _SHARDS))
+        # The seeds of one search have at most as many terms as a shard can hold.
+        layout = _lay_out(shards, scratch, window, shard_bytes // 2)
+    ids = F.expr("substring(ids, 4 * start + 1, 4 * length)")
+    return layout.join(unnest(shards, "place", "ids"), "place").withColumn("ids", ids).drop("place")
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int, window: int = 2048) -> DataFrame:
@@ -77,60 +99,34 @@ def assemble_sequences(pieces: DataFrame, pad_id: int, window: int = 2048) -> Da
     )
 
 
-def _pack_shard(shard: pa.Table, cache: WordCache, end_id: int, window: int) -> pa.Table:
+def _prepare_shard(shard: pa.Table, cache: WordCache, end_id: int) -> pa.Table:
     shard = shard.sort_by([("doc_id", "ascending"), ("text", "ascending")])
     split = split_words(shard["text"].combine_chunks())
-    index = Bm25Index(_terms(split))
+    index = index_shard(shard["shard"][0].as_py(), shard["doc_id"].combine_chunks(), split)
     ids, offsets = cache.token_ids(split)
-    tokens = Ragged(np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets)))
-
-    chosen = zip(*_fill_windows(tokens.lengths.tolist(), index, window))
-    docs, starts, lengths, seeds, relevance = map(np.array, chosen)
-    places = offsets_of(lengths)
-    packed = tokens.values[ranges(tokens.offsets[docs] + starts, lengths)].astype("<u4")
-    return pa.table(
-        {
-            "doc_id": shard["doc_id"].take(docs),
+    ended = np.insert(ids, offsets[1:], end_id).astype("<u4")
+    tokens = Ragged(ended, offsets + np.arange(len(offsets)))
+    return pa.table(index | as_one_row({"doc_tokens": tokens.lengths, "ids": tokens.to_binaries()}))
+
+
+def _lay_out(shards: DataFrame, scratch: Scratch, window: int, terms_per_search: int) -> DataFrame:
+    """Fill all windows, and return the pieces without their ids."""
+    spark, schema, path = shards.sparkSession, StructType.fromDDL(_LAYOUT), scratch.new_path()
+    index = CorpusIndex(shards, scratch, "doc_tokens")
+    places, doc_ids, sizes = index.documents.select(["place", "doc_id", "doc_tokens"]).columns
+    filler = WindowFiller(index, sizes.to_numpy(), window)
+    for pieces in batched(filler.pieces(terms_per_search), _PIECES_PER_WRITE):
+        docs, starts, lengths, sequences, offsets, seeds, relevance = map(np.array, zip(*pieces))
+        columns = {
+            "place": places.take(docs),
+            "doc_id": doc_ids.take(docs),
             "start": starts,
             "length": lengths,
-            "doc_tokens": tokens.lengths[docs],
-            "sequence_id": (shard["shard"][0].as_py() << 32) + places[:-1] // window,
-            "offset": places[:-1] % window,
-            "seed_id": shard["doc_id"].take(seeds),
+            "doc_tokens": sizes.take(docs),
+            "sequence_id": sequences,
+            "offset": offsets,
+            "seed_id": doc_ids.take(seeds),
             "relevance": relevance,
-            "ids": Ragged(packed, places).to_binaries(),
         }
-    )
-
-
-def _fill_windows(
-    sizes: list[int], index: Bm25Index, window: int
-) -> Iterator[tuple[int, int, int, int, float]]:
-    """Yield ``(document, start, length, seed, relevance)`` for each piece, in packing order."""
-    used = np.zeros(len(sizes), bool)
-    room, seed, scores = window, 0, None
-    for _ in sizes:
-        if room == window:
-            document, relevance = int(used.argmin()), 0.0
-        else:
-            if scores is None:
-                scores = np.where(used, -1.0, index.scores(seed))
-            document = int(scores.argmax())
-            relevance, scores[document] = scores[document], -1.0
-        used[document] = True
-        start = 0
-        while start < sizes[document]:
-            if room == window:
-                seed, scores, relevance = document, None, 0.0
-            length = min(room, sizes[document] - start)
-            yield document, start, length, seed, relevance
-            start += length
-            room = room - length or window
-
-
-def _terms(split: SplitTexts) -> Ragged:
-    """Number each text's words, regardless of case and of the punctuation around them."""
-    bare = pc.ascii_trim(pc.utf8_lower(split.words), string.whitespace + string.punctuation)
-    is_word = pc.binary_length(bare).to_numpy() > 0
-    words = split.texts.where(is_word[split.texts.values])
-    return Ragged(bare.dictionary_encode().indices.to_numpy()[words.values], words.offsets)
+        spark.createDataFrame(pa.table(columns), schema).write.mode("append").parquet(path)
+    return read_or_empty(spark, path, schema)

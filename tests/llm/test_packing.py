@@ -18,6 +18,7 @@ from reelmark.llm.bm25 import K1, B, Bm25Index
 from reelmark.llm.packing import assemble_sequences, pack_documents
 from reelmark.llm.themes import themes_of, with_shards
 from reelmark.llm.vocabulary import split_words, tokenizer_file
+from reelmark.llm.windows import WindowFiller
 from reelmark.llm.word_encoder import shared_cache
 from tests.llm.support import DOCS, ODD_TEXTS, many_partitions, prose
 from tests.support import rows_of
@@ -98,6 +99,56 @@ def test_hundreds_of_related_documents_fill_their_own_windows(frame, ending):
     assert sum(related) > 0.95 * len(related) > 300
 
 
+def brute_force_scores(rows: list[tuple]) -> dict[tuple[int, int], float]:
+    """Return the BM25 score of every ``(seed, document)`` of plain prose."""
+    bags = {key: Counter(text.lower().replace(".", "").split()) for key, text in rows}
+    holders = Counter(word for bag in bags.values() for word in bag)
+    mean = sum(bag.total() for bag in bags.values()) / len(bags)
+
+    def weight(word: str, bag: Counter) -> float:
+        rarity = math.log(1 + (len(bags) - holders[word] + 0.5) / (holders[word] + 0.5))
+        return rarity * bag[word] * (K1 + 1) / (bag[word] + K1 * (1 - B + B * bag.total() / mean))
+
+    return {
+        (seed, key): sum(weight(word, bag) for word in own.keys() & bag.keys())
+        for seed, own in bags.items()
+        for key, bag in bags.items()
+    }
+
+
+def test_neighbours_and_statistics_come_from_all_shards(frame):
+    rows = [(key, prose(key, 10 + key % 30)) for key in range(150)]
+    scores = brute_force_scores(rows)
+    pieces = pack_documents(frame(rows, DOCS), WORD_TOKENIZER, 1, 512, shard_bytes=4000).toArrow()
+    pieces = rows_of(pieces, "sequence_id", "offset", "seed_id", "doc_id", "relevance")
+    first = [doc_id for sequence_id, _, _, doc_id, _ in pieces if sequence_id == 0]
+    assert len(first) > 5
+    assert first == [0, *sorted(range(1, 150), key=lambda key: -scores[0, key])][: len(first)]
+    for _, offset, seed_id, doc_id, relevance in pieces:
+        assert relevance == pytest.approx(scores[seed_id, doc_id] if offset else 0)
+
+
+def test_each_neighbour_is_the_best_unused_one_although_rankings_run_out(frame, monkeypatch):
+    in_packing_order, fill = [], WindowFiller.pieces
+
+    def recorded(*arguments) -> list[tuple]:
+        in_packing_order.extend(fill(*arguments))
+        return in_packing_order
+
+    monkeypatch.setattr(WindowFiller, "pieces", recorded)
+    monkeypatch.setattr("reelmark.llm.windows.RANKS_PER_SEARCH", 100)
+    rows = [(key, prose(key, 10 + key % 30)) for key in range(60)]
+    scores, left = brute_force_scores(rows), library_ids(rows)
+    pieces = pack_documents(frame(rows, DOCS), WORD_TOKENIZER, 1, 256, shard_bytes=3000).toArrow()
+    assert sum(length != 256 for length in sequence_lengths(pieces)) <= 1
+    for document, _, length, _, offset, seed, _ in in_packing_order:
+        if offset:
+            best = max(scores[seed, key] for key, ids in left.items() if ids)
+            assert scores[seed, document] == pytest.approx(best)
+        del left[document][:length]
+    assert not any(left.values())
+
+
 def test_a_theme_depends_on_the_texts_own_stems_alone():
     texts = [text or "" for text in ODD_TEXTS] + ["abc", "defgh", prose(1, 50)]
     assert themes_of(pa.array(texts)).to_pylist() == [
