@@ -94,8 +94,9 @@ def merge_conversations(
     A tree holds conversations with the same first turn, each distinct prefix once, depth first.
     ``position_ids`` count along a conversation. A token attends to the ``ancestors`` intervals of
     its turn and to its own turn up to itself. ``loss_weights`` is the number of conversations that
-    learn a token, which only the texts of the learned role are. Beyond the two limits a new tree
-    begins; a conversation longer than ``max_chars`` stays whole in a tree of its own.
+    learn a token, which only the texts of the learned role are. A new tree begins beyond
+    ``max_conversations``, or beyond ``max_chars`` after the opening turns that all of a tree's
+    conversations share. That opening may be of any length, and no conversation is ever cut.
 
     Null roles and texts are empty. Turns are ordered by number with nulls last, then by role and
     text, and repeated rows are repeated turns. Rows without a ``conv_id`` belong to no conversation
@@ -150,6 +151,7 @@ class _Tree:
     conversations: list[tuple[int, int]] = field(default_factory=list)
     last_path: list[int] = field(default_factory=list)
     chars: int = 0
+    opening_chars: int = 0
 
     def unshared(self, turns: list[tuple[str, str]]) -> list[tuple[str, str]]:
         """Return the turns after those that the conversation added last began with."""
@@ -158,6 +160,10 @@ class _Tree:
                 return turns[depth:]
         return []
 
+    def branch_chars(self, turns: list[tuple[str, str]], new: list[tuple[str, str]]) -> int:
+        """Return the size after the common opening, were ``turns`` added with these ``new``."""
+        return self.chars + _chars(new) - min(self.opening_chars, _chars(turns) - _chars(new))
+
     def add(self, conv_id: int, turns: list[tuple[str, str]]) -> None:
         """Add a conversation that sorts after all those added before."""
         new, path = self.unshared(turns), self.last_path
@@ -169,6 +175,8 @@ class _Tree:
             self.visits.append(0)
         for number in path:
             self.visits[number] += 1
+        shared = _chars(turns) - _chars(new)
+        self.opening_chars = min(self.opening_chars, shared) if self.conversations else _chars(new)
         self.chars += _chars(new)
         self.conversations.append((conv_id, path[-1]))
 
@@ -211,7 +219,7 @@ def _grow_trees(
         for conv_id, said in zip(batch["conv_id"].to_pylist(), batch["turns"]):
             turns = [(turn["role"], turn["text"]) for turn in said.as_py()]
             new = tree.unshared(turns)
-            too_long = new and tree.chars + _chars(new) > max_chars
+            too_long = new and tree.branch_chars(turns, new) > max_chars
             is_full = too_long or len(tree.conversations) >= max_conversations
             if tree.turns and (is_full or len(new) == len(turns)):
                 yield tree

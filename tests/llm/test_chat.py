@@ -91,6 +91,19 @@ def test_a_common_opening_is_split_over_tasks_and_bounded_trees(spark, frame, te
     assert max(tokens for _, tokens in sizes) < 500
 
 
+def test_only_the_turns_after_a_common_opening_count_towards_a_trees_size(frame, template):
+    # The turns are made up for the test. Each answer counts as 100 characters.
+    opening = [("system", "Be brief."), ("user", prose(1, 8000))]
+    assert len(opening[1][1]) > 32_768
+    chats = {key: [*opening, ("assistant", f"{key:090}")] for key in range(12)}
+    turns = frame(as_rows(chats), TURNS)
+    whole = merge_conversations(turns, template)
+    bounded = merge_conversations(turns, template, max_chars=400)
+    assert rows_of(whole.selectExpr("size(conversations)", "size(turns)")) == [(12, 14)]
+    assert rows_of(bounded.selectExpr("size(conversations)", "size(turns)")) == [(4, 6)] * 3
+    assert read_back(whole, template) == read_back(bounded, template) == expected_back(chats)
+
+
 def test_nulls_ties_repeats_long_texts_and_clashing_columns(frame, template):
     texts = [*ODD_TEXTS, prose(1, 100_000)]
     rows = [(1, at, "assistant", text) for at, text in enumerate(texts)]
