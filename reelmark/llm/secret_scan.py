@@ -37,16 +37,17 @@ class SecretScanner:
 
     bars: DiscoveryBars
 
-    def spans(self, text: Column | str) -> Column:
+    def spans(self, text: Column | str, whole_matches: bool = False) -> Column:
         """Return a text's ``(kind, start, end, encoding)``, by start and then as in ``PATTERNS``.
 
         Positions count code points and ends are exclusive. Matches are leftmost and overlap only
         across kinds. Only a ``random`` span names an encoding. A null or empty text has no spans,
-        and a long one is scanned to its end.
+        and a long one is scanned to its end. An ``assign`` span is the assigned value, or with
+        ``whole_matches`` the assignment from its keyword on.
         """
 
         def scan(whole: Column) -> Column:
-            ranked = F.concat(*(self._ranked_spans(whole, kind) for kind in PATTERNS))
+            ranked = F.concat(*(self._ranked_spans(whole, kind, whole_matches) for kind in PATTERNS))
             return F.transform(F.sort_array(ranked), lambda entry: entry["span"])
 
         return let(whole_text(text), scan)
@@ -62,7 +63,7 @@ class SecretScanner:
 
         return let(self.spans(text), without)
 
-    def _ranked_spans(self, text: Column, kind: str) -> Column:
+    def _ranked_spans(self, text: Column, kind: str, whole_matches: bool) -> Column:
         """Return the spans of one kind, each behind the two keys that order all spans."""
 
         def ranked(secret: Column, end: Column, encoding: Column) -> Column:
@@ -78,7 +79,8 @@ class SecretScanner:
                 return let(encoding, lambda it: F.when(it.isNotNull(), ranked(match, end, it)))
             if kind == "assign":
                 value = F.regexp_extract(match, PATTERNS[kind], 2)
-                return F.when(F.length(value) >= SHORTEST_ASSIGNED, ranked(value, end, no_encoding))
+                span = ranked(match if whole_matches else value, end, no_encoding)
+                return F.when(F.length(value) >= SHORTEST_ASSIGNED, span)
             return ranked(match, end, no_encoding)
 
         def place(matches: Column) -> Column:
@@ -112,6 +114,7 @@ def find_secrets(
     false_discovery_rate: float = 0.01,
     text_col: str = "text",
     output_col: str = "secrets",
+    whole_matches: bool = False,
 ) -> DataFrame:
     """Add each document's ``SecretScanner.spans``, by the bars of these documents.
 
@@ -119,7 +122,7 @@ def find_secrets(
     empty. A column named ``output_col`` is replaced.
     """
     scanner = calibrate_scanner(docs, false_discovery_rate, text_col)
-    return docs.withColumn(output_col, scanner.spans(text_col))
+    return docs.withColumn(output_col, scanner.spans(text_col, whole_matches))
 
 
 def redact_secrets(

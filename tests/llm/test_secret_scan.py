@@ -39,9 +39,9 @@ ORDINARY_TOKENS = [
 ]
 
 
-def spans_by_form(text: str | None) -> list[tuple]:
+def spans_by_form(text: str | None, whole_matches: bool = False) -> list[tuple]:
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_matches else group))
         for kind, pattern, group, shortest in RULES
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= shortest
@@ -182,9 +182,20 @@ def test_the_query_digests_the_spans_without_python(spark, table_folder, monkeyp
     rows = rows_of(result)
     assert [row[0] for row in rows] == list(texts)
     for doc_id, *counts, digest, listed in rows:
-        spans = spans_by_form(texts[doc_id])
+        spans = spans_by_form(texts[doc_id], whole_matches=True)
         written = [":".join(map(str, span)) for span in spans]
         assert counts == [sum(span[0] == kind for span in spans) for kind, *_ in RULES]
         assert digest == hashlib.sha256(",".join(written).encode()).hexdigest()
         assert set(written) <= set(listed.split(","))
         assert bool(listed) == bool(spans)
+
+
+def test_the_query_reports_an_assignment_from_its_keyword_on(spark, frame, tmp_path):
+    # These credentials are made up for the test.
+    text = f'😀 Token = "{"a" * 32}" secret=short passwd:AKIA{"Q" * 12}'
+    frame([(1, text), (2, None)], DOCS).write.parquet(f"{tmp_path}/documents.parquet")
+    spans = "assign:2:43,hex:11:43,assign:58:81,access:65:81"
+    assert rows_of(queries.secret_spans(spark, str(tmp_path))) == [
+        (1, 2, 1, 1, hashlib.sha256(spans.encode()).hexdigest(), spans),
+        (2, 0, 0, 0, hashlib.sha256(b"").hexdigest(), ""),
+    ]
