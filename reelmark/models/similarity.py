@@ -14,7 +14,7 @@ from reelmark.functions.logic import or_false
 from reelmark.functions.numbers import billionths
 from reelmark.operators.ranking import top_k
 from reelmark.runtime.scratch import Scratch
-from reelmark.runtime.session import local_frame
+from reelmark.runtime.session import local_frame, sized_tasks
 
 MIN_COMMON_USERS = 2
 # These shape the work and never the result. Heavy users beyond the mask's bits count as light.
@@ -22,6 +22,8 @@ MASK_BITS = 1024
 LIKES_PER_TILE = 256
 MOVIES_PER_BLOCK = 512
 BLOCKS_PER_TASK = 64
+# Pairs are many and narrow, and shuffle blocks grow with the square of the number of tasks.
+_PAIR_TASK_SCALE = 5
 
 
 def nearest_movies(
@@ -32,27 +34,32 @@ def nearest_movies(
     movies_per_block: int = MOVIES_PER_BLOCK,
 ) -> DataFrame:
     """Rank for each movie the movies with at least two common fans by their similarity."""
-    liked = scratch.stage(likes(facts))
-    users = scratch.stage(liked.groupBy("user_id").agg(F.count("*").alias("activity")))
+    spark, activity, fact_count = facts.sparkSession, F.col("activity"), facts.count()
+    with sized_tasks(spark, fact_count):
+        liked = scratch.stage(likes(facts))
+        users = scratch.stage(liked.groupBy("user_id").agg(F.count("*").alias("activity")))
     # A user is heavy if their pairs alone would outnumber all likes.
-    heavy = users.where(F.col("activity") ** 2 > 2 * liked.count())
+    heavy = users.where(activity**2 > 2 * liked.count())
     heavy = heavy.orderBy(F.desc("activity"), "user_id").take(MASK_BITS)
     bits = [(user.user_id, *divmod(number, 64)) for number, user in enumerate(heavy)]
-    bits = F.broadcast(local_frame(facts.sparkSession, bits, "user_id long, word int, bit int"))
+    bits = F.broadcast(local_frame(spark, bits, "user_id long, word int, bit int"))
     words = range(len(heavy) // 64 + 1)
     mask = F.array(*(F.expr(f"bit_or(if(word = {word}, 1L << bit, 0))") for word in words))
     movies = liked.join(bits, "user_id", "left").groupBy("item_id")
     movies = movies.agg(F.count("*").alias("fans"), mask.alias("mask"))
-    movies = scratch.stage(movies.where(F.col("fans") >= MIN_COMMON_USERS))
+    with sized_tasks(spark, fact_count):
+        movies = scratch.stage(movies.where(F.col("fans") >= MIN_COMMON_USERS))
 
     light_likes = liked.join(bits, "user_id", "left_anti").join(users, "user_id")
     light_likes = light_likes.join(movies, "item_id")
-    ranked = _best(_via_light_users(light_likes, words, likes_per_tile), top)
+    light_users = users.join(bits, "user_id", "left_anti")
+    pair_count = light_users.agg(F.sum(activity * (activity + 1) / 2)).first()[0] or 0
+    with sized_tasks(spark, int(pair_count), _PAIR_TASK_SCALE):
+        ranked = scratch.stage(_best(_via_light_users(light_likes, words, likes_per_tile), top))
     if len(heavy) >= MIN_COMMON_USERS:
         movies = movies.where(_heavy_fans("mask", "mask", words) >= MIN_COMMON_USERS)
         contenders = scratch.stage(_contenders(movies, top))
         blocks = [table.count() // movies_per_block + 1 for table in (movies, contenders)]
-        ranked = scratch.stage(ranked)
         # A movie's last neighbour so far is a floor, below which most pairs fall at once.
         floor = billionths(F.col("similarity")).alias("floor")
         floors = ranked.where(F.col("rank_no") == top).select("item_id", floor)

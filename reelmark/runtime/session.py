@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -12,6 +12,8 @@ from pyspark.sql.types import StructType
 
 T = TypeVar("T")
 
+ROWS_PER_TASK = 500_000
+
 _STARTUP_SETTINGS = {
     # Loads repeat the same few hundred generated classes; the default cache holds 100.
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -55,6 +57,26 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(key, value)
 
 
+def task_count(spark: SparkSession, rows: int, scale: int = 1) -> int:
+    """Return how many tasks keep all cores busy with at most ``scale * ROWS_PER_TASK`` rows."""
+    return max(spark.sparkContext.defaultParallelism, -(-rows // (scale * ROWS_PER_TASK)))
+
+
+def sized_tasks(spark: SparkSession, rows: int, scale: int = 1) -> AbstractContextManager[None]:
+    """Cut the scans and shuffles run inside a block into :func:`task_count` tasks.
+
+    Spark sizes tasks by the compressed bytes that they read, which says little about the hash
+    tables and sorts that they build. Here more ``rows`` make more tasks instead of larger ones.
+    """
+    tasks = task_count(spark, rows, scale)
+    settings = {
+        "spark.sql.files.minPartitionNum": str(tasks),
+        "spark.sql.shuffle.partitions": str(tasks),
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    return session_settings(spark, settings)
+
+
 def local_frame(
     spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
 ) -> DataFrame:

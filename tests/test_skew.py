@@ -101,6 +101,28 @@ def assert_spread(events_of):
     return check
 
 
+@pytest.fixture
+def largest_task(events_of, monkeypatch):
+    """Run a job with small tasks, and count the most rows that one read from a shuffle."""
+    monkeypatch.setattr("reelmark.runtime.session.ROWS_PER_TASK", 2000, raising=False)
+
+    def count(job):
+        reads = (task["Task Metrics"]["Shuffle Read Metrics"] for task in events_of(job))
+        return max(read["Total Records Read"] for read in reads)
+
+    return count
+
+
+def ordinary(spark, rows):
+    """Ratings a minute apart, twenty by each user."""
+    return spark.range(rows, numPartitions=4).select(
+        F.expr("id DIV 20 AS user_id"),
+        F.pmod(F.xxhash64("id"), F.lit(rows // 10)).alias("item_id"),
+        F.lit(4.0).alias("rating"),
+        from_epoch(F.col("id") * 60).alias("rated_at"),
+    )
+
+
 def skewed(spark, hot_key, other_key):
     """Ratings a minute apart, every second one with the same ``hot_key``."""
     n = F.col("id")
@@ -249,3 +271,7 @@ def test_no_plan_of_a_load_has_a_nested_loop_or_python(spark, events_of, table_f
     plans = "".join(event["physicalPlanDescription"] for event in started)
     assert "InsertIntoHadoopFsRelationCommand" in plans
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|EvalPython", plans)
+
+
+def test_more_pairs_of_likes_make_more_tasks_instead_of_larger_ones(spark, largest_task):
+    assert largest_task(lambda scratch: nearest_movies(ordinary(spark, 40_000), scratch)) < 12_000
