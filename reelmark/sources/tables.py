@@ -4,6 +4,7 @@ import re
 import secrets
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from pyspark.sql.types import StructType
 from reelmark.functions.times import month_key
 from reelmark.operators.cleaning import fit_columns
 from reelmark.runtime import filesystem
-from reelmark.runtime.session import local_frame
+from reelmark.runtime.session import concurrently, local_frame
 from reelmark.schedule import Span
 from reelmark.schemas import TEXT, columns
 from reelmark.sources.files import MARK_SUCCESS, append_parquet, format_of, read_table, write_table
@@ -215,18 +216,27 @@ class MonthlyTable:
         self._commit(self.contents(), months)
 
     def compact(self, file_bytes: int) -> list[str]:
-        """Rewrite the months that have too many files for their size; return their folders."""
-        before, wanted = self.contents(), {}
+        """Rewrite the months that have too many files for their size; return their folders.
+
+        Each month streams straight into its folder. A write by month would first sort all rows of
+        a file in memory.
+        """
+        before, wanted, write_id = self.contents(), {}, self._new_write_id()
+
+        def merge(month: str) -> None:
+            rows = self._read(before, [month]).drop(MONTH)
+            (folder,) = self._folders({month: [write_id]})
+            writer = rows.repartition(wanted[month], *self.schema.names).write
+            writer.option(MARK_SUCCESS, False).parquet(folder)
+
         for month, ids in before.months.items():
             folders = self._folders({month: ids})
             sizes = [size for at in folders for size in filesystem.file_sizes(self.spark, at)]
             if needed := _merged_file_count(sizes, file_bytes):
                 wanted[month] = needed
         if wanted:
-            files = F.map_from_arrays(F.lit(list(wanted)), F.lit(list(wanted.values())))
-            file = F.pmod(F.xxhash64(*self.schema.names), files[F.col(MONTH)])
-            rows = self._read(before, wanted).repartition(sum(wanted.values()), MONTH, file)
-            self._commit(before, self._write(rows))
+            concurrently(self.spark, *(partial(merge, month) for month in wanted))
+            self._commit(before, dict.fromkeys(wanted, [write_id]))
         return [f"{self.path}/{MONTH}={month}" for month in sorted(wanted)]
 
     def superseded(self, keep: int = 1) -> list[str]:
@@ -274,8 +284,11 @@ class MonthlyTable:
         routed = fit_columns(rows, schema).withColumn(MONTH, month_key(F.col(self.time_column)))
         return routed.hint("rebalance", MONTH)
 
+    def _new_write_id(self) -> str:
+        return f"w{self.contents().number + 1:08d}-{secrets.token_hex(4)}"
+
     def _write(self, routed: DataFrame, files_by: Column | None = None) -> dict[str, list[str]]:
-        stem = f"w{self.contents().number + 1:08d}-{secrets.token_hex(4)}"
+        stem = self._new_write_id()
         write_id = F.lit(stem) if files_by is None else F.concat_ws("-", F.lit(stem), files_by)
         writer = routed.withColumn(WRITE, write_id).write.partitionBy(MONTH, WRITE)
         append_parquet(writer.option(MARK_SUCCESS, False), self.path)

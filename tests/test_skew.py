@@ -275,3 +275,11 @@ def test_no_plan_of_a_load_has_a_nested_loop_or_python(spark, events_of, table_f
 
 def test_more_pairs_of_likes_make_more_tasks_instead_of_larger_ones(spark, largest_task):
     assert largest_task(lambda scratch: nearest_movies(ordinary(spark, 40_000), scratch)) < 12_000
+
+
+def test_merging_small_files_holds_no_month_in_memory(spark, events_of, lake):
+    table = lake.silver_ratings
+    table.append(ordinary(spark, ROWS), files_by=F.col("user_id") % 2)
+    tasks = events_of(lambda _: table.compact(128 << 20) and table.read())
+    assert max(task["Task Metrics"]["Peak Execution Memory"] for task in tasks) == 0
+    assert (len(table.read().inputFiles()), table.read().distinct().count()) == (3, ROWS)
