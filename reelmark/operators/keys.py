@@ -5,12 +5,38 @@ single task. These operators therefore use aggregates and joins where a window w
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 CONFLICT = "is_conflict"
 
+# A sieve stops growing at this many keys. With more it stays right, but lets more rows pass.
+SIEVE_KEYS = 1 << 21
+_KEYS_PER_WORD = 4
+
+
+class KeySieve:
+    """A Bloom filter of the keys of ``count`` rows, as a table of at most 8 MB that is broadcast.
+
+    It keeps most rows that have none of the keys out of the shuffle of an exact join.
+    """
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str], count: int) -> None:
+        code = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+        words = min(count, SIEVE_KEYS) // _KEYS_PER_WORD + 1
+        self._word = F.pmod(F.shiftright(code, 24), F.lit(words))
+        self._bits = reduce(Column.bitwiseOR, (_bit(code, shift) for shift in range(0, 24, 6)))
+        grouped = rows.groupBy(self._word.alias("sieve word"))
+        self._words = F.broadcast(grouped.agg(F.bit_or(self._bits).alias("sieve bits")))
+
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Return the rows that may have one of the keys, and those that surely have none."""
+        has_bits = F.col("sieve bits").bitwiseAND(self._bits) == self._bits
+        passes = (F.col("sieve word") == self._word) & has_bits
+        return rows.join(self._words, passes, "semi"), rows.join(self._words, passes, "anti")
+
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "left") -> DataFrame:
     """Join skewed ``rows`` with a ``table`` that was aggregated by the join key.
@@ -50,3 +76,9 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]
     ranked = [*order_by, *(name for name in rows.columns if name not in (*keys, *order_by))]
     winners = rows.groupBy(*keys).agg(F.max(F.struct(*ranked)).alias("winner"))
     return winners.select(*keys, "winner.*").select(rows.columns)
+
+
+def _bit(code: Column, shift: int) -> Column:
+    """Return a word with the one bit set that six bits of ``code`` name."""
+    place = F.shiftright(code, shift).bitwiseAND(63).cast("int")
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), place)

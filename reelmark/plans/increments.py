@@ -1,7 +1,7 @@
 """Adding a batch to a table that is kept by month, such that a replay changes nothing.
 
-Batches are staged and have no null in their keys, which include the table's time column. Only the
-batch's months are read, and only the earlier writes that hold a changed row are rewritten.
+Batches are staged or cached and have no null in their keys, which include the table's time column.
+Only the batch's months are read, and only the earlier writes that hold a changed row are rewritten.
 """
 
 from collections import defaultdict
@@ -15,11 +15,17 @@ from reelmark.functions.logic import named
 from reelmark.functions.times import month_key
 from reelmark.operators.cleaning import fit_columns
 from reelmark.operators.incremental import month_counts
+from reelmark.operators.keys import SIEVE_KEYS, KeySieve
 from reelmark.operators.merge import CHANGE, INSERT, UPDATE, ChangeCounts, upsert
 from reelmark.runtime.scratch import Scratch
 from reelmark.schedule import Span
 from reelmark.sources.tables import MONTH, WRITE, MonthlyTable
 
+# Sieving a month pays if it has more than this many stored rows for each row of the batch.
+_SIEVE_FROM = 2
+# A sieve this overfull still holds back most rows.
+_MOST_SIEVED_KEYS = 4 * SIEVE_KEYS
+
 
 @dataclass(frozen=True)
 class Upserted:
@@ -69,7 +75,11 @@ def upsert_rows(
 
 
 def stored_matches(table: MonthlyTable, batch: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """Return the stored rows with a key of the batch; None if its time range holds no rows."""
+    """Return the stored rows that may have a key of the batch; None if its time range has no rows.
+
+    All rows with such a key are among them. Months that the batch barely touches, as late rows do,
+    are sieved, so that the join that follows need not shuffle them.
+    """
     present = set(table.months())
     touched = month_counts(batch, table.time_column).collect() if present else []
     shared = [month for month in touched if month.month_key in present]
@@ -78,11 +88,21 @@ def stored_matches(table: MonthlyTable, batch: DataFrame, keys: Sequence[str]) -
     span = Span(min(month.first_at for month in shared), max(month.last_at for month in shared))
     nearby = table.read_months((month.month_key for month in shared), with_write_id=True)
     nearby = nearby.where(span.holds(F.col(table.time_column)))
-    if nearby.isEmpty():
+    sizes = dict(nearby.groupBy(MONTH).count().collect())
+    if not sizes:
         return None
-    # Only in this direction can Spark broadcast a small batch and leave the months unshuffled.
-    # It cannot know how many rows match, so it is told not to broadcast those in turn.
-    return nearby.join(batch, list(keys), "left_semi").hint("merge")
+    thin, count = [], 0
+    for month in sorted(shared, key=lambda month: month.row_count):
+        pays = _SIEVE_FROM * month.row_count < sizes.get(month.month_key, 0)
+        if pays and count + month.row_count <= _MOST_SIEVED_KEYS:
+            thin.append(month.month_key)
+            count += month.row_count
+    if thin:
+        few = batch.where(month_key(F.col(table.time_column)).isin(thin))
+        passed, _ = KeySieve(few, keys, count).split(nearby.where(F.col(MONTH).isin(thin)))
+        nearby = passed.unionByName(nearby.where(~F.col(MONTH).isin(thin)))
+    # Spark cannot know how many rows are left, so it is told not to broadcast them.
+    return nearby.hint("merge")
 
 
 def _update(table: MonthlyTable, updates: DataFrame, keys: Sequence[str]) -> int:
@@ -90,9 +110,11 @@ def _update(table: MonthlyTable, updates: DataFrame, keys: Sequence[str]) -> int
     writes = defaultdict(list)
     for month, write_id, _ in counts:
         writes[month].append(write_id)
-    if writes:
-        table.rewrite(writes, lambda stored: upsert(stored, updates.drop(WRITE), keys))
-    return sum(row["count"] for row in counts)
+    count = sum(row["count"] for row in counts)
+    if count:
+        sieve = KeySieve(updates, keys, count)
+        table.rewrite(writes, lambda stored: upsert(stored, updates.drop(WRITE), keys), sieve.split)
+    return count
 
 
 def _insert(table: MonthlyTable, inserts: DataFrame) -> int:

@@ -11,15 +11,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelmark.functions.times import month_key
-from reelmark.operators.cleaning import fit_columns
+from reelmark.operators.cleaning import fit_columns, union_all
 from reelmark.runtime import filesystem
-from reelmark.runtime.session import concurrently, local_frame
+from reelmark.runtime.session import concurrently, local_frame, sized_tasks
 from reelmark.schedule import Span
 from reelmark.schemas import TEXT, columns
 from reelmark.sources.files import MARK_SUCCESS, append_parquet, format_of, read_table, write_table
 
 MONTH, WRITE = "month_key", "write_id"
 
+# A task of a rewrite makes whole files, which should not be small.
+_REWRITE_TASK_SCALE = 4
 _VERSION_NAME = re.compile(r"v(?P<number>\d{8})(?P<merge>m\d{4})?(?:_(?P<label>.+))?")
 
 
@@ -186,12 +188,24 @@ class MonthlyTable:
         self._commit(before, dict.fromkeys(months, []) | written, rows.columns)
 
     def rewrite(
-        self, writes: Mapping[str, list[str]], change: Callable[[DataFrame], DataFrame]
+        self,
+        writes: Mapping[str, list[str]],
+        change: Callable[[DataFrame], DataFrame],
+        split: Callable[[DataFrame], tuple[DataFrame, DataFrame]] | None = None,
     ) -> None:
-        """Replace some writes of some months by a ``change`` of their rows, and keep the others."""
+        """Replace some writes of some months by a ``change`` of their rows, and keep the others.
+
+        ``split`` parts the rows into those that ``change`` has to see and the rest, which lie in
+        their months already and are copied without a shuffle.
+        """
         before = self.contents()
-        rows = change(self._read(replace(before, months=dict(writes)), writes))
-        changed = self._write(self._balanced(rows))
+        rows = self._read(replace(before, months=dict(writes)), writes)
+        if split is None:
+            changed = self._write(self._balanced(change(rows)))
+        else:
+            affected, rest = split(rows)
+            with sized_tasks(self.spark, rows.count(), _REWRITE_TASK_SCALE):
+                changed = self._write(union_all([rest, self._balanced(change(affected))]))
         for month in {*writes, *changed}:
             kept = [i for i in before.months.get(month, []) if i not in writes.get(month, [])]
             changed[month] = kept + changed.get(month, [])

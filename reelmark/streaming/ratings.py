@@ -14,7 +14,7 @@ from reelmark.plans.facts import upsert_ratings
 from reelmark.plans.increments import unseen_rows
 from reelmark.plans.outcome import log_load
 from reelmark.runtime.scratch import Scratch
-from reelmark.runtime.session import concurrently
+from reelmark.runtime.session import concurrently, sized_tasks
 from reelmark.schedule import now
 from reelmark.sources.lake import Lake
 from reelmark.streaming.runner import Feed
@@ -49,17 +49,19 @@ def _start(
     quarantine = lake.quarantine(f"{layer}_{RATINGS.name}")
 
     def load(arrived: DataFrame, load_id: str) -> None:
-        with Scratch(lake.spark) as scratch:
-            batch, _ = concurrently(
-                lake.spark,
-                lambda: scratch.stage(select(arrived)),
-                lambda: quarantine.add(invalid_ratings(arrived), load_id),
-            )
-            periods, _ = concurrently(
-                lake.spark,
-                lambda: batch_stats(batch, RATINGS.mark_column, timestamp(None)),
-                lambda: write(batch, scratch),
-            )
+        # Unlike staged rows, cached ones stay partitioned by key for the joins that follow.
+        with sized_tasks(arrived.sparkSession, arrived.count()):
+            batch = select(arrived).persist()
+            try:
+                periods, _ = concurrently(
+                    lake.spark,
+                    lambda: batch_stats(batch, RATINGS.mark_column, timestamp(None)),
+                    lambda: quarantine.add(invalid_ratings(arrived), load_id),
+                )
+                with Scratch(lake.spark) as scratch:
+                    write(batch, scratch)
+            finally:
+                batch.unpersist()
         log_load(lake, layer, RATINGS.name, periods, now(), load_id)
 
     return feed.start(load, is_done=partial(lake.ledger.has_load, layer, RATINGS.name))

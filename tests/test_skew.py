@@ -8,6 +8,7 @@ import json
 import os
 import re
 from collections import defaultdict
+from functools import partial
 
 import pytest
 from pyspark.sql import SparkSession
@@ -27,6 +28,8 @@ from reelmark.plans import bronze
 from reelmark.queries import layers, upkeep
 from reelmark.reports import audience, dimensions, movies
 from reelmark.runtime.scratch import Scratch
+from reelmark.streaming.ratings import stream_to_gold
+from reelmark.streaming.replay import replay
 
 ROWS = 120_000
 
@@ -283,3 +286,24 @@ def test_merging_small_files_holds_no_month_in_memory(spark, events_of, lake):
     tasks = events_of(lambda _: table.compact(128 << 20) and table.read())
     assert max(task["Task Metrics"]["Peak Execution Memory"] for task in tasks) == 0
     assert (len(table.read().inputFiles()), table.read().distinct().count()) == (3, ROWS)
+
+
+@pytest.mark.parametrize(("resent", "most_moved"), [("rating = 1", 0.1), ("true", 3.2)])
+def test_streamed_corrections_move_few_stored_rows(spark, shuffled_rows, lake, resent, most_moved):
+    stored = ordinary(spark, ROWS)
+    lake.gold_ratings.append(stored)
+    source = stored.selectExpr(
+        "user_id",
+        "item_id",
+        "if(user_id % 200 = 0, 1D, rating) AS rating",
+        "timestampdiff(SECOND, timestamp_ntz'1970-01-01', rated_at) AS rated_epoch",
+        "timestamp_ntz'1998-01-01' AS received_at",
+    )
+
+    def job(_):
+        replay(source.where(resent), F.col("received_at"), partial(stream_to_gold, lake), 1)
+        return stored.limit(0)
+
+    assert shuffled_rows(job) < most_moved * ROWS
+    counts = dict(lake.gold_ratings.read().groupBy("rating").count().collect())
+    assert counts == {1: ROWS // 200, 4: ROWS - ROWS // 200}
