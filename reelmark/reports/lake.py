@@ -9,13 +9,13 @@ from pyspark.sql.types import StructType
 
 from reelmark.datasets import DATASETS, Dataset
 from reelmark.datasets.spec import EXTRA_SUFFIX
-from reelmark.functions.logic import named
+from reelmark.functions.logic import any_null, named
 from reelmark.operators.cleaning import fit_columns, union_all
 from reelmark.reports.ledger import current_marks
 from reelmark.runtime.session import local_frame
 from reelmark.schemas import BIGINT, TEXT, TIME, columns
 from reelmark.sources.lake import GOLD, SILVER, Lake
-from reelmark.sources.tables import MONTH
+from reelmark.sources.tables import MONTH, MonthlyTable
 
 EXTRA_VALUES = columns(
     file_id=BIGINT,
@@ -41,17 +41,22 @@ def table_sizes(lake: Lake, layers: Sequence[str], column: str = "table_rows") -
 
 
 def gold_differences(lake: Lake, earlier: Mapping[str, DataFrame]) -> DataFrame:
-    """Count how each gold table differs by key from an earlier copy, and add its mark as text."""
+    """Count how each gold table differs by key from an earlier copy, and add its mark as text.
+
+    All rows are read, but facts are joined only for days whose count or 64-bit checksum differs.
+    """
 
     def differences(name: str) -> DataFrame:
         keys = DATASETS[name].keys + ["valid_from"] * ("valid_from" in earlier[name].columns)
-        now, then = (
-            rows.select(*keys, F.struct(*earlier[name].columns).alias(when))
-            for when, rows in {"now": lake.table(GOLD, name).read(), "then": earlier[name]}.items()
-        )
+        table, alike = lake.table(GOLD, name), 0
+        now, then = table.read().select(earlier[name].columns), earlier[name]
+        if isinstance(table, MonthlyTable):
+            now, then, alike = _without_equal_days(now, then, keys, table.time_column)
+        values = F.struct(*then.drop(*keys).columns)
+        now, then = now.select(*keys, values.alias("now")), then.select(*keys, values.alias("then"))
         return now.join(then, keys, "full").select(
             F.lit(name).alias("dataset_name"),
-            F.count("now").alias("table_rows"),
+            (F.count("now") + alike).alias("table_rows"),
             F.count_if(F.isnull("then")).alias("rows_added"),
             F.count_if(F.isnull("now")).alias("rows_missing"),
             F.count_if(F.col("now") != F.col("then")).alias("rows_changed"),
@@ -93,3 +98,24 @@ def quarantine_counts(lake: Lake) -> DataFrame:
         )
 
     return union_all(map(counts, DATASETS.values()))
+
+
+def _without_equal_days(
+    now: DataFrame, then: DataFrame, keys: Sequence[str], time_column: str
+) -> tuple[DataFrame, DataFrame, int]:
+    """Drop the days on which two tables have the same rows, and count the rows dropped from each.
+
+    A null key matches nothing, so its day stays. One row per calendar day is collected.
+    """
+    day = F.coalesce(F.unix_date(F.col(time_column).cast("date")), F.lit(0))
+    code = F.xxhash64(*then.columns, *map(F.isnull, then.columns))
+    # The halves of a hash are summed apart, since whole ones would overflow.
+    terms = F.lit(1), F.shiftright(code, 32), F.shiftright(F.shiftleft(code, 32), 32)
+    side = F.col("side")
+    both = now.withColumn("side", F.lit(1)).unionByName(then.withColumn("side", F.lit(-1)))
+    gaps = F.greatest(F.count_if(any_null(keys)), *(F.abs(F.sum(side * term)) for term in terms))
+    days = both.groupBy(day.alias("day")).agg(F.count_if(side > 0), gaps.alias("gap"))
+    equal = dict(days.where("gap = 0").drop("gap").collect())
+    listed = F.broadcast(local_frame(now.sparkSession, zip(equal), "equal_day int"))
+    now, then = (rows.join(listed, day == F.col("equal_day"), "anti") for rows in (now, then))
+    return now, then, sum(equal.values())

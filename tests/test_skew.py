@@ -27,6 +27,7 @@ from reelmark.operators.timeline import join_as_of
 from reelmark.plans import bronze
 from reelmark.queries import layers, upkeep
 from reelmark.reports import audience, dimensions, movies
+from reelmark.reports.lake import gold_differences
 from reelmark.runtime.scratch import Scratch
 from reelmark.streaming.ratings import stream_to_gold
 from reelmark.streaming.replay import replay
@@ -307,3 +308,21 @@ def test_streamed_corrections_move_few_stored_rows(spark, shuffled_rows, lake, r
     assert shuffled_rows(job) < most_moved * ROWS
     counts = dict(lake.gold_ratings.read().groupBy("rating").count().collect())
     assert counts == {1: ROWS // 200, 4: ROWS - ROWS // 200}
+
+
+def test_comparing_gold_joins_only_the_days_that_differ(spark, shuffled_rows, lake):
+    ratings = ordinary(spark, ROWS)
+    changed = ratings.withColumn("rating", F.expr("if(user_id = 3000, null, rating)"))
+    lake.gold_ratings.append(changed.where("user_id >= 2"))
+    earlier = {
+        "movies": lake.gold_movies.read(),
+        "users": lake.gold_users.read(),
+        "ratings": ratings.where("user_id NOT BETWEEN 5000 AND 5002"),
+    }
+
+    def job(scratch):
+        figures = scratch.stage(gold_differences(lake, earlier))
+        assert figures.where("dataset_name = 'ratings'").first()[1:5] == (ROWS - 40, 60, 40, 20)
+        return figures
+
+    assert shuffled_rows(job) < 0.2 * ROWS
