@@ -9,7 +9,7 @@ from reelmark import schemas
 from reelmark.datasets.spec import Dataset
 from reelmark.functions.text import or_unknown, strip, title_case
 from reelmark.functions.times import DATE_FORMATS, parse_date
-from reelmark.operators.cleaning import strip_columns
+from reelmark.operators.cleaning import computed_once, strip_columns
 from reelmark.operators.quality import TableRules
 
 MOVIES = Dataset(
@@ -47,7 +47,8 @@ def released_movies(
     source: DataFrame, cutoff: Column, date_formats: Sequence[str] = DATE_FORMATS
 ) -> DataFrame:
     """Return the cleaned rows that have an id, a title and a release at or before ``cutoff``."""
-    complete = clean_movies(source, date_formats).dropna(subset=["item_id", "movie_title"])
+    cleaned = computed_once(clean_movies(source, date_formats))
+    complete = cleaned.dropna(subset=["item_id", "movie_title"])
     return complete.where(F.col("release_date") <= cutoff)
 
 

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from reelmark.functions.logic import first_label, named
 from reelmark.operators.cleaning import (
     apply_types,
+    computed_once,
     normalize_columns,
     normalize_name,
     normalize_nulls,
@@ -50,7 +51,12 @@ class Dataset:
 
         Of columns whose names are equal once normalised the first counts, and nameless ones go.
         """
-        return apply_types(normalize_nulls(self._named(source)), self.raw_schema)
+        rows = normalize_nulls(self._named(source))
+        typed = apply_types(rows, self.raw_schema)
+        # Filters on a source that is typed already should still reach its scan.
+        was_text = (name for name, kind in rows.dtypes if kind == "string")
+        is_parsed = any(typed.schema[name].dataType != TEXT for name in was_text)
+        return computed_once(typed) if is_parsed else typed
 
     def with_extras(self, rows: DataFrame) -> DataFrame:
         """Keep the dataset's columns and, as text, those that the source added of its own."""

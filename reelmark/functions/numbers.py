@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 
 def parse_bigint(text: Column) -> Column:
     """Read one to eighteen digits, also when written as a float such as ``12.0``."""
-    return F.when(text.rlike(r"\A\d{1,18}(?:\.0)?\z"), cut_zero_fraction(text).try_cast("bigint"))
+    return F.when(text.rlike(r"\A\d{1,18}(?:\.0)?\z"), _whole_part(text))
 
 
 def parse_long(text: Column) -> Column:
     """Read any whole number that fits 64 bits, also when written as a float such as ``-12.0``."""
-    return F.when(text.rlike(r"\A-?\d++(?:\.0)?\z"), cut_zero_fraction(text).try_cast("bigint"))
+    return F.when(text.rlike(r"\A-?\d++(?:\.0)?\z"), _whole_part(text))
 
 
 def parse_int(text: Column) -> Column:
@@ -50,3 +50,7 @@ def is_number(value: Column) -> Column:
 def is_finite(value: Column) -> Column:
     """Test that a floating-point value is a number and not infinite."""
     return value.isNotNull() & (F.abs(value) < float("inf"))
+
+
+def _whole_part(text: Column) -> Column:
+    return F.substring_index(text, ".", 1).try_cast("bigint")

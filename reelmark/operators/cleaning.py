@@ -73,6 +73,14 @@ def apply_types(rows: DataFrame, schema: StructType) -> DataFrame:
     )
 
 
+def computed_once(rows: DataFrame) -> DataFrame:
+    """Keep later filters from computing a column anew each time that they name it.
+
+    Spark copies a column's expression into every filter, but pushes none through a generator.
+    """
+    return rows.select(F.inline(F.array(F.struct("*"))))
+
+
 def fit_columns(rows: DataFrame, schema: StructType) -> DataFrame:
     """Select exactly the columns of ``schema``; those that ``rows`` lacks are null."""
     absent = {f.name: F.lit(None).cast(f.dataType) for f in schema if f.name not in rows.columns}

@@ -83,7 +83,7 @@ def land_inspected(
     def store_in_order(name: str) -> list[Load]:
         loads = []
         for file in landed[name]:
-            rows = read_file(lines, file.file_id, file.header)
+            rows = read_file(lines, file.file_id, file.header, file.record_count)
             step = partial(_store, lake, name, rows, file.modified_at)
             loads += run_isolated(lake, BRONZE, {name: step}, policy.attempts)
         return loads

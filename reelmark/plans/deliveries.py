@@ -111,7 +111,8 @@ def _run_delivery(
     extracts = [f for f in delivery if (f.dataset_name, f.status) == (RATINGS.name, LANDED)]
     if not extracts:
         return loads
-    landed = union_all(distinct_ratings(read_file(lines, f.file_id, f.header)) for f in extracts)
+    texts = (read_file(lines, f.file_id, f.header, f.record_count) for f in extracts)
+    landed = union_all(map(distinct_ratings, texts))
     left_out = _set_left_out_aside(lake, landed.distinct(), marks, window, run_time)
     return [
         replace(load, rows_left_out=left_out)

@@ -14,10 +14,14 @@ from reelmark.functions.numbers import parse_bigint
 from reelmark.functions.records import field_value, split_header, split_record, unquote
 from reelmark.functions.text import column_name, is_missing_text
 from reelmark.operators.cleaning import apply_types, distinct_names, normalize_name
+from reelmark.runtime.session import task_count
 from reelmark.schemas import BIGINT
 
 LANDED, REJECTED, UNREADABLE = "landed", "rejected", "unreadable"
 
+# Fewer records than this are parsed sooner than they are moved to another task.
+_FEWEST_RECORDS_PER_TASK = 20_000
+
 
 def with_headers(files: DataFrame) -> DataFrame:
     """Add each file's ``header`` names, null if unusable, and the ``expected`` ones."""
@@ -127,9 +131,18 @@ def inspect_files(files: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def read_file(lines: DataFrame, file_id: int, header: list[str]) -> DataFrame:
-    """Return a readable file's values as text, unchanged but for their quotes."""
+def read_file(
+    lines: DataFrame, file_id: int, header: list[str], record_count: int = 0
+) -> DataFrame:
+    """Return a readable file's values as text, unchanged but for their quotes.
+
+    A file's records tend to lie together, in few of the scan's tasks. If ``record_count`` says that
+    they are many, they are spread first, so that all cores parse them and read what is stored.
+    """
     records = lines.where((F.col("file_id") == file_id) & (F.col("csv_text") != ""))
+    most_tasks = record_count // _FEWEST_RECORDS_PER_TASK
+    if (tasks := min(task_count(lines.sparkSession, record_count), most_tasks)) > 1:
+        records = records.repartition(tasks, "line_id")
     names = distinct_names(header)
     values = (field_value(F.col("fields"), index).alias(name) for index, name in enumerate(names))
     return _with_fields(records).select(*values)

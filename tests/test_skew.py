@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from reelmark import build_session
 from reelmark.datasets import RATINGS
+from reelmark.datasets.ratings import valid_ratings
 from reelmark.functions.times import from_epoch
 from reelmark.models.duplicates import duplicate_groups
 from reelmark.models.factors import FactorSettings
@@ -29,8 +30,10 @@ from reelmark.queries import layers, upkeep
 from reelmark.reports import audience, dimensions, movies
 from reelmark.reports.lake import gold_differences
 from reelmark.runtime.scratch import Scratch
+from reelmark.sources.deliveries import inspect_files
 from reelmark.streaming.ratings import stream_to_gold
 from reelmark.streaming.replay import replay
+from tests.support import plan_of
 
 ROWS = 120_000
 
@@ -326,3 +329,22 @@ def test_comparing_gold_joins_only_the_days_that_differ(spark, shuffled_rows, la
         return figures
 
     assert shuffled_rows(job) < 0.2 * ROWS
+
+
+def test_a_large_delivered_file_is_parsed_by_many_tasks_and_only_once(spark, lake, capsys):
+    files = spark.range(1).selectExpr(
+        "id AS file_id",
+        "'ratings' AS dataset_name",
+        "'ratings.csv' AS file_path",
+        "'user_id,item_id,rating,timestamp' AS header_text",
+        "timestamp_ntz'1998-01-01' AS delivered_at",
+        "timestamp_ntz'1998-01-01' AS modified_at",
+    )
+    lines = spark.range(ROWS, numPartitions=1).selectExpr(
+        "id AS line_id", "0L AS file_id", "concat(id, ',7.0,4.5,', id) AS csv_text"
+    )
+    bronze.land_inspected(lake, inspect_files(files, lines).collect(), lines)
+    ratings = valid_ratings(lake.bronze("ratings").read())
+    sizes = [size for _, size in ratings.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == ROWS > 4 * max(sizes)
+    assert plan_of(ratings, capsys).count("RLIKE") == len(RATINGS.file_columns)
