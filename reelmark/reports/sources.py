@@ -14,7 +14,8 @@ from reelmark.functions.times import parse_date, timestamp
 from reelmark.operators.cleaning import union_all
 from reelmark.operators.keys import lookup
 from reelmark.operators.quality import key_violations, null_profile
-from reelmark.runtime.session import local_frame
+from reelmark.runtime.scratch import Scratch
+from reelmark.runtime.session import local_frame, sized_tasks
 from reelmark.sources.deliveries import with_headers
 
 # 2^14 registers estimate a distinct count with a standard error of 0.8 percent.
@@ -77,7 +78,10 @@ def broken_keys(movies: DataFrame, users: DataFrame, ratings: DataFrame) -> Data
         "ratings": key_violations(ratings.drop("received_at"), rating_key),
     }
     named = union_all(rows.withColumn("dataset_name", F.lit(name)) for name, rows in found.items())
-    return named.select("dataset_name", *rating_key, "row_count", "variant_count", "reason")
+    broken = named.select("dataset_name", *rating_key, "row_count", "variant_count", "reason")
+    row_count = union_all(rows.select() for rows in (movies, users, ratings)).count()
+    with sized_tasks(ratings.sparkSession, row_count):
+        return Scratch(ratings.sparkSession).stage(broken)
 
 
 def dropped_movies(movies: DataFrame, cutoff: datetime) -> DataFrame:

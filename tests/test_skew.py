@@ -27,7 +27,7 @@ from reelmark.operators.merge import merge_type2
 from reelmark.operators.timeline import join_as_of
 from reelmark.plans import bronze
 from reelmark.queries import layers, upkeep
-from reelmark.reports import audience, dimensions, movies
+from reelmark.reports import audience, dimensions, movies, sources
 from reelmark.reports.lake import gold_differences
 from reelmark.runtime.scratch import Scratch
 from reelmark.sources.deliveries import inspect_files
@@ -348,3 +348,9 @@ def test_a_large_delivered_file_is_parsed_by_many_tasks_and_only_once(spark, lak
     sizes = [size for _, size in ratings.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == ROWS > 4 * max(sizes)
     assert plan_of(ratings, capsys).count("RLIKE") == len(RATINGS.file_columns)
+
+
+def test_more_keys_to_check_make_more_tasks_instead_of_larger_ones(spark, largest_task):
+    ratings = ordinary(spark, 80_000).withColumnRenamed("rated_at", "rated_epoch")
+    catalogue, users = spark.range(5).toDF("item_id"), spark.range(5).toDF("user_id")
+    assert largest_task(lambda _: sources.broken_keys(catalogue, users, ratings)) < 3000
