@@ -17,6 +17,8 @@ from reelmark.functions.times import month_key, month_number, month_start, week_
 from reelmark.operators.keys import latest_per_key
 from reelmark.operators.timeline import join_as_of, with_session_number
 from reelmark.reports.sources import SKETCH_PRECISION
+from reelmark.runtime.scratch import Scratch
+from reelmark.runtime.session import sized_tasks
 
 SESSION_GAP_SECONDS = 1800
 
@@ -124,13 +126,15 @@ def retention(facts: DataFrame) -> DataFrame:
 def sessions(facts: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Summarise each user's visits, which are separated by more than the gap."""
     numbered = with_session_number(facts, "user_id", "rated_at", gap_seconds)
-    return numbered.groupBy("user_id", "session_no").agg(
+    visits = numbered.groupBy("user_id", "session_no").agg(
         F.min("rated_at").alias("started_at"),
         F.max("rated_at").alias("ended_at"),
         F.count("*").alias("row_count"),
         F.count_distinct("item_id").alias("movie_count"),
         F.avg(F.when(is_finite(F.col("rating")), F.col("rating"))).alias("mean_rating"),
     )
+    with sized_tasks(facts.sparkSession, facts.count()):
+        return Scratch(facts.sparkSession).stage(visits)
 
 
 def weekly_sketches(facts: DataFrame) -> DataFrame:

@@ -354,3 +354,7 @@ def test_more_keys_to_check_make_more_tasks_instead_of_larger_ones(spark, larges
     ratings = ordinary(spark, 80_000).withColumnRenamed("rated_at", "rated_epoch")
     catalogue, users = spark.range(5).toDF("item_id"), spark.range(5).toDF("user_id")
     assert largest_task(lambda _: sources.broken_keys(catalogue, users, ratings)) < 3000
+
+
+def test_more_sessions_make_more_tasks_instead_of_larger_ones(spark, largest_task):
+    assert largest_task(lambda _: audience.sessions(ordinary(spark, 80_000))) < 3500
