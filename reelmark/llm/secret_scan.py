@@ -47,8 +47,8 @@ class SecretScanner:
         """
 
         def scan(whole: Column) -> Column:
-            ranked = F.concat(*(self._ranked_spans(whole, kind, whole_matches) for kind in PATTERNS))
-            return F.transform(F.sort_array(ranked), lambda entry: entry["span"])
+            ranked = (self._ranked_spans(whole, kind, whole_matches) for kind in PATTERNS)
+            return F.transform(F.sort_array(F.concat(*ranked)), lambda entry: entry["span"])
 
         return let(whole_text(text), scan)
 
