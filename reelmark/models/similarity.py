@@ -14,12 +14,13 @@ from reelmark.functions.logic import or_false
 from reelmark.functions.numbers import billionths
 from reelmark.operators.ranking import top_k
 from reelmark.runtime.scratch import Scratch
-from reelmark.runtime.session import local_frame, sized_tasks
+from reelmark.runtime.session import local_frame, sized_tasks, task_count
 
 MIN_COMMON_USERS = 2
 # These shape the work and never the result. Heavy users beyond the mask's bits count as light.
 MASK_BITS = 1024
 LIKES_PER_TILE = 256
+POPULAR_FANS = 16_384
 MOVIES_PER_BLOCK = 512
 BLOCKS_PER_TASK = 64
 # Pairs are many and narrow, and shuffle blocks grow with the square of the number of tasks.
@@ -43,10 +44,10 @@ def nearest_movies(
     heavy = heavy.orderBy(F.desc("activity"), "user_id").take(MASK_BITS)
     bits = [(user.user_id, *divmod(number, 64)) for number, user in enumerate(heavy)]
     bits = F.broadcast(local_frame(spark, bits, "user_id long, word int, bit int"))
-    words = range(len(heavy) // 64 + 1)
+    words = range(-(-len(heavy) // 64))
     mask = F.array(*(F.expr(f"bit_or(if(word = {word}, 1L << bit, 0))") for word in words))
     movies = liked.join(bits, "user_id", "left").groupBy("item_id")
-    movies = movies.agg(F.count("*").alias("fans"), mask.alias("mask"))
+    movies = movies.agg(F.count("*").alias("fans"), mask.cast("array<bigint>").alias("mask"))
     with sized_tasks(spark, fact_count):
         movies = scratch.stage(movies.where(F.col("fans") >= MIN_COMMON_USERS))
 
@@ -54,10 +55,14 @@ def nearest_movies(
     light_likes = light_likes.join(movies, "item_id")
     light_users = users.join(bits, "user_id", "left_anti")
     pair_count = light_users.agg(F.sum(activity * (activity + 1) / 2)).first()[0] or 0
+    has_popular_pairs = movies.where(F.col("fans") > POPULAR_FANS).count() > 1
+    # A task that counts pairs holds both steps of the aggregate, so it gets half as many.
+    tasks = 2 * task_count(spark, int(pair_count), _PAIR_TASK_SCALE)
     with sized_tasks(spark, int(pair_count), _PAIR_TASK_SCALE):
-        ranked = scratch.stage(_best(_via_light_users(light_likes, words, likes_per_tile), top))
+        partners = _partners(light_likes, words, likes_per_tile)
+        ranked = scratch.stage(_best(_via_light_users(partners, tasks, has_popular_pairs), top))
     if len(heavy) >= MIN_COMMON_USERS:
-        movies = movies.where(_heavy_fans("mask", "mask", words) >= MIN_COMMON_USERS)
+        movies = movies.where(_heavy_fans(F.col("mask"), F.col("mask"), words) >= MIN_COMMON_USERS)
         contenders = scratch.stage(_contenders(movies, top))
         blocks = [table.count() // movies_per_block + 1 for table in (movies, contenders)]
         # A movie's last neighbour so far is a floor, below which most pairs fall at once.
@@ -75,24 +80,57 @@ def _best(neighbours: DataFrame, top: int) -> DataFrame:
     return top_k(neighbours, ["item_id"], order, top)
 
 
-def _via_light_users(liked: DataFrame, words: range, likes_per_tile: int) -> DataFrame:
-    """Measure the neighbours that share a light fan.
+def _partners(liked: DataFrame, words: range, likes_per_tile: int) -> DataFrame:
+    """List with each like the same user's likes of movies with more fans; ids settle ties.
 
-    A user's likes are hashed into tiles and each pair of tiles is joined on its own, so the work
-    for one user is spread over tasks in pieces of bounded size.
+    Each pair is thus listed once, with its rarer movie. A user's likes are hashed into tiles and
+    each tile is listed on its own, so the work for one user is spread over tasks.
     """
     tiles = F.ceil(F.col("activity") / likes_per_tile)
-    tiled = liked.withColumn("tile", F.pmod(F.xxhash64("item_id"), tiles))
-    tiled = tiled.withColumn("partner_tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
-    meets = [
-        F.col("a.user_id") == F.col("b.user_id"),
-        F.col("a.tile") == F.col("b.partner_tile"),
-        F.col("a.partner_tile") == F.col("b.tile"),
-        F.col("a.item_id") < F.col("b.item_id"),
-    ]
-    pairs = tiled.alias("a").join(tiled.alias("b").hint("merge"), meets)
+    tiled = liked.withColumn("tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
+    by_fans = F.sort_array(F.collect_list(F.struct("fans", "item_id", "mask")))
+    lists = tiled.repartition("user_id", "tile").groupBy("user_id", "tile")
+    lists = lists.agg(by_fans.alias("liked"), F.max(tiles).alias("tiles"))
+    lists = lists.select("liked.item_id", "liked.fans", "liked.mask", "tile", "tiles")
+    later = F.size("item_id") - F.col("at") - 1
+    each = lists.select("*", F.posexplode("item_id").alias("at", "own_id"))
+    each = each.where((F.pmod(F.xxhash64("own_id"), "tiles") == F.col("tile")) & (later > 0))
+
+    def after(name: str) -> Column:
+        return F.slice(name, F.col("at") + 2, later)
+
+    own_mask, heavy_fans = F.get("mask", "at"), F.array_repeat(F.lit(0), later)
+    if words:
+        heavy_fans = F.transform(after("mask"), lambda mask: _heavy_fans(own_mask, mask, words))
+    return each.select(
+        F.col("own_id").alias("item_id"),
+        F.get("fans", "at").alias("fans"),
+        after("item_id").alias("partner_ids"),
+        after("fans").alias("partner_fans"),
+        heavy_fans.alias("heavy_fans"),
+    )
+
+
+def _via_light_users(partners: DataFrame, tasks: int, has_popular_pairs: bool) -> DataFrame:
+    """Measure the neighbours that share a light fan.
+
+    A movie's lists are gathered in one task, which unpacks and counts the pairs without shuffling
+    them. A popular movie has too many lists for that, but its few pairs merge before a shuffle.
+    """
+
+    def counted(lists: DataFrame) -> DataFrame:
+        unpacked = F.inline(F.arrays_zip("partner_ids", "partner_fans", "heavy_fans"))
+        pairs = lists.select(F.struct("item_id", "fans").alias("a"), unpacked)
+        partner = F.col("partner_ids").alias("item_id"), F.col("partner_fans").alias("fans")
+        pairs = pairs.withColumn("b", F.struct(*partner))
+        return pairs.groupBy(_pair(F.col("heavy_fans"))).count()
+
+    is_popular = F.col("fans") > POPULAR_FANS
+    pairs = counted(partners.where(~is_popular).repartition(tasks, "item_id"))
+    if has_popular_pairs:
+        pairs = pairs.union(counted(partners.where(is_popular)))
     both_ways = F.stack(F.lit(2), "item_id", "similar_item_id", "similar_item_id", "item_id")
-    return _measure(pairs.groupBy(_pair(words)).count(), F.col("count")).select(
+    return _measure(pairs, F.col("count")).select(
         both_ways.alias("item_id", "similar_item_id"), "common_users", "similarity"
     )
 
@@ -127,21 +165,22 @@ def _via_heavy_users(
     tasks = seeker_blocks * (rival_blocks // BLOCKS_PER_TASK + 1)
     tiles = tiles.repartition(tasks, "a_block", F.floor(F.col("b_block") / BLOCKS_PER_TASK))
     pairs = tiles.select(F.explode("a").alias("a"), "b").select("a", F.explode("b").alias("b"))
-    pairs = pairs.where("a.item_id != b.item_id").select(*_pair(words), "a.floor")
+    heavy_fans = _heavy_fans(F.col("a.mask"), F.col("b.mask"), words)
+    pairs = pairs.where("a.item_id != b.item_id").select(*_pair(heavy_fans), "a.floor")
     measured = _measure(pairs, F.lit(0), "floor")
     return measured.where(~or_false(billionths(F.col("similarity")) < F.col("floor"))).drop("floor")
 
 
-def _heavy_fans(mask: str, other_mask: str, words: range) -> Column:
-    return sum(F.bit_count(F.col(mask)[at].bitwiseAND(F.col(other_mask)[at])) for at in words)
+def _heavy_fans(mask: Column, other_mask: Column, words: range) -> Column:
+    return sum(F.bit_count(mask[at].bitwiseAND(other_mask[at])) for at in words)
 
 
-def _pair(words: range) -> list[Column]:
+def _pair(heavy_fans: Column) -> list[Column]:
     return [
         F.col("a.item_id").alias("item_id"),
         F.col("b.item_id").alias("similar_item_id"),
         (F.col("a.fans").cast("double") * F.col("b.fans")).alias("fan_product"),
-        _heavy_fans("a.mask", "b.mask", words).alias("heavy_fans"),
+        heavy_fans.alias("heavy_fans"),
     ]
 
 

@@ -57,6 +57,21 @@ def test_similar_movies_are_exact_whoever_is_busy(spark, scratch, tmp_path, busy
     assert_matches_sql(result, folder, SIMILAR_MOVIES)
 
 
+@pytest.mark.parametrize("popular_fans", [5, 100])
+def test_similar_movies_with_null_ids_and_repeats(
+    spark, scratch, tmp_path, monkeypatch, popular_fans
+):
+    monkeypatch.setattr("reelmark.models.similarity.POPULAR_FANS", popular_fans, raising=False)
+    chance = random.Random(2)
+    users, movies = [None, *range(25)], [None, *range(20)]
+    likes = [(u, i, 5.0, TIME) for u in users for i in chance.sample(movies, chance.randint(1, 8))]
+    unrated = [(1, 30, None, TIME), (2, 30, float("nan"), TIME)]
+    folder = write_tables(tmp_path, {"stored_ratings": likes + likes[::3] + unrated})
+    stored = read_input(spark, folder, "stored_ratings")
+    assert_matches_sql(nearest_movies(stored, scratch, likes_per_tile=3), folder, SIMILAR_MOVIES)
+    assert nearest_movies(stored.limit(0), scratch).isEmpty()
+
+
 def test_similar_movies_are_exact_with_over_64_heavy_users(spark, scratch, tmp_path):
     chance = random.Random(1)
     likes = [(u, i, 5.0, TIME) for u in range(70) for i in chance.sample(range(300), 200)]

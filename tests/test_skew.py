@@ -260,6 +260,27 @@ def test_twenty_users_who_like_most_movies_shuffle_in_step_with_the_catalogue(sp
     assert shuffled(4000) < 2.4 * shuffled(2000)
 
 
+def test_pairs_of_likes_are_counted_without_being_shuffled(spark, shuffled_rows):
+    ratings = spark.range(10_000).selectExpr(
+        "id DIV 50 AS user_id", "pmod(xxhash64(id), 4000) AS item_id", "5D AS rating"
+    )
+    pairs = 200 * 50 * 49 / 2
+    assert shuffled_rows(lambda scratch: nearest_movies(ratings, scratch)) < pairs / 3
+
+
+def test_movies_that_everybody_likes_are_not_gathered_in_one_task(spark, assert_spread):
+    ratings = spark.range(ROWS, numPartitions=16).selectExpr(
+        "id DIV 3 AS user_id", "if(id % 3 < 2, id % 3, 2 + id % 1000) AS item_id", "5D AS rating"
+    )
+
+    def job(scratch):
+        nearest = nearest_movies(ratings, scratch)
+        assert nearest.where("item_id = 0 AND rank_no = 1").first()[2:] == (1, ROWS // 3, 1.0)
+        return nearest
+
+    assert_spread(job)
+
+
 def test_the_as_of_join_shuffles_the_facts_once(shuffled_rows, hot_user, history):
     versions = history.where("hash(valid_from) % 100 = 0")
     moved = shuffled_rows(lambda _: join_as_of(hot_user, versions, "user_id", "rated_at"))
