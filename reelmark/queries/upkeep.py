gold_load_rollback: reread only the facts that differ

Symptom: comparing gold with its starting copy read both fact tables twice after each of the three stages.
Evidence: on the small input those twelve full scans were 4.75 million of 7,233,077 rows read, although a load changes two months and a rollback leaves no difference.
Fix: the starting copy's daily checksums are taken once. Gold is still summed whole at every stage, but the join by key reads only the months with a differing day, and nothing if no day differs.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1441 -> 982 s, shuffle 4.83 -> 4.83 GB, spill 0.00 -> 0.00 GB, read 8.15 -> 5.53 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 4026 -> 2878 s, shuffle 29.88 -> 29.88 GB, spill 0.00 -> 0.00 GB, read 48.76 -> 32.98 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 943 -> 1272 s, shuffle 4.82 -> 4.81 GB, spill 0.00 -> 0.00 GB, read 8.16 -> 5.53 GB, longest task 7 -> 11 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmark import schemas
-from reelmark.datasets import DATASETS, MOVIES
+from reelmark.datasets import DATASETS, MOVIES, RATINGS
 from reelmark.functions.logic import first_label, or_zero
 from reelmark.functions.times import DATE_FORMATS, timestamp, week_start
 from reelmark.operators.cleaning import union_all
@@ -27,7 +27,7 @@ from reelmark.queries.inputs import (
     ready_for_gold,
     stored_warehouse,
 )
-from reelmark.reports.lake import EXTRA_VALUES, extra_values, gold_differences
+from reelmark.reports.lake import EXTRA_VALUES, day_checksums, extra_values, gold_differences
 from reelmark.reports.sources import recovered_dates
 from reelmark.runtime.scratch import Scratch
 from reelmark.runtime.session import concurrently, local_frame
@@ -50,10 +50,11 @@ def gold_load_rollback(spark: SparkSession, folder: str) -> DataFrame:
         raise_failures(gold.run_gold(lake, DUE_WEEK, RUN_TIME))
 
     undo, figures = partial(roll_back_gold, lake, RUN_TIME), []
+    starting_days = day_checksums(warehouse[RATINGS.name])
     for stage, step in {"loaded": load, "rolled_back": undo, "reloaded": load}.items():
         step()
-        differences = gold_differences(lake, warehouse).select(F.lit(stage).alias("stage"), "*")
-        figures.append(scratch.stage(differences))
+        differences = gold_differences(lake, warehouse, starting_days)
+        figures.append(scratch.stage(differences.select(F.lit(stage).alias("stage"), "*")))
     return union_all(figures)
 
 

@@ -1,15 +1,16 @@
 """The state of a lake's tables."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelmark.datasets import DATASETS, Dataset
+from reelmark.datasets import DATASETS, RATINGS, Dataset
 from reelmark.datasets.spec import EXTRA_SUFFIX
 from reelmark.functions.logic import any_null, named
+from reelmark.functions.times import month_key
 from reelmark.operators.cleaning import fit_columns, union_all
 from reelmark.reports.ledger import current_marks
 from reelmark.runtime.session import local_frame
@@ -40,18 +41,37 @@ def table_sizes(lake: Lake, layers: Sequence[str], column: str = "table_rows") -
     )
 
 
-def gold_differences(lake: Lake, earlier: Mapping[str, DataFrame]) -> DataFrame:
+def day_checksums(facts: DataFrame) -> dict[int, Row]:
+    """Collect one row per calendar day, with the number and the 64-bit checksum of its facts."""
+    code = F.xxhash64(*facts.columns, *map(F.isnull, facts.columns))
+    days = facts.groupBy(_rated_day().alias("day")).agg(
+        month_key(F.min("rated_at")).alias(MONTH),
+        F.count("*").alias("row_count"),
+        F.count_if(any_null(RATINGS.keys)).alias("null_keys"),
+        # The halves of a hash are summed apart, since whole ones would overflow.
+        F.sum(F.shiftright(code, 32)).alias("high"),
+        F.sum(F.shiftright(F.shiftleft(code, 32), 32)).alias("low"),
+    )
+    return {row.day: row for row in days.collect()}
+
+
+def gold_differences(
+    lake: Lake, earlier: Mapping[str, DataFrame], earlier_days: Mapping[int, Row] | None = None
+) -> DataFrame:
     """Count how each gold table differs by key from an earlier copy, and add its mark as text.
 
-    All rows are read, but facts are joined only for days whose count or 64-bit checksum differs.
+    All of gold is read, but facts are joined only for days whose count or checksum differs. To
+    compare with one copy several times, pass the :func:`day_checksums` of its facts.
     """
+    if earlier_days is None:
+        earlier_days = day_checksums(earlier[RATINGS.name])
 
     def differences(name: str) -> DataFrame:
         keys = DATASETS[name].keys + ["valid_from"] * ("valid_from" in earlier[name].columns)
         table, alike = lake.table(GOLD, name), 0
-        now, then = table.read().select(earlier[name].columns), earlier[name]
+        now, then = table.read(), earlier[name]
         if isinstance(table, MonthlyTable):
-            now, then, alike = _without_equal_days(now, then, keys, table.time_column)
+            now, then, alike = _without_equal_days(now, then, earlier_days)
         values = F.struct(*then.drop(*keys).columns)
         now, then = now.select(*keys, values.alias("now")), then.select(*keys, values.alias("then"))
         return now.join(then, keys, "full").select(
@@ -101,21 +121,27 @@ def quarantine_counts(lake: Lake) -> DataFrame:
 
 
 def _without_equal_days(
-    now: DataFrame, then: DataFrame, keys: Sequence[str], time_column: str
+    now: DataFrame, then: DataFrame, then_days: Mapping[int, Row]
 ) -> tuple[DataFrame, DataFrame, int]:
-    """Drop the days on which two tables have the same rows, and count the rows dropped from each.
+    """Drop the days on which stored facts equal a copy, and count the rows dropped from each.
 
-    A null key matches nothing, so its day stays. One row per calendar day is collected.
+    A null key matches nothing, so its day stays. Stored months in which no day is left are not read
+    again, and neither is a copy of which nothing is left.
     """
-    day = F.coalesce(F.unix_date(F.col(time_column).cast("date")), F.lit(0))
-    code = F.xxhash64(*then.columns, *map(F.isnull, then.columns))
-    # The halves of a hash are summed apart, since whole ones would overflow.
-    terms = F.lit(1), F.shiftright(code, 32), F.shiftright(F.shiftleft(code, 32), 32)
-    side = F.col("side")
-    both = now.withColumn("side", F.lit(1)).unionByName(then.withColumn("side", F.lit(-1)))
-    gaps = F.greatest(F.count_if(any_null(keys)), *(F.abs(F.sum(side * term)) for term in terms))
-    days = both.groupBy(day.alias("day")).agg(F.count_if(side > 0), gaps.alias("gap"))
-    equal = dict(days.where("gap = 0").drop("gap").collect())
-    listed = F.broadcast(local_frame(now.sparkSession, zip(equal), "equal_day int"))
-    now, then = (rows.join(listed, day == F.col("equal_day"), "anti") for rows in (now, then))
-    return now, then, sum(equal.values())
+    now_days = day_checksums(now.select(then.columns))
+    keyed = (day for day, row in now_days.items() if not row.null_keys)
+    equal = {day for day in keyed if now_days[day] == then_days.get(day)}
+    now_left, then_left = now_days.keys() - equal, then_days.keys() - equal
+    months = sorted({now_days[day].month_key for day in now_left} - {None})
+    now = now.where(F.col(MONTH).isin(months) | F.isnull(MONTH))
+    alike = sum(now_days[day].row_count for day in equal)
+    return _on_days(now, now_left), _on_days(then, then_left), alike
+
+
+def _on_days(facts: DataFrame, days: Iterable[int]) -> DataFrame:
+    listed = F.broadcast(local_frame(facts.sparkSession, zip(days), "listed_day int"))
+    return facts.join(listed, _rated_day() == F.col("listed_day"), "semi")
+
+
+def _rated_day() -> Column:
+    return F.coalesce(F.unix_date(F.col("rated_at").cast("date")), F.lit(0))

@@ -92,6 +92,16 @@ def shuffled_rows(events_of):
     return count
 
 
+@pytest.fixture
+def rows_read(events_of):
+    """Run a job and count the rows that its scans read."""
+
+    def count(job):
+        return sum(task["Task Metrics"]["Input Metrics"]["Records Read"] for task in events_of(job))
+
+    return count
+
+
 @pytest.fixture
 def assert_spread(events_of):
     """Run a job and check every shuffle that it reads."""
@@ -352,6 +362,15 @@ def test_comparing_gold_joins_only_the_days_that_differ(spark, shuffled_rows, la
     assert shuffled_rows(job) < 0.2 * ROWS
 
 
+@pytest.mark.parametrize(("first_changed", "most_read"), [(ROWS, 2.1), (ROWS // 20 - 1, 3.4)])
+def test_comparing_gold_rereads_only_what_differs(spark, rows_read, lake, first_changed, most_read):
+    ratings, is_changed = ordinary(spark, ROWS), F.col("user_id") >= first_changed
+    lake.gold_ratings.append(ratings.withColumn("rating", F.when(is_changed, 1.0).otherwise(4.0)))
+    earlier = {"movies": lake.gold_movies.read(), "users": lake.gold_users.read()}
+    earlier["ratings"] = ratings
+    assert rows_read(lambda _: gold_differences(lake, earlier)) < most_read * ROWS
+
+
 def test_a_large_delivered_file_is_parsed_by_many_tasks_and_only_once(spark, lake, capsys):
     files = spark.range(1).selectExpr(
         "id AS file_id",

@@ -13,6 +13,7 @@ from reelmark.plans.repairs import repair_user_history
 from reelmark.plans.rollback import RollbackError, roll_back_gold
 from reelmark.queries import upkeep
 from reelmark.reports.dimensions import history_problems
+from reelmark.reports.lake import gold_differences
 from reelmark.schedule import WEEK, RunWindow
 from reelmark.sources.ledger import Ledger
 from reelmark.sources.tables import MonthlyTable, SnapshotTable
@@ -71,6 +72,20 @@ def test_an_interrupted_and_repeated_rollback_restores_the_start_and_erases_noth
         assert state(lake) == start
 
 
+def test_differences_with_null_keys_repeats_and_days_on_one_side_only(lake, frame):
+    def compare(facts):
+        earlier = {"movies": lake.gold_movies.read(), "users": lake.gold_users.read()}
+        figures = gold_differences(lake, earlier | {"ratings": frame(facts, schemas.RATINGS)})
+        return figures.where("dataset_name = 'ratings'").first()[1:5]
+
+    alike = [(1, 1, float("nan"), JANUARY), (2, 1, None, JANUARY), (2, 1, None, JANUARY)]
+    keyless = [(None, 1, 1.0, MARCH), (1, 1, 1.0, None)]
+    assert compare([]) == (0, 0, 0, 0)
+    lake.gold_ratings.append(frame([*alike, *keyless, (3, 1, 1.0, APRIL)], schemas.RATINGS))
+    assert compare([*alike, *keyless, (3, 1, 1.0, at("1997-05-05"))]) == (6, 3, 3, 0)
+    assert compare([]) == (6, 6, 0, 0)
+
+
 def test_a_rollback_keeps_later_work_on_other_months_and_refuses_to_lose_any(lake, frame, start):
     facts = lake.gold_ratings
     march = facts.contents().months["1998-03"]
