@@ -4,15 +4,13 @@ A fact row remembers its arrival, if its load knew it. When the same rating arri
 is appended to a table of confirmations, so files are rewritten only if a rating in them changes.
 """
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmark.datasets import RATINGS
 from reelmark.functions.logic import or_false
 from reelmark.operators.merge import CHANGE, UPDATE, upsert_changes
-from reelmark.plans.increments import Upserted, stored_matches, upsert_rows
+from reelmark.plans.increments import Overlap, Upserted, stored_matches, upsert_rows
 from reelmark.runtime.scratch import Scratch
 from reelmark.sources.lake import Lake
 from reelmark.sources.tables import WRITE
@@ -30,13 +28,14 @@ def upsert_ratings(lake: Lake, batch: DataFrame, scratch: Scratch) -> Upserted:
     """
     confirmations = lake.gold_confirmations
 
-    def decide(stored: DataFrame, rows: DataFrame) -> DataFrame:
-        return _label(rows, stored, stored_matches(confirmations, batch, RATINGS.keys))
+    def decide(stored: DataFrame, rows: DataFrame, overlap: Overlap | None) -> DataFrame:
+        # Confirmations matter only for stored keys, so the overlap with the facts serves them too.
+        return _label(rows, stored, stored_matches(confirmations, overlap))
 
     upserted = upsert_rows(lake.gold_ratings, batch, RATINGS.keys, decide, scratch)
     if "received_at" in batch.columns:
-        confirmations.append(upserted.changes.where(F.col(CHANGE) == _CONFIRM))
-    return replace(upserted, changes=upserted.changes.where(F.col(CHANGE) != _CONFIRM))
+        confirmations.append(upserted.others)
+    return upserted
 
 
 def _label(batch: DataFrame, stored: DataFrame, confirmed: DataFrame | None) -> DataFrame:

@@ -4,7 +4,7 @@ Batches are staged or cached and have no null in their keys, which include the t
 Only the batch's months are read, and only the earlier writes that hold a changed row are rewritten.
 """
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -29,16 +29,39 @@ _MOST_SIEVED_KEYS = 4 * SIEVE_KEYS
 
 @dataclass(frozen=True)
 class Upserted:
-    """The counts of an upsert, and its labelled rows for as long as its scratch folder lasts."""
+    """The counts of an upsert, and its labelled rows for as long as its scratch folder lasts.
+
+    ``changes`` are the inserts and updates, and ``others`` the rows with any other label.
+    """
 
     counts: ChangeCounts
     changes: DataFrame
+    others: DataFrame
+
+
+@dataclass(frozen=True)
+class Overlap:
+    """Where a table's rows may have the keys of a batch.
+
+    Attributes:
+        months: The months that both have.
+        span: The batch's time range within them.
+        write_sizes: The number of stored rows by month and ``write_id``.
+        thin: The months that the batch barely touches, as late rows do.
+        sieve: The batch's keys in the thin months, if there are any.
+    """
+
+    months: list[str]
+    span: Span
+    write_sizes: dict[tuple[str, str], int]
+    thin: list[str]
+    sieve: KeySieve | None
 
 
 def unseen_rows(table: MonthlyTable, batch: DataFrame, with_extras: bool = True) -> DataFrame:
     """Return the rows of ``batch`` that equal no stored row. An absent extra column is null."""
     columns = table.schema.names
-    stored = stored_matches(table, batch, columns)
+    stored = stored_matches(table, find_overlap(table, batch, columns))
     if stored is None:
         return batch
     extras = sorted({*batch.columns, *stored.columns} - {*columns, MONTH, WRITE})
@@ -55,65 +78,80 @@ def upsert_rows(
     table: MonthlyTable,
     batch: DataFrame,
     keys: Sequence[str],
-    decide: Callable[[DataFrame, DataFrame], DataFrame],
+    decide: Callable[[DataFrame, DataFrame, Overlap | None], DataFrame],
     scratch: Scratch,
 ) -> Upserted:
-    """Write the batch rows that ``decide(stored, batch)`` labels as inserts or updates.
+    """Write the batch rows that ``decide(stored, batch, overlap)`` labels as inserts or updates.
 
     It passes on the ``write_id`` of each stored row that it replaces.
     """
     batch = fit_columns(batch, table.schema)
-    stored = stored_matches(table, batch, keys)
-    if stored is None:
-        inserts = decide(table.read_months([], with_write_id=True), batch)
-        return Upserted(ChangeCounts(inserted=_insert(table, inserts)), inserts)
+    overlap = find_overlap(table, batch, keys)
+    if overlap is None:
+        inserts = decide(table.read_months([], with_write_id=True), batch, None)
+        return Upserted(ChangeCounts(inserted=_insert(table, inserts)), inserts, inserts.limit(0))
 
-    updates, others = scratch.split(decide(stored, batch), F.col(CHANGE) == UPDATE)
-    updated = _update(table, updates, keys)
-    inserted = _insert(table, others.where(F.col(CHANGE) == INSERT))
-    return Upserted(ChangeCounts(inserted, updated), updates.union(others))
+    labelled, change = decide(stored_matches(table, overlap), batch, overlap), F.col(CHANGE)
+    updates, inserts, others = scratch.split(labelled, change == UPDATE, change == INSERT)
+    updated = _update(table, updates, keys, overlap)
+    return Upserted(ChangeCounts(_insert(table, inserts), updated), updates.union(inserts), others)
 
 
-def stored_matches(table: MonthlyTable, batch: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """Return the stored rows that may have a key of the batch; None if its time range has no rows.
-
-    All rows with such a key are among them. Months that the batch barely touches, as late rows do,
-    are sieved, so that the join that follows need not shuffle them.
-    """
+def find_overlap(table: MonthlyTable, batch: DataFrame, keys: Sequence[str]) -> Overlap | None:
+    """Measure the batch and its stored months once; None if its time range has no stored rows."""
     present = set(table.months())
     touched = month_counts(batch, table.time_column).collect() if present else []
     shared = [month for month in touched if month.month_key in present]
     if not shared:
         return None
+    months = [month.month_key for month in shared]
     span = Span(min(month.first_at for month in shared), max(month.last_at for month in shared))
-    nearby = table.read_months((month.month_key for month in shared), with_write_id=True)
-    nearby = nearby.where(span.holds(F.col(table.time_column)))
-    sizes = dict(nearby.groupBy(MONTH).count().collect())
-    if not sizes:
+    writes = table.read_months(months, with_write_id=True).groupBy(MONTH, WRITE)
+    counts = writes.agg(F.count("*"), F.count_if(span.holds(F.col(table.time_column)))).collect()
+    write_sizes, sizes = {}, Counter()
+    for month, write_id, size, in_span in counts:
+        write_sizes[month, write_id] = size
+        sizes[month] += in_span
+    if not sizes.total():
         return None
     thin, count = [], 0
     for month in sorted(shared, key=lambda month: month.row_count):
-        pays = _SIEVE_FROM * month.row_count < sizes.get(month.month_key, 0)
+        pays = _SIEVE_FROM * month.row_count < sizes[month.month_key]
         if pays and count + month.row_count <= _MOST_SIEVED_KEYS:
             thin.append(month.month_key)
             count += month.row_count
-    if thin:
-        few = batch.where(month_key(F.col(table.time_column)).isin(thin))
-        passed, _ = KeySieve(few, keys, count).split(nearby.where(F.col(MONTH).isin(thin)))
-        nearby = passed.unionByName(nearby.where(~F.col(MONTH).isin(thin)))
+    few = batch.where(month_key(F.col(table.time_column)).isin(thin))
+    return Overlap(months, span, write_sizes, thin, KeySieve(few, keys, count) if thin else None)
+
+
+def stored_matches(table: MonthlyTable, overlap: Overlap | None) -> DataFrame | None:
+    """Return a table's rows in an overlap; None if it has none of those months.
+
+    All rows with a key of the batch in those months are among them. Thin months are sieved, so that
+    the join that follows need not shuffle them.
+    """
+    if overlap is None or set(table.months()).isdisjoint(overlap.months):
+        return None
+    nearby = table.read_months(overlap.months, with_write_id=True)
+    nearby = nearby.where(overlap.span.holds(F.col(table.time_column)))
+    if overlap.sieve:
+        is_thin = F.col(MONTH).isin(overlap.thin)
+        passed, _ = overlap.sieve.split(nearby.where(is_thin))
+        nearby = passed.unionByName(nearby.where(~is_thin))
     # Spark cannot know how many rows are left, so it is told not to broadcast them.
     return nearby.hint("merge")
 
 
-def _update(table: MonthlyTable, updates: DataFrame, keys: Sequence[str]) -> int:
+def _update(table: MonthlyTable, updates: DataFrame, keys: Sequence[str], overlap: Overlap) -> int:
     counts = updates.groupBy(month_key(F.col(table.time_column)), WRITE).count().collect()
     writes = defaultdict(list)
     for month, write_id, _ in counts:
         writes[month].append(write_id)
     count = sum(row["count"] for row in counts)
     if count:
-        sieve = KeySieve(updates, keys, count)
-        table.rewrite(writes, lambda stored: upsert(stored, updates.drop(WRITE), keys), sieve.split)
+        sieve, rows = KeySieve(updates, keys, count), updates.drop(WRITE)
+        size = sum(overlap.write_sizes[month, write_id] for month, write_id, _ in counts)
+        table.rewrite(writes, lambda stored: upsert(stored, rows, keys), sieve.split, size)
     return count
 
 

@@ -4,8 +4,8 @@ import tempfile
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from reelmark.functions.logic import or_false
 from reelmark.runtime import filesystem
 
 # Staged rows are read a few times and dropped, so dictionaries would not pay for themselves.
@@ -53,16 +53,18 @@ class Scratch:
         rows.write.options(**_QUICK_WRITE).parquet(path)
         return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
-    def split(self, rows: DataFrame, condition: Column) -> tuple[DataFrame, DataFrame]:
-        """Stage ``rows`` in one pass as two tables: those that meet a condition, and the rest."""
-        path = self.new_path()
-        parted = rows.withColumn("part", or_false(condition))
+    def split(self, rows: DataFrame, *conditions: Column) -> list[DataFrame]:
+        """Stage ``rows`` in one pass as a table for each condition, and one for the rest.
+
+        A row goes to the first condition that it meets.
+        """
+        path, rest = self.new_path(), len(conditions)
+        numbers = (F.when(condition, number) for number, condition in enumerate(conditions))
+        parted = rows.withColumn("part", F.coalesce(*numbers, F.lit(rest)))
         parted.write.options(**_QUICK_WRITE).partitionBy("part").parquet(path)
         spark, schema = rows.sparkSession, rows.schema
-        return (
-            filesystem.read_or_empty(spark, f"{path}/part=true", schema),
-            filesystem.read_or_empty(spark, f"{path}/part=false", schema),
-        )
+        folders = (f"{path}/part={number}" for number in range(rest + 1))
+        return [filesystem.read_or_empty(spark, folder, schema) for folder in folders]
 
 
 def _shared_folder(spark: SparkSession) -> str:

@@ -192,11 +192,13 @@ class MonthlyTable:
         writes: Mapping[str, list[str]],
         change: Callable[[DataFrame], DataFrame],
         split: Callable[[DataFrame], tuple[DataFrame, DataFrame]] | None = None,
+        row_count: int | None = None,
     ) -> None:
         """Replace some writes of some months by a ``change`` of their rows, and keep the others.
 
         ``split`` parts the rows into those that ``change`` has to see and the rest, which lie in
-        their months already and are copied without a shuffle.
+        their months already and are copied without a shuffle. Tasks are then sized by the writes'
+        ``row_count``, which is counted unless it is given.
         """
         before = self.contents()
         rows = self._read(replace(before, months=dict(writes)), writes)
@@ -204,7 +206,7 @@ class MonthlyTable:
             changed = self._write(self._balanced(change(rows)))
         else:
             affected, rest = split(rows)
-            with sized_tasks(self.spark, rows.count(), _REWRITE_TASK_SCALE):
+            with sized_tasks(self.spark, row_count or rows.count(), _REWRITE_TASK_SCALE):
                 changed = self._write(union_all([rest, self._balanced(change(affected))]))
         for month in {*writes, *changed}:
             kept = [i for i in before.months.get(month, []) if i not in writes.get(month, [])]

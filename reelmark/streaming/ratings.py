@@ -4,6 +4,7 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reelmark.datasets import RATINGS
@@ -14,7 +15,7 @@ from reelmark.plans.facts import upsert_ratings
 from reelmark.plans.increments import unseen_rows
 from reelmark.plans.outcome import log_load
 from reelmark.runtime.scratch import Scratch
-from reelmark.runtime.session import concurrently, sized_tasks
+from reelmark.runtime.session import sized_tasks, write_measured
 from reelmark.schedule import now
 from reelmark.sources.lake import Lake
 from reelmark.streaming.runner import Feed
@@ -49,15 +50,15 @@ def _start(
     quarantine = lake.quarantine(f"{layer}_{RATINGS.name}")
 
     def load(arrived: DataFrame, load_id: str) -> None:
+        def set_aside(rows: DataFrame) -> None:
+            quarantine.add(invalid_ratings(rows), load_id)
+
+        (row_count,) = write_measured(arrived, set_aside, F.count("*"))
         # Unlike staged rows, cached ones stay partitioned by key for the joins that follow.
-        with sized_tasks(arrived.sparkSession, arrived.count()):
+        with sized_tasks(arrived.sparkSession, row_count):
             batch = select(arrived).persist()
             try:
-                periods, _ = concurrently(
-                    lake.spark,
-                    lambda: batch_stats(batch, RATINGS.mark_column, timestamp(None)),
-                    lambda: quarantine.add(invalid_ratings(arrived), load_id),
-                )
+                periods = batch_stats(batch, RATINGS.mark_column, timestamp(None))
                 with Scratch(lake.spark) as scratch:
                     write(batch, scratch)
             finally:

@@ -33,6 +33,7 @@ from reelmark.runtime.scratch import Scratch
 from reelmark.sources.deliveries import inspect_files
 from reelmark.streaming.ratings import stream_to_gold
 from reelmark.streaming.replay import replay
+from reelmark.streaming.runner import Feed, read_inbox
 from tests.support import plan_of
 
 ROWS = 120_000
@@ -344,6 +345,25 @@ def test_streamed_corrections_move_few_stored_rows(spark, shuffled_rows, lake, r
     assert counts == {1: ROWS // 200, 4: ROWS - ROWS // 200}
 
 
+def test_a_streamed_batch_is_not_read_again_to_be_counted(spark, rows_read, lake, tmp_path):
+    stored = ordinary(spark, ROWS)
+    lake.gold_ratings.append(stored)
+    lake.gold_confirmations.append(stored.withColumn("received_at", F.col("rated_at")))
+    source = stored.selectExpr(
+        "user_id",
+        "item_id",
+        "if(user_id % 200 = 0, 1D, rating) AS rating",
+        "timestampdiff(SECOND, timestamp_ntz'1970-01-01', rated_at) AS rated_epoch",
+        "timestamp_ntz'1998-01-01' AS received_at",
+    )
+    source.write.parquet(f"{tmp_path}/inbox")
+    feed = Feed(read_inbox(spark, f"{tmp_path}/inbox", source.schema), f"{tmp_path}/checkpoint")
+    read = rows_read(lambda _: stream_to_gold(lake, feed).awaitTermination() or stored.limit(0))
+    # Arrivals are read twice, facts four times, and old and new confirmations once each.
+    assert read < 8.2 * ROWS
+    assert lake.gold_ratings.read().where("rating = 1").count() == ROWS // 200
+
+
 def test_comparing_gold_joins_only_the_days_that_differ(spark, shuffled_rows, lake):
     ratings = ordinary(spark, ROWS)
     changed = ratings.withColumn("rating", F.expr("if(user_id = 3000, null, rating)"))

@@ -93,6 +93,20 @@ def test_an_older_row_never_undoes_a_newer_one(lake, frame, deliver):
     assert rows_of(lake.gold_ratings.read(), "rating") == [(2.0,)]
 
 
+def test_null_keys_repeats_and_late_rows_behind_a_confirmation(lake, frame, deliver):
+    stored = [(user, 1, 2.0, at("1998-03-02")) for user in (None, 1, 2, 3, 3)]
+    lake.gold_ratings.append(frame(stored, schemas.RATINGS))
+    job, keyless = partial(ratings.stream_to_gold, lake), (None, *rating(3.0)[1:])
+    deliver(job, keyless)
+    deliver(job, *[rating(2.0, received="1998-04-01")] * 2)
+    deliver(job, rating(5.0), rating(4.0, rated="1998-03-01"), keyless)
+
+    facts = rows_of(lake.gold_ratings.read(), "user_id", "rating")
+    assert facts == [(None, 2.0), (1, 2.0), (1, 4.0), (2, 2.0), (3, 2.0), (3, 2.0)]
+    assert lake.gold_confirmations.read().count() == 1
+    assert lake.quarantine("gold_stream_ratings").read().count() == 2
+
+
 def test_a_batch_that_changes_no_rating_touches_no_fact_file(lake, frame, deliver):
     lake.gold_ratings.append(frame([(1, 1, 2.0, at("1998-03-02"))], schemas.RATINGS))
     stored = files_in(lake.gold_ratings.path)
